@@ -42,9 +42,12 @@ def merge_customers(store: Store, extract: DataFrame) -> DataFrame:
     else:
         merged = number_rows(extract, "customer_sk", FIRST_KEY, ["customer_id"])
         merged = merged.withColumn("action", F.lit("inserted"))
-    store.replace(CUSTOMERS, merged)
-    previous = F.expr("IF(action = 'inserted', NULL, customer_sk) AS previous_sk")
-    return store.read(CUSTOMERS).select(*extract.columns, "action", previous, "customer_sk")
+    store.replace(CUSTOMERS, merged.drop("action"))
+    actions = merged.selectExpr(
+        "customer_id", "action", "IF(action = 'inserted', NULL, customer_sk) AS previous_sk"
+    )
+    stored = store.read(CUSTOMERS).join(actions, "customer_id")
+    return stored.select(*extract.columns, "action", "previous_sk", "customer_sk")
 
 
 def store_priced_lines(store: Store, lines: DataFrame, prices: DataFrame) -> None:
