@@ -8,11 +8,13 @@ import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from pathlib import Path
 from string import Template
 
 import starcask
 from starcask.errors import LoadError
+from starcask.layers.policy import Policy
 from starcask.plans.staging import Location, control_totals, stage_sources
 from starcask.plans.warehouse import build_warehouse, refresh, sales_summary, table_summary
 from starcask.session import build_session
@@ -44,7 +46,8 @@ def read_source_list(file: str) -> dict[str, Location]:
             key: Template(value).substitute(os.environ)
             for key, value in entry.get("properties", {}).items()
         }
-        database = Database(entry["url"], properties, entry.get("connections", Database.connections))
+        connections = entry.get("connections", Database.connections)
+        database = Database(entry["url"], properties, connections)
         if "query" in entry:
             return Extract.of_query(database, entry["query"], entry.get("split_by"))
         return Extract(database, entry["table"], entry.get("split_by"))
@@ -73,6 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     for command in (build, nightly):
         command.add_argument("--warehouse", required=True, help="folder of the warehouse")
         command.add_argument("--database", help="catalog database in which to name the tables")
+        command.add_argument(
+            "--policy",
+            nargs="*",
+            default=[],
+            choices=[choice.name for choice in fields(Policy)],
+            help="departures from the standard business rules",
+        )
     for command in (stage, build, nightly):
         command.add_argument("--strict", action="store_true", help="fail instead of rejecting rows")
     return parser
@@ -104,15 +114,20 @@ def _run(options: argparse.Namespace) -> None:
             staging = stage_sources(spark, sources, options.staging, options.strict)
             result = control_totals(staging, sources)
         case "build":
-            choices = options.strict, options.resume, options.database
-            warehouse = build_warehouse(spark, options.staging, options.warehouse, *choices)
+            places = options.staging, options.warehouse
+            warehouse = build_warehouse(spark, *places, resume=options.resume, **_choices(options))
             result = table_summary(warehouse)
         case "refresh":
             places = read_source_list(options.sources), options.staging, options.warehouse
-            result = sales_summary(refresh(spark, *places, options.strict, options.database))
+            result = sales_summary(refresh(spark, *places, **_choices(options)))
         case _:
             result = find_queries()[options.name](spark, options.staging)
     if getattr(options, "output", None):
         result.write.parquet(options.output)
     else:
         result.show(50, truncate=60)
+
+
+def _choices(options: argparse.Namespace) -> dict:
+    policy = Policy(**dict.fromkeys(options.policy, True))
+    return {"policy": policy, "strict": options.strict, "database": options.database}

@@ -1,13 +1,15 @@
 """Turning the two billing systems into one set of sale lines."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.joins import join_groups
-from starcask.operators.rows import union_all, union_tagged
+from starcask.operators.joins import lookup, salted_join
+from starcask.operators.rows import union_tagged
+from starcask.operators.skew import heavy_values
+from starcask.session import shuffle_width
 
 # The two systems' labels as they are stored in the warehouse.
 CURRENT = "Sis nuevo"
@@ -27,6 +29,11 @@ LINE_COLUMNS = (
 Step = Callable[[DataFrame], DataFrame]
 
 
+def as_is(rows: DataFrame) -> DataFrame:
+    """The step that changes nothing."""
+    return rows
+
+
 def tidy_headers(billing: DataFrame) -> DataFrame:
     """What a current invoice header passes on to its lines."""
     return billing.selectExpr(
@@ -40,10 +47,17 @@ def tidy_legacy(billing_legacy: DataFrame) -> DataFrame:
     return with_product.withColumn("region", F.rtrim("region"))
 
 
-def assemble_lines(headers: DataFrame, details: DataFrame) -> DataFrame:
-    """One line per pair of a header and a detail of the same invoice."""
-    lines = headers.join(details, "billing_id")
-    return lines.withColumn("quantity", F.col("quantity").cast("bigint"))
+def heavy_invoices(**tables: DataFrame) -> dict[str, list]:
+    """For each table, the invoice numbers that have too many of its rows for one task."""
+    return heavy_values({name: rows.select("billing_id") for name, rows in tables.items()})
+
+
+def assemble_lines(headers: DataFrame, details: DataFrame, heavy: Mapping[str, list]) -> DataFrame:
+    """One line per pair of a header and a detail of the same invoice, given `heavy_invoices`."""
+    sides = heavy.get("headers", ()), heavy.get("details", ())
+    spread_by = "billed_at", "product_id", "quantity"
+    lines = salted_join(headers, details, "billing_id", *sides, spread_by)
+    return lines.withColumn("quantity", F.expr("bigint(quantity)"))
 
 
 def merge_legacy_rows(legacy: DataFrame) -> DataFrame:
@@ -54,26 +68,37 @@ def merge_legacy_rows(legacy: DataFrame) -> DataFrame:
     )
 
 
+def complete_only(lines: DataFrame) -> DataFrame:
+    """The lines that have both a product and a quantity."""
+    return lines.where("product_id IS NOT NULL AND quantity IS NOT NULL")
+
+
 @dataclass(frozen=True)
 class Billing:
     """The rows of both systems before they become lines.
 
     Filtering, enriching and partitioning are cheapest here: there are far fewer headers than
-    lines, and the details are three numbers wide.
+    lines, and the details are three numbers wide. ``heavy`` holds the tables' `heavy_invoices`.
     """
 
     headers: DataFrame
     details: DataFrame
     legacy: DataFrame
+    heavy: Mapping[str, list] = field(default_factory=dict)
 
     @classmethod
     def of(cls, billing: DataFrame, details: DataFrame, billing_legacy: DataFrame) -> "Billing":
         """From the three staged tables."""
         return cls(tidy_headers(billing), details, tidy_legacy(billing_legacy))
 
+    def inspected(self) -> "Billing":
+        """The same rows, knowing their heavy invoices."""
+        found = heavy_invoices(headers=self.headers, details=self.details, legacy=self.legacy)
+        return replace(self, heavy=found)
+
     def each(self, step: Step) -> "Billing":
         """Apply a step, which may use only ``billing_id``, to all three tables."""
-        return Billing(step(self.headers), step(self.details), step(self.legacy))
+        return replace(self.enrich(step), details=step(self.details))
 
     def where(self, condition: Column) -> "Billing":
         """The invoices whose ``billing_id`` meets a condition."""
@@ -81,44 +106,35 @@ class Billing:
 
     def enrich(self, step: Step) -> "Billing":
         """Add columns that follow from a sale's time, customer and seller. Lines inherit them."""
-        return Billing(step(self.headers), self.details, step(self.legacy))
+        return replace(self, headers=step(self.headers), legacy=step(self.legacy))
 
     def by_invoice(self) -> "Billing":
         """Partition all three tables alike, so that one shuffle serves all work per invoice.
 
         Such a partition cannot be split, so leave out invoices too large for one task.
         """
-        placed = self.each(lambda rows: rows.repartition("billing_id"))
+        partitions = shuffle_width(self.headers.sparkSession)
+        placed = self.each(lambda rows: rows.repartition(partitions, "billing_id"))
         return Billing(placed.headers.hint("merge"), placed.details, placed.legacy)
 
-    def column_values(self, *columns: str) -> DataFrame:
-        """Some columns of all the tables that have them."""
-        tables = self.headers, self.details, self.legacy
-        return union_all(rows.select(*columns) for rows in tables if {*columns} <= {*rows.columns})
+    def header_values(self, column: str) -> DataFrame:
+        """One header column of both systems."""
+        return self.headers.select(column).union(self.legacy.select(column))
 
     def sales(self) -> DataFrame:
         """The header columns of everything that has a line, with repeats that mean nothing.
 
         This answers who bought when, at a fraction of the cost of building the lines.
         """
-        with_lines = self.details.select("billing_id").dropna().distinct()
-        current = join_groups(self.headers, with_lines, ["billing_id"], "left_semi")
-        return current.unionByName(self.legacy.select(*self.headers.columns))
-
-    def contents(self) -> DataFrame:
-        """The products on each system's invoices, with repeats that mean nothing."""
-        with_header = self.headers.select("billing_id").dropna().distinct()
-        systems = {
-            CURRENT: join_groups(self.details, with_header, ["billing_id"], "left_semi"),
-            LEGACY: self.legacy,
-        }
-        contents = union_tagged(systems, "source_system")
-        return contents.select("source_system", "billing_id", "product_id")
+        with_lines = self.details.select("billing_id").distinct().withColumn("sold", F.lit(True))
+        numbered = self.headers.where("billing_id IS NOT NULL")
+        current = lookup(numbered, with_lines, "billing_id", self.heavy.get("headers", ()))
+        return current.where("sold").drop("sold").union(self.legacy.select(*self.headers.columns))
 
     def lines(self) -> DataFrame:
         """One row per sale line: `LINE_COLUMNS`, then whatever `enrich` added."""
         systems = {
-            CURRENT: assemble_lines(self.headers, self.details),
+            CURRENT: assemble_lines(self.headers, self.details, self.heavy),
             LEGACY: merge_legacy_rows(self.legacy).drop("source_rows"),
         }
         added = [name for name in self.headers.columns if name not in LINE_COLUMNS]

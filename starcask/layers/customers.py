@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcask.functions.dates import repair_date
+from starcask.functions.dates import UNKNOWN_DATE, repair_date
 from starcask.functions.measures import Band
 from starcask.functions.text import normalize_text, normalize_zipcode
+from starcask.layers.policy import STANDARD, Policy
 from starcask.operators.rows import first_per_key, nulls_last, strip_padding, union_tagged
 
 # Labels and placeholders as they are stored in the warehouse.
@@ -31,18 +32,27 @@ def unite_customers(retail: DataFrame, wholesale: DataFrame) -> DataFrame:
     return strip_padding(both).distinct()
 
 
-def clean_customers(customers: DataFrame) -> DataFrame:
+def clean_customers(customers: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """Repair birth dates, places and zip codes, using placeholders so that no row is lost."""
+    unknown_birth = None if policy.keep_unknown_births else UNKNOWN_DATE
+    zipcode = F.expr("string(zipcode)")
+    if policy.restore_zipcode_zeros:
+        zipcode = F.coalesce(restored_zipcode(), zipcode)
     return customers.withColumns(
         {
-            "birth_date": repair_date("birth_date"),
+            "birth_date": repair_date("birth_date", unknown_birth),
             "city": normalize_text("city", NO_CITY),
             "state": normalize_text("state", NO_STATE),
-            "zipcode": normalize_zipcode(F.col("zipcode"), invalid=NO_ZIPCODE),
+            "zipcode": normalize_zipcode(zipcode, invalid=NO_ZIPCODE),
         }
     )
 
 
+def restored_zipcode() -> Column:
+    """A numeric ``zipcode`` with the leading zeros that it lost; null if it lost none."""
+    return F.expr("IF(zipcode BETWEEN 1 AND 9999, lpad(zipcode, 5, '0'), NULL)")
+
+
 def customer_precedence() -> list[Column]:
     """The order of an id's cleaned rows. The first is its primary row, which facts use."""
     return [F.desc("birth_date"), *nulls_last("customer_type", "zipcode", "full_name")]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcask.functions.dates import parse_date
-from starcask.operators.profiling import Screened, screen, unconvertible
+from starcask.operators.profiling import Screened, screen
 from starcask.operators.rows import first_per_key, nulls_last, strip_padding
 
 
@@ -23,18 +23,9 @@ def screen_employees(sheet: DataFrame) -> Screened:
 
     Rows without an id are the sheet's filler, and are in neither.
     """
-    dates = employee_dates()
-    failures = {"employee_id": whole_id().isNull(), **unconvertible(dates)}
-    accepted, rejected = screen(sheet.where("employee_id IS NOT NULL"), failures)
-    typed = accepted.select(
-        whole_id().alias("employee_id"),
-        "full_name",
-        "gender",
-        "category",
-        "education_level",
-        dates["birth_date"].alias("birth_date"),
-        dates["employment_date"].alias("hire_date"),
-    )
+    conversions = {"employee_id": whole_id(), **employee_dates()}
+    accepted, rejected = screen(sheet.where("employee_id IS NOT NULL"), conversions)
+    typed = accepted.withColumnRenamed("employment_date", "hire_date")
     return Screened(strip_padding(typed), rejected)
 
 

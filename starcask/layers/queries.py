@@ -58,10 +58,10 @@ def trace_invoice(
     staged = Staged.open(spark, data_dir)
     is_traced = F.col("billing_id") == invoice
     staged = staged.replacing(**{name: staged[name].where(is_traced) for name in BILLING_TABLES})
-    buyers = broadcast_if_small(staged.billing.column_values("customer_id"))
+    buyers = broadcast_if_small(staged.billing.header_values("customer_id"))
     traced = staged.replacing(
         customers_retail=staged["customers_retail"].join(buyers, "customer_id", "left_semi"),
         customers_wholesale=staged["customers_wholesale"].join(buyers, "customer_id", "left_semi"),
     )
-    lines = traced.discounted_lines(traced.aged_billing())
+    lines = traced.discounted_lines(traced.with_ages)
     return lines.select(*[name for name in lines.columns if name not in AGE_COLUMNS], *AGE_COLUMNS)

@@ -3,6 +3,8 @@
 Each step keeps the number of rows and only appends columns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,11 +29,9 @@ def with_prices(lines: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def with_liters(priced: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add each line's volume. A line that no product version covers has 0 liters."""
+    sized = priced.join(catalog.select("product_id", "capacity_liters"), "product_id", "left")
     capacity = F.expr("IF(price_from IS NULL, NULL, capacity_liters)")
-    return (
-        priced.join(catalog.select("product_id", "capacity_liters"), "product_id", "left")
-        .select(*priced.columns, line_liters(F.col("quantity"), capacity).alias("liters"))
-    )
+    return sized.select(*priced.columns, line_liters(F.col("quantity"), capacity).alias("liters"))
 
 
 def with_customer_age(sales: DataFrame) -> DataFrame:
@@ -52,17 +52,20 @@ def with_employee_age(sales: DataFrame) -> DataFrame:
     return sales.withColumns(years).drop("birth_date", "hire_date")
 
 
-def with_totals_by_window(priced: DataFrame) -> DataFrame:
+def with_totals_by_window(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``invoice_total`` in one pass. Each invoice is held by one task."""
-    total = exact_sum("gross_amount").over(Window.partitionBy("billing_id"))
+    total = exact_sum("gross_amount").over(Window.partitionBy(*keys))
     return priced.withColumn("invoice_total", total.cast("double"))
 
 
-def with_totals_by_join(priced: DataFrame, few_invoices: bool = False) -> DataFrame:
-    """Add ``invoice_total`` in two passes, for invoices of any size."""
+def with_totals_by_join(priced: DataFrame, keys: Sequence[str], few_invoices: bool) -> DataFrame:
+    """Add ``invoice_total`` in two passes, for invoices of any size.
+
+    Set ``few_invoices`` only for lines picked by a bounded list of numbers: it broadcasts.
+    """
     total = exact_sum("gross_amount").cast("double").alias("invoice_total")
-    totals = priced.groupBy("billing_id").agg(total)
-    return join_groups(priced, F.broadcast(totals) if few_invoices else totals, ["billing_id"])
+    totals = priced.groupBy(*keys).agg(total)
+    return join_groups(priced, F.broadcast(totals) if few_invoices else totals, keys)
 
 
 def discount_rules(discounts: DataFrame) -> DataFrame:

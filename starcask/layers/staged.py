@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.layers import customers, employees, products, sales
-from starcask.layers.billing import LINE_COLUMNS, Billing, Step
+from starcask.layers.billing import LINE_COLUMNS, Billing, Step, as_is, complete_only
+from starcask.layers.policy import STANDARD, Policy
 from starcask.operators.joins import is_small, lookup
 from starcask.operators.skew import MAX_HEAVY_VALUES, heavy_values, is_among
 from starcask.sources.schemas import SOURCE_SCHEMAS
@@ -15,6 +16,10 @@ from starcask.sources.store import Store
 
 BILLING_TABLES = ("billing", "billing_detail", "billing_legacy")
 
+# The most rows with which a source is broadcast. Joins by time list a price under up to 71 years
+# and cut n rules into up to n * (2n + 853) cells, so no broadcast passes four million narrow rows.
+BROADCAST_LIMITS = {"products": 200_000, "prices": 50_000, "discounts": 1_000}
+
 
 class Staged:
     """The twelve staged tables, by name, and the cleaned layers over them.
@@ -24,14 +29,21 @@ class Staged:
     ``inspect=False`` nothing is read and the plans suit any data, as a view needs.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str], DataFrame], inspect: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        policy: Policy = STANDARD,
+        inspect: bool = True,
+    ):
         self.spark = spark
+        self.policy = policy
         self._read = cache(read)
         self._inspect = inspect
-        self._is_small = cache(lambda name: is_small(self[name]))
+        self._is_small = cache(lambda name: is_small(self[name], BROADCAST_LIMITS[name]))
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> "Staged":
+    def open(cls, spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> "Staged":
         """Open a staging store, or a folder that has a ``<table>.parquet`` for each source."""
         store = Store(spark, data_dir)
 
@@ -40,16 +52,18 @@ class Staged:
                 return store.read(name)
             return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
-        return cls(spark, read)
+        return cls(spark, read, policy)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 
     def replacing(self, **tables: DataFrame) -> "Staged":
         """The same sources with other rows in some of the tables."""
-        return Staged(
-            self.spark, lambda name: tables[name] if name in tables else self[name], self._inspect
-        )
+
+        def read(name: str) -> DataFrame:
+            return tables[name] if name in tables else self[name]
+
+        return Staged(self.spark, read, self.policy, self._inspect)
 
     # Master data
 
@@ -61,7 +75,12 @@ class Staged:
     @cached_property
     def customers(self) -> DataFrame:
         """The cleaned customer master, in which ids can repeat."""
-        return customers.clean_customers(self.raw_customers)
+        return customers.clean_customers(self.raw_customers, self.policy)
+
+    @cached_property
+    def customer_ids(self) -> DataFrame:
+        """The id of every row of either customer file."""
+        return self["customers_retail"].union(self["customers_wholesale"]).select("customer_id")
 
     @cached_property
     def sellers(self) -> DataFrame:
@@ -108,12 +127,17 @@ class Staged:
         dates = self.sellers.select("employee_id", "birth_date", "hire_date")
         return sales.with_employee_age(self.with_party(sales_rows, dates, "employee_id"))
 
+    def with_ages(self, sales_rows: DataFrame) -> DataFrame:
+        """Add the ages of both customer and seller."""
+        return self.with_employee_ages(self.with_customer_ages(sales_rows))
+
     # Sale lines
 
     @cached_property
     def billing(self) -> Billing:
         """The rows of both billing systems."""
-        return Billing.of(*[self[name] for name in BILLING_TABLES])
+        billing = Billing.of(*[self[name] for name in BILLING_TABLES])
+        return billing.inspected() if self._inspect else billing
 
     def unified_lines(self) -> DataFrame:
         """One row per sale line of either system."""
@@ -121,7 +145,7 @@ class Staged:
 
     def complete_lines(self) -> DataFrame:
         """The unified lines that have both a product and a quantity."""
-        return self.unified_lines().where("product_id IS NOT NULL AND quantity IS NOT NULL")
+        return complete_only(self.unified_lines())
 
     def priced_lines(self) -> DataFrame:
         """The unified lines with the price in force at the sale and their gross amount."""
@@ -131,42 +155,34 @@ class Staged:
         """The priced lines with their liters."""
         return sales.with_liters(self.priced_lines(), self.catalog)
 
-    def aged_billing(self) -> Billing:
-        """The billing rows with the ages of customer and seller."""
-        return self.billing.enrich(self.with_customer_ages).enrich(self.with_employee_ages)
-
     def aged_lines(self) -> DataFrame:
         """The unified lines with the ages of customer and seller."""
-        return self.aged_billing().lines().select(*LINE_COLUMNS, *sales.AGE_COLUMNS)
+        return self.billing.enrich(self.with_ages).lines().select(*LINE_COLUMNS, *sales.AGE_COLUMNS)
 
-    def totalled_lines(
-        self, billing: Billing | None = None, ranges: DataFrame | None = None
-    ) -> DataFrame:
-        """Priced lines with liters and their invoice's total, taken across both systems.
+    def totalled_lines(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> DataFrame:
+        """Priced lines with liters and their invoice's total.
 
-        ``billing`` can be an enriched or narrowed `billing`, and ``ranges`` can be price ranges
-        with further columns for the lines to take.
+        Lines also take the columns that ``enrich`` adds to billing rows, and any further columns
+        of price ``ranges`` given in place of `price_ranges`.
         """
+        versions = self.price_ranges if ranges is None else ranges
+        keys, few = self.policy.invoice_keys, self._heavy_invoices is not None
 
         def priced(lines: DataFrame) -> DataFrame:
-            versions = self.price_ranges if ranges is None else ranges
             return sales.with_liters(sales.with_prices(lines, versions), self.catalog)
 
-        few = self._heavy_invoices is not None
         return self.per_invoice(
-            lambda lines: sales.with_totals_by_window(priced(lines)),
-            lambda lines: sales.with_totals_by_join(priced(lines), few_invoices=few),
-            billing,
+            lambda lines: sales.with_totals_by_window(priced(lines), keys),
+            lambda lines: sales.with_totals_by_join(priced(lines), keys, few_invoices=few),
+            enrich,
         )
 
-    def discounted_lines(
-        self, billing: Billing | None = None, ranges: DataFrame | None = None
-    ) -> DataFrame:
+    def discounted_lines(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> DataFrame:
         """The final layer: `totalled_lines` with their discount and net amount."""
-        return sales.with_discounts(self.totalled_lines(billing, ranges), self.discount_rules)
+        return sales.with_discounts(self.totalled_lines(enrich, ranges), self.discount_rules)
 
     def per_invoice(
-        self, step: Step, heavy_step: Step | None = None, billing: Billing | None = None
+        self, step: Step, heavy_step: Step | None = None, enrich: Step = as_is
     ) -> DataFrame:
         """Apply a step to lines that are partitioned by invoice, after a single shuffle.
 
@@ -174,32 +190,30 @@ class Staged:
         that shuffle. Their lines stay spread out and go through ``heavy_step``, by default the
         same step.
         """
-        billing, heavy_step = billing or self.billing, heavy_step or step
-        heavy = self._heavy_invoices
+        billing, heavy, heavy_step = self.billing, self._heavy_invoices, heavy_step or step
         if heavy is None:
-            return heavy_step(billing.lines())
+            return heavy_step(billing.enrich(enrich).lines())
         if not heavy:
-            return step(billing.by_invoice().lines())
+            return step(billing.enrich(enrich).by_invoice().lines())
         is_heavy = is_among("billing_id", heavy)
-        ordinary = step(billing.where(~is_heavy).by_invoice().lines())
-        return ordinary.unionByName(heavy_step(billing.where(is_heavy).lines()))
+        ordinary = step(billing.where(~is_heavy).enrich(enrich).by_invoice().lines())
+        return ordinary.unionByName(heavy_step(billing.where(is_heavy).enrich(enrich).lines()))
 
     # Looking at the data
 
     def _for_joining(self, derived: DataFrame, source: str) -> DataFrame:
-        """Mark rows for broadcast if their source, which has at least as many, is small."""
+        """Mark rows for broadcast if their source is within `BROADCAST_LIMITS`."""
         return F.broadcast(derived) if self._inspect and self._is_small(source) else derived
 
     @cached_property
     def _heavy_invoices(self) -> list | None:
         """All heavy invoice numbers, or None if any invoice may be heavy."""
-        if not self._inspect:
-            return None
-        found = heavy_values(self.billing.column_values("billing_id"))["billing_id"]
-        return found if len(found) < MAX_HEAVY_VALUES else None
+        found = [number for numbers in self.billing.heavy.values() for number in numbers]
+        return found if self._inspect and len(found) < MAX_HEAVY_VALUES else None
 
     @cached_property
     def _heavy_parties(self) -> dict[str, list]:
         if not self._inspect:
             return {}
-        return heavy_values(self.billing.column_values("customer_id", "employee_id"))
+        keys = "customer_id", "employee_id"
+        return heavy_values({key: self.billing.header_values(key) for key in keys})

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starcask.functions.dates import month_start, stamp_date, stamp_time
 from starcask.functions.text import parse_id, parse_quantity
-from starcask.operators.profiling import Screened, screen, unconvertible
+from starcask.operators.profiling import Screened, screen
+from starcask.operators.rows import computed_once
 
 
 def stock_conversions() -> dict[str, Column]:
@@ -22,19 +23,19 @@ def screen_stock(stock: DataFrame) -> Screened:
 
     An empty value is null and no reason to reject its row.
     """
-    conversions = stock_conversions()
-    accepted, rejected = screen(stock, unconvertible(conversions))
-    readings = accepted.select(*conversions.values()).toDF("product_id", "date_sk", "quantity")
-    return Screened(readings, rejected)
+    accepted, rejected = screen(stock, stock_conversions())
+    return Screened(accepted.withColumnRenamed("read_at", "date_sk"), rejected)
 
 
 def timed_readings(stock: DataFrame) -> DataFrame:
     """The readings that have a product, a quantity and a complete time of day."""
-    return stock.select(
-        parse_id("product_id").alias("product_id"),
-        stamp_time(F.trim("read_at")).alias("read_at"),
-        parse_quantity("quantity").alias("quantity"),
-    ).dropna()
+    raw = stock.selectExpr("product_id AS id", "trim(read_at) AS stamp", "quantity AS units")
+    typed = {
+        "product_id": parse_id("id"),
+        "read_at": stamp_time(F.col("stamp")),
+        "quantity": parse_quantity("units"),
+    }
+    return computed_once(raw, typed).select(*typed).dropna()
 
 
 def closing_readings(readings: DataFrame, *period: Column | str) -> DataFrame:

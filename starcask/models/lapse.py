@@ -18,7 +18,8 @@ def predict_customer_lapse(spark: SparkSession, data_dir: str) -> DataFrame:
     The last year plays no part in the model. It only supplies ``lapsed``, to test the score by.
     """
     sales = Staged.open(spark, data_dir).billing.sales()
-    visits = materialize(sales.selectExpr("customer_id", "date(billed_at) AS day").dropna().distinct())
+    dated = sales.selectExpr("customer_id", "date(billed_at) AS day").dropna()
+    visits = materialize(dated.distinct())
     scored = score_lapse(visits, cutoff=last_date(visits, "day") - HORIZON_DAYS)
     return scored.select("customer_id", "purchase_days", "recency_days", "lapsed", "lapse_score")
 

@@ -7,7 +7,7 @@ customers times products.
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +20,6 @@ from starcask.sources.folders import materialize
 
 HOLDOUT_DAYS = 365
 TASTES = 24
-PRODUCT_FEATURES = 4_096
 # A taste's buying rates start from those of everyone, with the weight of this many customers.
 PRIOR_CUSTOMERS = 20
 
@@ -70,7 +69,7 @@ def _with_taste(customers: DataFrame) -> DataFrame:
     if customers.isEmpty():
         return customers.withColumn("taste", F.lit(0))
     steps = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=PRODUCT_FEATURES),
+        CountVectorizer(inputCol="terms", outputCol="counts"),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=TASTES, seed=1, maxIter=15, tol=0.01, predictionCol="taste"),

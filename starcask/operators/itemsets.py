@@ -12,18 +12,15 @@ from starcask.sources.folders import materialize
 WIDE_BASKET = 256
 
 
-def distinct_baskets(df: DataFrame, basket: Sequence[str], item: str) -> DataFrame:
-    """Each different basket once: its sorted ``items``, and in ``baskets`` how often it occurs.
+def gather_baskets(df: DataFrame, basket: Sequence[str], item: str) -> DataFrame:
+    """The sorted ``items`` of each basket. Repeats go, so none outgrows the range of items."""
+    filled = df.dropna(subset=[*basket, item])
+    return filled.groupBy(*basket).agg(F.sort_array(F.collect_set(item)).alias("items"))
 
-    Repeats go before the shuffle, so a basket is never larger than the range of items.
-    """
-    return (
-        df.dropna(subset=[*basket, item])
-        .groupBy(*basket)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .groupBy("items")
-        .agg(F.count("*").alias("baskets"))
-    )
+
+def distinct_baskets(gathered: DataFrame) -> DataFrame:
+    """Each different list of ``items`` once, with the number of ``baskets`` that it stands for."""
+    return gathered.groupBy("items").agg(F.count("*").alias("baskets"))
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:

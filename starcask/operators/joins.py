@@ -1,13 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.skew import is_among
+from starcask.operators.skew import heavy_values, is_among
 
 BROADCAST_ROWS = 50_000
 SALTS = 1_024
@@ -44,6 +44,28 @@ def join_groups(
     return joined.drop(*aliases.values())
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    heavy_left: Collection = (),
+    heavy_right: Collection = (),
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """An inner join in which the rows of each side's heavy keys are divided between tasks.
+
+    They are salted by the ``spread_by`` columns that their side has, and only the other side's
+    rows of the same keys are copied to meet them.
+    """
+    heavy_left = {*heavy_left} - {None}
+    heavy_right = {*heavy_right} - heavy_left - {None}
+    if not heavy_left and not heavy_right:
+        return left.join(right, key)
+    left = _salted(left.where(F.isnotnull(key)), key, heavy_left, heavy_right, spread_by)
+    right = _salted(right.where(F.isnotnull(key)), key, heavy_right, heavy_left, spread_by)
+    return left.join(right, [key, "_salt"]).drop("_salt")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -51,15 +73,40 @@ def lookup(
     heavy: Collection = (),
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns of a table that has one row per key. Null or unlisted keys get nulls.
+    """Left-join rows to a table, usually of one row per key. Null or unlisted keys get nulls.
 
-    Rows with one of the ``heavy`` keys are salted by their ``spread_by`` columns, and only those
-    keys' table rows are copied to meet them.
+    Rows with one of the ``heavy`` keys are divided between tasks as in `salted_join`.
     """
-    table = table.where(F.col(key).isNotNull())
+    table = table.where(F.isnotnull(key))
     if not heavy:
         return join_groups(rows, table, [key])
-    salts = F.when(is_among(key, heavy), SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_groups(salted, copies, [key, "_salt"]).drop("_salt")
+    rows, table = _salted(rows, key, heavy, (), spread_by), _salted(table, key, (), heavy, ())
+    return join_groups(rows, table, [key, "_salt"]).drop("_salt")
+
+
+def balanced_lookup(
+    rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """`lookup` each key in its table, after sampling the rows for heavy keys.
+
+    Meant for stored rows, whose key columns cost little to scan a second time.
+    """
+    heavy = heavy_values({key: rows.select(key) for key in tables}) if tables else {}
+    for key, table in tables.items():
+        rows = lookup(rows, table, key, heavy[key], spread_by)
+    return rows
+
+
+def _salted(
+    df: DataFrame, key: str, spread: Collection, copied: Collection, spread_by: Sequence[str]
+) -> DataFrame:
+    """Add ``_salt``: any one for the ``spread`` keys, every one for the ``copied``, else 0."""
+    # Unlike a random number, this is the same in a retried task. It parts identical rows too.
+    mix = F.hash(F.spark_partition_id(), *[name for name in spread_by if name in df.columns])
+    salt = F.lit(0)
+    if spread:
+        salt = F.when(is_among(key, spread), F.pmod(mix, F.lit(SALTS))).otherwise(salt)
+    if copied:
+        every = F.sequence(F.lit(0), F.lit(SALTS - 1))
+        salt = F.explode(F.when(is_among(key, copied), every).otherwise(F.array(salt)))
+    return df.withColumn("_salt", salt)

@@ -2,13 +2,13 @@
 
 A plain window sorts a whole group in one task. These operators cut the sorted rows into slices of
 even size instead, store them so that a retried task cannot change them, and carry one summary row
-per slice across the cuts.
+per slice across the cuts. What is collected or broadcast here is that one row per partition.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcask.operators.joins import join_groups
@@ -18,6 +18,8 @@ from starcask.sources.schemas import BIGINT, INT, struct
 
 Order = Sequence[Column | str]
 
+SMALL_SLICE = 100_000
+
 
 def number_rows(df: DataFrame, name: str, start: int = 1, order: Order = ()) -> DataFrame:
     """Number rows from ``start`` without gaps. Without an order, no row is shuffled."""
@@ -72,26 +74,32 @@ def fill_from_neighbours(
 
     ``previous`` and ``following`` name the columns to add.
     """
-    sliced = _sliced(df, [*keys, *order])
+    # Many small slices spread more evenly over the window's tasks than one per task would.
+    sliced = _sliced(df, [*keys, *order]).withColumn("_slice", F.expr(f"_row DIV {SMALL_SLICE}"))
     piece = ["_slice", *keys]
     filled_row = F.when(F.col(value).isNotNull(), F.col("_row"))
+    passes = (previous, F.asc_nulls_first, F.max_by), (following, F.desc_nulls_first, F.min_by)
     ends, carried, nearest = [], {}, {}
-    for name, direction, pick in ((previous, F.asc, F.max_by), (following, F.desc, F.min_by)):
+    for name, direction, pick in passes:
         if name is None:
             continue
-        ends.append(pick(value, filled_row).alias(f"_{name}"))
+        seed = f"_{name}"
+        ends.append(pick(value, filled_row).alias(seed))
         other_slices = _so_far(keys, direction("_slice"), through=-1)
-        carried[f"_{name}"] = F.last(f"_{name}", ignorenulls=True).over(other_slices)
-        nearest[name] = F.last(value, ignorenulls=True).over(_so_far(piece, direction("_row")))
-    summaries = sliced.groupBy(*piece).agg(*ends).withColumns(carried)
+        carried[seed] = F.last(seed, ignorenulls=True).over(other_slices)
+        this_slice = _so_far(piece, direction("_row"))
+        nearest[name] = F.last(F.coalesce(value, seed), ignorenulls=True).over(this_slice)
+    # What a slice inherits enters it as one more row, which has no number and so sorts first.
+    seeds = sliced.groupBy(*piece).agg(*ends).withColumns(carried)
     return (
-        join_groups(sliced.withColumns(nearest), summaries, piece)
-        .withColumns({name: F.coalesce(name, f"_{name}") for name in nearest})
+        sliced.unionByName(seeds, allowMissingColumns=True)
+        .withColumns(nearest)
+        .where("_row IS NOT NULL")
         .drop("_slice", "_row", *carried)
     )
 
 
-def _so_far(keys: Sequence[str], order: Column, through: int = Window.currentRow):
+def _so_far(keys: Sequence[str], order: Column, through: int = Window.currentRow) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, through)
 
 

@@ -1,6 +1,6 @@
 """Checks and profiles of raw tables. Each takes one scan, however many columns it covers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcask.functions.text import is_blank
-from starcask.operators.rows import nulls_last
+from starcask.operators.rows import computed_once, nulls_last
 from starcask.sources.schemas import text_columns
 
 
-def any_of(tests: Sequence[Column]) -> Column:
+def any_of(tests: Iterable[Column]) -> Column:
     """Whether any of the tests holds; false if there are none."""
     return reduce(or_, tests, F.lit(False))
 
@@ -30,18 +30,24 @@ def unconvertible(conversions: Mapping[str, Column]) -> dict[str, Column]:
 
 
 class Screened(NamedTuple):
-    """The rows that can be loaded, and the others as they came, with a ``reason``."""
+    """The converted rows, and the others as they came, with a ``reason``."""
 
     accepted: DataFrame
     rejected: DataFrame
 
 
-def screen(df: DataFrame, failures: Mapping[str, Column]) -> Screened:
-    """Divide rows by whether any column fails its test. The reason names those that do."""
-    fails = any_of(list(failures.values()))
+def screen(df: DataFrame, conversions: Mapping[str, Column]) -> Screened:
+    """Convert columns, setting aside the rows in which a value that is not blank gets lost."""
+    typed = {name: F.col(f"_typed_{name}") for name in conversions}
+    tried = computed_once(df, {f"_typed_{name}": value for name, value in conversions.items()})
+    failures = unconvertible(typed)
+    fails = any_of(failures.values())
     failed = F.concat_ws(", ", *[F.when(test, name) for name, test in failures.items()])
-    reason = F.concat(F.lit("unreadable "), failed)
-    return Screened(df.where(~fails), df.where(fails).withColumn("reason", reason))
+    reason = F.concat(F.lit("unreadable "), failed).alias("reason")
+    return Screened(
+        tried.where(~fails).withColumns(typed).select(*df.columns),
+        tried.where(fails).select(*df.columns, reason),
+    )
 
 
 def count_violations(df: DataFrame, rules: Mapping[str, Mapping[str, Column]]) -> DataFrame:

@@ -30,6 +30,16 @@ def strip_padding(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.rtrim(name) for name in text_columns(df.schema)})
 
 
+def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Append costly columns that a filter is going to test.
+
+    The optimizer would copy their expressions into the filter, and so evaluate them twice. It does
+    not look through a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return df.select("*", F.inline(F.array(values)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

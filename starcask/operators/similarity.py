@@ -20,14 +20,12 @@ CROWD = 200
 ID_SALTS = 16
 
 
-def similar_pairs(
-    df: DataFrame, key: str, text: str, block: str, crowd: int = CROWD
-) -> DataFrame:
+def similar_pairs(df: DataFrame, key: str, text: str, block: str, crowd: int = CROWD) -> DataFrame:
     """Pairs of keys that have texts within two edits of each other in the same block.
 
     Gives ``key_a`` < ``key_b`` and their least ``distance``. Rows with a null are ignored.
     """
-    members = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(block).alias("block"))
+    members = df.select(key, text, block).toDF("key", "text", "block")
     members = materialize(members.dropna().distinct())
     texts = members.groupBy("block", "text").agg(F.count("*").alias("keys"))
     near = (
@@ -50,8 +48,9 @@ def similar_pairs(
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ID_SALTS - 1))))
         .join(others, ["block", "other", "salt"])
         .where("key != other_key")
-        .groupBy(F.least("key", "other_key").alias("key_a"), F.greatest("key", "other_key").alias("key_b"))
-        .agg(F.min("distance").alias("distance"))
+        .groupBy(F.least("key", "other_key"), F.greatest("key", "other_key"))
+        .agg(F.min("distance"))
+        .toDF("key_a", "key_b", "distance")
     )
 
 
@@ -92,7 +91,7 @@ def _edit_cases() -> list[tuple[int, int, int, int]]:
 
 
 def _signed(texts: DataFrame, cases: list[tuple[int, int, int, int]]) -> DataFrame:
-    """For each case, fold the untouched parts of ``rest`` into ``signature`` and keep the others."""
+    """Per case, fold the untouched parts of ``rest`` into ``signature`` and keep the others."""
     first, second, growth, shift = map(F.col, ("first", "second", "growth", "shift"))
     length = F.length("rest") - growth
 

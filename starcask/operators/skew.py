@@ -1,6 +1,7 @@
 """Finding the key values that hold too many rows for one task."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +13,26 @@ MAX_HEAVY_VALUES = 1_000
 _HITS_AT_THRESHOLD = 50
 
 
-def heavy_values(keys: DataFrame, min_rows: int = HEAVY_ROWS) -> dict[str, list]:
-    """For each column of ``keys``, the values, null included, on about ``min_rows`` rows or more.
+def heavy_values(keys: Mapping[str, DataFrame], min_rows: int = HEAVY_ROWS) -> dict[str, list]:
+    """For each one-column frame, the values, null included, on about ``min_rows`` rows or more.
 
-    They are estimated from a sample, and only the `MAX_HEAVY_VALUES` heaviest are given. Use them
+    One job estimates them all from a sample, and gives the `MAX_HEAVY_VALUES` heaviest. Use them
     to choose how rows travel, never to decide a result.
     """
     fraction = min(1.0, _HITS_AT_THRESHOLD / min_rows)
+    samples = [
+        df.toDF("value").sample(fraction, seed=1).withColumn("name", F.lit(name))
+        for name, df in keys.items()
+    ]
     found = (
-        keys.sample(fraction, seed=1)
-        .unpivot([], keys.columns, "name", "value")
+        reduce(DataFrame.union, samples)
         .groupBy("name", "value")
         .count()
-        .where(F.col("count") >= min_rows * fraction)
+        .where(f"count >= {min_rows * fraction}")
         .orderBy(F.desc("count"))
         .take(MAX_HEAVY_VALUES)
     )
-    return {name: [row.value for row in found if row.name == name] for name in keys.columns}
+    return {name: [row.value for row in found if row.name == name] for name in keys}
 
 
 def is_among(column: str, values: Collection) -> Column:

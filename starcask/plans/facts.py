@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcask.functions.dates import UNKNOWN_DATE, date_literal
+from starcask.layers.billing import complete_only
 from starcask.layers.products import price_ranges
 from starcask.layers.sales import with_customer_age, with_employee_age
 from starcask.layers.staged import Staged
@@ -12,14 +13,7 @@ from starcask.operators.joins import broadcast_if_small
 from starcask.operators.ordering import number_rows
 from starcask.operators.temporal import as_of_join
 
-# What the sales fact holds in place of null. The age band of an unknown age stays null.
-SALES_DEFAULTS = {
-    "customer_sk": UNKNOWN_KEY,
-    "employee_sk": UNKNOWN_KEY,
-    "customer_age": 0,
-    "employee_age": 0,
-    "employee_tenure": 0,
-}
+YEAR_COLUMNS = ("customer_age", "employee_age", "employee_tenure")
 
 
 def keyed_sales(
@@ -30,6 +24,7 @@ def keyed_sales(
     ``customers`` and ``employees`` have one keyed row per id, and ``versions`` are keyed price
     ranges. One lookup gives a party's key and dates, and one a line's price and product key.
     """
+    policy = staged.policy
     buyers = customers.select("customer_id", "customer_sk", "birth_date")
     sellers = employees.select("employee_id", "employee_sk", "birth_date", "hire_date")
 
@@ -37,13 +32,21 @@ def keyed_sales(
         rows = with_customer_age(staged.with_party(rows, buyers, "customer_id"))
         return with_employee_age(staged.with_party(rows, sellers, "employee_id"))
 
-    lines = staged.discounted_lines(staged.billing.enrich(with_parties), versions)
-    return lines.select(
+    lines = staged.discounted_lines(with_parties, versions)
+    if policy.drop_incomplete_lines:
+        lines = complete_only(lines)
+    if not policy.key_undated_sales:
+        lines = lines.withColumn("product_sk", F.expr("IF(billed_at IS NULL, NULL, product_sk)"))
+    if not policy.keep_unknown_ages:
+        lines = lines.fillna(0, YEAR_COLUMNS)
+    return lines.fillna(UNKNOWN_KEY, ["customer_sk", "employee_sk"]).select(
         F.col("billing_id").alias("invoice_id"),
-        F.when(F.isnotnull("billed_at"), F.col("product_sk")).alias("product_sk"),
+        "customer_sk",
+        "employee_sk",
+        "product_sk",
         F.col("age_band").alias("age_band_sk"),
         F.coalesce(F.col("billed_at").cast("date"), date_literal(UNKNOWN_DATE)).alias("date_sk"),
-        *[F.coalesce(name, F.lit(value)).alias(name) for name, value in SALES_DEFAULTS.items()],
+        *YEAR_COLUMNS,
         "region",
         "source_system",
         "quantity",
@@ -68,7 +71,9 @@ def sales_fact(
     return number_rows(sales, "sale_sk").withColumn("sale_year", F.year("date_sk"))
 
 
-def stock_fact(readings: DataFrame, dim_product: DataFrame, all_versions: bool = False) -> DataFrame:
+def stock_fact(
+    readings: DataFrame, dim_product: DataFrame, all_versions: bool = False
+) -> DataFrame:
     """One row per reading, keyed to the product version in force when its day began.
 
     With ``all_versions`` a reading is repeated for every version of its product instead.

@@ -17,14 +17,14 @@ from starcask.layers.products import price_ranges
 from starcask.layers.sales import with_customer_age, with_prices
 from starcask.layers.staged import BILLING_TABLES, Staged
 from starcask.operators.dimensions import FIRST_KEY, merge_members
-from starcask.operators.joins import broadcast_if_small, lookup
+from starcask.operators.joins import balanced_lookup, broadcast_if_small, join_groups
 from starcask.operators.ordering import number_rows
 from starcask.operators.rows import union_all, union_tagged
 from starcask.session import run_together
 from starcask.sources.folders import materialize
 from starcask.sources.store import Delivery, Store
 
-CUSTOMERS = "dim_customer"
+CUSTOMERS = "dim_customer_current"
 PRICE_HISTORY = "price_history"
 PRICED_LINES = "priced_lines"
 SALES = "discounted_lines"
@@ -114,15 +114,19 @@ def merge_sales(
     with store.transaction(delivery):
         appends = [partial(store.append, name, rows[name]) for name in BILLING_TABLES]
         run_together(store.spark, appends)
-        affected = {name: store.read(name) for name in BILLING_TABLES}
+        tables = [store.read(name) for name in BILLING_TABLES]
         if SALES in store:
             numbers = union_all(rows[name].select("billing_id") for name in BILLING_TABLES)
-            touched = broadcast_if_small(materialize(numbers.distinct().toDF("touched")))
-            is_touched = F.col("billing_id").eqNullSafe(F.col("touched"))
-            affected = {
-                name: kept.join(touched, is_touched, "left_semi") for name, kept in affected.items()
-            }
-        store.upsert(SALES, masters.replacing(**affected).discounted_lines(), ["billing_id"])
+            tables = _rows_of_invoices(tables, numbers)
+        affected = masters.replacing(**dict(zip(BILLING_TABLES, tables)))
+        store.upsert(SALES, affected.discounted_lines(), ["billing_id"])
+
+
+def _rows_of_invoices(tables: list[DataFrame], numbers: DataFrame) -> list[DataFrame]:
+    """Copy out the rows of some invoices, so that the whole history is scanned only once."""
+    touched = broadcast_if_small(materialize(numbers.distinct()))
+    picked = [join_groups(table, touched, ["billing_id"], "left_semi") for table in tables]
+    return run_together(numbers.sparkSession, [partial(materialize, rows) for rows in picked])
 
 
 def invoice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -141,12 +145,15 @@ def invoice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def store_customer_lines(
-    store: Store, lines: DataFrame, customer_file: DataFrame, customer_type: str
+    store: Store, staged: Staged, customer_file: DataFrame, customer_type: str
 ) -> None:
-    """Store lines with what one customer file tells. Unknown customers keep their source id."""
-    described = _with_customer(lines, customer_file, customer_type)
-    described = described.fillna({"customer_type": UNKNOWN}).withColumn("rekeyed", F.lit(False))
-    store.replace(CUSTOMER_LINES, described)
+    """Store the staged lines with what one customer file tells. Unknown ones keep their id."""
+    listed = _listed_customers(customer_file, customer_type)
+    billing = staged.billing.enrich(
+        lambda rows: with_customer_age(staged.with_party(rows, listed, "customer_id"))
+    )
+    lines = billing.lines().fillna({"customer_type": UNKNOWN})
+    store.replace(CUSTOMER_LINES, lines.withColumn("rekeyed", F.lit(False)))
 
 
 def rekey_customers(store: Store, customer_file: DataFrame, customer_type: str) -> None:
@@ -155,12 +162,12 @@ def rekey_customers(store: Store, customer_file: DataFrame, customer_type: str)
     A customer's lines are either all known or all unknown, so the id identifies those replaced.
     """
     unknown = store.read(CUSTOMER_LINES).where(F.col("customer_type") == UNKNOWN)
-    found = _with_customer(unknown.select(*LINE_COLUMNS), customer_file, customer_type)
-    rekeyed = found.where("customer_type IS NOT NULL").withColumn("rekeyed", F.lit(True))
-    store.upsert(CUSTOMER_LINES, rekeyed, ["customer_id"])
+    listed = {"customer_id": _listed_customers(customer_file, customer_type)}
+    found = balanced_lookup(unknown.select(*LINE_COLUMNS), listed, spread_by=["billing_id"])
+    rekeyed = with_customer_age(found.where("customer_type IS NOT NULL"))
+    store.upsert(CUSTOMER_LINES, rekeyed.withColumn("rekeyed", F.lit(True)), ["customer_id"])
 
 
-def _with_customer(lines: DataFrame, customer_file: DataFrame, customer_type: str) -> DataFrame:
+def _listed_customers(customer_file: DataFrame, customer_type: str) -> DataFrame:
     listed = birth_dates(clean_customers(customer_file))
-    listed = listed.withColumn("customer_type", F.lit(customer_type))
-    return with_customer_age(lookup(lines, listed, "customer_id"))
+    return listed.withColumn("customer_type", F.lit(customer_type))

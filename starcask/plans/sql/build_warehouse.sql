@@ -4,8 +4,10 @@ FROM (
     SELECT 'dim_geography' AS table_name, count(*) AS row_count, min(geography_sk) AS min_key,
            max(geography_sk) AS max_key
     FROM load_dim_geography
-    UNION ALL SELECT 'dim_customer', count(*), min(customer_sk), max(customer_sk) FROM load_dim_customer
-    UNION ALL SELECT 'dim_employee', count(*), min(employee_sk), max(employee_sk) FROM load_dim_employee
+    UNION ALL SELECT 'dim_customer', count(*), min(customer_sk), max(customer_sk)
+    FROM load_dim_customer
+    UNION ALL SELECT 'dim_employee', count(*), min(employee_sk), max(employee_sk)
+    FROM load_dim_employee
     UNION ALL SELECT 'dim_product', count(*), min(product_sk), max(product_sk) FROM load_dim_product
     UNION ALL SELECT 'dim_age_band', 6, 1, 6
     UNION ALL SELECT 'dim_calendar', count(*), NULL, NULL FROM load_dim_calendar

@@ -1,7 +1,8 @@
 -- The customer dimension with its places.
 WITH members AS (
     SELECT *, 9 + row_number() OVER (
-               ORDER BY customer_id, birth_date DESC, customer_type, zipcode, full_name) AS customer_sk
+               ORDER BY customer_id, birth_date DESC, customer_type, zipcode, full_name)
+                   AS customer_sk
     FROM clean_customer_master
 ), places AS (
     SELECT DISTINCT ON (zipcode) *

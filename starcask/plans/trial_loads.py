@@ -5,11 +5,10 @@ way to look at a table before new sources or rules go live.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starcask.errors import BrokenWarehouse
 from starcask.layers.staged import Staged
-from starcask.operators.joins import lookup
+from starcask.operators.joins import balanced_lookup, broadcast_if_small, lookup
 from starcask.plans.warehouse import Loader, build_warehouse, require_all_lines, table_summary
 from starcask.sources.folders import scratch_folder
 from starcask.sources.store import Store
@@ -57,9 +56,12 @@ def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     customers, employees, products = loader.load("dim_customer", "dim_employee", "dim_product")
     (sales,) = loader.load("fact_sales")
     require_all_lines(staged, sales)
-    sales = lookup(sales, customers.select("customer_sk", "customer_id"), "customer_sk")
-    sales = lookup(sales, employees.select("employee_sk", "employee_id"), "employee_sk")
-    return _with_version(sales, products).drop("sale_year", "price")
+    natural_ids = {
+        "customer_sk": customers.select("customer_sk", "customer_id"),
+        "employee_sk": employees.select("employee_sk", "employee_id"),
+        "product_sk": _versions(products).drop("price"),
+    }
+    return balanced_lookup(sales.drop("sale_year"), natural_ids, spread_by=["sale_sk"])
 
 
 def load_fact_stock(spark: SparkSession, data_dir: str, all_versions: bool = False) -> DataFrame:
@@ -67,7 +69,7 @@ def load_fact_stock(spark: SparkSession, data_dir: str, all_versions: bool = Fal
     loader = _loader(Staged.open(spark, data_dir), all_versions)
     products, _ = loader.load("dim_product", "fact_stock_rejected")
     (stock,) = loader.load("fact_stock")
-    return _with_version(stock, products).drop("stock_year")
+    return lookup(stock.drop("stock_year"), _versions(products), "product_sk")
 
 
 def load_fact_stock_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +77,10 @@ def load_fact_stock_all_versions(spark: SparkSession, data_dir: str) -> DataFram
     return load_fact_stock(spark, data_dir, all_versions=True)
 
 
-def _with_version(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    start = F.col("valid_from").alias("product_valid_from")
-    return lookup(fact, dim_product.select("product_sk", "product_id", start, "price"), "product_sk")
+def _versions(dim_product: DataFrame) -> DataFrame:
+    return broadcast_if_small(dim_product).selectExpr(
+        "product_sk", "product_id", "valid_from AS product_valid_from", "price"
+    )
 
 
 def rehearse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:

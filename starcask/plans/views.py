@@ -50,7 +50,11 @@ def show_staged_rows(
 
 def define_views(spark: SparkSession, database: str = STAGING_DATABASE) -> None:
     """Create or replace the session's `VIEWS`. They hold no rows and run the jobs' own rules."""
-    tables = Staged(spark, lambda name: spark.table(f"{database}.{name}").drop(POINTER), False)
+
+    def read(name: str) -> DataFrame:
+        return spark.table(f"{database}.{name}").drop(POINTER)
+
+    tables = Staged(spark, read, inspect=False)
     for name, layer in VIEWS.items():
         layer(tables).createOrReplaceTempView(name)
 
@@ -78,7 +82,8 @@ def publish_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
     declare_staging_tables(staging)
     define_views(spark)
     define_views(spark)
+    loads = [partial(staging.replace, name, source[name]) for name in VIEWED_TABLES]
     with staging.transaction():
-        run_together(spark, [partial(staging.replace, name, source[name]) for name in VIEWED_TABLES])
+        run_together(spark, loads)
     show_staged_rows(staging)
     return view_totals(spark)

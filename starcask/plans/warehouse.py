@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starcask.errors import BrokenWarehouse, DirtySource
 from starcask.layers.employees import screen_employees
+from starcask.layers.policy import STANDARD, Policy
 from starcask.layers.staged import Staged
 from starcask.layers.stock import screen_stock
 from starcask.operators.dimensions import UNKNOWN_KEY
@@ -21,6 +22,7 @@ from starcask.quality.keys import audit_keys
 from starcask.quality.profiles import repeated_master_ids
 from starcask.session import run_together
 from starcask.sources.catalog import register_tables
+from starcask.sources.database import Database
 from starcask.sources.store import REJECTED, Store
 
 log = logging.getLogger(__name__)
@@ -93,34 +95,36 @@ def _fact_dates(staged: Staged) -> DataFrame:
     return counted.union(staged.billing.sales().selectExpr("date(billed_at)"))
 
 
-def build_star(staged: Staged, warehouse: Store, strict: bool = False, resume: bool = False) -> None:
-    """Rebuild all eight tables, check them and publish them at once.
+def build_star(staged: Staged, draft: Store, strict: bool = False) -> None:
+    """Store those of the eight tables that a draft lacks, dimensions first, and check them all.
 
-    Readers keep the earlier warehouse until then, so they never see facts and dimensions of
-    different builds. Repeated ids and rows that fail conversion are stored in the `FINDINGS`
-    tables; with ``strict`` they fail the build instead. With ``resume``, the tables that a stopped
-    build over the same staging had finished are kept.
+    Repeated ids and rows that fail conversion are stored in the `FINDINGS` tables; with ``strict``
+    they fail the build before any dimension is written.
     """
-    draft = warehouse.draft(resume)
     loader = Loader(staged, draft)
-    found = [name for name, rows in zip(FINDINGS, loader.load(*FINDINGS)) if not rows.isEmpty()]
-    if found and strict:
-        raise DirtySource(f"the sources give rows in {', '.join(found)}")
-    if found:
-        log.warning("the sources need attention: see %s", ", ".join(found))
-    loader.load(*DIMENSIONS)
+    if strict and (found := _findings(loader)):
+        raise DirtySource(f"the sources give rows in {found}")
+    loader.load(*DIMENSIONS, *FINDINGS)
+    if found := _findings(loader):
+        log.warning("the sources need attention: see %s", found)
     loader.load(*FACTS)
     checks = [
         partial(require_all_lines, staged, draft.read("fact_sales")),
         partial(_require_sound_keys, draft),
     ]
     run_together(staged.spark, checks)
-    warehouse.publish(draft)
+
+
+def _findings(loader: Loader) -> str:
+    tables = zip(FINDINGS, loader.load(*FINDINGS))
+    return ", ".join(name for name, rows in tables if not rows.isEmpty())
 
 
 def require_all_lines(staged: Staged, fact_sales: DataFrame) -> None:
     """Fail unless the fact has the line count and total quantity of the unified lines."""
-    sides = {"lines": staged.unified_lines(), "fact": fact_sales}
+    complete = staged.policy.drop_incomplete_lines
+    lines = staged.complete_lines() if complete else staged.unified_lines()
+    sides = {"lines": lines, "fact": fact_sales}
     totals = {side: rows.selectExpr("count(*)", "sum(quantity)") for side, rows in sides.items()}
     figures = {row.side: row[:2] for row in union_tagged(totals, "side").collect()}
     if figures["lines"] != figures["fact"]:
@@ -138,29 +142,53 @@ def build_warehouse(
     spark: SparkSession,
     staging_dir: str,
     warehouse_dir: str,
+    *,
+    policy: Policy = STANDARD,
     strict: bool = False,
     resume: bool = False,
     database: str | None = None,
 ) -> Store:
-    """Run `build_star` between two locations, and name the tables in ``database`` if given."""
+    """Rebuild the star schema, publish its tables at once and name them in ``database`` if given.
+
+    Readers keep the earlier warehouse until all checks have passed, so they never see facts and
+    dimensions of different builds. With ``resume``, the tables that a stopped build had finished
+    are kept, unless staging has been loaded again or the policy has changed since.
+    """
     warehouse = Store(spark, warehouse_dir)
-    build_star(Staged.open(spark, staging_dir), warehouse, strict, resume)
+    draft = warehouse.draft(build_inputs(spark, staging_dir, policy), resume)
+    build_star(Staged.open(spark, staging_dir, policy), draft, strict)
+    warehouse.publish(draft)
     if database:
         register_tables(warehouse, database, TABLE_COLUMNS)
     return warehouse
 
 
+def build_inputs(spark: SparkSession, staging_dir: str, policy: Policy = STANDARD) -> str:
+    """What a build is made from. Only a build of the same inputs can be resumed."""
+    return f"{staging_dir} at load {Store(spark, staging_dir).version} under {policy}"
+
+
 def refresh(
     spark: SparkSession,
     sources: Mapping[str, Location],
     staging_dir: str,
     warehouse_dir: str,
+    *,
+    policy: Policy = STANDARD,
     strict: bool = False,
     database: str | None = None,
 ) -> Store:
     """The nightly run: land the sources, then rebuild the warehouse from what was stored."""
     stage_sources(spark, sources, staging_dir, strict)
-    return build_warehouse(spark, staging_dir, warehouse_dir, strict, database=database)
+    return build_warehouse(
+        spark, staging_dir, warehouse_dir, policy=policy, strict=strict, database=database
+    )
+
+
+def export_warehouse(warehouse: Store, target: Database) -> None:
+    """Insert the star into a database whose tables are empty or missing, parents first."""
+    for name in TABLE_COLUMNS:
+        target.append(name, warehouse.read(name).drop(*PARTITION_COLUMNS.get(name, ())))
 
 
 def table_summary(warehouse: Store) -> DataFrame:
@@ -168,9 +196,8 @@ def table_summary(warehouse: Store) -> DataFrame:
 
     def figures(name: str) -> DataFrame:
         key = "NULL" if name == "dim_calendar" else PRIMARY_KEYS[name]
-        return warehouse.read(name).selectExpr(
-            "count(*) AS row_count", f"min(bigint({key})) AS min_key", f"max(bigint({key})) AS max_key"
-        )
+        keys = warehouse.read(name).selectExpr(f"bigint({key}) AS k")
+        return keys.selectExpr("count(*) AS row_count", "min(k) AS min_key", "max(k) AS max_key")
 
     dangling = F.expr("sum(IF(kind = 'foreign', violations, 0)) AS broken_references")
     audit = warehouse.read(KEY_AUDIT).groupBy("table_name").agg(dangling)

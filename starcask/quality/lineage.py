@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starcask.functions.dates import UNKNOWN_DATE, date_literal
 from starcask.functions.measures import or_zero
 from starcask.layers.billing import CURRENT, LEGACY, LINE_COLUMNS, merge_legacy_rows
-from starcask.layers.customers import birth_dates
+from starcask.layers.customers import birth_dates, restored_zipcode
+from starcask.layers.employees import screen_employees
 from starcask.layers.staged import Staged
 from starcask.operators.dimensions import FIRST_KEY, UNKNOWN_KEY
 from starcask.operators.joins import lookup
@@ -48,8 +49,7 @@ def reconcile_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that compares the customers found in sales with those in the master."""
     staged = Staged.open(spark, data_dir)
-    listed = staged["customers_retail"].union(staged["customers_wholesale"])
-    counts = reconcile_keys(staged.billing.sales(), listed, "customer_id")
+    counts = reconcile_keys(staged.billing.sales(), staged.customer_ids, "customer_id")
     return counts.toDF("in_sales", "in_master", "only_in_sales", "only_in_master")
 
 
@@ -57,8 +57,8 @@ def audit_lines_against_customers(spark: SparkSession, data_dir: str) -> DataFra
     """Every sale line once per master row of its customer, to expose orphans and repeated ids."""
     staged = Staged.open(spark, data_dir)
     master = staged.raw_customers.select("customer_id", "customer_type")
-    matched = staged.unified_lines().join(master, "customer_id", "left")
-    return matched.selectExpr(*LINE_COLUMNS, "customer_type", "customer_type IS NOT NULL AS matched")
+    paired = staged.with_party(staged.unified_lines(), master, "customer_id")
+    return paired.selectExpr(*LINE_COLUMNS, "customer_type", "customer_type IS NOT NULL AS matched")
 
 
 def audit_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +128,12 @@ def audit_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_lost_zipcodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zip codes that lost their leading zeros in the customer files, and whether they are listed."""
+    """Customer zip codes that lost their leading zeros, and whether the region file has them."""
     staged = Staged.open(spark, data_dir)
     shortened = (
-        staged["customers_retail"]
-        .union(staged["customers_wholesale"])
-        .where("zipcode BETWEEN 1 AND 9999")
-        .groupBy(F.expr("lpad(zipcode, 5, '0') AS zipcode"))
+        staged.raw_customers.withColumn("zipcode", restored_zipcode())
+        .where("zipcode IS NOT NULL")
+        .groupBy("zipcode")
         .agg(F.count_distinct("customer_id").alias("customers"))
     )
     listed = staged["regions"].groupBy(F.rtrim("zipcode").alias("zipcode"))
@@ -162,3 +161,31 @@ def estimate_missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame
         "next_at",
         "date(coalesce(previous_at, next_at)) AS estimated_date",
     )
+
+
+def audit_sales_before_hire(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers with sales before their hire date, which the fact shows as negative tenure.
+
+    Facts use a seller's latest hire. An earlier hire under the same id explains the sales from then
+    on; ``unexplained_lines`` precede every hire and point to a wrong date or id.
+    """
+    staged = Staged.open(spark, data_dir)
+    hires = (
+        screen_employees(staged["employees"])
+        .accepted.groupBy("employee_id")
+        .agg(F.min("hire_date").alias("first_hire_date"), F.max("hire_date").alias("hire_date"))
+    )
+
+    def early(sales: DataFrame) -> DataFrame:
+        return staged.with_party(sales, hires, "employee_id").where("date(billed_at) < hire_date")
+
+    return (
+        staged.billing.enrich(early)
+        .lines()
+        .groupBy(*hires.columns)
+        .agg(
+            F.min("billed_at").alias("first_sold_at"),
+            F.count("*").alias("early_lines"),
+            F.expr("count_if(date(billed_at) < first_hire_date) AS unexplained_lines"),
+        )
+    )

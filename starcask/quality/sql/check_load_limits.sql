@@ -1,6 +1,7 @@
 -- Per table and column, the values that are too long and those that cannot be typed.
 WITH counts AS (
-    SELECT 'billing' AS table_name, 'length' AS rule, count(nullif(length(region) > 90, false)) AS region
+    SELECT 'billing' AS table_name, 'length' AS rule,
+           count(nullif(length(region) > 90, false)) AS region
     FROM billing
     UNION ALL BY NAME
     SELECT 'billing_legacy' AS table_name, 'length' AS rule,
@@ -45,4 +46,5 @@ WITH counts AS (
     FROM dated_employees
 )
 SELECT table_name, column_name, rule, violations
-FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, rule)) INTO NAME column_name VALUE violations)
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, rule))
+    INTO NAME column_name VALUE violations)

@@ -4,7 +4,8 @@ FROM (SELECT 'customer' AS master, customer_id AS natural_id FROM united_custome
       UNION ALL
       SELECT 'employee', whole_id FROM dated_employees
       UNION ALL
-      SELECT 'product', try_cast(product_id AS BIGINT) FROM products WHERE product_id SIMILAR TO ' *\d{1,18} *'
+      SELECT 'product', try_cast(product_id AS BIGINT) FROM products
+      WHERE product_id SIMILAR TO ' *\d{1,18} *'
       UNION ALL
       SELECT 'invoice', billing_id FROM billing)
 WHERE natural_id IS NOT NULL OR master = 'customer'

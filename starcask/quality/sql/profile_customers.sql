@@ -2,7 +2,8 @@
 SELECT count(*) AS customers,
        count(*) - count(customer_id) AS null_ids,
        (SELECT count(customer_id)
-        FROM (SELECT customer_id FROM united_customers GROUP BY 1 HAVING count(*) > 1)) AS repeated_ids,
+        FROM (SELECT customer_id FROM united_customers GROUP BY 1 HAVING count(*) > 1))
+           AS repeated_ids,
        count(*) FILTER (coalesce(city, '') = '') AS missing_cities,
        min(birth_date) AS min_birth_text,
        max(birth_date) AS max_birth_text,

@@ -2,12 +2,19 @@
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.layers.staged import Staged
-from starcask.operators.itemsets import distinct_baskets, frequent_sets, item_counts, pair_counts
+from starcask.operators.itemsets import (
+    distinct_baskets,
+    frequent_sets,
+    gather_baskets,
+    item_counts,
+    pair_counts,
+)
 from starcask.sources.folders import materialize
 
 MIN_BASKETS = 5
@@ -15,8 +22,8 @@ MIN_BASKETS = 5
 
 def _baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The distinct baskets, and the number of all baskets."""
-    contents = Staged.open(spark, data_dir).billing.contents()
-    baskets = materialize(distinct_baskets(contents, ["source_system", "billing_id"], "product_id"))
+    gather = partial(gather_baskets, basket=["source_system", "billing_id"], item="product_id")
+    baskets = materialize(distinct_baskets(Staged.open(spark, data_dir).per_invoice(gather)))
     return baskets, baskets.agg(F.sum("baskets")).first()[0] or 0
 
 

@@ -43,7 +43,7 @@ def sales_territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each age band buys, by product category. Ages are those at the time of sale."""
     staged = Staged.open(spark, data_dir)
-    lines = staged.discounted_lines(staged.billing.enrich(staged.with_customer_ages))
+    lines = staged.discounted_lines(staged.with_customer_ages)
     label = F.coalesce(*[F.when(F.col("age_band") == band.key, band.label) for band in AGE_BANDS])
     return (
         staged.with_product(lines, "category")

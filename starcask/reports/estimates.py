@@ -9,15 +9,14 @@ from starcask.layers.sales import with_prices
 from starcask.layers.staged import Staged
 from starcask.operators.joins import join_groups
 from starcask.operators.rows import top_per_key
+from starcask.operators.sketches import frequent_values
 from starcask.sources.folders import materialize
 
 # 2^14 registers give a standard error below 1%.
 DISTINCT_PRECISION = 14
 PERCENTILES = (50, 75, 90, 99)
 QUANTILE_ACCURACY = 10_000
-# A frequent-items sketch of this size is off by less than 0.05% of the rows.
-TRACKED_VALUES = 6_000
-SKETCH_GROUPS = 256
+HEAVY_SHARE = 0.01
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,33 +75,10 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, sellers and products that each hold about 1% of all sale lines or more.
-
-    One pass fills a frequent-items sketch per column. The tasks' sketches are merged in two steps,
-    so that no task has to take them all.
-    """
-    keys = "customer_id", "employee_id", "product_id"
-    # Values are kept from 0.95% up, which allows for the sketch's error on both sides.
-    least_share, most_values = 0.0095, 200
-    frequent = [
-        f"'{key}', approx_top_k_estimate(approx_top_k_combine({key}, {TRACKED_VALUES}), {most_values})"
-        for key in keys
-    ]
-    return (
-        Staged.open(spark, data_dir)
-        .unified_lines()
-        .select(*keys, (F.spark_partition_id() % SKETCH_GROUPS).alias("part"))
-        .groupBy("part")
-        .agg(
-            F.count("*").alias("lines"),
-            *[F.expr(f"approx_top_k_accumulate({key}, {TRACKED_VALUES}) AS {key}") for key in keys],
-        )
-        .groupBy(F.expr("lines > 0"))
-        .agg(F.sum("lines").alias("total_lines"), F.expr(f"map({', '.join(frequent)}) AS tops"))
-        .selectExpr("total_lines", "explode(tops) AS (key_name, top)")
-        .selectExpr("key_name", "inline(top) AS (key_value, lines_estimate)", "total_lines")
-        .where(f"key_value IS NOT NULL AND lines_estimate >= total_lines * {least_share}")
-    )
+    """The customers, sellers and products that each hold about 1% of all sale lines or more."""
+    lines = Staged.open(spark, data_dir).unified_lines()
+    heavy = frequent_values(lines, ["customer_id", "employee_id", "product_id"], HEAVY_SHARE)
+    return heavy.toDF("key_name", "key_value", "lines_estimate", "total_lines")
 
 
 def sample_invoices_for_audit(

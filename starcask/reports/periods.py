@@ -59,7 +59,7 @@ def holiday_weekday_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_time_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly net revenue per sales region, with year-to-date, trailing-year and prior-year figures.
+    """Monthly net revenue per sales region, with the year to date, trailing year and prior year.
 
     Every region gets every month, so that row offsets are calendar offsets.
     """

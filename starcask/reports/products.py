@@ -59,8 +59,9 @@ def top_products_by_region(spark: SparkSession, data_dir: str, count: int = 5) -
     totals = _yearly_product_totals(lines, "quantity", "liters", by=("region",))
     order = [F.desc("liters"), "product_id"]
     best = top_per_key(totals, ["region", "sale_year"], order, count, "position")
-    return staged.with_product(best, "description", "package").select(
-        "region", "sale_year", "position", "product_id", "description", "package", "quantity", "liters"
+    labels = "description", "package"
+    return staged.with_product(best, *labels).select(
+        "region", "sale_year", "position", "product_id", *labels, "quantity", "liters"
     )
 
 

@@ -1,5 +1,6 @@
 -- Returned against sold units, by year and product.
-SELECT sale_year, product_id, coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
+SELECT sale_year, product_id,
+       coalesce(sum(quantity) FILTER (quantity > 0), 0)::BIGINT AS units_sold,
        (-sum(quantity) FILTER (quantity < 0))::BIGINT AS units_returned,
        (-sum(gross_amount::DECIMAL(28, 6)) FILTER (quantity < 0))::DOUBLE AS gross_returned,
        units_returned / nullif(units_sold, 0) AS return_rate, category

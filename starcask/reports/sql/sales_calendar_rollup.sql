@@ -1,5 +1,6 @@
 -- Sales at every level of the calendar.
-SELECT ['month', 'quarter', 'semester', 'year', 'total'][1 + bit_count(grouping(y, s, q, m))] AS level,
+SELECT ['month', 'quarter', 'semester', 'year', 'total'][1 + bit_count(grouping(y, s, q, m))]
+           AS level,
        y::INTEGER AS year, s::INTEGER AS semester, q::INTEGER AS quarter, m::INTEGER AS month,
        count(*) AS line_count, count(DISTINCT billing_id) AS invoices,
        sum(liters)::DECIMAL(25, 3) AS liters, sum(net_amount) AS net_amount

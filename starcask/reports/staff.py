@@ -43,7 +43,7 @@ def sales_by_staff_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the seller's gender, job and education, with age and tenure at the time of sale."""
     staged = Staged.open(spark, data_dir)
     per_seller = (
-        staged.discounted_lines(staged.billing.enrich(staged.with_employee_ages))
+        staged.discounted_lines(staged.with_employee_ages)
         .groupBy("employee_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.functions.measures import sums
-from starcask.operators.joins import lookup
+from starcask.operators.joins import balanced_lookup, broadcast_if_small, lookup
 from starcask.plans.star import PRIMARY_KEYS
 from starcask.plans.warehouse import build_warehouse
 from starcask.sources.folders import scratch_folder
@@ -31,12 +31,16 @@ def summarize_sales(
         return warehouse.read(table).select(PRIMARY_KEYS[table], *also, *wanted.pop(table, []))
 
     sales = warehouse.read("fact_sales").select("*", *wanted.pop("fact_sales", []))
+    parties = {}
     if "dim_geography" in wanted:
         customers = attributes("dim_customer", "geography_sk")
-        homes = lookup(customers, attributes("dim_geography"), "geography_sk")
-        sales = lookup(sales, homes, "customer_sk")
+        parties["customer_sk"] = lookup(customers, attributes("dim_geography"), "geography_sk")
+    for table in ("dim_customer", "dim_employee"):
+        if table in wanted:
+            parties[PRIMARY_KEYS[table]] = attributes(table)
+    sales = balanced_lookup(sales, parties, spread_by=["sale_sk"])
     for table in list(wanted):
-        sales = lookup(sales, attributes(table), PRIMARY_KEYS[table])
+        sales = lookup(sales, broadcast_if_small(attributes(table)), PRIMARY_KEYS[table])
     groups = [F.col(f"by_{name}").alias(name) for name in by]
     return sales.groupBy(*groups).agg(F.count("*").alias("line_count"), *sums(*measures))
 

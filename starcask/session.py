@@ -6,6 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A build generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,7 +23,7 @@ SQL_DEFAULTS = {
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Get a session. Whatever the cluster or ``settings`` configure wins over `SQL_DEFAULTS`."""
-    builder = SparkSession.builder.appName("starcask").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("starcask").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=settings or {}).getOrCreate()
@@ -26,6 +33,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return spark
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The configured number of shuffle partitions, or one per core where none is configured."""
+    keys = "adaptive.coalescePartitions.initialPartitionNum", "shuffle.partitions"
+    configured = (spark.conf.get(f"spark.sql.{key}", None) for key in keys)
+    return int(next(filter(None, configured), spark.sparkContext.defaultParallelism))
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable]) -> list:
     """Submit independent jobs at once, so that small ones don't leave the cluster idle.
 

@@ -1,7 +1,11 @@
 """The twelve sources as they are staged: their columns and the longest text they may hold."""
 
+from collections.abc import Collection, Iterable
+
 from pyspark.sql import types as T
 
+from starcask.errors import MalformedSource
+
 BIGINT = T.LongType()
 INT = T.IntegerType()
 SMALLINT = T.ShortType()
@@ -20,6 +24,13 @@ def text_columns(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, T.StringType)]
 
 
+def require_columns(source: str, found: Collection[str], declared: Iterable[str]) -> None:
+    """Fail if a source lacks a declared column, which Spark's readers would fill with nulls."""
+    missing = [name for name in declared if name not in found]
+    if missing:
+        raise MalformedSource(f"{source} has no column {', '.join(missing)}")
+
+
 _CUSTOMERS = struct(
     customer_id=BIGINT, full_name=TEXT, birth_date=TEXT, city=TEXT, state=TEXT, zipcode=BIGINT
 )

@@ -45,10 +45,10 @@ class Store:
         self._log = Folder(spark, f"{root}/{log}")
         self._lock = threading.Lock()
         self._in_transaction = False
-        self._version = max((int(name) for name in self._log.names() if name.isdigit()), default=0)
+        self.version = max((int(name) for name in self._log.names() if name.isdigit()), default=0)
         self._manifest = {"tables": {}, "feeds": {}}
-        if self._version:
-            self._manifest = json.loads(self._log.read_text(str(self._version)))
+        if self.version:
+            self._manifest = json.loads(self._log.read_text(str(self.version)))
 
     @property
     def _tables(self) -> dict:
@@ -88,7 +88,7 @@ class Store:
         self._record({name: _entry(df.schema, [folder], partition_by)})
 
     def replace_screened(self, name: str, df: DataFrame, rejected: Column) -> None:
-        """In one pass, replace ``<name>_rejected`` with the rejected rows and ``name`` with the rest."""
+        """`replace` in one pass, with the rejected rows going to ``<name>_rejected``."""
         folder = self._write(name, df.withColumn("rejected", rejected), ["rejected"])
         written = Folder(self.spark, f"{self.root}/{folder}")
         sides = {name: "rejected=false", name + REJECTED: "rejected=true"}
@@ -133,14 +133,15 @@ class Store:
         finally:
             self._in_transaction = False
 
-    def draft(self, resume: bool = False) -> "Store":
+    def draft(self, inputs: str, resume: bool = False) -> "Store":
         """A store for building tables out of readers' sight, until `publish`.
 
-        Its progress is durable: with ``resume`` it holds what an unfinished draft had completed.
+        Its progress is durable: with ``resume`` it holds the tables that an unpublished draft of
+        the same ``inputs`` had completed.
         """
-        draft = type(self)(self.spark, self.root, f"{LOG}/draft-{self._version + 1}")
-        if draft._tables and not resume:
-            draft._tables.clear()
+        draft = type(self)(self.spark, self.root, f"{LOG}/draft-{self.version + 1}")
+        if not resume or draft._manifest.get("inputs") != inputs:
+            draft._manifest.update(tables={}, inputs=inputs)
             draft._commit()
         return draft
 
@@ -185,9 +186,9 @@ class Store:
                 self._commit()
 
     def _commit(self) -> None:
-        if not self._log.add_text(str(self._version + 1), json.dumps(self._manifest)):
+        if not self._log.add_text(str(self.version + 1), json.dumps(self._manifest)):
             raise WriteConflict(f"{self.root} has changed since it was opened")
-        self._version += 1
+        self.version += 1
 
 
 def _entry(schema: StructType, folders: list[str], partition_by: Sequence[str] = ()) -> dict:

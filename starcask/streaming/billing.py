@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +12,7 @@ from starcask.functions.measures import exact_sum, sums
 from starcask.layers.billing import (
     LINE_COLUMNS,
     assemble_lines,
+    heavy_invoices,
     merge_legacy_rows,
     tidy_headers,
     tidy_legacy,
@@ -33,7 +34,9 @@ DAILY_GROSS = "daily_gross"
 ORPHAN_COUNTS = "orphan_counts"
 
 
-def merge_legacy_stream(legacy: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def merge_legacy_stream(
+    legacy: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep one summed line per invoice and product, writing only the lines that a batch changes."""
     lines = merge_legacy_rows(tidy_legacy(legacy))
     grain = lines.drop("quantity", "source_rows").columns
@@ -61,8 +64,10 @@ def assemble_invoices(
             old_details = store.read(SEEN_DETAILS).where(in_range)
         else:
             old_headers, old_details = new_headers.limit(0), new_details.limit(0)
-        lines = assemble_lines(old_headers.union(new_headers), new_details).unionByName(
-            assemble_lines(new_headers, old_details)
+        all_headers = old_headers.union(new_headers)
+        heavy = heavy_invoices(headers=all_headers, details=old_details.union(new_details))
+        lines = assemble_lines(all_headers, new_details, heavy).unionByName(
+            assemble_lines(new_headers, old_details, heavy)
         )
         additions = {
             CURRENT_LINES: lines.select(*columns),
@@ -80,10 +85,11 @@ def track_daily_gross(
     details: DataFrame, masters: Staged, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Keep lines and exact gross revenue per day and sales region as invoice details arrive."""
-    headers, ranges = masters.billing.headers, masters.price_ranges
+    headers, ranges = tidy_headers(masters["billing"]), masters.price_ranges
 
     def add(batch: DataFrame) -> None:
-        lines = assemble_lines(headers.where(_within_numbers_of(batch)), batch)
+        near = headers.where(_within_numbers_of(batch))
+        lines = assemble_lines(near, batch, heavy_invoices(headers=near, details=batch))
         totals = (
             with_prices(lines, ranges)
             .groupBy(F.expr("date(billed_at) AS sale_date"), "region")
@@ -102,8 +108,7 @@ def monitor_orphans(
     billing: DataFrame, masters: Staged, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Count invoices with unknown customers or sellers by branch and week. Resends count once."""
-    buyers = masters["customers_retail"].union(masters["customers_wholesale"])
-    buyers = materialize(buyers.selectExpr("customer_id", "true AS buyer").distinct())
+    buyers = materialize(masters.customer_ids.distinct().selectExpr("customer_id", "true AS buyer"))
     sellers = materialize(masters.sellers.selectExpr("employee_id", "true AS seller"))
 
     def add(new_headers: DataFrame) -> None:
@@ -121,8 +126,8 @@ def monitor_orphans(
     return start_feed(billing.dropDuplicates(), store, ORPHAN_COUNTS, add, every=every)
 
 
-def _within_numbers_of(batch: DataFrame):
-    """A filter for a batch's range of invoice numbers. They rise with time, so old files drop out."""
+def _within_numbers_of(batch: DataFrame) -> Column:
+    """A filter on a batch's range of invoice numbers, by which scans can skip old row groups."""
     low, high = batch.agg(F.min("billing_id"), F.max("billing_id")).first()
     return F.col("billing_id").between(F.lit(low), F.lit(high))
 

@@ -1,9 +1,11 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
 from starcask.session import build_session
+from starcask.sources.database import Database
 from tests.tables import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -48,6 +50,13 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def database(spark, tmp_path):
+    """An embedded database in the memory of Spark's own process."""
+    spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "db.log"))
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=5)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -70,14 +70,16 @@ def odd_tables() -> dict[str, list[tuple]]:
     regions = ["North", "North  ", "NORTH", " North", "", "r" * 46, "r" * 91, None]
     current, old = [*range(100, 160), 237022, 2**62, None], [*range(70, 106), 237022, -5, None]
     legacy_heads = draw(45, old, TIMES, customers, sellers, regions)
+    legacy_lines = draw(200, legacy_heads, products, quantities)
     legacy = [
         (number, *head[:4], product, quantity, head[4])
-        for number, (head, product, quantity) in enumerate(draw(200, legacy_heads, products, quantities))
+        for number, (head, product, quantity) in enumerate(legacy_lines)
     ]
-    readings = [at("2019-06-25") + timedelta(hours=12 * step) for step in range(0, 90, 3)]
-    stamps = [moment.strftime("%m/%d/%Y %I:%M:%S ") + "ap"[moment.hour // 12] + ".m." for moment in readings]
+    readings = [at("2019-06-25") + timedelta(hours=36 * step) for step in range(30)]
+    stamps = [f"{time:%m/%d/%Y %I:%M:%S} {'ap'[time.hour // 12]}.m." for time in readings]
     stamps += ["07/01/2019", "02/30/2019 01:00:00 a.m.", "7/1/2019", "07/01/2019 13:00:00 p.m.", ""]
-    stamps += ["07/01/2019 01:00:60 a.m.", " 03/08/2020 02:30:00 a.m. ", "01/05/2022" + "!" * 41, None]
+    stamps += ["07/01/2019 01:00:60 a.m.", " 03/08/2020 02:30:00 a.m. ", "01/05/2022" + "!" * 41]
+    listed_codes = ["12345", "54320 ", "04032", " 99999", "", None]
     return {
         "billing": draw(70, current, regions, [1, 2, None], TIMES, customers, sellers),
         "billing_detail": draw(300, current, products, quantities),
@@ -97,7 +99,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "stock": draw(
             300,
             ["01", "1 ", "02", "3", "4", "10", "99", "x7", "", "1" * 19, None],
-            stamps,
+            [*stamps, None],
             ["5", " 50 ", "12", "0", "0", "-4", "999999999", "1.5", "+3", "", None],
         ),
         "products": [
@@ -143,9 +145,7 @@ def odd_tables() -> dict[str, list[tuple]]:
             (8, at("2020-01-01"), at("2019-01-01"), 1.0, 35),
             (9, at("1985-01-01"), at("2019-01-01"), -10.0, 1),
         ],
-        "regions": draw(
-            16, ["N", "N ", "S", None], PLACES, PLACES, ["12345", "54320 ", "04032", " 99999", "", None]
-        ),
+        "regions": draw(16, ["N", "N ", "S", None], PLACES, PLACES, listed_codes),
         "holidays": [
             (at("2019-01-01"), "New Year"),
             (at("2019-01-01 10:00"), 'Feast, "late"\nshift'),

@@ -34,8 +34,8 @@ def test_the_nightly_run_and_a_report(spark, tmp_path, capsys):
         (tmp_path / name).write_text(content)
         sources[name] = str(tmp_path / name)
     (tmp_path / "sources.json").write_text(json.dumps(sources))
-    staging = f"--staging={tmp_path}/staging"
-    nightly = ["refresh", f"--sources={tmp_path}/sources.json", staging, f"--warehouse={tmp_path}/w"]
+    staging, warehouse = f"--staging={tmp_path}/staging", f"--warehouse={tmp_path}/w"
+    nightly = ["refresh", f"--sources={tmp_path}/sources.json", staging, warehouse]
 
     with pytest.raises(SystemExit, match="1"):
         main([*nightly, "--strict"])

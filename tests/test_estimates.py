@@ -45,7 +45,8 @@ def test_active_customers_are_within_five_percent(spark, data_dir, lines):
         if line["customer_id"] is not None and line["billed_at"]:
             for period in ("%Y-%m", "%Y", "all"):
                 buyers[line["region"], f"{line['billed_at']:{period}}"].append(line["customer_id"])
-    for region, period, count, estimate in estimates.approx_active_customers(spark, data_dir).collect():
+    found = estimates.approx_active_customers(spark, data_dir)
+    for region, period, count, estimate in found.collect():
         ids = buyers.pop((region, period))
         assert count == len(ids)
         assert estimate == pytest.approx(len(set(ids)), rel=0.05, abs=2)

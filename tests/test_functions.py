@@ -29,7 +29,7 @@ def test_stray_characters_are_removed_from_dates(check):
 
 
 def test_every_date_spelling_is_read(check):
-    spellings = ["04/09/1981", "4/9/1981", "4-9-1981", "4/9/81", "1981-4-09", "1981/4/9", "19810409"]
+    spellings = "04/09/1981 4/9/1981 4-9-1981 4/9/81 1981-4-09 1981/4/9 19810409".split()
     check(dates.parse_date, dict.fromkeys(spellings, date(1981, 4, 9)))
 
 

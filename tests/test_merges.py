@@ -110,7 +110,7 @@ def test_a_late_file_moves_only_unknown_customers(spark, store, tmp_path):
         ],
     )
     staged = Staged.open(spark, folder)
-    merges.store_customer_lines(store, staged.unified_lines(), staged["customers_retail"], "Retail")
+    merges.store_customer_lines(store, staged, staged["customers_retail"], "Retail")
     for _ in range(2):
         merges.rekey_customers(store, staged["customers_wholesale"], "Wholesale")
         shown = "customer_id", "customer_type", "customer_age", "age_band", "rekeyed"

@@ -84,10 +84,10 @@ def test_the_forecast_beats_a_flat_baseline(spark, large_dir):
     assert abs(forecast - actual).sum() < 0.9 * abs(baseline - actual).sum()
 
 
-@pytest.mark.parametrize("last_year_factor", [1, 50])
-def test_the_forecast_repeats_a_season_and_ignores_the_test_months(spark, tmp_path, last_year_factor):
+@pytest.mark.parametrize("boom", [1, 50])
+def test_the_forecast_repeats_a_season_and_ignores_the_test_months(spark, tmp_path, boom):
     def row(year, month):
-        units = month * (last_year_factor if year == 2022 else 1)
+        units = month * (boom if year == 2022 else 1)
         return year * 12 + month, 1, at(f"{year}-{month:02}-15"), 1, 1, 1, units, "N"
 
     rows = [row(year, month) for year in (2020, 2021, 2022) for month in range(1, 13)]
@@ -113,7 +113,8 @@ def test_lapse_scores_cover_every_customer_with_history(spark, any_dir):
     for customer, own in _by("customer_id", lines).items():
         days = {line["day"] for line in own if line["day"] <= cutoff}
         if days:
-            expected.append((customer, len(days), (cutoff - max(days)).days, _last_day(own) <= cutoff))
+            recency = (cutoff - max(days)).days
+            expected.append((customer, len(days), recency, _last_day(own) <= cutoff))
     found = rows_of(lapse.predict_customer_lapse(spark, any_dir))
     assert [row[:4] for row in found] == sorted(expected)
     assert all(0 <= row[4] <= 1 for row in found)
@@ -130,7 +131,8 @@ def test_lapsed_customers_outscore_the_others(spark, data_root, scale):
 def _purchases(data_dir):
     """Each customer's products up to a year before the last purchase, and those after."""
     statement = f"""
-        SELECT DISTINCT customer_id, product_id, billed_at::DATE > max(billed_at::DATE) OVER () - 365
+        SELECT DISTINCT customer_id, product_id,
+               billed_at::DATE > max(billed_at::DATE) OVER () - 365
         FROM ({STATEMENTS["unify_billing_lines"]})
         WHERE COLUMNS(['customer_id', 'product_id', 'billed_at']) IS NOT NULL AND quantity > 0"""
     periods = defaultdict(set), defaultdict(set)

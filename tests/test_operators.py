@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from starcask.operators import itemsets, ordering
 from starcask.operators.constraints import Key, key_violations
 from starcask.operators.graph import connected_components
-from starcask.operators.joins import lookup
+from starcask.operators.joins import lookup, salted_join
 from starcask.operators.rows import conform
 from starcask.operators.rules import best_rule_join
 from starcask.operators.similarity import similar_pairs
+from starcask.operators.sketches import MAX_ERROR, frequent_values
 from starcask.operators.temporal import as_of_join, validity_ranges
 from starcask.sources.schemas import BIGINT, TEXT, struct
 from tests.brute_force import components, near_pairs
@@ -119,9 +120,10 @@ def test_best_rule_is_the_eligible_one_with_the_highest_threshold(spark, chance,
         ]
         return *reversed(max(eligible, default=(None, None))), len(eligible) or None
 
+    columns = "rule int, valid_from timestamp_ntz, valid_to timestamp_ntz, least int"
     joined = best_rule_join(
         frame(spark, "moment timestamp_ntz, amount int", events),
-        frame(spark, "rule int, valid_from timestamp_ntz, valid_to timestamp_ntz, least int", rules),
+        frame(spark, columns, rules),
         F.col("moment"),
         F.col("amount"),
         "least",
@@ -139,12 +141,20 @@ def test_salting_does_not_change_a_lookup(spark, chance, heavy):
     assert rows_of(found) == [(n, key, {1: "a", 2: "b"}.get(key)) for n, key in rows]
 
 
+@pytest.mark.parametrize("heavy", [([1], []), ([], [1, None]), ([1], [2]), ([1, None], [1, 3])])
+def test_salting_does_not_change_a_join(spark, chance, heavy):
+    left, right = ([(chance.choice([1, 2, 3, None]), n % 7) for n in range(40)] for _ in "ab")
+    sides = frame(spark, "key int, a int", left), frame(spark, "key int, b int", right)
+    expected = [(key, a, b) for key, a in left for other, b in right if key and key == other]
+    assert rows_of(salted_join(*sides, "key", *heavy, spread_by=["a", "b"])) == sorted(expected)
+
+
 def test_components_follow_long_chains_stars_and_cycles(spark, chance):
     chain = chance.sample(range(200), 200)
     edges = [*zip(chain, chain[1:]), *[(999, n) for n in range(300, 340)]]
     edges += [(500, 501), (501, 502), (502, 500), (501, 500), (600, 600)]
     found = connected_components(frame(spark, "a int, b int", [*edges, (700, None)]))
-    assert rows_of(found) == sorted(pair for pair in components(edges).items() if pair[0] != pair[1])
+    assert rows_of(found) == sorted((n, root) for n, root in components(edges).items() if n != root)
 
 
 @pytest.mark.parametrize("crowd", [1_000, 0], ids=["one cut", "repeated cuts"])
@@ -167,7 +177,7 @@ def baskets(chance):
 def _distinct_baskets(spark, baskets):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     df = frame(spark, "basket int, item int", [*rows, *rows[:9], (None, 1), (None, 2), (999, None)])
-    return itemsets.distinct_baskets(df, ["basket"], "item")
+    return itemsets.distinct_baskets(itemsets.gather_baskets(df, ["basket"], "item"))
 
 
 @pytest.mark.parametrize("wide", [3, 100])
@@ -188,6 +198,14 @@ def test_frequent_sets_of_every_size_are_found(spark, baskets):
     assert rows_of(found) == sorted((list(items), n) for items, n in counts.items() if n >= 3)
 
 
+def test_frequent_values_stand_out_among_more_values_than_a_sketch_holds(spark):
+    value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 125 = 1 THEN -2 WHEN id % 7 > 0 THEN id END"
+    rows = spark.range(0, 500_000, 1, 9).selectExpr("id", f"{value} AS key")
+    ((column, found, estimate, total),) = frequent_values(rows, ["id", "key"], 0.01).collect()
+    assert (column, found, total) == ("key", -1, 500_000)
+    assert estimate == pytest.approx(5_000, abs=MAX_ERROR * total)
+
+
 def test_key_violations_count_rows(spark):
     day, other = date(2020, 1, 1), date(2020, 1, 2)
     tables = {

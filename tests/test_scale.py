@@ -5,10 +5,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from starcask.layers import queries
+from starcask.layers import billing, queries
 from starcask.layers import staged as staged_module
 from starcask.operators import ordering
-from starcask.operators.joins import broadcast_if_small, lookup
+from starcask.operators.joins import broadcast_if_small, lookup, salted_join
 from starcask.operators.skew import heavy_values
 from starcask.reports.periods import sales_calendar_rollup
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
@@ -56,7 +56,8 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
 
 def test_heavy_values_are_found_in_a_sample(skewed):
     keys = skewed.selectExpr("id", "key", "nullif(key, 7) AS gappy")
-    assert heavy_values(keys, 10_000) == {"id": [], "key": [7], "gappy": [None]}
+    found = heavy_values({name: keys.select(name) for name in keys.columns}, 10_000)
+    assert found == {"id": [], "key": [7], "gappy": [None]}
 
 
 def test_salt_spreads_a_heavy_key(spark, skewed):
@@ -65,6 +66,12 @@ def test_salt_spreads_a_heavy_key(spark, skewed):
     assert largest_share(lookup(skewed, table, "key", [7], spread_by=["id"])) < 0.16
 
 
+def test_salt_spreads_identical_rows_on_either_side_of_a_join(spark, skewed):
+    copies, table = skewed.select("key"), spark.range(90_000).toDF("key")
+    assert largest_share(salted_join(copies, table, "key", heavy_left=[7])) < 0.25
+    assert largest_share(salted_join(table, copies, "key", heavy_right=[7])) < 0.25
+
+
 def test_a_lookup_in_an_aggregate_can_be_split_at_run_time(skewed, settings):
     settings(
         {
@@ -89,7 +96,8 @@ def test_copies_are_numbered_by_several_tasks(skewed):
 def test_the_routes_for_heavy_keys_and_large_masters_give_the_same_rows(
     spark, odd_dir, monkeypatch, query, most_heavy
 ):
-    monkeypatch.setattr(staged_module, "heavy_values", partial(heavy_values, min_rows=8))
+    for module in (staged_module, billing):
+        monkeypatch.setattr(module, "heavy_values", partial(heavy_values, min_rows=8))
     monkeypatch.setattr(staged_module, "MAX_HEAVY_VALUES", most_heavy)
     monkeypatch.setattr(staged_module, "is_small", lambda *_: False)
     assert_same_table(query(spark, odd_dir), run_sql(odd_dir, STATEMENTS[query.__name__]))

@@ -75,6 +75,13 @@ def test_upsert_replaces_all_rows_of_a_key(reopen, pairs, monkeypatch):
     assert len(reopen().locations("t")) == 1 and rows_of(reopen().read("t")) == expected
 
 
+def test_a_draft_is_resumed_only_for_the_same_inputs(reopen, pairs):
+    reopen().draft("monday").replace("t", pairs((1, "a")))
+    assert "t" not in reopen()
+    assert "t" in reopen().draft("monday", resume=True)
+    assert "t" not in reopen().draft("tuesday", resume=True)
+
+
 def test_a_second_writer_is_refused(reopen, pairs):
     first, second = reopen(), reopen()
     first.replace("t", pairs((1, "first")))

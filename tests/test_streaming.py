@@ -86,7 +86,8 @@ def _current_lines(data_dir):
 
 
 def test_lines_are_assembled_whichever_side_comes_first(feed, odd_dir):
-    stored = feed(billing.assemble_invoices, "billing", "billing_detail").read(billing.CURRENT_LINES)
+    store = feed(billing.assemble_invoices, "billing", "billing_detail")
+    stored = store.read(billing.CURRENT_LINES)
     columns = stored.columns
     expected = [tuple(line[name] for name in columns) for line in _current_lines(odd_dir)]
     assert rows_of(stored) == in_order(expected)
@@ -114,7 +115,8 @@ def test_resent_headers_count_once(feed, masters, odd_dir):
     weeks = defaultdict(Counter)
     for _, _, branch, sold, buyer, seller in set(TABLES["billing"]):
         monday = sold and sold.date() - timedelta(sold.weekday())
-        weeks[branch, monday].update(all=1, buyers=buyer not in buyers, sellers=seller not in sellers)
+        counts = weeks[branch, monday]
+        counts.update(all=1, buyers=buyer not in buyers, sellers=seller not in sellers)
     store = feed(partial(billing.monitor_orphans, masters=masters), "billing")
     assert rows_of(store.read(billing.ORPHAN_COUNTS)) == in_order(
         (*key, *counts.values()) for key, counts in weeks.items()

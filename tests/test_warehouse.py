@@ -1,5 +1,6 @@
 """Building the star schema."""
 
+from dataclasses import fields
 from datetime import date
 
 import pytest
@@ -7,17 +8,21 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starcask.errors import BrokenWarehouse, DirtySource
+from starcask.layers.policy import Policy
 from starcask.layers.staged import Staged
 from starcask.plans import dimensions, trial_loads, views
 from starcask.plans.star import TABLE_COLUMNS
 from starcask.plans.warehouse import (
     DIMENSIONS,
+    build_inputs,
     build_star,
     build_warehouse,
+    export_warehouse,
     require_all_lines,
     table_summary,
 )
 from starcask.quality.profiles import check_load_limits, profile_source_columns
+from starcask.sources.database import Extract
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_rows, assert_same_table, rows_of, run_sql
 from tests.tables import at, odd_tables, write_tables
@@ -76,6 +81,32 @@ def test_the_sales_fact_of_an_example_worked_by_hand(spark, example_dir, tmp_pat
     assert sales.where("invoice_id = 4").first().date_sk == date(1900, 1, 1)
 
 
+def test_each_policy_changes_its_own_rule(spark, tmp_path):
+    sources = {
+        **EXAMPLE,
+        "regions": [("North", "Upper", "Lima", "00001")],
+        "billing_legacy": [(1, 1, JULY, 2, 1, 1, 10, "N")],
+    }
+    policy = Policy(**{choice.name: True for choice in fields(Policy)})
+    staging_dir = write_tables(tmp_path, **sources)
+    warehouse = build_warehouse(spark, staging_dir, f"{tmp_path}/star", policy=policy)
+    sales = warehouse.read("fact_sales").where("invoice_id IN (1, 4, 7)")
+    assert rows_of(sales.select("invoice_id", "product_sk", "customer_age", "discount_rate")) == [
+        (1, 10, None, 0.0),  # an invoice of its own, to a buyer of unknown age
+        (1, 10, 22, 0.1),
+        (1, 12, 22, 0.1),
+        (4, 11, None, 0.0),  # undated, but linked to the latest version
+    ]
+    assert rows_of(warehouse.read("dim_customer").select("geography_sk")) == [(None,), (10,), (10,)]
+
+
+def test_the_star_survives_a_trip_through_a_database(spark, odd_warehouse, database):
+    export_warehouse(odd_warehouse, database)
+    for name in TABLE_COLUMNS:
+        stored = odd_warehouse.read(name).drop("sale_year", "stock_year")
+        assert rows_of(Extract(database, name).read(spark, stored.schema)) == rows_of(stored)
+
+
 @pytest.mark.parametrize(
     ("load", "statement"),
     [
@@ -123,11 +154,12 @@ def test_strict_modes_refuse_dirty_sources(spark, odd_dir, example_dir, tmp_path
 def test_a_stopped_build_resumes_with_its_dimensions(spark, odd_dir, odd_warehouse, tmp_path):
     staged, folder = Staged.open(spark, odd_dir), str(tmp_path)
     failing = F.expr("IF(quantity = 100, raise_error('stop'), quantity)")
-    broken = staged.replacing(billing_detail=staged["billing_detail"].withColumn("quantity", failing))
+    details = staged["billing_detail"].withColumn("quantity", failing)
+    broken = staged.replacing(billing_detail=details)
     with pytest.raises(PySparkException):
-        build_star(broken, Store(spark, folder))
+        build_star(broken, Store(spark, folder).draft(build_inputs(spark, odd_dir)))
     assert not any(name in Store(spark, folder) for name in TABLE_COLUMNS)
-    draft = Store(spark, folder).draft(resume=True)
+    draft = Store(spark, folder).draft(build_inputs(spark, odd_dir), resume=True)
     assert "fact_sales" not in draft
 
     resumed = build_warehouse(spark, odd_dir, folder, resume=True)
@@ -143,7 +175,7 @@ def test_a_build_with_dangling_keys_is_not_published(spark, example_dir, tmp_pat
     with pytest.raises(BrokenWarehouse, match="age_band_sk"):
         build_warehouse(spark, example_dir, str(tmp_path))
     assert "fact_sales" not in Store(spark, str(tmp_path))
-    assert "dim_age_band" not in Store(spark, str(tmp_path)).draft()
+    assert "dim_age_band" not in Store(spark, str(tmp_path)).draft(build_inputs(spark, example_dir))
 
 
 def test_a_fact_that_lost_a_line_is_noticed(spark, odd_dir, odd_warehouse):
