@@ -1,24 +1,34 @@
-"""The command line: run a load, or show or save a query's result."""
+"""The command line. Each command is a function whose docstring is its help text."""
 
-import argparse
 import importlib
 import inspect
 import json
 import logging
 import os
 import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from pathlib import Path
 from string import Template
 
+from pyspark.sql import DataFrame, SparkSession
+
 import starcask
 from starcask.errors import LoadError
 from starcask.layers.policy import Policy
-from starcask.plans.staging import Location, control_totals, stage_sources
-from starcask.plans.warehouse import build_warehouse, refresh, sales_summary, table_summary
+from starcask.plans import staging, views, warehouse
+from starcask.plans.star import TABLE_COLUMNS
+from starcask.plans.updates import update_warehouse
+from starcask.quality.keys import audit_keys, require_sound_keys
 from starcask.session import build_session
+from starcask.sources.catalog import register_tables
 from starcask.sources.database import Database, Extract
+from starcask.sources.folders import materialize
+from starcask.sources.store import Delivery, Store
+from starcask.streaming.feeds import FEEDS, follow_inbox
+
+SHOWN_ROWS = 50
 
 
 def find_queries() -> dict[str, Callable]:
@@ -33,58 +43,165 @@ def find_queries() -> dict[str, Callable]:
     return dict(sorted(found.items()))
 
 
-def read_source_list(file: str) -> dict[str, Location]:
-    """Read a JSON file that gives each source a path, or a database ``table`` or ``query``.
-
-    In connection properties, ``$NAME`` stands for an environment variable, to keep passwords out.
-    """
+def read_source_list(file: str) -> dict[str, staging.Location]:
+    """Read a JSON file that gives each source a path, or a database ``table`` or ``query``."""
 
-    def location(entry: str | dict) -> Location:
+    def location(entry: str | dict) -> staging.Location:
         if isinstance(entry, str):
             return entry
-        properties = {
-            key: Template(value).substitute(os.environ)
-            for key, value in entry.get("properties", {}).items()
-        }
-        connections = entry.get("connections", Database.connections)
-        database = Database(entry["url"], properties, connections)
         if "query" in entry:
-            return Extract.of_query(database, entry["query"], entry.get("split_by"))
-        return Extract(database, entry["table"], entry.get("split_by"))
+            return Extract.of_query(_database(entry), entry["query"], entry.get("split_by"))
+        return Extract(_database(entry), entry["table"], entry.get("split_by"))
+
+    return {name: location(entry) for name, entry in _read_json(file).items()}
+
 
-    entries = json.loads(Path(file).read_text(encoding="utf-8"))
-    return {name: location(entry) for name, entry in entries.items()}
+def _database(entry: dict) -> Database:
+    """In properties, ``$NAME`` stands for an environment variable, to keep passwords out."""
+    properties = {
+        key: Template(value).substitute(os.environ)
+        for key, value in entry.get("properties", {}).items()
+    }
+    return Database(entry["url"], properties, entry.get("connections", Database.connections))
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starcask", description=starcask.__doc__)
+def _read_json(file: str) -> dict:
+    return json.loads(Path(file).read_text(encoding="utf-8"))
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    return name, json.loads(value)
+
+
+def _build_choices(options: Namespace) -> dict:
+    policy = Policy(**dict.fromkeys(options.policy, True))
+    return {"policy": policy, "strict": options.strict, "database": options.database}
+
+
+def stage(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace staging tables with their sources, and show control totals."""
+    sources = read_source_list(options.sources)
+    landed = staging.stage_sources(spark, sources, options.staging, options.strict)
+    return staging.control_totals(landed, sources)
+
+
+def build(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild the warehouse from staging."""
+    built = warehouse.build_warehouse(
+        spark, options.staging, options.warehouse, resume=options.resume, **_build_choices(options)
+    )
+    return warehouse.table_summary(built)
+
+
+def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Stage all sources, then rebuild the warehouse."""
+    places = read_source_list(options.sources), options.staging, options.warehouse
+    return warehouse.sales_summary(warehouse.refresh(spark, *places, **_build_choices(options)))
+
+
+def deliver(spark: SparkSession, options: Namespace) -> None:
+    """Add new and late rows to staging, once per delivery number."""
+    delivery, sources = Delivery(options.feed, options.number), read_source_list(options.sources)
+    staging.stage_delivery(spark, delivery, sources, options.staging, options.strict)
+
+
+def update(spark: SparkSession, options: Namespace) -> None:
+    """Bring the warehouse up to date with the deliveries, without a rebuild."""
+    update_warehouse(spark, options.warehouse)
+
+
+def register(spark: SparkSession, options: Namespace) -> None:
+    """Compact the warehouse's tables where needed and name them in the catalog."""
+    register_tables(Store(spark, options.warehouse), options.database, TABLE_COLUMNS)
+
+
+def audit(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Check all keys of the stored warehouse, and fail on a violation."""
+    report = materialize(audit_keys(Store(spark, options.warehouse)))
+    require_sound_keys(report)
+    return report
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Insert the warehouse's tables into a relational database."""
+    target = _database(_read_json(options.target))
+    warehouse.export_warehouse(Store(spark, options.warehouse), target)
+
+
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table up to date from arriving files."""
+    store = Store(spark, options.store)
+    running = follow_inbox(options.table, options.inbox, store, options.staging, options.every)
+    running.awaitTermination()
+
+
+def query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a report, profile, audit or model over staging."""
+    return find_queries()[options.name](spark, options.staging, **dict(options.set))
+
+
+def sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run SQL over staging and its layers, the warehouse or a stream's store."""
+    if options.staging:
+        views.show_layers(spark, options.staging)
+    for folder in filter(None, [options.warehouse, options.store]):
+        views.show_tables(Store(spark, folder))
+    return spark.sql(options.statement)
+
+
+ARGUMENTS = {
+    "name": {"help": "one of the names that 'list' prints"},
+    "statement": {"help": "a query in Spark SQL"},
+    "table": {"choices": list(FEEDS), "help": "the table that the stream keeps"},
+    "--sources": {"help": "JSON file of source locations"},
+    "--staging": {"help": "folder of the staging tables"},
+    "--warehouse": {"help": "folder of the warehouse"},
+    "--store": {"help": "folder of a stream's tables and checkpoint"},
+    "--inbox": {"help": "folder in which each source has a folder of arriving Parquet files"},
+    "--every": {"help": "time between batches, such as '1 minute'; else catch up and stop"},
+    "--feed": {"default": "deliveries", "help": "whose numbering the delivery follows"},
+    "--number": {"type": int, "help": "the delivery's number, higher than its feed's last"},
+    "--target": {"help": "JSON file with the url and properties of a database"},
+    "--database": {"help": "catalog database in which to name the tables"},
+    "--output": {"help": "a new folder for the result as Parquet; else it is shown"},
+    "--strict": {"action": "store_true", "help": "fail instead of rejecting rows"},
+    "--resume": {"action": "store_true", "help": "go on with a build that stopped"},
+    "--set": {"nargs": "*", "default": [], "type": _parameter, "help": "such as invoice=17"},
+    "--policy": {
+        "nargs": "*",
+        "default": [],
+        "choices": [choice.name for choice in fields(Policy)],
+        "help": "departures from the standard business rules",
+    },
+}
+
+# Each command with its required and its optional arguments.
+COMMANDS = {
+    stage: (["--sources", "--staging"], ["--strict"]),
+    build: (["--staging", "--warehouse"], ["--database", "--policy", "--strict", "--resume"]),
+    refresh: (["--sources", "--staging", "--warehouse"], ["--database", "--policy", "--strict"]),
+    deliver: (["--sources", "--staging", "--number"], ["--feed", "--strict"]),
+    update: (["--warehouse"], []),
+    register: (["--warehouse", "--database"], []),
+    audit: (["--warehouse"], []),
+    export: (["--warehouse", "--target"], []),
+    stream: (["table", "--inbox", "--store"], ["--staging", "--every"]),
+    query: (["name", "--staging"], ["--set", "--output"]),
+    sql: (["statement"], ["--staging", "--warehouse", "--store", "--output"]),
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starcask", description=starcask.__doc__)
     parser.add_argument("--master", help="Spark master; by default the one Spark is set up with")
     commands = parser.add_subparsers(dest="command", required=True)
-    stage = commands.add_parser("stage", help="land sources in staging")
-    build = commands.add_parser("build", help="rebuild the warehouse from staging")
-    nightly = commands.add_parser("refresh", help="stage, then build")
-    query = commands.add_parser("query", help="run a query over staging")
-    commands.add_parser("list", help="list the queries")
-
-    query.add_argument("name", help="one of the names that 'list' prints")
-    query.add_argument("--output", help="a new folder for the result as Parquet; else it is shown")
-    build.add_argument("--resume", action="store_true", help="go on with a build that stopped")
-    for command in (stage, nightly):
-        command.add_argument("--sources", required=True, help="JSON file of source locations")
-    for command in (stage, build, nightly, query):
-        command.add_argument("--staging", required=True, help="folder of the staging tables")
-    for command in (build, nightly):
-        command.add_argument("--warehouse", required=True, help="folder of the warehouse")
-        command.add_argument("--database", help="catalog database in which to name the tables")
-        command.add_argument(
-            "--policy",
-            nargs="*",
-            default=[],
-            choices=[choice.name for choice in fields(Policy)],
-            help="departures from the standard business rules",
-        )
-    for command in (stage, build, nightly):
-        command.add_argument("--strict", action="store_true", help="fail instead of rejecting rows")
+    commands.add_parser("list", help="List the queries.")
+    for run, (required, optional) in COMMANDS.items():
+        command = commands.add_parser(run.__name__, help=run.__doc__)
+        command.set_defaults(run=run, output=None)
+        for name in (*required, *optional):
+            command.add_argument(name, **ARGUMENTS[name]).required = name in required
     return parser
 
 
@@ -93,41 +210,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name:31} {inspect.getdoc(query).splitlines()[0]}")
+        for name, function in find_queries().items():
+            print(f"{name:31} {inspect.getdoc(function).splitlines()[0]}")
         return
     if options.command == "query" and options.name not in find_queries():
         parser.error(f"there is no query {options.name}")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("starcask").setLevel(logging.INFO)
     try:
-        _run(options)
+        result = options.run(build_session(options.master), options)
     except LoadError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-
-
-def _run(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
-    match options.command:
-        case "stage":
-            sources = read_source_list(options.sources)
-            staging = stage_sources(spark, sources, options.staging, options.strict)
-            result = control_totals(staging, sources)
-        case "build":
-            places = options.staging, options.warehouse
-            warehouse = build_warehouse(spark, *places, resume=options.resume, **_choices(options))
-            result = table_summary(warehouse)
-        case "refresh":
-            places = read_source_list(options.sources), options.staging, options.warehouse
-            result = sales_summary(refresh(spark, *places, **_choices(options)))
-        case _:
-            result = find_queries()[options.name](spark, options.staging)
-    if getattr(options, "output", None):
+    if options.output:
         result.write.parquet(options.output)
-    else:
-        result.show(50, truncate=60)
-
-
-def _choices(options: argparse.Namespace) -> dict:
-    policy = Policy(**dict.fromkeys(options.policy, True))
-    return {"policy": policy, "strict": options.strict, "database": options.database}
+    elif result is not None:
+        result.show(SHOWN_ROWS, truncate=60)

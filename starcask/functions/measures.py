@@ -21,16 +21,8 @@ class Band(NamedTuple):
 
 
 def exact(amount: Column) -> Column:
-    """An amount rounded to six decimals, as a decimal, so that sums don't depend on row order.
-
-    Casting a double prints and parses it, which would dominate the cost of a sale line. Ordinary
-    amounts are a whole number of millionths and convert by arithmetic, with the same result.
-    """
-    scaled = amount * 1e6
-    millionths = F.rint(scaled)
-    ordinary = (F.abs(scaled) < 1e14) & (F.abs(scaled - millionths) < 0.25)
-    converted = millionths.try_cast("bigint") * F.expr("0.000001BD")
-    return F.when(ordinary, converted.cast(MONEY)).otherwise(amount.cast(MONEY))
+    """An amount rounded to six decimals, as a decimal, so that sums don't depend on row order."""
+    return F.coalesce(_as_money(_millionths(amount)), amount.cast(MONEY))
 
 
 def exact_sum(amount: str) -> Column:
@@ -38,6 +30,37 @@ def exact_sum(amount: str) -> Column:
     return F.sum(exact(F.col(amount)))
 
 
+def split_amount(amount: Column) -> tuple[Column, Column]:
+    """An `exact` amount as whole millionths or, if it is unusual, as a decimal; the other is null.
+
+    Wide decimals are slow to sort and to add. Sum the parts apart, then use `add_parts`.
+    """
+    millionths = _millionths(amount)
+    return millionths, F.when(millionths.isNull(), amount.cast(MONEY))
+
+
+def add_parts(millionths: Column, decimals: Column) -> Column:
+    """The double nearest to the two sums of `split_amount` together; null if both are null."""
+    # Up to 2^53 an integer is exact as a double, so the division rounds only once.
+    quick = F.when(decimals.isNull() & (F.abs(millionths) < 2**53), millionths / 1e6)
+    slow = F.coalesce(_as_money(millionths) + or_zero(decimals), decimals)
+    return F.coalesce(quick, slow.cast("double"))
+
+
+def _millionths(amount: Column) -> Column:
+    """An amount in whole millionths; null if it is too large or too near a tie for arithmetic.
+
+    Casting a double to a decimal prints and parses it, which costs more than pricing a sale line.
+    """
+    scaled = amount * 1e6
+    whole = F.rint(scaled)
+    return F.when((F.abs(scaled) < 1e11) & (F.abs(scaled - whole) < 0.25), whole.try_cast("bigint"))
+
+
+def _as_money(millionths: Column) -> Column:
+    return (millionths * F.expr("0.000001BD")).cast(MONEY)
+
+
 def line_liters(quantity: Column, capacity: Column) -> Column:
     """Units times liters per unit. An unknown capacity counts as 0."""
     return (quantity * F.coalesce(capacity, F.lit(0))).cast(LITERS)

@@ -1,15 +1,15 @@
 """Turning the two billing systems into one set of sale lines."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcask.operators.joins import lookup, salted_join
-from starcask.operators.rows import union_tagged
-from starcask.operators.skew import heavy_values
-from starcask.session import shuffle_width
+from starcask.operators.rows import union_all, union_tagged
+from starcask.operators.skew import NO_SAMPLE, KeySample, is_among, partitions_for, sample_keys
 
 # The two systems' labels as they are stored in the warehouse.
 CURRENT = "Sis nuevo"
@@ -47,14 +47,14 @@ def tidy_legacy(billing_legacy: DataFrame) -> DataFrame:
     return with_product.withColumn("region", F.rtrim("region"))
 
 
-def heavy_invoices(**tables: DataFrame) -> dict[str, list]:
-    """For each table, the invoice numbers that have too many of its rows for one task."""
-    return heavy_values({name: rows.select("billing_id") for name, rows in tables.items()})
+def sample_invoices(**tables: DataFrame) -> KeySample:
+    """Find, for each table, the invoice numbers that have too many of its rows for one task."""
+    return sample_keys({name: rows.select("billing_id") for name, rows in tables.items()})
 
 
-def assemble_lines(headers: DataFrame, details: DataFrame, heavy: Mapping[str, list]) -> DataFrame:
-    """One line per pair of a header and a detail of the same invoice, given `heavy_invoices`."""
-    sides = heavy.get("headers", ()), heavy.get("details", ())
+def assemble_lines(headers: DataFrame, details: DataFrame, sample: KeySample) -> DataFrame:
+    """One line per pair of a header and a detail of the same invoice, given `sample_invoices`."""
+    sides = sample.heavy.get("headers", ()), sample.heavy.get("details", ())
     spread_by = "billed_at", "product_id", "quantity"
     lines = salted_join(headers, details, "billing_id", *sides, spread_by)
     return lines.withColumn("quantity", F.expr("bigint(quantity)"))
@@ -73,18 +73,39 @@ def complete_only(lines: DataFrame) -> DataFrame:
     return lines.where("product_id IS NOT NULL AND quantity IS NOT NULL")
 
 
+class Routes(NamedTuple):
+    """Sale lines, divided by the way they travel. A route that no line can take is None.
+
+    Attributes:
+        ordinary: Lines that are partitioned by invoice, into `Billing.partitions`.
+        heavy: The lines of invoices too large for one task, which stay spread out.
+    """
+
+    ordinary: DataFrame | None
+    heavy: DataFrame | None
+
+    def each(self, step: Step, heavy_step: Step | None = None) -> "Routes":
+        """Apply a step to both routes, or another one to the heavy route."""
+        steps = step, heavy_step or step
+        return Routes(*[None if rows is None else do(rows) for rows, do in zip(self, steps)])
+
+    def united(self) -> DataFrame:
+        """The rows of both routes."""
+        return union_all(rows for rows in self if rows is not None)
+
+
 @dataclass(frozen=True)
 class Billing:
     """The rows of both systems before they become lines.
 
     Filtering, enriching and partitioning are cheapest here: there are far fewer headers than
-    lines, and the details are three numbers wide. ``heavy`` holds the tables' `heavy_invoices`.
+    lines, and the details are three numbers wide. ``sample`` is their `sample_invoices`.
     """
 
     headers: DataFrame
     details: DataFrame
     legacy: DataFrame
-    heavy: Mapping[str, list] = field(default_factory=dict)
+    sample: KeySample = NO_SAMPLE
 
     @classmethod
     def of(cls, billing: DataFrame, details: DataFrame, billing_legacy: DataFrame) -> "Billing":
@@ -92,9 +113,20 @@ class Billing:
         return cls(tidy_headers(billing), details, tidy_legacy(billing_legacy))
 
     def inspected(self) -> "Billing":
-        """The same rows, knowing their heavy invoices."""
-        found = heavy_invoices(headers=self.headers, details=self.details, legacy=self.legacy)
-        return replace(self, heavy=found)
+        """The same rows, knowing roughly how many they are and which invoices are heavy."""
+        sample = sample_invoices(headers=self.headers, details=self.details, legacy=self.legacy)
+        return replace(self, sample=sample)
+
+    @property
+    def partitions(self) -> int:
+        """Into how many partitions the ordinary invoices go."""
+        return partitions_for(self.headers.sparkSession, self.sample.rows)
+
+    def is_heavy(self) -> Column:
+        """Whether a ``billing_id`` may have too many rows for one task."""
+        if not self.sample.complete:
+            return F.lit(True)
+        return is_among("billing_id", set().union(*self.sample.heavy.values()))
 
     def each(self, step: Step) -> "Billing":
         """Apply a step, which may use only ``billing_id``, to all three tables."""
@@ -108,15 +140,6 @@ class Billing:
         """Add columns that follow from a sale's time, customer and seller. Lines inherit them."""
         return replace(self, headers=step(self.headers), legacy=step(self.legacy))
 
-    def by_invoice(self) -> "Billing":
-        """Partition all three tables alike, so that one shuffle serves all work per invoice.
-
-        Such a partition cannot be split, so leave out invoices too large for one task.
-        """
-        partitions = shuffle_width(self.headers.sparkSession)
-        placed = self.each(lambda rows: rows.repartition(partitions, "billing_id"))
-        return Billing(placed.headers.hint("merge"), placed.details, placed.legacy)
-
     def header_values(self, column: str) -> DataFrame:
         """One header column of both systems."""
         return self.headers.select(column).union(self.legacy.select(column))
@@ -128,14 +151,33 @@ class Billing:
         """
         with_lines = self.details.select("billing_id").distinct().withColumn("sold", F.lit(True))
         numbered = self.headers.where("billing_id IS NOT NULL")
-        current = lookup(numbered, with_lines, "billing_id", self.heavy.get("headers", ()))
+        current = lookup(numbered, with_lines, "billing_id", self.sample.heavy.get("headers", ()))
         return current.where("sold").drop("sold").union(self.legacy.select(*self.headers.columns))
 
     def lines(self) -> DataFrame:
         """One row per sale line: `LINE_COLUMNS`, then whatever `enrich` added."""
         systems = {
-            CURRENT: assemble_lines(self.headers, self.details, self.heavy),
+            CURRENT: assemble_lines(self.headers, self.details, self.sample),
             LEGACY: merge_legacy_rows(self.legacy).drop("source_rows"),
         }
         added = [name for name in self.headers.columns if name not in LINE_COLUMNS]
         return union_tagged(systems, "source_system").select(*LINE_COLUMNS, *added)
+
+    def routes(self, enrich: Step = as_is) -> Routes:
+        """The `lines`, enriched by a step and ready for work per invoice.
+
+        All three tables are partitioned alike, so one shuffle serves the join, the legacy merge and
+        whatever then groups by invoice. Such a partition cannot be split, so heavy invoices, which
+        the lines without a number can be, are kept out of it.
+        """
+        if not self.sample.complete:
+            return Routes(None, self.enrich(enrich).lines())
+        if not any(self.sample.heavy.values()):
+            return Routes(self.enrich(enrich)._lines_by_invoice(), None)
+        ordinary, heavy = self.where(~self.is_heavy()), self.where(self.is_heavy())
+        return Routes(ordinary.enrich(enrich)._lines_by_invoice(), heavy.enrich(enrich).lines())
+
+    def _lines_by_invoice(self) -> DataFrame:
+        partitions = self.partitions
+        placed = self.each(lambda rows: rows.repartition(partitions, "billing_id"))
+        return Billing(placed.headers.hint("merge"), placed.details, placed.legacy).lines()

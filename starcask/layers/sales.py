@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcask.functions.dates import years_between
-from starcask.functions.measures import band_of, discount_rate, exact_sum, line_liters, net_amount
+from starcask.functions.measures import (
+    add_parts,
+    band_of,
+    discount_rate,
+    exact_sum,
+    line_liters,
+    net_amount,
+    split_amount,
+)
 from starcask.layers.customers import AGE_BANDS
 from starcask.operators.joins import join_groups
 from starcask.operators.rules import best_rule_join
@@ -54,8 +62,10 @@ def with_employee_age(sales: DataFrame) -> DataFrame:
 
 def with_totals_by_window(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``invoice_total`` in one pass. Each invoice is held by one task."""
-    total = exact_sum("gross_amount").over(Window.partitionBy(*keys))
-    return priced.withColumn("invoice_total", total.cast("double"))
+    parts = zip(("_millionths", "_decimals"), split_amount(F.col("gross_amount")))
+    sums = {name: F.sum(part).over(Window.partitionBy(*keys)) for name, part in parts}
+    total = add_parts(*map(F.col, sums)).alias("invoice_total")
+    return priced.withColumns(sums).select(*priced.columns, total)
 
 
 def with_totals_by_join(priced: DataFrame, keys: Sequence[str], few_invoices: bool) -> DataFrame:

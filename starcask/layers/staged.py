@@ -1,16 +1,26 @@
 """The staged sources, and the layers that every job builds on."""
 
-from collections.abc import Callable
-from functools import cache, cached_property
+import threading
+from collections.abc import Callable, Sequence
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.layers import customers, employees, products, sales
-from starcask.layers.billing import LINE_COLUMNS, Billing, Step, as_is, complete_only
+from starcask.layers.billing import LINE_COLUMNS, Billing, Routes, Step, as_is, complete_only
 from starcask.layers.policy import STANDARD, Policy
-from starcask.operators.joins import is_small, lookup
-from starcask.operators.skew import MAX_HEAVY_VALUES, heavy_values, is_among
+from starcask.operators.joins import (
+    NARROW_BROADCAST_ROWS,
+    broadcast_if_small,
+    broadcast_lookup,
+    is_small,
+    join_groups,
+    lookup,
+)
+from starcask.operators.skew import sample_keys
+from starcask.session import run_together
+from starcask.sources.folders import materialize
 from starcask.sources.schemas import SOURCE_SCHEMAS
 from starcask.sources.store import Store
 
@@ -18,7 +28,20 @@ BILLING_TABLES = ("billing", "billing_detail", "billing_legacy")
 
 # The most rows with which a source is broadcast. Joins by time list a price under up to 71 years
 # and cut n rules into up to n * (2n + 853) cells, so no broadcast passes four million narrow rows.
-BROADCAST_LIMITS = {"products": 200_000, "prices": 50_000, "discounts": 1_000}
+BROADCAST_LIMITS = {
+    "products": 200_000,
+    "prices": 50_000,
+    "discounts": 1_000,
+    "customers_retail": NARROW_BROADCAST_ROWS,
+    "customers_wholesale": NARROW_BROADCAST_ROWS,
+    "employees": NARROW_BROADCAST_ROWS,
+}
+
+# The sources that list each party to a sale.
+PARTY_SOURCES = {
+    "customer_id": ("customers_retail", "customers_wholesale"),
+    "employee_id": ("employees",),
+}
 
 
 class Staged:
@@ -40,7 +63,10 @@ class Staged:
         self.policy = policy
         self._read = cache(read)
         self._inspect = inspect
-        self._is_small = cache(lambda name: is_small(self[name], BROADCAST_LIMITS[name]))
+        self._is_small = cache(self._check_size)
+        self._heavy_parties = cache(self._sample_parties)
+        self._billing: Billing | None = None
+        self._billing_lock = threading.Lock()
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> "Staged":
@@ -65,6 +91,16 @@ class Staged:
 
         return Staged(self.spark, read, self.policy, self._inspect)
 
+    def narrowed(self, names: Sequence[str], keys: DataFrame) -> "Staged":
+        """The same sources, with only the rows of some keys in the named tables; nulls are equal.
+
+        Those rows are copied out, so that the whole tables are scanned only once.
+        """
+        wanted = broadcast_if_small(materialize(keys.distinct()))
+        picked = [join_groups(self[name], wanted, keys.columns, "left_semi") for name in names]
+        copies = run_together(self.spark, [partial(materialize, rows) for rows in picked])
+        return self.replacing(**dict(zip(names, copies)))
+
     # Master data
 
     @cached_property
@@ -110,11 +146,17 @@ class Staged:
         """Add product attributes as the product dimension has them: null for unpriced products."""
         described = self._described_products.select("product_id", *attributes)
         priced = described.join(self["prices"], "product_id", "left_semi")
-        return lookup(rows, self._for_joining(priced, "products"), "product_id")
+        join = broadcast_lookup if self._is_small("products") else lookup
+        return join(rows, priced, "product_id")
 
     def with_party(self, sales_rows: DataFrame, party: DataFrame, key: str) -> DataFrame:
-        """Look up the customers or sellers of billing rows, spreading the heavy ones."""
-        heavy = self._heavy_parties.get(key, ())
+        """Look up a few narrow columns of the customers or sellers of billing rows.
+
+        Masters too large to broadcast are shuffled, with the rows of heavy parties spread out.
+        """
+        if all(map(self._is_small, PARTY_SOURCES[key])):
+            return broadcast_lookup(sales_rows, party, key)
+        heavy = self._heavy_parties(key)
         return lookup(sales_rows, party, key, heavy, spread_by=["billing_id", "billed_at"])
 
     def with_customer_ages(self, sales_rows: DataFrame) -> DataFrame:
@@ -133,11 +175,14 @@ class Staged:
 
     # Sale lines
 
-    @cached_property
+    @property
     def billing(self) -> Billing:
-        """The rows of both billing systems."""
-        billing = Billing.of(*[self[name] for name in BILLING_TABLES])
-        return billing.inspected() if self._inspect else billing
+        """The rows of both billing systems. All threads see the same sample of them."""
+        with self._billing_lock:
+            if self._billing is None:
+                billing = Billing.of(*[self[name] for name in BILLING_TABLES])
+                self._billing = billing.inspected() if self._inspect else billing
+            return self._billing
 
     def unified_lines(self) -> DataFrame:
         """One row per sale line of either system."""
@@ -159,61 +204,48 @@ class Staged:
         """The unified lines with the ages of customer and seller."""
         return self.billing.enrich(self.with_ages).lines().select(*LINE_COLUMNS, *sales.AGE_COLUMNS)
 
-    def totalled_lines(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> DataFrame:
+    def totalled_routes(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> Routes:
         """Priced lines with liters and their invoice's total.
 
         Lines also take the columns that ``enrich`` adds to billing rows, and any further columns
         of price ``ranges`` given in place of `price_ranges`.
         """
         versions = self.price_ranges if ranges is None else ranges
-        keys, few = self.policy.invoice_keys, self._heavy_invoices is not None
-
-        def priced(lines: DataFrame) -> DataFrame:
-            return sales.with_liters(sales.with_prices(lines, versions), self.catalog)
-
-        return self.per_invoice(
-            lambda lines: sales.with_totals_by_window(priced(lines), keys),
-            lambda lines: sales.with_totals_by_join(priced(lines), keys, few_invoices=few),
-            enrich,
+        keys, few = self.policy.invoice_keys, self.billing.sample.complete
+
+        # Liters come last, so that the sort by invoice need not carry them.
+        def measured(totalled: DataFrame) -> DataFrame:
+            *others, total = totalled.columns
+            return sales.with_liters(totalled, self.catalog).select(*others, "liters", total)
+
+        return (
+            self.billing.routes(enrich)
+            .each(partial(sales.with_prices, ranges=versions))
+            .each(
+                partial(sales.with_totals_by_window, keys=keys),
+                partial(sales.with_totals_by_join, keys=keys, few_invoices=few),
+            )
+            .each(measured)
         )
 
-    def discounted_lines(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> DataFrame:
-        """The final layer: `totalled_lines` with their discount and net amount."""
-        return sales.with_discounts(self.totalled_lines(enrich, ranges), self.discount_rules)
-
-    def per_invoice(
-        self, step: Step, heavy_step: Step | None = None, enrich: Step = as_is
-    ) -> DataFrame:
-        """Apply a step to lines that are partitioned by invoice, after a single shuffle.
+    def discounted_lines(self, enrich: Step = as_is) -> DataFrame:
+        """The final layer: the totalled lines with their discount and net amount."""
+        return sales.with_discounts(self.totalled_routes(enrich).united(), self.discount_rules)
 
-        Invoices too large for one task, which the lines without a number can be, are kept out of
-        that shuffle. Their lines stay spread out and go through ``heavy_step``, by default the
-        same step.
-        """
-        billing, heavy, heavy_step = self.billing, self._heavy_invoices, heavy_step or step
-        if heavy is None:
-            return heavy_step(billing.enrich(enrich).lines())
-        if not heavy:
-            return step(billing.enrich(enrich).by_invoice().lines())
-        is_heavy = is_among("billing_id", heavy)
-        ordinary = step(billing.where(~is_heavy).enrich(enrich).by_invoice().lines())
-        return ordinary.unionByName(heavy_step(billing.where(is_heavy).enrich(enrich).lines()))
+    def per_invoice(self, step: Step) -> DataFrame:
+        """Apply a step that groups the unified lines by invoice. It costs no further shuffle."""
+        return self.billing.routes().each(step).united()
 
     # Looking at the data
 
     def _for_joining(self, derived: DataFrame, source: str) -> DataFrame:
         """Mark rows for broadcast if their source is within `BROADCAST_LIMITS`."""
-        return F.broadcast(derived) if self._inspect and self._is_small(source) else derived
+        return F.broadcast(derived) if self._is_small(source) else derived
 
-    @cached_property
-    def _heavy_invoices(self) -> list | None:
-        """All heavy invoice numbers, or None if any invoice may be heavy."""
-        found = [number for numbers in self.billing.heavy.values() for number in numbers]
-        return found if self._inspect and len(found) < MAX_HEAVY_VALUES else None
+    def _check_size(self, source: str) -> bool:
+        return self._inspect and is_small(self[source], BROADCAST_LIMITS[source])
 
-    @cached_property
-    def _heavy_parties(self) -> dict[str, list]:
+    def _sample_parties(self, key: str) -> list:
         if not self._inspect:
-            return {}
-        keys = "customer_id", "employee_id"
-        return heavy_values({key: self.billing.header_values(key) for key in keys})
+            return []
+        return sample_keys({key: self.billing.header_values(key)}).heavy[key]

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcask.functions.measures import or_zero
@@ -29,8 +29,8 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
     """One row per key: ``table_name``, ``column_name``, ``kind`` and the rows that violate it.
 
     A primary key is violated by null and shared values, a foreign key by non-null values that its
-    parent lacks. Each table is scanned once and all keys share one pre-aggregated shuffle: a
-    primary key is slot 0 of a family, in which the keys that point to it take the other slots.
+    parent lacks. All keys share one pre-aggregated shuffle: a primary key is slot 0 of a family,
+    in which the keys that point to it take the other slots.
     """
     families = [
         [primary, *[key for key in keys if key.parent == primary.table]]
@@ -42,8 +42,18 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
         for family, members in enumerate(families)
         for slot, key in enumerate(members)
     }
+
+    def entry(key: Key) -> Column:
+        family, slot = places[key]
+        value = _as_number(tables[key.table], key.column).alias("value")
+        placed = F.struct(F.lit(family).alias("family"), F.lit(slot).alias("slot"), value)
+        # A fact's own keys are as many as its rows. Unless some repeat, they need not be shuffled.
+        if len(families[family]) == 1 and _all_different(tables[key.table].select(value)):
+            return F.when(F.isnull(key.column), placed)
+        return placed
+
     values = union_all(
-        _key_values(tables[table], {key.column: places[key] for key in keys if key.table == table})
+        tables[table].select(F.inline(F.array(*[entry(k) for k in keys if k.table == table])))
         for table in dict.fromkeys(key.table for key in keys)
     )
     slots = range(max(map(len, families)))
@@ -67,11 +77,12 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
     return report.withColumn("violations", or_zero("violations"))
 
 
-def _key_values(table: DataFrame, places: Mapping[str, tuple[int, int]]) -> DataFrame:
-    types = dict(table.dtypes)
-    values = []
-    for column, (family, slot) in places.items():
-        number = F.unix_date(column) if types[column] == "date" else F.col(column)
-        place = F.lit(family).alias("family"), F.lit(slot).alias("slot")
-        values.append(F.struct(*place, number.cast("bigint").alias("value")))
-    return table.select(F.inline(F.array(*values)))
+def _as_number(table: DataFrame, column: str) -> Column:
+    is_date = dict(table.dtypes)[column] == "date"
+    return (F.unix_date(column) if is_date else F.col(column)).cast("bigint")
+
+
+def _all_different(numbers: DataFrame) -> bool:
+    """Whether no ``value`` repeats. Each run of 64 numbers is shuffled as one bit mask."""
+    repeats = "count(value) > bit_count(bit_or(shiftleft(1L, int(value & 63)))) AS repeats"
+    return numbers.groupBy(F.shiftright("value", 6)).agg(F.expr(repeats)).where("repeats").isEmpty()

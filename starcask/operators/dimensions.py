@@ -29,6 +29,11 @@ def mark_primary(dimension: DataFrame, natural_key: str, surrogate_key: str) ->
     return marked.drop("_first")
 
 
+def next_key(stored: DataFrame, surrogate_key: str, first: int = FIRST_KEY) -> int:
+    """The number with which new rows continue a table's keys."""
+    return stored.agg(F.greatest(F.max(surrogate_key) + 1, F.lit(first))).first()[0]
+
+
 def merge_members(
     stored: DataFrame, extract: DataFrame, natural_key: str, surrogate_key: str
 ) -> DataFrame:
@@ -52,10 +57,8 @@ def merge_members(
         .withColumns({"action": action, "member": F.coalesce(new, old)})
         .select(surrogate_key, natural_key, "member.*", "action")
     )
-    highest = stored.agg(F.max(surrogate_key)).first()[0]
-    next_key = FIRST_KEY if highest is None else max(highest + 1, FIRST_KEY)
     is_new = F.col("action") == "inserted"
     arrivals = merged.where(is_new).drop(surrogate_key)
     return merged.where(~is_new).unionByName(
-        number_rows(arrivals, surrogate_key, next_key, [natural_key])
+        number_rows(arrivals, surrogate_key, next_key(stored, surrogate_key), [natural_key])
     )

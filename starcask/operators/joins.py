@@ -7,9 +7,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.skew import heavy_values, is_among
+from starcask.operators.skew import is_among, sample_keys
 
+# The most rows to broadcast: of any table, and of one that holds only a few numbers and dates.
 BROADCAST_ROWS = 50_000
+NARROW_BROADCAST_ROWS = 1_000_000
 SALTS = 1_024
 
 
@@ -84,16 +86,29 @@ def lookup(
     return join_groups(rows, table, [key, "_salt"]).drop("_salt")
 
 
+def broadcast_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """`lookup` without a shuffle, in a table whose size the caller has checked."""
+    listed = F.broadcast(table.withColumnRenamed(key, "_listed"))
+    return rows.join(listed, F.col(key) == F.col("_listed"), "left").drop("_listed")
+
+
 def balanced_lookup(
-    rows: DataFrame, tables: Mapping[str, DataFrame], spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    spread_by: Sequence[str] = (),
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """`lookup` each key in its table, after sampling the rows for heavy keys.
+    """Look up each key in its table: by broadcast if that is small, else with heavy keys salted.
 
-    Meant for stored rows, whose key columns cost little to scan a second time.
+    Meant for stored rows, whose key columns cost little to sample.
     """
-    heavy = heavy_values({key: rows.select(key) for key in tables}) if tables else {}
+    large = [key for key, table in tables.items() if not is_small(table, broadcast_rows)]
+    heavy = sample_keys({key: rows.select(key) for key in large}).heavy if large else {}
     for key, table in tables.items():
-        rows = lookup(rows, table, key, heavy[key], spread_by)
+        if key in large:
+            rows = lookup(rows, table, key, heavy[key], spread_by)
+        else:
+            rows = broadcast_lookup(rows, table, key)
     return rows
 
 

@@ -20,12 +20,33 @@ Order = Sequence[Column | str]
 
 SMALL_SLICE = 100_000
 
+# monotonically_increasing_id() counts a partition's rows in this many low bits.
+_ROW_BITS = 33
+
 
 def number_rows(df: DataFrame, name: str, start: int = 1, order: Order = ()) -> DataFrame:
     """Number rows from ``start`` without gaps. Without an order, no row is shuffled."""
     return _numbered(_sliced(df, order), name, start).drop("_slice", "_row")
 
 
+def hash_partition(key: str, partitions: int) -> Column:
+    """The partition in which ``repartition(partitions, key)`` puts a row."""
+    return F.pmod(F.hash(key), F.lit(partitions))
+
+
+def number_counted_rows(
+    df: DataFrame, name: str, key: str, sizes: Sequence[int], start: int = 1
+) -> DataFrame:
+    """`number_rows` without storing them, given the ``sizes`` of each `hash_partition` of a key.
+
+    Rows that are already so partitioned don't move. A retried task gets the same rows and the same
+    range of numbers but may pair them differently, so write the result without shuffling it again.
+    """
+    placed = df.repartition(len(sizes), key).withColumns(_places())
+    slices = [(number, number << _ROW_BITS, size) for number, size in enumerate(sizes)]
+    return _shifted(placed, name, start, slices).drop("_slice", "_row")
+
+
 def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1."""
     numbered = number_rows(df, name, order=[*keys, *order])
@@ -109,12 +130,20 @@ def _sliced(df: DataFrame, order: Order) -> DataFrame:
         # Rows that tie are divided by where they come from, so that copies can't swell one slice.
         df = df.withColumn("_origin", F.spark_partition_id())
         df = df.orderBy(*order, "_origin").drop("_origin")
-    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialize(df.withColumns(places))
+    return materialize(df.withColumns(_places()))
+
+
+def _places() -> dict[str, Column]:
+    return {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
 
 
 def _numbered(sliced: DataFrame, name: str, start: int) -> DataFrame:
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect())
+    return _shifted(sliced, name, start, slices)
+
+
+def _shifted(sliced: DataFrame, name: str, start: int, slices: Sequence[tuple]) -> DataFrame:
+    """Close the gaps in ``_row``, given each slice's number, lowest ``_row`` and size."""
     starts = accumulate((size for _, _, size in slices), initial=start)
     shifts = inline_table(
         sliced.sparkSession,

@@ -47,13 +47,16 @@ def _rules_in_force(rules: DataFrame) -> DataFrame:
     """Cut each bucket wherever a rule starts or ends, and list the rules of every piece."""
     edges = F.array_sort(F.array_compact(F.array_union("_rules.valid_from", "_rules.valid_to")))
     piece_end = F.get("_edges", F.col("_edge") + 1)
+    first_bucket, last_bucket = (time_bucket(F.col(end), BUCKET_DAYS) for end in ("_from", "_to"))
     return (
         spread_over_buckets(rules, "valid_from", "valid_to", BUCKET_DAYS)
         .groupBy(BUCKET)
         .agg(F.collect_list(F.struct(*rules.columns)).alias("_rules"))
         .withColumn("_edges", edges)
         .select("*", F.posexplode("_edges").alias("_edge", "_from"))
-        .select(BUCKET, "_from", piece_end.alias("_to"), F.inline("_rules"))
+        .withColumn("_to", piece_end)
+        .where(F.col(BUCKET).between(first_bucket, last_bucket))
+        .select(BUCKET, "_from", "_to", F.inline("_rules"))
         .where(covers("valid_from", "valid_to", F.col("_from")))
         .drop("valid_from", "valid_to")
     )

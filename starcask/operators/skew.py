@@ -1,38 +1,66 @@
-"""Finding the key values that hold too many rows for one task."""
+"""Learning from a sample how to partition rows: how many there are, and which keys are heavy."""
 
+import math
 from collections.abc import Collection, Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcask.session import shuffle_width
+
 HEAVY_ROWS = 50_000
 MAX_HEAVY_VALUES = 1_000
+ROWS_PER_PARTITION = 2_000_000
+MAX_PARTITIONS = 200_000
 
 # A value at the threshold is expected this often in the sample, so a larger one is not missed.
 _HITS_AT_THRESHOLD = 50
 
 
-def heavy_values(keys: Mapping[str, DataFrame], min_rows: int = HEAVY_ROWS) -> dict[str, list]:
-    """For each one-column frame, the values, null included, on about ``min_rows`` rows or more.
+class KeySample(NamedTuple):
+    """What a sample tells of some key columns. Use it to choose a plan, never to decide a result.
 
-    One job estimates them all from a sample, and gives the `MAX_HEAVY_VALUES` heaviest. Use them
-    to choose how rows travel, never to decide a result.
+    Attributes:
+        heavy: Per column, the values, null included, that are on about `HEAVY_ROWS` rows or more.
+        complete: Whether those are all such values, and not just the `MAX_HEAVY_VALUES` heaviest.
+        rows: The estimated number of rows of all the columns together.
     """
-    fraction = min(1.0, _HITS_AT_THRESHOLD / min_rows)
+
+    heavy: Mapping[str, list]
+    complete: bool
+    rows: int
+
+
+NO_SAMPLE = KeySample(heavy={}, complete=False, rows=0)
+
+
+def sample_keys(keys: Mapping[str, DataFrame]) -> KeySample:
+    """Sample named frames of one column each, all in one job."""
+    fraction = min(1.0, _HITS_AT_THRESHOLD / HEAVY_ROWS)
     samples = [
         df.toDF("value").sample(fraction, seed=1).withColumn("name", F.lit(name))
         for name, df in keys.items()
     ]
-    found = (
+    counts = (
         reduce(DataFrame.union, samples)
-        .groupBy("name", "value")
-        .count()
-        .where(f"count >= {min_rows * fraction}")
-        .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_VALUES)
+        .groupingSets([["name", "value"], []], "name", "value")
+        .agg(F.count("*").alias("hits"))
+        .where(f"name IS NULL OR hits >= {HEAVY_ROWS * fraction}")
+        .orderBy(F.desc("hits"), "name")
+        .take(1 + MAX_HEAVY_VALUES)
+    )
+    return KeySample(
+        heavy={name: [row.value for row in counts if row.name == name] for name in keys},
+        complete=len(counts) <= MAX_HEAVY_VALUES,
+        rows=round(sum(row.hits for row in counts if row.name is None) / fraction),
     )
-    return {name: [row.value for row in found if row.name == name] for name in keys}
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, or more where they would grow too large."""
+    return max(shuffle_width(spark), min(math.ceil(rows / ROWS_PER_PARTITION), MAX_PARTITIONS))
 
 
 def is_among(column: str, values: Collection) -> Column:

@@ -51,19 +51,21 @@ def geography_dimension(regions: DataFrame) -> DataFrame:
     return number_rows(strip_padding(regions), "geography_sk", FIRST_KEY, order)
 
 
-def customer_dimension(customers: DataFrame, geography: DataFrame) -> DataFrame:
+def customer_dimension(
+    customers: DataFrame, geography: DataFrame, first_key: int = FIRST_KEY
+) -> DataFrame:
     """Every cleaned customer row, linked to the place of its zip code if there is one."""
     order = [F.asc_nulls_last("customer_id"), *customer_precedence()]
-    numbered = number_rows(customers.drop("city", "state"), "customer_sk", FIRST_KEY, order)
+    numbered = number_rows(customers.drop("city", "state"), "customer_sk", first_key, order)
     places = places_by_zipcode(geography).select("zipcode", "geography_sk")
     members = lookup(mark_primary(numbered, "customer_id", "customer_sk"), places, "zipcode")
     return with_member(members.drop("zipcode"), UNKNOWN_CUSTOMER)
 
 
-def employee_dimension(employees: DataFrame) -> DataFrame:
+def employee_dimension(employees: DataFrame, first_key: int = FIRST_KEY) -> DataFrame:
     """Every typed employee row."""
     order = ["employee_id", *employee_precedence()]
-    numbered = number_rows(employees, "employee_sk", FIRST_KEY, order)
+    numbered = number_rows(employees, "employee_sk", first_key, order)
     return with_member(mark_primary(numbered, "employee_id", "employee_sk"), UNKNOWN_EMPLOYEE)
 
 

@@ -1,30 +1,78 @@
 """The rows of the two facts, keyed to stored dimensions."""
 
+from collections import Counter
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcask.errors import BrokenWarehouse
 from starcask.functions.dates import UNKNOWN_DATE, date_literal
-from starcask.layers.billing import complete_only
+from starcask.layers.billing import Routes, complete_only
+from starcask.layers.policy import Policy
 from starcask.layers.products import price_ranges
-from starcask.layers.sales import with_customer_age, with_employee_age
+from starcask.layers.sales import with_customer_age, with_discounts, with_employee_age
 from starcask.layers.staged import Staged
 from starcask.operators.dimensions import UNKNOWN_KEY
 from starcask.operators.joins import broadcast_if_small
-from starcask.operators.ordering import number_rows
+from starcask.operators.ordering import hash_partition, number_counted_rows, number_rows
+from starcask.operators.skew import partitions_for
 from starcask.operators.temporal import as_of_join
+from starcask.sources.folders import materialize
 
 YEAR_COLUMNS = ("customer_age", "employee_age", "employee_tenure")
 
 
+class LineCount(NamedTuple):
+    """What the sales fact must hold, counted from the unified lines.
+
+    Attributes:
+        lines: The number of all lines.
+        quantity: Their total quantity.
+        per_partition: The number of lines in each partition of the ordinary invoices.
+    """
+
+    lines: int
+    quantity: int
+    per_partition: list[int]
+
+
+def count_lines(staged: Staged) -> LineCount:
+    """Count the lines once, both to number the fact's rows and to check them afterwards."""
+    billing, complete = staged.billing, staged.policy.drop_incomplete_lines
+    lines = staged.complete_lines() if complete else staged.unified_lines()
+    partition = F.when(~billing.is_heavy(), hash_partition("billing_id", billing.partitions))
+    tallies = lines.groupBy(partition).agg(F.count("*"), F.sum("quantity")).collect()
+    sizes = Counter({number: size for number, size, _ in tallies})
+    return LineCount(
+        lines=sizes.total(),
+        quantity=sum(quantity or 0 for _, _, quantity in tallies),
+        per_partition=[sizes[number] for number in range(billing.partitions)],
+    )
+
+
+def require_all_lines(sales: DataFrame, counted: LineCount, first_key: int = 1) -> None:
+    """Fail unless stored fact rows have the counted lines and quantity, and keys that span them."""
+    last_key = first_key + counted.lines - 1
+    found = sales.selectExpr(
+        "count(*) AS lines",
+        "coalesce(sum(quantity), 0) AS quantity",
+        f"count_if(sale_sk NOT BETWEEN {first_key} AND {last_key}) AS stray_keys",
+    ).first()
+    if tuple(found) != (counted.lines, counted.quantity, 0):
+        raise BrokenWarehouse(
+            f"expected {counted.lines} lines of {counted.quantity} units, found {found.asDict()}"
+        )
+
+
 def keyed_sales(
     staged: Staged, customers: DataFrame, employees: DataFrame, versions: DataFrame
-) -> DataFrame:
+) -> Routes:
     """Every sale line as a fact row, not yet numbered.
 
     ``customers`` and ``employees`` have one keyed row per id, and ``versions`` are keyed price
     ranges. One lookup gives a party's key and dates, and one a line's price and product key.
     """
-    policy = staged.policy
     buyers = customers.select("customer_id", "customer_sk", "birth_date")
     sellers = employees.select("employee_id", "employee_sk", "birth_date", "hire_date")
 
@@ -32,7 +80,12 @@ def keyed_sales(
         rows = with_customer_age(staged.with_party(rows, buyers, "customer_id"))
         return with_employee_age(staged.with_party(rows, sellers, "employee_id"))
 
-    lines = staged.discounted_lines(with_parties, versions)
+    return staged.totalled_routes(with_parties, versions).each(
+        lambda lines: _fact_columns(with_discounts(lines, staged.discount_rules), staged.policy)
+    )
+
+
+def _fact_columns(lines: DataFrame, policy: Policy) -> DataFrame:
     if policy.drop_incomplete_lines:
         lines = complete_only(lines)
     if not policy.key_undated_sales:
@@ -59,32 +112,59 @@ def keyed_sales(
 
 
 def sales_fact(
-    staged: Staged, dim_customer: DataFrame, dim_employee: DataFrame, dim_product: DataFrame
+    staged: Staged,
+    dim_customer: DataFrame,
+    dim_employee: DataFrame,
+    dim_product: DataFrame,
+    counted: LineCount,
+    first_key: int = 1,
 ) -> DataFrame:
-    """One row per sale line. Lines with unlisted parties or no date take the unknown members."""
-    sales = keyed_sales(
+    """One row per sale line. Lines with unlisted parties or no date take the unknown members.
+
+    As the lines are ``counted`` beforehand, ordinary invoices are numbered on their way to disk.
+    Only the heavy ones have to be stored first.
+    """
+    ordinary, heavy = keyed_sales(
         staged,
         dim_customer.where("is_primary"),
         dim_employee.where("is_primary"),
         price_ranges(_versions(dim_product)),
     )
-    return number_rows(sales, "sale_sk").withColumn("sale_year", F.year("date_sk"))
+    sizes = counted.per_partition
+    if ordinary is not None:
+        ordinary = number_counted_rows(ordinary, "sale_sk", "invoice_id", sizes, first_key)
+    if heavy is not None:
+        heavy = number_rows(heavy, "sale_sk", first_key + sum(sizes))
+    return Routes(ordinary, heavy).united().withColumn("sale_year", F.year("date_sk"))
 
 
-def stock_fact(
-    readings: DataFrame, dim_product: DataFrame, all_versions: bool = False
-) -> DataFrame:
-    """One row per reading, keyed to the product version in force when its day began.
+def stock_fact(readings: DataFrame, dim_product: DataFrame, first_key: int = 1) -> DataFrame:
+    """One row per reading, keyed to the product version in force when its day began."""
+    ranges = price_ranges(_versions(dim_product))
+    keyed = as_of_join(readings, ranges, ["product_id"], F.col("date_sk"))
+    numbered = number_rows(keyed.select("product_sk", "date_sk", "quantity"), "stock_sk", first_key)
+    return numbered.withColumn("stock_year", F.year("date_sk"))
+
+
+def stock_fact_all_versions(readings: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """One row per reading and version of its product, whatever their dates.
 
-    With ``all_versions`` a reading is repeated for every version of its product instead.
+    The readings are dealt out before they multiply, so the many copies are written only once.
     """
+    stored = materialize(readings.withColumn("reading", F.monotonically_increasing_id()))
+    partitions = partitions_for(stored.sparkSession, stored.count())
     versions = _versions(dim_product)
-    if all_versions:
-        keyed = readings.join(versions, "product_id", "left")
-    else:
-        keyed = as_of_join(readings, price_ranges(versions), ["product_id"], F.col("date_sk"))
-    numbered = number_rows(keyed.select("product_sk", "date_sk", "quantity"), "stock_sk")
-    return numbered.withColumn("stock_year", F.year("date_sk"))
+    copies = stored.join(versions, "product_id", "left")
+    sizes = dict(copies.groupBy(hash_partition("reading", partitions)).count().collect())
+    numbered = number_counted_rows(
+        stored.repartition(partitions, "reading").join(versions, "product_id", "left"),
+        "stock_sk",
+        "reading",
+        [sizes.get(number, 0) for number in range(partitions)],
+    )
+    return numbered.selectExpr(
+        "stock_sk", "product_sk", "date_sk", "quantity", "year(date_sk) AS stock_year"
+    )
 
 
 def _versions(dim_product: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from starcask.layers.products import price_ranges
 from starcask.layers.sales import with_customer_age, with_prices
 from starcask.layers.staged import BILLING_TABLES, Staged
 from starcask.operators.dimensions import FIRST_KEY, merge_members
-from starcask.operators.joins import balanced_lookup, broadcast_if_small, join_groups
+from starcask.operators.joins import balanced_lookup, broadcast_if_small
 from starcask.operators.ordering import number_rows
 from starcask.operators.rows import union_all, union_tagged
 from starcask.session import run_together
@@ -114,21 +114,13 @@ def merge_sales(
     with store.transaction(delivery):
         appends = [partial(store.append, name, rows[name]) for name in BILLING_TABLES]
         run_together(store.spark, appends)
-        tables = [store.read(name) for name in BILLING_TABLES]
+        affected = masters.replacing(**{name: store.read(name) for name in BILLING_TABLES})
         if SALES in store:
             numbers = union_all(rows[name].select("billing_id") for name in BILLING_TABLES)
-            tables = _rows_of_invoices(tables, numbers)
-        affected = masters.replacing(**dict(zip(BILLING_TABLES, tables)))
+            affected = affected.narrowed(BILLING_TABLES, numbers)
         store.upsert(SALES, affected.discounted_lines(), ["billing_id"])
 
 
-def _rows_of_invoices(tables: list[DataFrame], numbers: DataFrame) -> list[DataFrame]:
-    """Copy out the rows of some invoices, so that the whole history is scanned only once."""
-    touched = broadcast_if_small(materialize(numbers.distinct()))
-    picked = [join_groups(table, touched, ["billing_id"], "left_semi") for table in tables]
-    return run_together(numbers.sparkSession, [partial(materialize, rows) for rows in picked])
-
-
 def invoice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each invoice's lines and net amount in two states of the stored sales."""
     return (

@@ -1,6 +1,10 @@
 """The star schema: six dimensions, two facts and their keys."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 from starcask.operators.constraints import Key
+from starcask.operators.rows import conform
 
 TABLE_COLUMNS = {
     "dim_geography": """
@@ -54,3 +58,8 @@ KEYS = [
     *[Key(table, column) for table, column in PRIMARY_KEYS.items()],
     *[Key(table, PRIMARY_KEYS[parent], parent) for table in PARENTS for parent in PARENTS[table]],
 ]
+
+
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Give rows the columns and types of one of the tables."""
+    return conform(rows, StructType.fromDDL(TABLE_COLUMNS[table]))

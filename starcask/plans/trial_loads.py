@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcask.errors import BrokenWarehouse
 from starcask.layers.staged import Staged
-from starcask.operators.joins import balanced_lookup, broadcast_if_small, lookup
-from starcask.plans.warehouse import Loader, build_warehouse, require_all_lines, table_summary
+from starcask.operators.joins import NARROW_BROADCAST_ROWS, balanced_lookup
+from starcask.plans.facts import require_all_lines
+from starcask.plans.warehouse import SALES_LOOKUPS, Loader, build_warehouse, table_summary
 from starcask.sources.folders import scratch_folder
 from starcask.sources.store import Store
 
@@ -28,9 +29,8 @@ def load_dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension, with each member's place read through its geography key."""
     loader = _loader(Staged.open(spark, data_dir))
-    (geography,) = loader.load("dim_geography")
-    (customers,) = loader.load("dim_customer")
-    placed = lookup(customers, geography, "geography_sk")
+    geography, customers = loader.load("dim_geography", "dim_customer")
+    placed = balanced_lookup(customers, {"geography_sk": geography}, spread_by=["customer_sk"])
     return placed.select(*placed.drop("is_primary").columns, "is_primary")
 
 
@@ -51,17 +51,23 @@ def load_dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, with the natural ids read back through its keys."""
-    staged = Staged.open(spark, data_dir)
-    loader = _loader(staged)
-    customers, employees, products = loader.load("dim_customer", "dim_employee", "dim_product")
+    loader = _loader(Staged.open(spark, data_dir))
+    customers, employees, products = loader.prepare_sales(*SALES_LOOKUPS)
     (sales,) = loader.load("fact_sales")
-    require_all_lines(staged, sales)
+    require_all_lines(sales, loader.line_count)
+    return with_natural_ids(sales, customers, employees, products)
+
+
+def with_natural_ids(
+    sales: DataFrame, customers: DataFrame, employees: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Stored sales with the source ids that their keys lead to in the three stored dimensions."""
     natural_ids = {
         "customer_sk": customers.select("customer_sk", "customer_id"),
         "employee_sk": employees.select("employee_sk", "employee_id"),
         "product_sk": _versions(products).drop("price"),
     }
-    return balanced_lookup(sales.drop("sale_year"), natural_ids, spread_by=["sale_sk"])
+    return balanced_lookup(sales.drop("sale_year"), natural_ids, ["sale_sk"], NARROW_BROADCAST_ROWS)
 
 
 def load_fact_stock(spark: SparkSession, data_dir: str, all_versions: bool = False) -> DataFrame:
@@ -69,7 +75,8 @@ def load_fact_stock(spark: SparkSession, data_dir: str, all_versions: bool = Fal
     loader = _loader(Staged.open(spark, data_dir), all_versions)
     products, _ = loader.load("dim_product", "fact_stock_rejected")
     (stock,) = loader.load("fact_stock")
-    return lookup(stock.drop("stock_year"), _versions(products), "product_sk")
+    versions = {"product_sk": _versions(products)}
+    return balanced_lookup(stock.drop("stock_year"), versions, ["stock_sk"], NARROW_BROADCAST_ROWS)
 
 
 def load_fact_stock_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +85,7 @@ def load_fact_stock_all_versions(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _versions(dim_product: DataFrame) -> DataFrame:
-    return broadcast_if_small(dim_product).selectExpr(
+    return dim_product.selectExpr(
         "product_sk", "product_id", "valid_from AS product_valid_from", "price"
     )
 

@@ -5,8 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcask.layers.employees import screen_employees
 from starcask.layers.staged import BILLING_TABLES, Staged
-from starcask.operators.rows import union_all
+from starcask.layers.stock import screen_stock
+from starcask.operators.joins import lookup
+from starcask.operators.rows import strip_padding, union_all
+from starcask.plans.dimensions import age_band_dimension
 from starcask.session import run_together
 from starcask.sources.catalog import POINTER, declare_switchable_table, switch_table
 from starcask.sources.folders import scratch_folder
@@ -23,6 +27,17 @@ VIEWS = {
     "age_billing_lines": Staged.aged_lines,
     "discount_billing_lines": Staged.discounted_lines,
 }
+FURTHER_VIEWS = {
+    "united_customers": lambda staged: staged.raw_customers,
+    "employee_master": lambda staged: screen_employees(staged["employees"]).accepted,
+    "product_catalog": lambda staged: staged.catalog,
+    "product_versions": lambda staged: lookup(staged["prices"], staged.catalog, "product_id"),
+    "price_ranges": lambda staged: staged.price_ranges,
+    "geography": lambda staged: strip_padding(staged["regions"]),
+    "age_bands": lambda staged: age_band_dimension(staged.spark),
+    "stock_readings": lambda staged: screen_stock(staged["stock"]).accepted,
+    "full_billing_lines": lambda staged: staged.discounted_lines(staged.with_ages),
+}
 VIEWED_TABLES = (
     *BILLING_TABLES,
     "prices",
@@ -34,6 +49,24 @@ VIEWED_TABLES = (
 )
 
 
+def show_tables(store: Store) -> None:
+    """Give every table of a store, as it is now, a view of its name in the session."""
+    for name in store:
+        store.read(name).createOrReplaceTempView(name)
+
+
+def show_layers(spark: SparkSession, staging_dir: str) -> None:
+    """Give the staged sources, as they are now, and all layers over them a view in the session.
+
+    For a session that outlives a load of staging, use `define_views` instead.
+    """
+    staged = Staged.open(spark, staging_dir)
+    for name in SOURCE_SCHEMAS:
+        staged[name].createOrReplaceTempView(name)
+    for name, layer in (VIEWS | FURTHER_VIEWS).items():
+        layer(staged).createOrReplaceTempView(name)
+
+
 def declare_staging_tables(staging: Store, database: str = STAGING_DATABASE) -> None:
     """Create the catalog tables under the views. They are empty until `show_staged_rows`."""
     for name in VIEWED_TABLES:

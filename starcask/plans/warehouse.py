@@ -1,24 +1,25 @@
 """Building the warehouse from staging, and the nightly run from sources to warehouse."""
 
 import logging
+import threading
 from collections.abc import Mapping
-from functools import partial
+from dataclasses import asdict
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starcask.errors import BrokenWarehouse, DirtySource
+from starcask.errors import DirtySource
 from starcask.layers.employees import screen_employees
 from starcask.layers.policy import STANDARD, Policy
 from starcask.layers.staged import Staged
 from starcask.layers.stock import screen_stock
 from starcask.operators.dimensions import UNKNOWN_KEY
-from starcask.operators.rows import conform, union_tagged
+from starcask.operators.rows import union_tagged
 from starcask.plans import dimensions, facts
 from starcask.plans.staging import Location, stage_sources
-from starcask.plans.star import PARTITION_COLUMNS, PRIMARY_KEYS, TABLE_COLUMNS
-from starcask.quality.keys import audit_keys
+from starcask.plans.star import PARTITION_COLUMNS, PRIMARY_KEYS, TABLE_COLUMNS, as_declared
+from starcask.quality.keys import audit_keys, require_sound_keys
 from starcask.quality.profiles import repeated_master_ids
 from starcask.session import run_together
 from starcask.sources.catalog import register_tables
@@ -32,6 +33,7 @@ KEY_AUDIT = "key_audit"
 FINDINGS = (REPEATED_IDS, "dim_employee" + REJECTED, "fact_stock" + REJECTED)
 DIMENSIONS = tuple(name for name in TABLE_COLUMNS if name.startswith("dim_"))
 FACTS = tuple(name for name in TABLE_COLUMNS if name.startswith("fact_"))
+SALES_LOOKUPS = ("dim_customer", "dim_employee", "dim_product")
 
 
 class Loader:
@@ -43,26 +45,38 @@ class Loader:
     def __init__(self, staged: Staged, store: Store, all_stock_versions: bool = False):
         self._staged = staged
         self._store = store
-        self._all_stock_versions = all_stock_versions
+        self._stock_fact = facts.stock_fact_all_versions if all_stock_versions else facts.stock_fact
+        self._locks = {name: threading.Lock() for name in (*TABLE_COLUMNS, *FINDINGS)}
+
+    @cached_property
+    def line_count(self) -> facts.LineCount:
+        """What the sales fact must hold."""
+        return facts.count_lines(self._staged)
 
     def load(self, *names: str) -> list[DataFrame]:
-        """Store tables side by side and read them back. None may depend on another of them."""
+        """Store tables side by side and read them back."""
         return run_together(self._store.spark, [partial(self._stored, name) for name in names])
 
+    def prepare_sales(self, *names: str) -> list[DataFrame]:
+        """`load` dimensions, and meanwhile count the sale lines, which needs none of them."""
+        jobs = partial(self.load, *names), lambda: self.line_count
+        return run_together(self._store.spark, jobs)[0]
+
     def _stored(self, name: str) -> DataFrame:
-        if name not in self._store:
-            rows = self._rows(name)
-            if name in TABLE_COLUMNS:
-                rows = conform(rows, StructType.fromDDL(TABLE_COLUMNS[name]))
-            self._store.replace(name, rows, PARTITION_COLUMNS.get(name, ()))
-            log.info("stored %s", name)
+        with self._locks[name]:
+            if name not in self._store:
+                rows = self._rows(name)
+                if name in TABLE_COLUMNS:
+                    rows = as_declared(rows, name)
+                self._store.replace(name, rows, PARTITION_COLUMNS.get(name, ()))
+                log.info("stored %s", name)
         return self._store.read(name)
 
     def _rows(self, name: str) -> DataFrame:
         staged = self._staged
         match name:
             case "repeated_ids":
-                return repeated_master_ids(staged).where("master IN ('customer', 'employee')")
+                return repeated_party_ids(staged)
             case "dim_employee_rejected":
                 return screen_employees(staged["employees"]).rejected
             case "fact_stock_rejected":
@@ -80,15 +94,18 @@ class Loader:
             case "dim_calendar":
                 return dimensions.calendar_dimension(_fact_dates(staged), staged["holidays"])
             case "fact_sales":
-                keyed_to = self.load("dim_customer", "dim_employee", "dim_product")
-                return facts.sales_fact(staged, *keyed_to)
+                return facts.sales_fact(staged, *self.load(*SALES_LOOKUPS), self.line_count)
             case "fact_stock":
                 readings = screen_stock(staged["stock"]).accepted
-                versions = self._stored("dim_product")
-                return facts.stock_fact(readings, versions, self._all_stock_versions)
+                return self._stock_fact(readings, self._stored("dim_product"))
         raise ValueError(f"the warehouse has no table {name}")
 
 
+def repeated_party_ids(staged: Staged) -> DataFrame:
+    """The customer and employee ids for which facts have to choose among several rows."""
+    return repeated_master_ids(staged).where("master IN ('customer', 'employee')")
+
+
 def _fact_dates(staged: Staged) -> DataFrame:
     """The dates that the facts will have, found without building their rows."""
     counted = screen_stock(staged["stock"]).accepted.select("date_sk")
@@ -104,15 +121,13 @@ def build_star(staged: Staged, draft: Store, strict: bool = False) -> None:
     loader = Loader(staged, draft)
     if strict and (found := _findings(loader)):
         raise DirtySource(f"the sources give rows in {found}")
-    loader.load(*DIMENSIONS, *FINDINGS)
+    loader.prepare_sales(*DIMENSIONS, *FINDINGS)
     if found := _findings(loader):
         log.warning("the sources need attention: see %s", found)
     loader.load(*FACTS)
-    checks = [
-        partial(require_all_lines, staged, draft.read("fact_sales")),
-        partial(_require_sound_keys, draft),
-    ]
-    run_together(staged.spark, checks)
+    facts.require_all_lines(draft.read("fact_sales"), loader.line_count)
+    draft.replace(KEY_AUDIT, audit_keys(draft))
+    require_sound_keys(draft.read(KEY_AUDIT))
 
 
 def _findings(loader: Loader) -> str:
@@ -120,24 +135,6 @@ def _findings(loader: Loader) -> str:
     return ", ".join(name for name, rows in tables if not rows.isEmpty())
 
 
-def require_all_lines(staged: Staged, fact_sales: DataFrame) -> None:
-    """Fail unless the fact has the line count and total quantity of the unified lines."""
-    complete = staged.policy.drop_incomplete_lines
-    lines = staged.complete_lines() if complete else staged.unified_lines()
-    sides = {"lines": lines, "fact": fact_sales}
-    totals = {side: rows.selectExpr("count(*)", "sum(quantity)") for side, rows in sides.items()}
-    figures = {row.side: row[:2] for row in union_tagged(totals, "side").collect()}
-    if figures["lines"] != figures["fact"]:
-        raise BrokenWarehouse(f"line count and quantity differ: {figures}")
-
-
-def _require_sound_keys(draft: Store) -> None:
-    draft.replace(KEY_AUDIT, audit_keys(draft))
-    broken = draft.read(KEY_AUDIT).where("violations > 0").collect()
-    if broken:
-        raise BrokenWarehouse(f"keys are violated: {broken}")
-
-
 def build_warehouse(
     spark: SparkSession,
     staging_dir: str,
@@ -163,9 +160,10 @@ def build_warehouse(
     return warehouse
 
 
-def build_inputs(spark: SparkSession, staging_dir: str, policy: Policy = STANDARD) -> str:
+def build_inputs(spark: SparkSession, staging_dir: str, policy: Policy = STANDARD) -> dict:
     """What a build is made from. Only a build of the same inputs can be resumed."""
-    return f"{staging_dir} at load {Store(spark, staging_dir).version} under {policy}"
+    version = Store(spark, staging_dir).version
+    return {"staging_dir": staging_dir, "staging_version": version, "policy": asdict(policy)}
 
 
 def refresh(

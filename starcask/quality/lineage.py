@@ -106,7 +106,7 @@ def audit_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
         birth_dates(staged.customers).withColumn("customer_sk", any_key),
         staged.sellers.withColumn("employee_sk", any_key),
         staged.price_ranges.withColumn("product_sk", any_key),
-    )
+    ).united()
     gaps = {
         "customer": F.col("customer_sk") == UNKNOWN_KEY,
         "employee": F.col("employee_sk") == UNKNOWN_KEY,

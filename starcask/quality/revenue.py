@@ -53,7 +53,7 @@ def audit_discount_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = Staged.open(spark, data_dir)
     best = F.max(discount_rate("percentage"))
     return (
-        with_discounts(staged.totalled_lines(), staged.discount_rules, best_rate=best)
+        with_discounts(staged.totalled_routes().united(), staged.discount_rules, best_rate=best)
         .where("best_rate > discount_rate")
         .groupBy("billing_id")
         .agg(

@@ -9,7 +9,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -18,12 +18,12 @@ from pyspark.sql.types import StructType
 
 from starcask.errors import WriteConflict
 from starcask.operators.rows import conform, overlay
-from starcask.sources.folders import Folder
+from starcask.sources.folders import Folder, materialize
 from starcask.sources.inline import inline_table
 
 LOG = "_log"
 REJECTED = "_rejected"
-MAX_PENDING_UPSERTS = 16
+FOLD_EVERY = 16
 
 
 class Delivery(NamedTuple):
@@ -46,7 +46,7 @@ class Store:
         self._lock = threading.Lock()
         self._in_transaction = False
         self.version = max((int(name) for name in self._log.names() if name.isdigit()), default=0)
-        self._manifest = {"tables": {}, "feeds": {}}
+        self._manifest = {"tables": {}, "feeds": {}, "notes": {}}
         if self.version:
             self._manifest = json.loads(self._log.read_text(str(self.version)))
 
@@ -57,6 +57,18 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    @property
+    def notes(self) -> Mapping[str, object]:
+        """What the writers have noted about the tables, such as what they were made from."""
+        return self._manifest["notes"]
+
+    def note(self, **values: object) -> None:
+        """Set some `notes`. The values must suit JSON."""
+        self._record({}, values)
+
     def has_applied(self, delivery: Delivery) -> bool:
         """Whether a transaction has already stored this delivery."""
         return self._manifest["feeds"].get(delivery.feed, -1) >= delivery.number
@@ -71,16 +83,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. Later writes don't change the DataFrame."""
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.schema(schema)
-        locations = self.locations(name)
-        if not locations:
-            return inline_table(self.spark, [], schema)
-        if not table["keys"] and not table["partition_by"]:
-            return reader.parquet(*locations)
-        parts = [reader.parquet(location).select(*schema.names) for location in locations]
-        return overlay(parts, table["keys"])
+        return self._read(name, self.locations(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole content of a table."""
@@ -106,12 +109,9 @@ class Store:
     def upsert(self, name: str, df: DataFrame, keys: Sequence[str]) -> None:
         """Add rows in place of all stored rows that have their keys; nulls are equal.
 
-        Only the new rows are written. Readers leave out the outdated ones until the table is
-        compacted, which happens by itself after `MAX_PENDING_UPSERTS` writes.
+        Only the new rows are written. Readers leave out the outdated ones until `compact`.
         """
         self._add(name, df, list(keys))
-        if len(self.locations(name)) > MAX_PENDING_UPSERTS:
-            self.compact(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain Parquet folder."""
@@ -133,21 +133,21 @@ class Store:
         finally:
             self._in_transaction = False
 
-    def draft(self, inputs: str, resume: bool = False) -> "Store":
+    def draft(self, inputs: Mapping[str, object], resume: bool = False) -> "Store":
         """A store for building tables out of readers' sight, until `publish`.
 
         Its progress is durable: with ``resume`` it holds the tables that an unpublished draft of
-        the same ``inputs`` had completed.
+        the same ``inputs`` had completed. The inputs become its `notes`.
         """
         draft = type(self)(self.spark, self.root, f"{LOG}/draft-{self.version + 1}")
-        if not resume or draft._manifest.get("inputs") != inputs:
-            draft._manifest.update(tables={}, inputs=inputs)
+        if not resume or draft.notes != inputs:
+            draft._manifest.update(tables={}, notes=dict(inputs))
             draft._commit()
         return draft
 
     def publish(self, draft: "Store") -> None:
-        """Take over all tables of a draft at once."""
-        self._record(draft._tables)
+        """Take over all tables and notes of a draft at once."""
+        self._record(draft._tables, draft.notes)
 
     def unused_folders(self) -> list[str]:
         """Folders that no published table uses. They can go once no job is running on the store."""
@@ -163,25 +163,48 @@ class Store:
             if (name, folder) not in used
         ]
 
+    def _read(self, name: str, locations: Sequence[str]) -> DataFrame:
+        table = self._tables[name]
+        schema = StructType.fromJson(table["schema"])
+        reader = self.spark.read.schema(schema)
+        if not locations:
+            return inline_table(self.spark, [], schema)
+        if not table["keys"] and not table["partition_by"]:
+            return reader.parquet(*locations)
+        parts = [reader.parquet(location).select(*schema.names) for location in locations]
+        return overlay(parts, table["keys"])
+
     def _add(self, name: str, df: DataFrame, keys: list[str]) -> None:
+        """Add a folder to a table, keeping the number of its folders logarithmic.
+
+        Every `FOLD_EVERY` additions are folded into one folder, as are that many such folders, and
+        so on. The table's first folder, which is the large one, is never rewritten for that.
+        """
         if name not in self:
             self.replace(name, df)
             return
-        if len(self.locations(name)) > 1 and self._tables[name]["keys"] != keys:
+        if self._tables[name]["additions"] and self._tables[name]["keys"] != keys:
             self.compact(name)
         table = self._tables[name]
         rows = conform(df, StructType.fromJson(table["schema"]))
-        folder = self._write(name, rows, table["partition_by"])
-        self._record({name: {**table, "folders": [*table["folders"], folder], "keys": keys}})
+        additions, kept = table["additions"] + 1, len(table["folders"])
+        span = FOLD_EVERY
+        while additions % span == 0:
+            kept, span = kept - (FOLD_EVERY - 1), span * FOLD_EVERY
+        if folded := self.locations(name)[kept:]:
+            rows = overlay([self._read(name, folded), materialize(rows)], keys)
+        folders = [*table["folders"][:kept], self._write(name, rows, table["partition_by"])]
+        self._record({name: {**table, "folders": folders, "keys": keys, "additions": additions}})
 
     def _write(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         df.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by))
         return folder
 
-    def _record(self, tables: dict) -> None:
+    def _record(self, tables: dict, notes: Mapping[str, object] | None = None) -> None:
         with self._lock:
             self._tables.update(tables)
+            self._manifest["notes"].update(notes or {})
             if not self._in_transaction:
                 self._commit()
 
@@ -197,4 +220,5 @@ def _entry(schema: StructType, folders: list[str], partition_by: Sequence[str] =
         "folders": folders,
         "partition_by": list(partition_by),
         "keys": [],
+        "additions": 0,
     }

@@ -12,8 +12,8 @@ from starcask.functions.measures import exact_sum, sums
 from starcask.layers.billing import (
     LINE_COLUMNS,
     assemble_lines,
-    heavy_invoices,
     merge_legacy_rows,
+    sample_invoices,
     tidy_headers,
     tidy_legacy,
 )
@@ -65,9 +65,9 @@ def assemble_invoices(
         else:
             old_headers, old_details = new_headers.limit(0), new_details.limit(0)
         all_headers = old_headers.union(new_headers)
-        heavy = heavy_invoices(headers=all_headers, details=old_details.union(new_details))
-        lines = assemble_lines(all_headers, new_details, heavy).unionByName(
-            assemble_lines(new_headers, old_details, heavy)
+        sample = sample_invoices(headers=all_headers, details=old_details.union(new_details))
+        lines = assemble_lines(all_headers, new_details, sample).unionByName(
+            assemble_lines(new_headers, old_details, sample)
         )
         additions = {
             CURRENT_LINES: lines.select(*columns),
@@ -89,7 +89,7 @@ def track_daily_gross(
 
     def add(batch: DataFrame) -> None:
         near = headers.where(_within_numbers_of(batch))
-        lines = assemble_lines(near, batch, heavy_invoices(headers=near, details=batch))
+        lines = assemble_lines(near, batch, sample_invoices(headers=near, details=batch))
         totals = (
             with_prices(lines, ranges)
             .groupBy(F.expr("date(billed_at) AS sale_date"), "region")

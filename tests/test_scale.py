@@ -1,17 +1,18 @@
 """The plans that matter on large data: few shuffles, checked broadcasts, divided heavy keys."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
-from starcask.layers import billing, queries
+from starcask.layers import queries
 from starcask.layers import staged as staged_module
-from starcask.operators import ordering
+from starcask.layers.staged import Staged
+from starcask.operators import ordering, skew
 from starcask.operators.joins import broadcast_if_small, lookup, salted_join
-from starcask.operators.skew import heavy_values
+from starcask.plans import facts, trial_loads
+from starcask.plans.warehouse import SALES_LOOKUPS, Loader
 from starcask.reports.periods import sales_calendar_rollup
-from tests.comparison import STATEMENTS, assert_same_table, run_sql
+from starcask.sources.store import Store
+from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -54,10 +55,27 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
     assert "Broadcast" not in final_plan(rows.join(broadcast_if_small(table, 9), "id"))
 
 
-def test_heavy_values_are_found_in_a_sample(skewed):
+def test_heavy_values_and_the_row_count_are_found_in_a_sample(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 10_000)
     keys = skewed.selectExpr("id", "key", "nullif(key, 7) AS gappy")
-    found = heavy_values({name: keys.select(name) for name in keys.columns}, 10_000)
-    assert found == {"id": [], "key": [7], "gappy": [None]}
+    sample = skew.sample_keys({name: keys.select(name) for name in keys.columns})
+    assert sample.heavy == {"id": [], "key": [7], "gappy": [None]}
+    assert sample.complete and sample.rows == pytest.approx(3 * 90_000, rel=0.2)
+
+
+def test_invoices_get_more_partitions_as_they_grow(spark, sample_dir, monkeypatch):
+    assert Staged.open(spark, sample_dir).billing.partitions == 8
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 1_000)
+    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 100)
+    assert Staged.open(spark, sample_dir).billing.partitions > 50
+
+
+def test_numbering_the_sales_fact_costs_no_shuffle_and_no_copy(spark, sample_dir, tmp_path):
+    staged = Staged.open(spark, sample_dir)
+    loader = Loader(staged, Store(spark, str(tmp_path)))
+    plan = final_plan(facts.sales_fact(staged, *loader.load(*SALES_LOOKUPS), loader.line_count))
+    assert plan.count("Exchange hashpartitioning(billing_id") == 3
+    assert "Exchange hashpartitioning(invoice_id" not in plan
 
 
 def test_salt_spreads_a_heavy_key(spark, skewed):
@@ -89,15 +107,25 @@ def test_copies_are_numbered_by_several_tasks(skewed):
     assert max(size for _, size in sizes) < 0.2 * 90_000
 
 
-@pytest.mark.parametrize("most_heavy", [1_000, 2], ids=["listed", "too many to list"])
+@pytest.fixture(params=[1_000, 2], ids=["listed", "too many to list"])
+def heavy_keys_and_large_masters(request, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 8)
+    monkeypatch.setattr(skew, "MAX_HEAVY_VALUES", request.param)
+    monkeypatch.setattr(staged_module, "is_small", lambda *_: False)
+    monkeypatch.setattr("starcask.operators.joins.is_small", lambda *_: False)
+
+
+@pytest.mark.usefixtures("heavy_keys_and_large_masters")
 @pytest.mark.parametrize(
     "query", [queries.discount_billing_lines, queries.age_billing_lines, sales_calendar_rollup]
 )
-def test_the_routes_for_heavy_keys_and_large_masters_give_the_same_rows(
-    spark, odd_dir, monkeypatch, query, most_heavy
-):
-    for module in (staged_module, billing):
-        monkeypatch.setattr(module, "heavy_values", partial(heavy_values, min_rows=8))
-    monkeypatch.setattr(staged_module, "MAX_HEAVY_VALUES", most_heavy)
-    monkeypatch.setattr(staged_module, "is_small", lambda *_: False)
+def test_the_routes_for_large_data_give_the_same_rows(spark, odd_dir, query):
     assert_same_table(query(spark, odd_dir), run_sql(odd_dir, STATEMENTS[query.__name__]))
+
+
+@pytest.mark.usefixtures("heavy_keys_and_large_masters")
+def test_the_routes_for_large_data_give_the_same_fact_and_dense_keys(spark, odd_dir):
+    fact = trial_loads.load_fact_sales(spark, odd_dir)
+    expected = run_sql(odd_dir, STATEMENTS["sales_fact_rows"])
+    assert_same_table(fact.select(*expected.column_names), expected)
+    assert rows_of(fact.select("sale_sk")) == list(zip(range(1, expected.num_rows + 1)))

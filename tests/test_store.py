@@ -10,7 +10,7 @@ from starcask.sources import store as store_module
 from starcask.sources.catalog import register_tables
 from starcask.sources.folders import materialize, scratch_folder
 from starcask.sources.store import Delivery, Store
-from tests.comparison import rows_of
+from tests.comparison import in_order, rows_of
 from tests.tables import frame
 
 
@@ -63,8 +63,7 @@ def test_append_matches_columns_by_name_and_keeps_partitions(spark, reopen, pair
     assert rows_of(reopen().read("t")) == [(1, None), (1, "a"), (2, None)]
 
 
-def test_upsert_replaces_all_rows_of_a_key(reopen, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 3)
+def test_upsert_replaces_all_rows_of_a_key(reopen, pairs):
     reopen().append("t", pairs((1, "a"), (None, "a"), (2, "a")))
     reopen().append("t", pairs((1, "b"), (2, "b")))
     reopen().upsert("t", pairs((1, "c"), (None, "c"), (3, "c")), ["key"])
@@ -72,14 +71,30 @@ def test_upsert_replaces_all_rows_of_a_key(reopen, pairs, monkeypatch):
     expected = [(None, "c"), (1, "c"), (2, "a"), (2, "b"), (3, "d"), (3, "d")]
     assert len(reopen().locations("t")) == 3 and rows_of(reopen().read("t")) == expected
     reopen().upsert("t", pairs(), ["key"])
+    reopen().compact("t")
     assert len(reopen().locations("t")) == 1 and rows_of(reopen().read("t")) == expected
 
 
+def test_small_writes_are_folded_without_rewriting_the_first(reopen, pairs, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLD_EVERY", 2)
+    rows = [(number % 3 or None, str(number)) for number in range(7)]
+    sizes, firsts = [], set()
+    for row in rows:
+        reopen().append("all", pairs(row))
+        reopen().upsert("last", pairs(row), ["key"])
+        sizes.append(len(reopen().locations("last")))
+        firsts.add(reopen().locations("last")[0])
+    assert sizes == [1, 2, 2, 3, 2, 3, 3] and len(firsts) == 1
+    assert rows_of(reopen().read("all")) == in_order(rows)
+    assert rows_of(reopen().read("last")) == in_order(rows[-3:])
+
+
 def test_a_draft_is_resumed_only_for_the_same_inputs(reopen, pairs):
-    reopen().draft("monday").replace("t", pairs((1, "a")))
+    monday, tuesday = {"day": "monday"}, {"day": "tuesday"}
+    reopen().draft(monday).replace("t", pairs((1, "a")))
     assert "t" not in reopen()
-    assert "t" in reopen().draft("monday", resume=True)
-    assert "t" not in reopen().draft("tuesday", resume=True)
+    assert "t" in reopen().draft(monday, resume=True)
+    assert "t" not in reopen().draft(tuesday, resume=True)
 
 
 def test_a_second_writer_is_refused(reopen, pairs):

@@ -11,6 +11,7 @@ from starcask.errors import BrokenWarehouse, DirtySource
 from starcask.layers.policy import Policy
 from starcask.layers.staged import Staged
 from starcask.plans import dimensions, trial_loads, views
+from starcask.plans.facts import count_lines, require_all_lines
 from starcask.plans.star import TABLE_COLUMNS
 from starcask.plans.warehouse import (
     DIMENSIONS,
@@ -18,7 +19,6 @@ from starcask.plans.warehouse import (
     build_star,
     build_warehouse,
     export_warehouse,
-    require_all_lines,
     table_summary,
 )
 from starcask.quality.profiles import check_load_limits, profile_source_columns
@@ -181,7 +181,7 @@ def test_a_build_with_dangling_keys_is_not_published(spark, example_dir, tmp_pat
 def test_a_fact_that_lost_a_line_is_noticed(spark, odd_dir, odd_warehouse):
     short = odd_warehouse.read("fact_sales").where("sale_sk > 1")
     with pytest.raises(BrokenWarehouse):
-        require_all_lines(Staged.open(spark, odd_dir), short)
+        require_all_lines(short, count_lines(Staged.open(spark, odd_dir)))
 
 
 def test_views_follow_each_load_of_staging(spark, example_dir, odd_dir, tmp_path):
