@@ -89,6 +89,10 @@ class Routes(NamedTuple):
         steps = step, heavy_step or step
         return Routes(*[None if rows is None else do(rows) for rows, do in zip(self, steps)])
 
+    def per_invoice(self, step: Step) -> DataFrame:
+        """Apply a step that groups lines by invoice. The ordinary ones are not shuffled for it."""
+        return self.each(step).united()
+
     def united(self) -> DataFrame:
         """The rows of both routes."""
         return union_all(rows for rows in self if rows is not None)

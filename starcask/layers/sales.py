@@ -29,7 +29,7 @@ AGE_COLUMNS = ("customer_age", "employee_age", "employee_tenure", "age_band")
 def with_prices(lines: DataFrame, ranges: DataFrame) -> DataFrame:
     """Price each line as of its sale, out of `price_ranges`. Undated sales take the last price."""
     return (
-        as_of_join(lines, ranges, ["product_id"], F.col("billed_at"), undated_takes_latest=True)
+        as_of_join(lines, ranges, ["product_id"], "billed_at", undated_takes_latest=True)
         .withColumnsRenamed({"valid_from": "price_from", "price": "unit_price"})
         .withColumn("gross_amount", F.expr("quantity * unit_price"))
     )
@@ -98,8 +98,8 @@ def with_discounts(totalled: DataFrame, rules: DataFrame, **over_eligible: Colum
     ruled = best_rule_join(
         totalled,
         rules,
-        at=F.col("billed_at"),
-        amount=F.col("invoice_total"),
+        at="billed_at",
+        amount="invoice_total",
         threshold="total_billing",
         prefer=["percentage", F.desc("discount_id")],
         over_eligible=over_eligible,

@@ -228,16 +228,22 @@ class Staged:
             .each(measured)
         )
 
-    def discounted_lines(self, enrich: Step = as_is) -> DataFrame:
-        """The final layer: the totalled lines with their discount and net amount."""
-        return sales.with_discounts(self.totalled_routes(enrich).united(), self.discount_rules)
+    def discounted_routes(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> Routes:
+        """The `totalled_routes` with each line's discount and net amount."""
+        self._prepare("billing", "catalog", "price_ranges", "discount_rules")
+        discounted = partial(sales.with_discounts, rules=self.discount_rules)
+        return self.totalled_routes(enrich, ranges).each(discounted)
 
-    def per_invoice(self, step: Step) -> DataFrame:
-        """Apply a step that groups the unified lines by invoice. It costs no further shuffle."""
-        return self.billing.routes().each(step).united()
+    def discounted_lines(self, enrich: Step = as_is) -> DataFrame:
+        """The final layer: both of the `discounted_routes`."""
+        return self.discounted_routes(enrich).united()
 
     # Looking at the data
 
+    def _prepare(self, *layers: str) -> None:
+        """Build cached layers side by side, since each waits for a small job."""
+        run_together(self.spark, [partial(getattr, self, layer) for layer in layers])
+
     def _for_joining(self, derived: DataFrame, source: str) -> DataFrame:
         """Mark rows for broadcast if their source is within `BROADCAST_LIMITS`."""
         return F.broadcast(derived) if self._is_small(source) else derived

@@ -24,13 +24,12 @@ def rollup(
     )
 
 
-def rollup_with_distinct(
-    df: DataFrame, levels: Sequence[str], measures: Sequence[str], entity: str, name: str
+def flagged_leaves(
+    df: DataFrame, levels: Sequence[str], measures: Sequence[str], entity: str
 ) -> DataFrame:
-    """`rollup`, plus the exact number of distinct non-null ``entity`` values of each group.
+    """Sum rows per ``entity`` and finest level, and flag an entity's first leaf in each group.
 
-    A distinct count would shuffle every entity once per level. Instead, an entity's first leaf in
-    each group is flagged and the flags are summed. Rows already partitioned by entity stay put.
+    Rows that are already partitioned by entity stay put.
     """
     leaves = df.groupBy(entity, *levels).agg(*sums(*measures))
     in_order = Window.partitionBy(entity).orderBy(*levels)
@@ -38,11 +37,25 @@ def rollup_with_distinct(
     flags = {}
     for level in (TOTAL, *levels):
         if level != TOTAL:
-            is_new = is_new | ~F.lag(level).over(in_order).eqNullSafe(F.col(level))
+            is_new = ~F.lag(level).over(in_order).eqNullSafe(F.col(level))
         flags[f"_new_{level}"] = (is_new & F.col(entity).isNotNull()).cast("int")
-    count = [F.when(F.col("level") == level, F.col(f"_new_{level}")) for level in (TOTAL, *levels)]
+    # A leaf that opens a group also opens all finer ones.
+    names = list(flags)
+    inherited = {name: F.greatest(*names[:depth]) for depth, name in enumerate(names[1:], 2)}
+    return leaves.withColumns(flags).withColumns(inherited)
+
+
+def rollup_with_distinct(
+    leaves: DataFrame, levels: Sequence[str], measures: Sequence[str], name: str
+) -> DataFrame:
+    """`rollup` of `flagged_leaves`, plus each group's exact number of distinct non-null entities.
+
+    A distinct count would shuffle every entity once per level. Summing the flags shuffles none.
+    """
+    flags = {level: f"_new_{level}" for level in (TOTAL, *levels)}
+    count = [F.when(F.col("level") == level, F.col(flag)) for level, flag in flags.items()]
     return (
-        rollup(leaves.withColumns(flags), levels, [*measures, *flags])
+        rollup(leaves, levels, [*measures, *flags.values()])
         .withColumn(name, F.coalesce(*count))
-        .drop(*flags)
+        .drop(*flags.values())
     )

@@ -13,8 +13,8 @@ BUCKET_DAYS = 30
 def best_rule_join(
     rows: DataFrame,
     rules: DataFrame,
-    at: Column,
-    amount: Column,
+    at: str,
+    amount: str,
     threshold: str,
     prefer: Sequence[Column | str] = (),
     over_eligible: Mapping[str, Column] | None = None,
@@ -33,21 +33,22 @@ def best_rule_join(
     cells = (
         _rules_in_force(rules.where(F.isnotnull(threshold)))
         .withColumns({"_ceiling": F.lead(threshold).over(ladder), **summaries})
-        .where(covers(threshold, "_ceiling", F.col(threshold)))
+        .where(covers(threshold, "_ceiling", threshold))
     )
     in_cell = [
-        time_bucket(at, BUCKET_DAYS) == F.col(BUCKET),
+        f"{time_bucket(at, BUCKET_DAYS)} = {BUCKET}",
         covers("_from", "_to", at),
         covers(threshold, "_ceiling", amount),
     ]
-    return rows.join(cells, in_cell, "left").drop(BUCKET, "_from", "_to", "_ceiling")
+    ruled = rows.join(cells, F.expr(" AND ".join(in_cell)), "left")
+    return ruled.drop(BUCKET, "_from", "_to", "_ceiling")
 
 
 def _rules_in_force(rules: DataFrame) -> DataFrame:
     """Cut each bucket wherever a rule starts or ends, and list the rules of every piece."""
     edges = F.array_sort(F.array_compact(F.array_union("_rules.valid_from", "_rules.valid_to")))
     piece_end = F.get("_edges", F.col("_edge") + 1)
-    first_bucket, last_bucket = (time_bucket(F.col(end), BUCKET_DAYS) for end in ("_from", "_to"))
+    first_bucket, last_bucket = (time_bucket(end, BUCKET_DAYS) for end in ("_from", "_to"))
     return (
         spread_over_buckets(rules, "valid_from", "valid_to", BUCKET_DAYS)
         .groupBy(BUCKET)
@@ -55,8 +56,8 @@ def _rules_in_force(rules: DataFrame) -> DataFrame:
         .withColumn("_edges", edges)
         .select("*", F.posexplode("_edges").alias("_edge", "_from"))
         .withColumn("_to", piece_end)
-        .where(F.col(BUCKET).between(first_bucket, last_bucket))
+        .where(f"{BUCKET} BETWEEN {first_bucket} AND {last_bucket}")
         .select(BUCKET, "_from", "_to", F.inline("_rules"))
-        .where(covers("valid_from", "valid_to", F.col("_from")))
+        .where(covers("valid_from", "valid_to", "_from"))
         .drop("valid_from", "valid_to")
     )

@@ -2,6 +2,7 @@
 
 Spark would run a bare range condition as a nested loop. Here every interval is listed under each
 stretch of days that it touches, which makes an equi-join with a few candidates per row.
+Times are given as column names or SQL expressions.
 """
 
 from collections.abc import Sequence
@@ -19,22 +20,21 @@ _LAST_DAY = date(2060, 1, 1)
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 
 
-def time_bucket(moment: Column, days: int) -> Column:
-    """The number of the stretch of ``days`` days in which a time lies; the last for null."""
-    day = F.datediff(moment, F.lit(_FIRST_DAY.isoformat()))
-    clamped = F.greatest(F.least(day, F.lit((_LAST_DAY - _FIRST_DAY).days)), F.lit(0))
-    return (clamped / days).cast("int")
+def time_bucket(moment: str, days: int) -> str:
+    """SQL for the number of the stretch of ``days`` days that holds a time; the last for null."""
+    day = f"datediff({moment}, DATE '{_FIRST_DAY}')"
+    return f"int(greatest(least({day}, {(_LAST_DAY - _FIRST_DAY).days}), 0) DIV {days})"
 
 
-def covers(start: str, end: str, moment: Column) -> Column:
-    """Whether a time lies from ``start``, included, up to ``end``, excluded or null for open."""
-    return (F.col(start) <= moment) & (F.col(end).isNull() | (moment < F.col(end)))
+def covers(start: str, end: str, value: str) -> str:
+    """SQL for whether a value is from ``start``, included, to ``end``, excluded or null if open."""
+    return f"{start} <= {value} AND ({end} IS NULL OR {value} < {end})"
 
 
 def spread_over_buckets(intervals: DataFrame, start: str, end: str, days: int) -> DataFrame:
     """One row per non-empty interval and bucket that it touches."""
-    buckets = F.sequence(time_bucket(F.col(start), days), time_bucket(F.col(end), days))
-    return intervals.where(covers(start, end, F.col(start))).withColumn(BUCKET, F.explode(buckets))
+    buckets = f"explode(sequence({time_bucket(start, days)}, {time_bucket(end, days)}))"
+    return intervals.where(covers(start, end, start)).withColumn(BUCKET, F.expr(buckets))
 
 
 def validity_ranges(
@@ -54,7 +54,7 @@ def validity_ranges(
     return (
         versions.dropna(subset=[*keys, start])
         .withColumn(end, F.lead(start).over(history))
-        .where(covers(start, end, F.col(start)))
+        .where(covers(start, end, start))
     )
 
 
@@ -62,7 +62,7 @@ def interval_join(
     rows: DataFrame,
     intervals: DataFrame,
     keys: Sequence[str],
-    at: Column,
+    at: str,
     how: str = "left",
     start: str = "valid_from",
     end: str = "valid_to",
@@ -71,23 +71,23 @@ def interval_join(
     """Pair each row with every interval of its key that covers the time ``at``."""
     aliases = {key: f"_interval_{key}" for key in keys}
     spread = spread_over_buckets(intervals, start, end, bucket_days).withColumnsRenamed(aliases)
-    tests = [F.col(key) == F.col(alias) for key, alias in aliases.items()]
-    tests += [time_bucket(at, bucket_days) == F.col(BUCKET), covers(start, end, at)]
-    return rows.join(spread, tests, how).drop(BUCKET, *aliases.values())
+    tests = [f"{key} = {alias}" for key, alias in aliases.items()]
+    tests += [f"{time_bucket(at, bucket_days)} = {BUCKET}", covers(start, end, at)]
+    return rows.join(spread, F.expr(" AND ".join(tests)), how).drop(BUCKET, *aliases.values())
 
 
 def as_of_join(
     rows: DataFrame,
     ranges: DataFrame,
     keys: Sequence[str],
-    at: Column,
+    at: str,
     undated_takes_latest: bool = False,
 ) -> DataFrame:
     """Add the version, out of `validity_ranges`, that is in force at ``at``.
 
     No row is lost or multiplied. A row without a time gets no version, or else the current one.
     """
-    moment = at.cast("timestamp_ntz")
+    moment = f"CAST({at} AS timestamp_ntz)"
     if undated_takes_latest:
-        moment = F.coalesce(moment, F.expr(_END_OF_TIME))
+        moment = f"coalesce({moment}, {_END_OF_TIME})"
     return interval_join(rows, ranges, keys, moment).drop("valid_to")

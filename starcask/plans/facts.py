@@ -1,6 +1,7 @@
 """The rows of the two facts, keyed to stored dimensions."""
 
 from collections import Counter
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from starcask.functions.dates import UNKNOWN_DATE, date_literal
 from starcask.layers.billing import Routes, complete_only
 from starcask.layers.policy import Policy
 from starcask.layers.products import price_ranges
-from starcask.layers.sales import with_customer_age, with_discounts, with_employee_age
+from starcask.layers.sales import with_customer_age, with_employee_age
 from starcask.layers.staged import Staged
 from starcask.operators.dimensions import UNKNOWN_KEY
 from starcask.operators.joins import broadcast_if_small
@@ -80,9 +81,8 @@ def keyed_sales(
         rows = with_customer_age(staged.with_party(rows, buyers, "customer_id"))
         return with_employee_age(staged.with_party(rows, sellers, "employee_id"))
 
-    return staged.totalled_routes(with_parties, versions).each(
-        lambda lines: _fact_columns(with_discounts(lines, staged.discount_rules), staged.policy)
-    )
+    lines = staged.discounted_routes(with_parties, versions)
+    return lines.each(partial(_fact_columns, policy=staged.policy))
 
 
 def _fact_columns(lines: DataFrame, policy: Policy) -> DataFrame:
@@ -141,7 +141,7 @@ def sales_fact(
 def stock_fact(readings: DataFrame, dim_product: DataFrame, first_key: int = 1) -> DataFrame:
     """One row per reading, keyed to the product version in force when its day began."""
     ranges = price_ranges(_versions(dim_product))
-    keyed = as_of_join(readings, ranges, ["product_id"], F.col("date_sk"))
+    keyed = as_of_join(readings, ranges, ["product_id"], "date_sk")
     numbered = number_rows(keyed.select("product_sk", "date_sk", "quantity"), "stock_sk", first_key)
     return numbered.withColumn("stock_year", F.year("date_sk"))
 

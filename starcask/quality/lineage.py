@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from starcask.functions.dates import UNKNOWN_DATE, date_literal
 from starcask.functions.measures import or_zero
-from starcask.layers.billing import CURRENT, LEGACY, LINE_COLUMNS, merge_legacy_rows
+from starcask.layers.billing import LINE_COLUMNS, merge_legacy_rows
 from starcask.layers.customers import birth_dates, restored_zipcode
 from starcask.layers.employees import screen_employees
 from starcask.layers.staged import Staged
 from starcask.operators.dimensions import FIRST_KEY, UNKNOWN_KEY
 from starcask.operators.joins import lookup
-from starcask.operators.ordering import fill_from_neighbours
 from starcask.operators.profiling import reconcile_keys
 from starcask.operators.rows import union_all, union_tagged
 from starcask.plans.facts import keyed_sales
@@ -141,28 +140,6 @@ def audit_lost_zipcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(shortened, listed, "zipcode").fillna({"recoverable": False})
 
 
-def estimate_missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed date for each undated invoice, from the nearest dated numbers of its system."""
-    staged = Staged.open(spark, data_dir)
-    systems = {CURRENT: staged["billing"], LEGACY: staged["billing_legacy"]}
-    invoices = (
-        union_tagged(systems, "source_system")
-        .where("billing_id IS NOT NULL")
-        .groupBy("source_system", "billing_id")
-        .agg(F.min("billed_at").alias("billed_at"))
-    )
-    neighboured = fill_from_neighbours(
-        invoices, ["source_system"], ["billing_id"], "billed_at", "previous_at", "next_at"
-    )
-    return neighboured.where("billed_at IS NULL").selectExpr(
-        "source_system",
-        "billing_id",
-        "previous_at",
-        "next_at",
-        "date(coalesce(previous_at, next_at)) AS estimated_date",
-    )
-
-
 def audit_sales_before_hire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers with sales before their hire date, which the fact shows as negative tenure.
 

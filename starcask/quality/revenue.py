@@ -52,17 +52,21 @@ def audit_discount_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices on which the winning rule gives less than another eligible rule would."""
     staged = Staged.open(spark, data_dir)
     best = F.max(discount_rate("percentage"))
-    return (
-        with_discounts(staged.totalled_routes().united(), staged.discount_rules, best_rate=best)
-        .where("best_rate > discount_rate")
-        .groupBy("billing_id")
-        .agg(
-            F.count("*").alias("short_lines"),
-            F.max("discount_rate").alias("applied_rate"),
-            F.max("best_rate").alias("best_rate"),
-            F.expr("sum(gross_amount * (best_rate - discount_rate)) AS shortfall"),
+
+    def shortfalls(totalled: DataFrame) -> DataFrame:
+        return (
+            with_discounts(totalled, staged.discount_rules, best_rate=best)
+            .where("best_rate > discount_rate")
+            .groupBy("billing_id")
+            .agg(
+                F.count("*").alias("short_lines"),
+                F.max("discount_rate").alias("applied_rate"),
+                F.max("best_rate").alias("best_rate"),
+                F.expr("sum(gross_amount * (best_rate - discount_rate)) AS shortfall"),
+            )
         )
-    )
+
+    return staged.totalled_routes().per_invoice(shortfalls)
 
 
 def audit_unpriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ MIN_BASKETS = 5
 def _baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
     """The distinct baskets, and the number of all baskets."""
     gather = partial(gather_baskets, basket=["source_system", "billing_id"], item="product_id")
-    baskets = materialize(distinct_baskets(Staged.open(spark, data_dir).per_invoice(gather)))
+    gathered = Staged.open(spark, data_dir).billing.routes().per_invoice(gather)
+    baskets = materialize(distinct_baskets(gathered))
     return baskets, baskets.agg(F.sum("baskets")).first()[0] or 0
 
 

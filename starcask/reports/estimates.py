@@ -62,7 +62,8 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = [percentile / 100 for percentile in PERCENTILES]
     estimates = F.percentile_approx("total", shares, QUANTILE_ACCURACY)
     return (
-        staged.per_invoice(invoices)
+        staged.billing.routes()
+        .per_invoice(invoices)
         .dropna()
         .groupBy("sale_year")
         .agg(
@@ -95,7 +96,7 @@ def sample_invoices_for_audit(
         )
 
     stratum = ["source_system", "sale_year"]
-    invoices = Staged.open(spark, data_dir).per_invoice(invoices_of)
+    invoices = Staged.open(spark, data_dir).billing.routes().per_invoice(invoices_of)
     invoices = materialize(invoices.where("billing_id IS NOT NULL"))
     lottery = [F.xxhash64(F.lit(seed), "source_system", "billing_id"), "billing_id"]
     drawn = top_per_key(invoices, stratum, lottery, size, "draw")

@@ -7,7 +7,7 @@ from starcask.functions.dates import UNKNOWN_DATE, month_start, semester
 from starcask.functions.measures import TOTAL_LITERS, exact_sum, or_zero, sums
 from starcask.layers.staged import Staged
 from starcask.operators.joins import join_groups
-from starcask.operators.rollups import rollup_with_distinct
+from starcask.operators.rollups import flagged_leaves, rollup_with_distinct
 from starcask.sources.folders import materialize
 
 
@@ -22,14 +22,14 @@ def sales_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "quarter": F.quarter("billed_at"),
         "month": F.coalesce(F.month("billed_at"), F.lit(UNKNOWN_DATE.month)),
     }
-    lines = Staged.open(spark, data_dir).discounted_lines()
-    totals = rollup_with_distinct(
-        lines.withColumns({**periods, "line_count": F.lit(1)}),
-        levels=list(periods),
-        measures=["line_count", "liters", "net_amount"],
-        entity="billing_id",
-        name="invoices",
-    )
+    levels, measures = list(periods), ["line_count", "liters", "net_amount"]
+
+    def leaves_of(lines: DataFrame) -> DataFrame:
+        placed = lines.withColumns({**periods, "line_count": F.lit(1)})
+        return flagged_leaves(placed, levels, measures, entity="billing_id")
+
+    leaves = Staged.open(spark, data_dir).discounted_routes().per_invoice(leaves_of)
+    totals = rollup_with_distinct(leaves, levels, measures, "invoices")
     liters = F.col("liters").cast(TOTAL_LITERS)
     return totals.select("level", *periods, "line_count", "invoices", liters, "net_amount")
 

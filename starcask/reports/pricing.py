@@ -13,19 +13,23 @@ from starcask.operators.temporal import interval_join
 def discount_rule_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every rule: how often it is eligible, how often it wins and what it gives away."""
     staged = Staged.open(spark, data_dir)
+
     # Lines of one invoice and time meet the same rules, so they are summed before they fan out.
-    sales = (
-        staged.discounted_lines()
-        .where("discount_id IS NOT NULL")
-        .groupBy("billing_id", "billed_at", "invoice_total", F.col("discount_id").alias("winner"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("gross_amount").alias("gross"),
-            F.expr("sum(gross_amount * discount_rate) AS given"),
+    def discounted_sales(lines: DataFrame) -> DataFrame:
+        return (
+            lines.withColumnRenamed("discount_id", "winner")
+            .where("winner IS NOT NULL")
+            .groupBy("billing_id", "billed_at", "invoice_total", "winner")
+            .agg(
+                F.count("*").alias("lines"),
+                F.sum("gross_amount").alias("gross"),
+                F.expr("sum(gross_amount * discount_rate) AS given"),
+            )
         )
-    )
+
+    sales = staged.discounted_routes().per_invoice(discounted_sales)
     in_force = interval_join(
-        sales, staged.discount_rules, [], F.col("billed_at"), "inner", bucket_days=BUCKET_DAYS
+        sales, staged.discount_rules, [], "billed_at", "inner", bucket_days=BUCKET_DAYS
     )
     won = F.col("discount_id") == F.col("winner")
     figures = {
@@ -57,7 +61,7 @@ def price_change_response(spark: SparkSession, data_dir: str, days: int = 28) ->
         staged.unified_lines(),
         surroundings,
         ["product_id"],
-        F.col("billed_at"),
+        "billed_at",
         "inner",
         start="opens",
         end="closes",

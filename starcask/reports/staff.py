@@ -13,12 +13,19 @@ PROFILE = ("gender", "category", "education_level")
 def employee_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sellers ranked by net revenue in each year, with their invoices and customers."""
     staged = Staged.open(spark, data_dir)
+
     # Summing per invoice needs no shuffle, and leaves the distinct counts far fewer rows.
+    def dated_sales(lines: DataFrame) -> DataFrame:
+        return (
+            lines.withColumn("sale_year", F.year("billed_at"))
+            .where("sale_year IS NOT NULL")
+            .groupBy("billing_id", "sale_year", "employee_id", "customer_id")
+            .agg(exact_sum("net_amount").alias("net"))
+        )
+
     yearly = (
-        staged.discounted_lines()
-        .where("billed_at IS NOT NULL")
-        .groupBy("billing_id", F.year("billed_at").alias("sale_year"), "employee_id", "customer_id")
-        .agg(exact_sum("net_amount").alias("net"))
+        staged.discounted_routes()
+        .per_invoice(dated_sales)
         .groupBy("sale_year", "employee_id")
         .agg(
             F.count_distinct("billing_id").alias("invoices"),

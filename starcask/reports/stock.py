@@ -8,9 +8,10 @@ from starcask.functions.measures import exact_sum, line_liters, or_zero
 from starcask.layers.billing import LINE_COLUMNS
 from starcask.layers.staged import Staged
 from starcask.layers.stock import closing_readings, month_end_stock, timed_readings
+from starcask.operators.joins import broadcast_if_small
 from starcask.operators.ordering import fill_from_neighbours
 from starcask.operators.rows import union_all
-from starcask.operators.temporal import as_of_join
+from starcask.operators.temporal import as_of_join, interval_join
 from starcask.sources.folders import materialize
 
 
@@ -81,7 +82,7 @@ def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-end stock by category, in units, liters and money at the price of the moment."""
     staged = Staged.open(spark, data_dir)
     snapshot = month_end_stock(staged["stock"])
-    priced = as_of_join(snapshot, staged.price_ranges, ["product_id"], F.col("read_at"))
+    priced = as_of_join(snapshot, staged.price_ranges, ["product_id"], "read_at")
     return (
         staged.with_product(priced, "category", "capacity_liters")
         .withColumn("value", F.col("quantity") * F.col("price"))
@@ -117,6 +118,42 @@ def stock_days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From each month-end reading of a product to its next: units sold and implied receipts.
+
+    No source records goods coming in. They are what makes opening stock less sales equal closing
+    stock, so a negative figure is stock that left without a sale.
+    """
+    staged = Staged.open(spark, data_dir)
+    in_order = Window.partitionBy("product_id").orderBy("month")
+    periods = materialize(
+        month_end_stock(staged["stock"])
+        .select(
+            "product_id",
+            F.lag("read_at").over(in_order).alias("opened_at"),
+            F.col("read_at").alias("closed_at"),
+            F.lag("quantity").over(in_order).alias("opening_stock"),
+            F.col("quantity").alias("closing_stock"),
+        )
+        .where("opened_at IS NOT NULL")
+    )
+    within = interval_join(
+        staged.unified_lines(),
+        broadcast_if_small(periods),
+        ["product_id"],
+        "billed_at",
+        "inner",
+        start="opened_at",
+        end="closed_at",
+    )
+    sold = within.groupBy("product_id", "opened_at").agg(F.sum("quantity").alias("quantity_sold"))
+    return (
+        periods.join(sold, ["product_id", "opened_at"], "left")
+        .fillna({"quantity_sold": 0})
+        .withColumn("implied_receipts", F.expr("quantity_sold + closing_stock - opening_stock"))
+    )
+
+
 def stock_at_time_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale line with its product's last known stock, and whether it sold more than that.
 

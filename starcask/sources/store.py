@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starcask.errors import WriteConflict
 from starcask.operators.rows import conform, overlay
-from starcask.sources.folders import Folder, materialize
+from starcask.sources.folders import Folder
 from starcask.sources.inline import inline_table
 
 LOG = "_log"
@@ -83,7 +83,7 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. Later writes don't change the DataFrame."""
-        return self._read(name, self.locations(name))
+        return self._read(self._tables[name])
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``df`` the whole content of a table."""
@@ -163,8 +163,8 @@ class Store:
             if (name, folder) not in used
         ]
 
-    def _read(self, name: str, locations: Sequence[str]) -> DataFrame:
-        table = self._tables[name]
+    def _read(self, table: dict) -> DataFrame:
+        locations = [f"{self.root}/{folder}" for folder in table["folders"]]
         schema = StructType.fromJson(table["schema"])
         reader = self.spark.read.schema(schema)
         if not locations:
@@ -175,11 +175,6 @@ class Store:
         return overlay(parts, table["keys"])
 
     def _add(self, name: str, df: DataFrame, keys: list[str]) -> None:
-        """Add a folder to a table, keeping the number of its folders logarithmic.
-
-        Every `FOLD_EVERY` additions are folded into one folder, as are that many such folders, and
-        so on. The table's first folder, which is the large one, is never rewritten for that.
-        """
         if name not in self:
             self.replace(name, df)
             return
@@ -187,14 +182,23 @@ class Store:
             self.compact(name)
         table = self._tables[name]
         rows = conform(df, StructType.fromJson(table["schema"]))
-        additions, kept = table["additions"] + 1, len(table["folders"])
-        span = FOLD_EVERY
-        while additions % span == 0:
-            kept, span = kept - (FOLD_EVERY - 1), span * FOLD_EVERY
-        if folded := self.locations(name)[kept:]:
-            rows = overlay([self._read(name, folded), materialize(rows)], keys)
-        folders = [*table["folders"][:kept], self._write(name, rows, table["partition_by"])]
-        self._record({name: {**table, "folders": folders, "keys": keys, "additions": additions}})
+        folders = [*table["folders"], self._write(name, rows, table["partition_by"])]
+        table = {**table, "folders": folders, "keys": keys, "additions": table["additions"] + 1}
+        self._record({name: self._folded(name, table)})
+
+    def _folded(self, name: str, table: dict) -> dict:
+        """Merge every `FOLD_EVERY` additions into one folder, then as many of those, and so on.
+
+        A table thus has few folders, and its first and largest one is never rewritten for that.
+        """
+        newest, span = 1, FOLD_EVERY
+        while table["additions"] % span == 0:
+            newest, span = newest + FOLD_EVERY - 1, span * FOLD_EVERY
+        if newest == 1:
+            return table
+        rows = self._read({**table, "folders": table["folders"][-newest:]})
+        folder = self._write(name, rows, table["partition_by"])
+        return {**table, "folders": [*table["folders"][:-newest], folder]}
 
     def _write(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"

@@ -1,7 +1,6 @@
 """Streams of stock readings. ``every`` is the trigger interval of `start_feed`."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcask.layers.staged import Staged
@@ -22,7 +21,7 @@ def ingest_stock(
 
     def append(batch: DataFrame) -> None:
         readings, rejected = screen_stock(batch)
-        versioned = as_of_join(readings, ranges, ["product_id"], F.col("date_sk"))
+        versioned = as_of_join(readings, ranges, ["product_id"], "date_sk")
         store.append(READINGS, versioned.withColumnRenamed("valid_from", "product_valid_from"))
         store.append(READINGS + REJECTED, rejected)
 

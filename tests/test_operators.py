@@ -98,7 +98,7 @@ def test_as_of_join_takes_the_latest_earlier_version(spark, chance, moments, und
         frame(spark, "key int, moment timestamp_ntz", events),
         validity_ranges(history, ["key"], prefer=["number"]),
         ["key"],
-        F.col("moment"),
+        "moment",
         undated_takes_latest,
     )
     assert rows_of(joined) == in_order((*event, *version_of(*event)) for event in events)
@@ -124,8 +124,8 @@ def test_best_rule_is_the_eligible_one_with_the_highest_threshold(spark, chance,
     joined = best_rule_join(
         frame(spark, "moment timestamp_ntz, amount int", events),
         frame(spark, columns, rules),
-        F.col("moment"),
-        F.col("amount"),
+        "moment",
+        "amount",
         "least",
         prefer=["rule"],
         over_eligible={"eligible": F.count("*")},
