@@ -54,7 +54,7 @@ def sample_invoices(**tables: DataFrame) -> KeySample:
 
 def assemble_lines(headers: DataFrame, details: DataFrame, sample: KeySample) -> DataFrame:
     """One line per pair of a header and a detail of the same invoice, given `sample_invoices`."""
-    sides = sample.heavy.get("headers", ()), sample.heavy.get("details", ())
+    sides = sample.heavy.get("headers"), sample.heavy.get("details")
     spread_by = "billed_at", "product_id", "quantity"
     lines = salted_join(headers, details, "billing_id", *sides, spread_by)
     return lines.withColumn("quantity", F.expr("bigint(quantity)"))
@@ -103,13 +103,15 @@ class Billing:
     """The rows of both systems before they become lines.
 
     Filtering, enriching and partitioning are cheapest here: there are far fewer headers than
-    lines, and the details are three numbers wide. ``sample`` is their `sample_invoices`.
+    lines, and the details are three numbers wide. Once they are `inspected`, ``sample`` is their
+    `sample_invoices` and ``partitions`` says into how many the ordinary invoices go.
     """
 
     headers: DataFrame
     details: DataFrame
     legacy: DataFrame
     sample: KeySample = NO_SAMPLE
+    partitions: int = 1
 
     @classmethod
     def of(cls, billing: DataFrame, details: DataFrame, billing_legacy: DataFrame) -> "Billing":
@@ -119,12 +121,8 @@ class Billing:
     def inspected(self) -> "Billing":
         """The same rows, knowing roughly how many they are and which invoices are heavy."""
         sample = sample_invoices(headers=self.headers, details=self.details, legacy=self.legacy)
-        return replace(self, sample=sample)
-
-    @property
-    def partitions(self) -> int:
-        """Into how many partitions the ordinary invoices go."""
-        return partitions_for(self.headers.sparkSession, self.sample.rows)
+        partitions = partitions_for(self.headers.sparkSession, sample.rows)
+        return replace(self, sample=sample, partitions=partitions)
 
     def is_heavy(self) -> Column:
         """Whether a ``billing_id`` may have too many rows for one task."""
@@ -155,7 +153,7 @@ class Billing:
         """
         with_lines = self.details.select("billing_id").distinct().withColumn("sold", F.lit(True))
         numbered = self.headers.where("billing_id IS NOT NULL")
-        current = lookup(numbered, with_lines, "billing_id", self.sample.heavy.get("headers", ()))
+        current = lookup(numbered, with_lines, "billing_id", self.sample.heavy.get("headers"))
         return current.where("sold").drop("sold").union(self.legacy.select(*self.headers.columns))
 
     def lines(self) -> DataFrame:
@@ -181,7 +179,10 @@ class Billing:
         ordinary, heavy = self.where(~self.is_heavy()), self.where(self.is_heavy())
         return Routes(ordinary.enrich(enrich)._lines_by_invoice(), heavy.enrich(enrich).lines())
 
+    def by_invoice(self, rows: DataFrame) -> DataFrame:
+        """Put rows into the `partitions` of their invoices. Rows that are there don't move."""
+        return rows.repartition(self.partitions, "billing_id")
+
     def _lines_by_invoice(self) -> DataFrame:
-        partitions = self.partitions
-        placed = self.each(lambda rows: rows.repartition(partitions, "billing_id"))
+        placed = self.each(self.by_invoice)
         return Billing(placed.headers.hint("merge"), placed.details, placed.legacy).lines()

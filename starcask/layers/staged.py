@@ -18,7 +18,7 @@ from starcask.operators.joins import (
     join_groups,
     lookup,
 )
-from starcask.operators.skew import sample_keys
+from starcask.operators.skew import Heavy, sample_keys
 from starcask.session import run_together
 from starcask.sources.folders import materialize
 from starcask.sources.schemas import SOURCE_SCHEMAS
@@ -221,6 +221,7 @@ class Staged:
         return (
             self.billing.routes(enrich)
             .each(partial(sales.with_prices, ranges=versions))
+            .each(self.billing.by_invoice, as_is)
             .each(
                 partial(sales.with_totals_by_window, keys=keys),
                 partial(sales.with_totals_by_join, keys=keys, few_invoices=few),
@@ -251,7 +252,7 @@ class Staged:
     def _check_size(self, source: str) -> bool:
         return self._inspect and is_small(self[source], BROADCAST_LIMITS[source])
 
-    def _sample_parties(self, key: str) -> list:
+    def _sample_parties(self, key: str) -> Heavy:
         if not self._inspect:
-            return []
+            return {}
         return sample_keys({key: self.billing.header_values(key)}).heavy[key]

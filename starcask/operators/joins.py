@@ -1,18 +1,18 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.skew import is_among, sample_keys
+from starcask.operators.skew import Heavy, is_among, sample_keys
 
 # The most rows to broadcast: of any table, and of one that holds only a few numbers and dates.
 BROADCAST_ROWS = 50_000
 NARROW_BROADCAST_ROWS = 1_000_000
-SALTS = 1_024
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
@@ -50,17 +50,20 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    heavy_left: Collection = (),
-    heavy_right: Collection = (),
+    heavy_left: Heavy | None = None,
+    heavy_right: Heavy | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner join in which the rows of each side's heavy keys are divided between tasks.
 
     They are salted by the ``spread_by`` columns that their side has, and only the other side's
-    rows of the same keys are copied to meet them.
+    rows of the same keys are copied to meet them. A key that is heavy on both sides is divided on
+    the heavier one.
     """
-    heavy_left = {*heavy_left} - {None}
-    heavy_right = {*heavy_right} - heavy_left - {None}
+    on_left, on_right = Counter(heavy_left), Counter(heavy_right)
+    del on_left[None], on_right[None]
+    heavy_left = {value: pieces for value, pieces in on_left.items() if pieces >= on_right[value]}
+    heavy_right = {value: pieces for value, pieces in on_right.items() if pieces > on_left[value]}
     if not heavy_left and not heavy_right:
         return left.join(right, key)
     left = _salted(left.where(F.isnotnull(key)), key, heavy_left, heavy_right, spread_by)
@@ -72,7 +75,7 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    heavy: Collection = (),
+    heavy: Heavy | None = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join rows to a table, usually of one row per key. Null or unlisted keys get nulls.
@@ -82,7 +85,7 @@ def lookup(
     table = table.where(F.isnotnull(key))
     if not heavy:
         return join_groups(rows, table, [key])
-    rows, table = _salted(rows, key, heavy, (), spread_by), _salted(table, key, (), heavy, ())
+    rows, table = _salted(rows, key, heavy, {}, spread_by), _salted(table, key, {}, heavy, ())
     return join_groups(rows, table, [key, "_salt"]).drop("_salt")
 
 
@@ -113,15 +116,21 @@ def balanced_lookup(
 
 
 def _salted(
-    df: DataFrame, key: str, spread: Collection, copied: Collection, spread_by: Sequence[str]
+    df: DataFrame, key: str, spread: Heavy, copied: Heavy, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Add ``_salt``: any one for the ``spread`` keys, every one for the ``copied``, else 0."""
+    """Add ``_salt``: any piece for the ``spread`` keys, every piece for the ``copied``, else 0."""
     # Unlike a random number, this is the same in a retried task. It parts identical rows too.
     mix = F.hash(F.spark_partition_id(), *[name for name in spread_by if name in df.columns])
     salt = F.lit(0)
     if spread:
-        salt = F.when(is_among(key, spread), F.pmod(mix, F.lit(SALTS))).otherwise(salt)
+        salt = F.when(is_among(key, spread), F.pmod(mix, _pieces(key, spread))).otherwise(salt)
     if copied:
-        every = F.sequence(F.lit(0), F.lit(SALTS - 1))
+        every = F.sequence(F.lit(0), _pieces(key, copied) - 1)
         salt = F.explode(F.when(is_among(key, copied), every).otherwise(F.array(salt)))
     return df.withColumn("_salt", salt)
+
+
+def _pieces(key: str, heavy: Heavy) -> Column:
+    """The number of pieces of a row's heavy key."""
+    place = F.array_position(F.lit(list(heavy)), F.col(key)).cast("int") - 1
+    return F.coalesce(F.get(F.lit(list(heavy.values())), place), F.lit(heavy.get(None, 1)))

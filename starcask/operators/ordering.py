@@ -39,10 +39,16 @@ def number_counted_rows(
 ) -> DataFrame:
     """`number_rows` without storing them, given the ``sizes`` of each `hash_partition` of a key.
 
-    Rows that are already so partitioned don't move. A retried task gets the same rows and the same
-    range of numbers but may pair them differently, so write the result without shuffling it again.
+    Rows that are already so partitioned don't move. They must have got there by an explicit
+    ``repartition``, since adaptive execution may merge the partitions of other shuffles; a row in
+    the wrong place fails the job. A retried task gets the same rows and the same range of numbers
+    but may pair them differently, so write the result without shuffling it again.
     """
-    placed = df.repartition(len(sizes), key).withColumns(_places())
+    places = _places()
+    in_place = places["_slice"] == hash_partition(key, len(sizes))
+    misplaced = F.raise_error(f"rows are not partitioned by {key} as they were counted")
+    places["_slice"] = F.when(in_place, places["_slice"]).otherwise(misplaced)
+    placed = df.repartition(len(sizes), key).withColumns(places)
     slices = [(number, number << _ROW_BITS, size) for number, size in enumerate(sizes)]
     return _shifted(placed, name, start, slices).drop("_slice", "_row")
 

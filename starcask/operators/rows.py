@@ -81,4 +81,6 @@ def overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     rows = union_tagged(dict(enumerate(parts)), "_part")
     newest = rows.where("_part > 0").groupBy(*keys).agg(F.max("_part").alias("_newest"))
     outdated = F.col("_part") < F.col("_newest")
-    return join_groups(rows, newest, keys, "left_anti", outdated).drop("_part")
+    earlier = rows.where(F.col("_part") < len(parts) - 1)
+    kept = join_groups(earlier, newest, keys, "left_anti", outdated)
+    return kept.drop("_part").unionByName(parts[-1])

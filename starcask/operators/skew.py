@@ -17,6 +17,11 @@ MAX_PARTITIONS = 200_000
 
 # A value at the threshold is expected this often in the sample, so a larger one is not missed.
 _HITS_AT_THRESHOLD = 50
+# A heavy value is cut into pieces well below the threshold, so that they spread evenly.
+_HITS_PER_PIECE = 5
+
+# Heavy values, of which null can be one, each with the number of pieces to cut its rows into.
+Heavy = Mapping[object, int]
 
 
 class KeySample(NamedTuple):
@@ -28,7 +33,7 @@ class KeySample(NamedTuple):
         rows: The estimated number of rows of all the columns together.
     """
 
-    heavy: Mapping[str, list]
+    heavy: Mapping[str, Heavy]
     complete: bool
     rows: int
 
@@ -51,11 +56,13 @@ def sample_keys(keys: Mapping[str, DataFrame]) -> KeySample:
         .orderBy(F.desc("hits"), "name")
         .take(1 + MAX_HEAVY_VALUES)
     )
-    return KeySample(
-        heavy={name: [row.value for row in counts if row.name == name] for name in keys},
-        complete=len(counts) <= MAX_HEAVY_VALUES,
-        rows=round(sum(row.hits for row in counts if row.name is None) / fraction),
-    )
+    heavy, all_hits = {name: {} for name in keys}, 0
+    for name, value, hits in counts:
+        if name is None:
+            all_hits = hits
+        else:
+            heavy[name][value] = min(math.ceil(hits / _HITS_PER_PIECE), MAX_PARTITIONS)
+    return KeySample(heavy, len(counts) <= MAX_HEAVY_VALUES, round(all_hits / fraction))
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:

@@ -20,7 +20,7 @@ from starcask.plans import dimensions, facts
 from starcask.plans.staging import Location, stage_sources
 from starcask.plans.star import PARTITION_COLUMNS, PRIMARY_KEYS, TABLE_COLUMNS, as_declared
 from starcask.quality.keys import audit_keys, require_sound_keys
-from starcask.quality.profiles import repeated_master_ids
+from starcask.quality.profiles import limit_violations, repeated_master_ids, require_no_violations
 from starcask.session import run_together
 from starcask.sources.catalog import register_tables
 from starcask.sources.database import Database
@@ -149,11 +149,14 @@ def build_warehouse(
 
     Readers keep the earlier warehouse until all checks have passed, so they never see facts and
     dimensions of different builds. With ``resume``, the tables that a stopped build had finished
-    are kept, unless staging has been loaded again or the policy has changed since.
+    are kept, unless staging has been loaded again or the policy has changed since. With ``strict``,
+    a value that is too long or cannot be typed fails the build before anything is written.
     """
-    warehouse = Store(spark, warehouse_dir)
+    staged, warehouse = Staged.open(spark, staging_dir, policy), Store(spark, warehouse_dir)
+    if strict:
+        require_no_violations(limit_violations(staged))
     draft = warehouse.draft(build_inputs(spark, staging_dir, policy), resume)
-    build_star(Staged.open(spark, staging_dir, policy), draft, strict)
+    build_star(staged, draft, strict)
     warehouse.publish(draft)
     if database:
         register_tables(warehouse, database, TABLE_COLUMNS)

@@ -5,9 +5,10 @@ import json
 import pytest
 
 from starcask.cli import main, read_source_list
+from starcask.plans.views import FURTHER_VIEWS
 from starcask.sources.store import Store
 from tests.comparison import rows_of
-from tests.tables import at, write_tables
+from tests.tables import at, write_rows, write_tables
 
 FILES = {
     "products": "01|Cola|2 liter\n",
@@ -27,15 +28,34 @@ DUMPS = {
 }
 
 
-def test_the_nightly_run_and_a_report(spark, tmp_path, capsys):
-    write_tables(tmp_path, **DUMPS)
-    sources = {name: str(tmp_path / f"{name}.parquet") for name in DUMPS}
+def write_json(file, content) -> str:
+    file.write_text(json.dumps(content))
+    return str(file)
+
+
+@pytest.fixture(scope="module")
+def source_list(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("sources")
+    write_tables(folder, **DUMPS)
+    sources = {name: str(folder / f"{name}.parquet") for name in DUMPS}
     for name, content in FILES.items():
-        (tmp_path / name).write_text(content)
-        sources[name] = str(tmp_path / name)
-    (tmp_path / "sources.json").write_text(json.dumps(sources))
+        (folder / name).write_text(content)
+        sources[name] = str(folder / name)
+    return "--sources=" + write_json(folder / "sources.json", sources)
+
+
+@pytest.fixture(scope="module")
+def staging(spark, source_list, tmp_path_factory):
+    option = f"--staging={tmp_path_factory.mktemp('staging')}"
+    main(["stage", source_list, option])
+    return option
+
+
+def test_a_warehouse_from_the_nightly_run_to_its_export(
+    spark, source_list, database, tmp_path, capsys
+):
     staging, warehouse = f"--staging={tmp_path}/staging", f"--warehouse={tmp_path}/w"
-    nightly = ["refresh", f"--sources={tmp_path}/sources.json", staging, warehouse]
+    nightly = ["refresh", source_list, staging, warehouse]
 
     with pytest.raises(SystemExit, match="1"):
         main([*nightly, "--strict"])
@@ -46,10 +66,50 @@ def test_the_nightly_run_and_a_report(spark, tmp_path, capsys):
     sales = Store(spark, f"{tmp_path}/w").read("fact_sales")
     assert rows_of(sales.select("invoice_id", "customer_sk", "employee_sk")) == [(1, 10, -1)]
 
+    write_rows(tmp_path / "late.parquet", "billing_detail", [(1, 1, 5)])
+    late = write_json(tmp_path / "late.json", {"billing_detail": f"{tmp_path}/late.parquet"})
+    main(["deliver", f"--sources={late}", staging, "--number=1"])
+    main(["update", warehouse])
+    main(["audit", warehouse])
+    main(["sql", "SELECT sum(quantity) AS n FROM fact_sales", warehouse, f"--output={tmp_path}/n"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/n")) == [(15,)]
+
+    main(["register", warehouse, "--database=nightly"])
+    assert rows_of(spark.sql("SELECT net_amount FROM nightly.fact_sales")) == [(6,), (12,)]
+
+    target = write_json(tmp_path / "target.json", {"url": database.url})
+    main(["export", warehouse, f"--target={target}"])
+    assert database.reader(spark, "fact_sales").load().count() == 2
+
+
+def test_a_report_is_saved(spark, staging, tmp_path):
     main(["query", "revenue_by_year_category", staging, f"--output={tmp_path}/report"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [(2020, "Cola", 1, 10, 20, 15, 12)]
 
 
+def test_a_query_takes_parameters(staging, capsys):
+    main(["query", "trace_invoice", staging, "--set", "invoice=1"])
+    assert "Sis nuevo" in capsys.readouterr().out
+
+
+def test_every_layer_can_be_queried_in_sql(spark, staging, tmp_path):
+    counts = [f"SELECT '{view}' AS view, count(*) AS n FROM {view}" for view in FURTHER_VIEWS]
+    main(["sql", " UNION ALL ".join(counts), staging, f"--output={tmp_path}/counts"])
+    expected = dict.fromkeys(FURTHER_VIEWS, 1) | {"age_bands": 6, "employee_master": 0}
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/counts"))) == expected
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, staging, tmp_path, capsys):
+    write_rows(tmp_path / "stock" / "1.parquet", "stock", [("01", "03/05/2020", "4")])
+    command = ["stream", "stock_readings", f"--inbox={tmp_path}", f"--store={tmp_path}/store"]
+    with pytest.raises(SystemExit, match="1"):
+        main(command)
+    assert "needs a staging folder" in capsys.readouterr().err
+    main([*command, staging])
+    stored = Store(spark, f"{tmp_path}/store").read("stock_readings")
+    assert rows_of(stored) == [(1, at("2020-03-05").date(), 4, at("2020-01-01"))]
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["list"])
     assert "Each product's last reading of each month." in capsys.readouterr().out

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starcask.functions import dates, measures, text
 from starcask.layers.customers import AGE_BANDS
 from starcask.layers.products import describe_products
+from starcask.layers.sales import with_totals_by_join, with_totals_by_window
+from tests.comparison import rows_of
 from tests.tables import at, frame
 
 
@@ -124,3 +126,14 @@ def test_exact_amounts_equal_a_plain_cast(spark):
     values = frame(spark, "amount double", [(amount,) for amount in amounts])
     amount = F.col("amount")
     assert values.where(~measures.exact(amount).eqNullSafe(amount.cast(measures.MONEY))).isEmpty()
+
+
+def test_invoice_totals_are_exact_however_large_or_fine_the_amounts(spark):
+    chance = random.Random(2)
+    amounts = [None, 0.1, 0.2, -0.3, 1 / 3, 5e-7, 99999.999999, 1e5, 1e15 + 0.125, -1e15, 3e20]
+    rows = [(chance.randrange(300), chance.choice(amounts)) for _ in range(900)]
+    lines = frame(spark, "billing_id int, gross_amount double", rows)
+    lines = lines.union(spark.range(100_003).selectExpr("NULL", "99999.999999D"))
+    by_window = with_totals_by_window(lines, ["billing_id"]).distinct()
+    by_join = with_totals_by_join(lines, ["billing_id"], few_invoices=True).distinct()
+    assert rows_of(by_window) == rows_of(by_join)

@@ -44,6 +44,15 @@ def test_unordered_numbers_have_no_gaps(spark):
     assert sorted(ids) == list(range(0, 1000, 3))
 
 
+def test_counted_rows_are_numbered_without_gaps_even_with_empty_partitions(spark):
+    rows = spark.range(0, 500, 1, 3).selectExpr("id", "nullif(id % 7, 0) AS team")
+    counts = dict(rows.groupBy(ordering.hash_partition("team", 11)).count().collect())
+    sizes = [counts.get(number, 0) for number in range(11)]
+    keys, ids, _ = zip(*rows_of(ordering.number_counted_rows(rows, "key", "team", sizes, 10)))
+    assert list(keys) == list(range(10, 510))
+    assert sorted(ids) == list(range(500))
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_ordered_numbers_do_not_depend_on_partitioning(spark, chance, partitions):
     values = [chance.choice([7, chance.randrange(100)]) for _ in range(300)]
@@ -133,7 +142,7 @@ def test_best_rule_is_the_eligible_one_with_the_highest_threshold(spark, chance,
     assert rows_of(joined) == in_order((*event, *outcome(*event)) for event in events)
 
 
-@pytest.mark.parametrize("heavy", [(), (1,), (1, 3, None)])
+@pytest.mark.parametrize("heavy", [{}, {1: 1_024}, {None: 3}, {1: 2, 3: 9, None: 4}])
 def test_salting_does_not_change_a_lookup(spark, chance, heavy):
     rows = [(n, chance.choice([1, 1, 2, 3, None])) for n in range(100)]
     table = frame(spark, "key int, label string", [(1, "a"), (2, "b"), (None, "never")])
@@ -141,7 +150,15 @@ def test_salting_does_not_change_a_lookup(spark, chance, heavy):
     assert rows_of(found) == [(n, key, {1: "a", 2: "b"}.get(key)) for n, key in rows]
 
 
-@pytest.mark.parametrize("heavy", [([1], []), ([], [1, None]), ([1], [2]), ([1, None], [1, 3])])
+@pytest.mark.parametrize(
+    "heavy",
+    [
+        ({1: 1_024}, {}),
+        ({}, {1: 5, None: 2}),
+        ({1: 3}, {2: 7}),
+        ({1: 4, 2: 2, None: 2}, {1: 4, 2: 6, 3: 2}),
+    ],
+)
 def test_salting_does_not_change_a_join(spark, chance, heavy):
     left, right = ([(chance.choice([1, 2, 3, None]), n % 7) for n in range(40)] for _ in "ab")
     sides = frame(spark, "key int, a int", left), frame(spark, "key int, b int", right)
@@ -227,6 +244,13 @@ def test_key_violations_count_rows(spark):
     ]
 
 
+@pytest.mark.parametrize(("more", "violations"), [([], 0), ([None], 1), ([63], 2), ([-64] * 2, 3)])
+def test_a_repeated_primary_key_is_found_at_any_place_in_its_bit_mask(spark, more, violations):
+    table = frame(spark, "id bigint", zip([*range(-70, 130), 2**63 - 1, -(2**63), *more]))
+    found = key_violations({"sales": table}, [Key("sales", "id")])
+    assert rows_of(found) == [("sales", "id", "primary", violations)]
+
+
 def test_conform_maps_converts_and_fills_columns(spark):
     source = frame(spark, "extra int, code string", [(0, "07")])
     conformed = conform(source, struct(id=BIGINT, label=TEXT), names={"id": "code"})

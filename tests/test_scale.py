@@ -59,7 +59,8 @@ def test_heavy_values_and_the_row_count_are_found_in_a_sample(skewed, monkeypatc
     monkeypatch.setattr(skew, "HEAVY_ROWS", 10_000)
     keys = skewed.selectExpr("id", "key", "nullif(key, 7) AS gappy")
     sample = skew.sample_keys({name: keys.select(name) for name in keys.columns})
-    assert sample.heavy == {"id": [], "key": [7], "gappy": [None]}
+    pieces = pytest.approx(30, rel=0.3)
+    assert sample.heavy == {"id": {}, "key": {7: pieces}, "gappy": {None: pieces}}
     assert sample.complete and sample.rows == pytest.approx(3 * 90_000, rel=0.2)
 
 
@@ -81,13 +82,13 @@ def test_numbering_the_sales_fact_costs_no_shuffle_and_no_copy(spark, sample_dir
 def test_salt_spreads_a_heavy_key(spark, skewed):
     table = spark.range(1000).selectExpr("id AS key", "id AS label")
     assert largest_share(lookup(skewed, table, "key")) > 0.33
-    assert largest_share(lookup(skewed, table, "key", [7], spread_by=["id"])) < 0.16
+    assert largest_share(lookup(skewed, table, "key", {7: 1_024}, spread_by=["id"])) < 0.16
 
 
 def test_salt_spreads_identical_rows_on_either_side_of_a_join(spark, skewed):
     copies, table = skewed.select("key"), spark.range(90_000).toDF("key")
-    assert largest_share(salted_join(copies, table, "key", heavy_left=[7])) < 0.25
-    assert largest_share(salted_join(table, copies, "key", heavy_right=[7])) < 0.25
+    assert largest_share(salted_join(copies, table, "key", heavy_left={7: 1_024})) < 0.25
+    assert largest_share(salted_join(table, copies, "key", heavy_right={7: 1_024})) < 0.25
 
 
 def test_a_lookup_in_an_aggregate_can_be_split_at_run_time(skewed, settings):
@@ -129,3 +130,13 @@ def test_the_routes_for_large_data_give_the_same_fact_and_dense_keys(spark, odd_
     expected = run_sql(odd_dir, STATEMENTS["sales_fact_rows"])
     assert_same_table(fact.select(*expected.column_names), expected)
     assert rows_of(fact.select("sale_sk")) == list(zip(range(1, expected.num_rows + 1)))
+
+
+def test_sale_keys_stay_dense_when_prices_are_shuffled_and_partitions_coalesce(
+    spark, sample_dir, settings, monkeypatch
+):
+    coalescing = "spark.sql.adaptive.coalescePartitions"
+    settings({f"{coalescing}.enabled": "true", f"{coalescing}.minPartitionSize": "100k"})
+    monkeypatch.setattr(facts, "broadcast_if_small", lambda versions: versions)
+    keys = rows_of(trial_loads.load_fact_sales(spark, sample_dir).select("sale_sk"))
+    assert keys == list(zip(range(1, len(keys) + 1)))

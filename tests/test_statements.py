@@ -1,5 +1,8 @@
 """Every query that has a SQL statement gives that statement's result."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
+
 import pytest
 
 from starcask.cli import find_queries
@@ -7,11 +10,33 @@ from tests.comparison import STATEMENTS, assert_same_table, run_sql
 
 QUERIES = {name: query for name, query in find_queries().items() if name in STATEMENTS}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+# A query may put names in the catalog, so it runs on one set of tables at a time.
+TURNS = {name: Lock() for name in QUERIES}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_its_stated_result(spark, any_dir, name):
-    result = QUERIES[name](spark, any_dir)
-    assert_same_table(result, run_sql(any_dir, STATEMENTS[name]))
+def compare(spark, data_dir: str, name: str) -> None:
+    with TURNS[name]:
+        result = QUERIES[name](spark, data_dir)
+        assert_same_table(result, run_sql(data_dir, STATEMENTS[name]))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request, sample_dir, odd_dir, empty_dir):
+    """Starts all selected cases side by side, since each mostly waits for small jobs."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+    cases = [
+        (test.callspec.params["tables"], test.callspec.params["name"])
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare, spark, folders[case[0]], case[1]) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_query_gives_its_stated_result(comparisons, tables, name):
+    comparisons[tables, name].result()

@@ -143,8 +143,12 @@ def test_rows_that_fail_conversion_are_kept_with_their_reason(odd_warehouse):
 
 
 def test_strict_modes_refuse_dirty_sources(spark, odd_dir, example_dir, tmp_path):
-    with pytest.raises(DirtySource, match="repeated_ids"):
+    with pytest.raises(DirtySource, match="billing.region"):
         build_warehouse(spark, odd_dir, str(tmp_path), strict=True)
+    assert not any(tmp_path.iterdir())
+    listed_twice = write_tables(tmp_path, **EXAMPLE, customers_wholesale=EXAMPLE["customers_retail"])
+    with pytest.raises(DirtySource, match="repeated_ids"):
+        build_warehouse(spark, listed_twice, str(tmp_path), strict=True)
     assert not any(name in Store(spark, str(tmp_path)) for name in TABLE_COLUMNS)
     with pytest.raises(DirtySource, match="stock.quantity"):
         check_load_limits(spark, odd_dir, strict=True)
