@@ -69,10 +69,12 @@ def employee_dimension(employees: DataFrame, first_key: int = FIRST_KEY) -> Data
     return with_member(mark_primary(numbered, "employee_id", "employee_sk"), UNKNOWN_EMPLOYEE)
 
 
-def product_dimension(prices: DataFrame, catalog: DataFrame) -> DataFrame:
+def product_dimension(
+    prices: DataFrame, catalog: DataFrame, first_key: int = FIRST_KEY
+) -> DataFrame:
     """One version per price, with its product's attributes. Unpriced products don't appear."""
     order = nulls_last("product_id", "valid_from", "price")
-    return lookup(number_rows(prices, "product_sk", FIRST_KEY, order), catalog, "product_id")
+    return lookup(number_rows(prices, "product_sk", first_key, order), catalog, "product_id")
 
 
 def age_band_dimension(spark: SparkSession) -> DataFrame:

@@ -1,11 +1,12 @@
 """The incremental run: bringing a published warehouse up to date with deliveries to staging.
 
-A rebuild shuffles and rewrites every sale. An update only scans the history for the invoices that
-the deliveries touch, and writes those again. It ends with the rows that a rebuild would give, under
-other keys: untouched rows keep theirs, and restated ones continue the numbering.
+A rebuild shuffles and rewrites every sale. An update only scans the history for the invoices and
+stock days that the deliveries affect, and writes those again. It ends with the rows that a rebuild
+would give, under other keys: untouched rows keep theirs, and restated ones continue the numbering.
 """
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ from starcask.layers.policy import Policy
 from starcask.layers.staged import BILLING_TABLES, PARTY_SOURCES, Staged
 from starcask.layers.stock import screen_stock
 from starcask.operators.dimensions import UNKNOWN_KEY, next_key
-from starcask.operators.joins import broadcast_if_small, join_groups
+from starcask.operators.joins import join_groups, lookup
 from starcask.operators.rows import union_all
 from starcask.plans import dimensions, facts
+from starcask.plans.impact import affected_invoices, affected_readings
 from starcask.plans.staging import delivered_since
 from starcask.plans.star import PRIMARY_KEYS, as_declared
 from starcask.plans.warehouse import REPEATED_IDS, SALES_LOOKUPS, repeated_party_ids
@@ -48,25 +50,21 @@ def update_warehouse(spark: SparkSession, warehouse_dir: str) -> Store:
 
     staged = Staged(spark, staging.read, Policy(**warehouse.notes["policy"]))
     arrived = Staged(spark, partial(delivered_since, staging, known_version))
+
+    def apply(*steps: Callable) -> list:
+        return run_together(spark, [partial(step, warehouse, staged, arrived) for step in steps])
+
     with warehouse.transaction():
-        steps = _restate_customers, _restate_employees
-        parties = run_together(spark, [partial(step, warehouse, staged, arrived) for step in steps])
-        new_sales, new_stock, _ = run_together(
-            spark,
-            [
-                partial(_restate_sales, warehouse, staged, _touched(staged, arrived, parties)),
-                partial(_append_stock, warehouse, arrived["stock"]),
-                partial(warehouse.replace, REPEATED_IDS, repeated_party_ids(staged)),
-            ],
-        )
+        apply(_restate_customers, _restate_employees, _extend_products, _update_findings)
+        new_sales, new_stock = apply(_restate_sales, _restate_stock)
         _extend_calendar(warehouse, staged["holidays"], new_sales, new_stock)
         require_sound_keys(audit_keys(warehouse, fact_sales=new_sales, fact_stock=new_stock))
         warehouse.note(staging_version=staging.version)
     return warehouse
 
 
-def _restate_customers(warehouse: Store, staged: Staged, arrived: Staged) -> DataFrame:
-    """Load anew all rows of the delivered ids, whose primary row may change. Gives the ids."""
+def _restate_customers(warehouse: Store, staged: Staged, arrived: Staged) -> None:
+    """Load anew all rows of the delivered ids, since their primary row may change."""
     ids = arrived.customer_ids
     if not ids.isEmpty():
         rows = dimensions.customer_dimension(
@@ -75,21 +73,17 @@ def _restate_customers(warehouse: Store, staged: Staged, arrived: Staged) -> Dat
             next_key(warehouse.read("dim_customer"), "customer_sk"),
         )
         _swap_members(warehouse, "dim_customer", ids, rows)
-    return ids
 
 
-def _restate_employees(warehouse: Store, staged: Staged, arrived: Staged) -> DataFrame:
-    """As `_restate_customers`, setting aside the rows that cannot be typed."""
-    accepted, rejected = screen_employees(arrived["employees"])
-    ids = accepted.select("employee_id")
-    if not arrived["employees"].isEmpty():
+def _restate_employees(warehouse: Store, staged: Staged, arrived: Staged) -> None:
+    """As `_restate_customers`."""
+    ids = arrived.sellers.select("employee_id")
+    if not ids.isEmpty():
         rows = dimensions.employee_dimension(
             screen_employees(staged["employees"]).accepted.join(ids, "employee_id", "left_semi"),
             next_key(warehouse.read("dim_employee"), "employee_sk"),
         )
         _swap_members(warehouse, "dim_employee", ids, rows)
-        warehouse.append("dim_employee" + REJECTED, rejected)
-    return ids
 
 
 def _swap_members(warehouse: Store, table: str, ids: DataFrame, rows: DataFrame) -> None:
@@ -99,18 +93,23 @@ def _swap_members(warehouse: Store, table: str, ids: DataFrame, rows: DataFrame)
     warehouse.replace(table, others.union(as_declared(rows, table)))
 
 
-def _touched(staged: Staged, arrived: Staged, parties: list[DataFrame]) -> DataFrame:
-    """The numbers of the invoices that have a delivered row, or a restated customer or seller."""
-    touched = [arrived[name] for name in BILLING_TABLES]
-    sales = union_all([staged["billing"], staged["billing_legacy"]])
-    for ids in parties:
-        touched.append(sales.join(broadcast_if_small(ids.distinct()), ids.columns, "left_semi"))
-    return union_all(rows.select("billing_id") for rows in touched)
+def _extend_products(warehouse: Store, staged: Staged, arrived: Staged) -> None:
+    """Add a version for each new price, and describe the older ones by the present catalog."""
+    stored, prices = warehouse.read("dim_product"), arrived["prices"]
+    older = lookup(stored.select("product_sk", *prices.columns), staged.catalog, "product_id")
+    newer = dimensions.product_dimension(prices, staged.catalog, next_key(stored, "product_sk"))
+    warehouse.replace("dim_product", as_declared(older.unionByName(newer), "dim_product"))
+
+
+def _update_findings(warehouse: Store, staged: Staged, arrived: Staged) -> None:
+    warehouse.replace(REPEATED_IDS, repeated_party_ids(staged))
+    warehouse.append("dim_employee" + REJECTED, screen_employees(arrived["employees"]).rejected)
+    warehouse.append("fact_stock" + REJECTED, screen_stock(arrived["stock"]).rejected)
 
 
-def _restate_sales(warehouse: Store, staged: Staged, numbers: DataFrame) -> DataFrame:
-    """Replace the fact rows of some invoices, check them and give them as stored."""
-    affected = staged.narrowed(BILLING_TABLES, numbers)
+def _restate_sales(warehouse: Store, staged: Staged, arrived: Staged) -> DataFrame:
+    """Replace the fact rows of the affected invoices, check them and give them as stored."""
+    affected = staged.narrowed(BILLING_TABLES, affected_invoices(staged, arrived))
     counted = facts.count_lines(affected)
     first_key = next_key(warehouse.read("fact_sales"), "sale_sk", first=1)
     rows = facts.sales_fact(affected, *map(warehouse.read, SALES_LOOKUPS), counted, first_key)
@@ -121,14 +120,12 @@ def _restate_sales(warehouse: Store, staged: Staged, numbers: DataFrame) -> Data
     return stored
 
 
-def _append_stock(warehouse: Store, stock: DataFrame) -> DataFrame:
-    """Add readings to the fact, set aside the unreadable ones and give the new rows as stored."""
+def _restate_stock(warehouse: Store, staged: Staged, arrived: Staged) -> DataFrame:
+    """Replace the fact rows of the affected days and give them as stored."""
+    readings = affected_readings(staged, arrived)
     first_key = next_key(warehouse.read("fact_stock"), "stock_sk", first=1)
-    if not stock.isEmpty():
-        readings, rejected = screen_stock(stock)
-        rows = facts.stock_fact(readings, warehouse.read("dim_product"), first_key)
-        warehouse.append("fact_stock", rows)
-        warehouse.append("fact_stock" + REJECTED, rejected)
+    rows = facts.stock_fact(readings, warehouse.read("dim_product"), first_key)
+    warehouse.upsert("fact_stock", rows, ["date_sk"])
     return warehouse.read("fact_stock").where(F.col("stock_sk") >= first_key)
 
 

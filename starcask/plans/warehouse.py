@@ -9,7 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcask.errors import DirtySource
+from starcask.errors import DirtySource, LoadError
 from starcask.layers.employees import screen_employees
 from starcask.layers.policy import STANDARD, Policy
 from starcask.layers.staged import Staged
@@ -187,9 +187,17 @@ def refresh(
 
 
 def export_warehouse(warehouse: Store, target: Database) -> None:
-    """Insert the star into a database whose tables are empty or missing, parents first."""
+    """Insert the star into a database whose tables are empty or missing, parents first.
+
+    Fails at the first table that ends up with other than its own number of rows, as it does if it
+    was not empty or a retried task inserted twice.
+    """
     for name in TABLE_COLUMNS:
-        target.append(name, warehouse.read(name).drop(*PARTITION_COLUMNS.get(name, ())))
+        rows = warehouse.read(name).drop(*PARTITION_COLUMNS.get(name, ()))
+        target.append(name, rows)
+        sent, held = rows.count(), target.row_count(warehouse.spark, name)
+        if held != sent:
+            raise LoadError(f"the exported {name} has {held} rows instead of {sent}")
 
 
 def table_summary(warehouse: Store) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starcask.errors import BrokenWarehouse, DirtySource
+from starcask.errors import BrokenWarehouse, DirtySource, LoadError
 from starcask.layers.policy import Policy
 from starcask.layers.staged import Staged
 from starcask.plans import dimensions, trial_loads, views
@@ -105,6 +105,8 @@ def test_the_star_survives_a_trip_through_a_database(spark, odd_warehouse, datab
     for name in TABLE_COLUMNS:
         stored = odd_warehouse.read(name).drop("sale_year", "stock_year")
         assert rows_of(Extract(database, name).read(spark, stored.schema)) == rows_of(stored)
+    with pytest.raises(LoadError, match="exported dim_geography"):
+        export_warehouse(odd_warehouse, database)
 
 
 @pytest.mark.parametrize(
@@ -146,9 +148,9 @@ def test_strict_modes_refuse_dirty_sources(spark, odd_dir, example_dir, tmp_path
     with pytest.raises(DirtySource, match="billing.region"):
         build_warehouse(spark, odd_dir, str(tmp_path), strict=True)
     assert not any(tmp_path.iterdir())
-    listed_twice = write_tables(tmp_path, **EXAMPLE, customers_wholesale=EXAMPLE["customers_retail"])
+    repeated = write_tables(tmp_path, **EXAMPLE, customers_wholesale=EXAMPLE["customers_retail"])
     with pytest.raises(DirtySource, match="repeated_ids"):
-        build_warehouse(spark, listed_twice, str(tmp_path), strict=True)
+        build_warehouse(spark, repeated, str(tmp_path), strict=True)
     assert not any(name in Store(spark, str(tmp_path)) for name in TABLE_COLUMNS)
     with pytest.raises(DirtySource, match="stock.quantity"):
         check_load_limits(spark, odd_dir, strict=True)
