@@ -6,6 +6,7 @@ import json
 import logging
 import os
 import pkgutil
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -144,13 +145,21 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run SQL over staging and its layers, the warehouse or a stream's store."""
     if options.staging:
-        views.show_layers(spark, options.staging)
+        words = re.findall(r"\w+", options.statement.lower())
+        views.show_layers(spark, options.staging, only=words)
     for folder in filter(None, [options.warehouse, options.store]):
         views.show_tables(Store(spark, folder))
     return spark.sql(options.statement)
 
 
+def unused(spark: SparkSession, options: Namespace) -> None:
+    """List the outdated folders of a store, for a retention job. Nothing is removed."""
+    for folder in Store(spark, options.folder).unused_folders():
+        print(folder)
+
+
 ARGUMENTS = {
+    "folder": {"help": "folder of the staging tables, the warehouse or a stream's tables"},
     "name": {"help": "one of the names that 'list' prints"},
     "statement": {"help": "a query in Spark SQL"},
     "table": {"choices": list(FEEDS), "help": "the table that the stream keeps"},
@@ -189,6 +198,7 @@ COMMANDS = {
     stream: (["table", "--inbox", "--store"], ["--staging", "--every"]),
     query: (["name", "--staging"], ["--set", "--output"]),
     sql: (["statement"], ["--staging", "--warehouse", "--store", "--output"]),
+    unused: (["folder"], []),
 }
 
 

@@ -47,6 +47,11 @@ def tidy_legacy(billing_legacy: DataFrame) -> DataFrame:
     return with_product.withColumn("region", F.rtrim("region"))
 
 
+def fold_region(rows: DataFrame) -> DataFrame:
+    """Spell the region in upper case and without outer spaces."""
+    return rows.withColumn("region", F.upper(F.trim("region")))
+
+
 def sample_invoices(**tables: DataFrame) -> KeySample:
     """Find, for each table, the invoice numbers that have too many of its rows for one task."""
     return sample_keys({name: rows.select("billing_id") for name, rows in tables.items()})

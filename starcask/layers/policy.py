@@ -15,6 +15,8 @@ class Policy:
         keep_unknown_births: Make an unreadable birth date null instead of 1900-01-01, which puts
             the customer among the oldest.
         restore_zipcode_zeros: Pad customers' short zip codes with the zeros that they lost.
+        fold_region_spellings: Ignore case and leading spaces in sales regions, also when merging
+            legacy rows.
     """
 
     drop_incomplete_lines: bool = False
@@ -23,6 +25,7 @@ class Policy:
     keep_unknown_ages: bool = False
     keep_unknown_births: bool = False
     restore_zipcode_zeros: bool = False
+    fold_region_spellings: bool = False
 
     @property
     def invoice_keys(self) -> list[str]:

@@ -1,14 +1,22 @@
 """The staged sources, and the layers that every job builds on."""
 
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.layers import customers, employees, products, sales
-from starcask.layers.billing import LINE_COLUMNS, Billing, Routes, Step, as_is, complete_only
+from starcask.layers.billing import (
+    LINE_COLUMNS,
+    Billing,
+    Routes,
+    Step,
+    as_is,
+    complete_only,
+    fold_region,
+)
 from starcask.layers.policy import STANDARD, Policy
 from starcask.operators.joins import (
     NARROW_BROADCAST_ROWS,
@@ -20,7 +28,7 @@ from starcask.operators.joins import (
 )
 from starcask.operators.skew import Heavy, sample_keys
 from starcask.session import run_together
-from starcask.sources.folders import materialize
+from starcask.sources.folders import Folder, materialize
 from starcask.sources.schemas import SOURCE_SCHEMAS
 from starcask.sources.store import Store
 
@@ -50,6 +58,8 @@ class Staged:
     Building a layer takes a quick look at the data, to learn which tables are small enough to
     broadcast and which keys are heavy. That decides the plan, never the result. With
     ``inspect=False`` nothing is read and the plans suit any data, as a view needs.
+
+    ``origin`` says from which folder, and which version of it, `open` took the tables.
     """
 
     def __init__(
@@ -58,9 +68,11 @@ class Staged:
         read: Callable[[str], DataFrame],
         policy: Policy = STANDARD,
         inspect: bool = True,
+        origin: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.policy = policy
+        self.origin = origin or {}
         self._read = cache(read)
         self._inspect = inspect
         self._is_small = cache(self._check_size)
@@ -78,7 +90,8 @@ class Staged:
                 return store.read(name)
             return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
-        return cls(spark, read, policy)
+        origin = {"staging_dir": Folder(spark, data_dir).location, "staging_version": store.version}
+        return cls(spark, read, policy, origin=origin)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
@@ -181,6 +194,8 @@ class Staged:
         with self._billing_lock:
             if self._billing is None:
                 billing = Billing.of(*[self[name] for name in BILLING_TABLES])
+                if self.policy.fold_region_spellings:
+                    billing = billing.enrich(fold_region)
                 self._billing = billing.inspected() if self._inspect else billing
             return self._billing
 
@@ -231,7 +246,7 @@ class Staged:
 
     def discounted_routes(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> Routes:
         """The `totalled_routes` with each line's discount and net amount."""
-        self._prepare("billing", "catalog", "price_ranges", "discount_rules")
+        self.prepare_sales()
         discounted = partial(sales.with_discounts, rules=self.discount_rules)
         return self.totalled_routes(enrich, ranges).each(discounted)
 
@@ -241,8 +256,9 @@ class Staged:
 
     # Looking at the data
 
-    def _prepare(self, *layers: str) -> None:
-        """Build cached layers side by side, since each waits for a small job."""
+    def prepare_sales(self) -> None:
+        """Build the cached inputs of the final layer side by side, as each waits for a job."""
+        layers = "billing", "catalog", "price_ranges", "discount_rules"
         run_together(self.spark, [partial(getattr, self, layer) for layer in layers])
 
     def _for_joining(self, derived: DataFrame, source: str) -> DataFrame:

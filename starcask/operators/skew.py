@@ -12,7 +12,8 @@ from starcask.session import shuffle_width
 
 HEAVY_ROWS = 50_000
 MAX_HEAVY_VALUES = 1_000
-ROWS_PER_PARTITION = 2_000_000
+MIN_PARTITION_ROWS = 200_000
+MAX_PARTITION_ROWS = 2_000_000
 MAX_PARTITIONS = 200_000
 
 # A value at the threshold is expected this often in the sample, so a larger one is not missed.
@@ -66,8 +67,13 @@ def sample_keys(keys: Mapping[str, DataFrame]) -> KeySample:
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """The session's number of shuffle partitions, or more where they would grow too large."""
-    return max(shuffle_width(spark), min(math.ceil(rows / ROWS_PER_PARTITION), MAX_PARTITIONS))
+    """A fixed number of partitions, for a shuffle that adaptive execution must leave alone.
+
+    It is the session's, unless partitions would be too large, or tiny with no core left idle.
+    """
+    needed = min(math.ceil(rows / MAX_PARTITION_ROWS), MAX_PARTITIONS)
+    worthwhile = max(rows // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
+    return max(needed, min(shuffle_width(spark), worthwhile))
 
 
 def is_among(column: str, values: Collection) -> Column:

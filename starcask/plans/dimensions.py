@@ -51,12 +51,14 @@ def geography_dimension(regions: DataFrame) -> DataFrame:
     return number_rows(strip_padding(regions), "geography_sk", FIRST_KEY, order)
 
 
-def customer_dimension(
-    customers: DataFrame, geography: DataFrame, first_key: int = FIRST_KEY
-) -> DataFrame:
-    """Every cleaned customer row, linked to the place of its zip code if there is one."""
+def number_customers(customers: DataFrame, first_key: int = FIRST_KEY) -> DataFrame:
+    """Give every cleaned customer row its key. An id's primary row gets its lowest."""
     order = [F.asc_nulls_last("customer_id"), *customer_precedence()]
-    numbered = number_rows(customers.drop("city", "state"), "customer_sk", first_key, order)
+    return number_rows(customers.drop("city", "state"), "customer_sk", first_key, order)
+
+
+def customer_dimension(numbered: DataFrame, geography: DataFrame) -> DataFrame:
+    """The rows of `number_customers`, linked to the place of their zip code if there is one."""
     places = places_by_zipcode(geography).select("zipcode", "geography_sk")
     members = lookup(mark_primary(numbered, "customer_id", "customer_sk"), places, "zipcode")
     return with_member(members.drop("zipcode"), UNKNOWN_CUSTOMER)

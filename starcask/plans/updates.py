@@ -45,7 +45,7 @@ def update_warehouse(spark: SparkSession, warehouse_dir: str) -> Store:
     known_version = warehouse.notes["staging_version"]
     if staging.version == known_version:
         return warehouse
-    if staging.notes.get("last_full_load", staging.version) > known_version:
+    if not staging.notes.get("last_full_load", 0) <= known_version < staging.version:
         raise LoadError("staging has been loaded anew, so the warehouse has to be rebuilt")
 
     staged = Staged(spark, staging.read, Policy(**warehouse.notes["policy"]))
@@ -67,11 +67,11 @@ def _restate_customers(warehouse: Store, staged: Staged, arrived: Staged) -> Non
     """Load anew all rows of the delivered ids, since their primary row may change."""
     ids = arrived.customer_ids
     if not ids.isEmpty():
-        rows = dimensions.customer_dimension(
+        numbered = dimensions.number_customers(
             staged.narrowed(PARTY_SOURCES["customer_id"], ids).customers,
-            warehouse.read("dim_geography"),
             next_key(warehouse.read("dim_customer"), "customer_sk"),
         )
+        rows = dimensions.customer_dimension(numbered, warehouse.read("dim_geography"))
         _swap_members(warehouse, "dim_customer", ids, rows)
 
 

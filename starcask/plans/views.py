@@ -1,7 +1,8 @@
 """The cleaning layers as named views, so that analysts can query any of them in SQL."""
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,16 +56,17 @@ def show_tables(store: Store) -> None:
         store.read(name).createOrReplaceTempView(name)
 
 
-def show_layers(spark: SparkSession, staging_dir: str) -> None:
-    """Give the staged sources, as they are now, and all layers over them a view in the session.
+def show_layers(spark: SparkSession, staging_dir: str, only: Container[str] | None = None) -> None:
+    """Give the staged sources, as they are now, and the layers over them a view in the session.
 
-    For a session that outlives a load of staging, use `define_views` instead.
+    Defining a layer takes a look at its data, so ``only`` can name the views that are needed. For a
+    session that outlives a load of staging, use `define_views` instead.
     """
     staged = Staged.open(spark, staging_dir)
-    for name in SOURCE_SCHEMAS:
-        staged[name].createOrReplaceTempView(name)
-    for name, layer in (VIEWS | FURTHER_VIEWS).items():
-        layer(staged).createOrReplaceTempView(name)
+    sources = {name: itemgetter(name) for name in SOURCE_SCHEMAS}
+    for name, layer in (sources | VIEWS | FURTHER_VIEWS).items():
+        if only is None or name in only:
+            layer(staged).createOrReplaceTempView(name)
 
 
 def declare_staging_tables(staging: Store, database: str = STAGING_DATABASE) -> None:

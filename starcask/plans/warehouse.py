@@ -58,8 +58,8 @@ class Loader:
         return run_together(self._store.spark, [partial(self._stored, name) for name in names])
 
     def prepare_sales(self, *names: str) -> list[DataFrame]:
-        """`load` dimensions, and meanwhile count the sale lines, which needs none of them."""
-        jobs = partial(self.load, *names), lambda: self.line_count
+        """`load` dimensions, and meanwhile do for the sales fact what needs none of them."""
+        jobs = partial(self.load, *names), self._staged.prepare_sales, lambda: self.line_count
         return run_together(self._store.spark, jobs)[0]
 
     def _stored(self, name: str) -> DataFrame:
@@ -84,7 +84,11 @@ class Loader:
             case "dim_geography":
                 return dimensions.geography_dimension(staged["regions"])
             case "dim_customer":
-                return dimensions.customer_dimension(staged.customers, *self.load("dim_geography"))
+                parts = [
+                    partial(dimensions.number_customers, staged.customers),
+                    partial(self._stored, "dim_geography"),
+                ]
+                return dimensions.customer_dimension(*run_together(staged.spark, parts))
             case "dim_employee":
                 return dimensions.employee_dimension(screen_employees(staged["employees"]).accepted)
             case "dim_product":
@@ -155,7 +159,7 @@ def build_warehouse(
     staged, warehouse = Staged.open(spark, staging_dir, policy), Store(spark, warehouse_dir)
     if strict:
         require_no_violations(limit_violations(staged))
-    draft = warehouse.draft(build_inputs(spark, staging_dir, policy), resume)
+    draft = warehouse.draft(build_inputs(staged), resume)
     build_star(staged, draft, strict)
     warehouse.publish(draft)
     if database:
@@ -163,10 +167,9 @@ def build_warehouse(
     return warehouse
 
 
-def build_inputs(spark: SparkSession, staging_dir: str, policy: Policy = STANDARD) -> dict:
+def build_inputs(staged: Staged) -> dict:
     """What a build is made from. Only a build of the same inputs can be resumed."""
-    version = Store(spark, staging_dir).version
-    return {"staging_dir": staging_dir, "staging_version": version, "policy": asdict(policy)}
+    return {**staged.origin, "policy": asdict(staged.policy)}
 
 
 def refresh(

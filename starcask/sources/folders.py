@@ -17,6 +17,11 @@ class Folder:
         self._path = self._to_path(location)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The folder's full address, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._child(name))

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starcask.errors import WriteConflict
+from starcask.errors import LoadError, WriteConflict
 from starcask.operators.rows import conform, overlay
 from starcask.sources.folders import Folder
 from starcask.sources.inline import inline_table
@@ -83,6 +83,8 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. Later writes don't change the DataFrame."""
+        if name not in self:
+            raise LoadError(f"{self.root} holds no table {name}")
         return self._read(self._tables[name])
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -77,11 +77,26 @@ def test_a_warehouse_from_the_nightly_run_to_its_export(
     main(["register", warehouse, "--database=nightly"])
     assert rows_of(spark.sql("SELECT net_amount FROM nightly.fact_sales")) == [(6,), (12,)]
 
+    main(["unused", f"{tmp_path}/w"])
+    assert capsys.readouterr().out.count("/w/fact_sales/") == 2
+
     target = write_json(tmp_path / "target.json", {"url": database.url})
     main(["export", warehouse, f"--target={target}"])
     assert database.reader(spark, "fact_sales").load().count() == 2
 
 
+def test_a_wrong_folder_or_source_name_is_explained(spark, tmp_path, capsys):
+    misnamed = write_json(tmp_path / "sources.json", {"price": "nowhere"})
+    for command, message in [
+        (["audit", f"--warehouse={tmp_path}"], "holds no table"),
+        (["update", f"--warehouse={tmp_path}"], "holds no warehouse"),
+        (["stage", f"--sources={misnamed}", f"--staging={tmp_path}"], "none of the sources"),
+    ]:
+        with pytest.raises(SystemExit, match="1"):
+            main(command)
+        assert message in capsys.readouterr().err
+
+
 def test_a_report_is_saved(spark, staging, tmp_path):
     main(["query", "revenue_by_year_category", staging, f"--output={tmp_path}/report"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/report")) == [(2020, "Cola", 1, 10, 20, 15, 12)]

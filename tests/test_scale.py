@@ -64,10 +64,14 @@ def test_heavy_values_and_the_row_count_are_found_in_a_sample(skewed, monkeypatc
     assert sample.complete and sample.rows == pytest.approx(3 * 90_000, rel=0.2)
 
 
-def test_invoices_get_more_partitions_as_they_grow(spark, sample_dir, monkeypatch):
-    assert Staged.open(spark, sample_dir).billing.partitions == 8
+def test_the_partitions_of_invoices_follow_their_size(spark, sample_dir, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    cores = spark.sparkContext.defaultParallelism
+    assert Staged.open(spark, sample_dir).billing.partitions == cores
+    assert skew.partitions_for(spark, 5 * 10**9) == 5_000
+    assert skew.partitions_for(spark, 10**11) == 50_000
     monkeypatch.setattr(skew, "HEAVY_ROWS", 1_000)
-    monkeypatch.setattr(skew, "ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(skew, "MAX_PARTITION_ROWS", 100)
     assert Staged.open(spark, sample_dir).billing.partitions > 50
 
 

@@ -85,14 +85,14 @@ def test_each_policy_changes_its_own_rule(spark, tmp_path):
     sources = {
         **EXAMPLE,
         "regions": [("North", "Upper", "Lima", "00001")],
-        "billing_legacy": [(1, 1, JULY, 2, 1, 1, 10, "N")],
+        "billing_legacy": [(1, 1, JULY, 2, 1, 1, 5, "N"), (2, 1, JULY, 2, 1, 1, 5, " n")],
     }
     policy = Policy(**{choice.name: True for choice in fields(Policy)})
     staging_dir = write_tables(tmp_path, **sources)
     warehouse = build_warehouse(spark, staging_dir, f"{tmp_path}/star", policy=policy)
     sales = warehouse.read("fact_sales").where("invoice_id IN (1, 4, 7)")
     assert rows_of(sales.select("invoice_id", "product_sk", "customer_age", "discount_rate")) == [
-        (1, 10, None, 0.0),  # an invoice of its own, to a buyer of unknown age
+        (1, 10, None, 0.0),  # merged into an invoice of its own, to a buyer of unknown age
         (1, 10, 22, 0.1),
         (1, 12, 22, 0.1),
         (4, 11, None, 0.0),  # undated, but linked to the latest version
@@ -163,9 +163,9 @@ def test_a_stopped_build_resumes_with_its_dimensions(spark, odd_dir, odd_warehou
     details = staged["billing_detail"].withColumn("quantity", failing)
     broken = staged.replacing(billing_detail=details)
     with pytest.raises(PySparkException):
-        build_star(broken, Store(spark, folder).draft(build_inputs(spark, odd_dir)))
+        build_star(broken, Store(spark, folder).draft(build_inputs(staged)))
     assert not any(name in Store(spark, folder) for name in TABLE_COLUMNS)
-    draft = Store(spark, folder).draft(build_inputs(spark, odd_dir), resume=True)
+    draft = Store(spark, folder).draft(build_inputs(staged), resume=True)
     assert "fact_sales" not in draft
 
     resumed = build_warehouse(spark, odd_dir, folder, resume=True)
@@ -181,7 +181,8 @@ def test_a_build_with_dangling_keys_is_not_published(spark, example_dir, tmp_pat
     with pytest.raises(BrokenWarehouse, match="age_band_sk"):
         build_warehouse(spark, example_dir, str(tmp_path))
     assert "fact_sales" not in Store(spark, str(tmp_path))
-    assert "dim_age_band" not in Store(spark, str(tmp_path)).draft(build_inputs(spark, example_dir))
+    inputs = build_inputs(Staged.open(spark, example_dir))
+    assert "dim_age_band" not in Store(spark, str(tmp_path)).draft(inputs)
 
 
 def test_a_fact_that_lost_a_line_is_noticed(spark, odd_dir, odd_warehouse):
