@@ -30,14 +30,20 @@ from starcask.sources.store import Delivery, Store
 from starcask.streaming.feeds import FEEDS, follow_inbox
 
 SHOWN_ROWS = 50
+QUERY_PACKAGES = ("layers", "models", "plans", "quality", "reports")
 
 
 def find_queries() -> dict[str, Callable]:
-    """The library's public functions that take a session and a staging folder, by name."""
+    """The warehouse's public functions that take a session and a staging folder, by name."""
+    packages = [importlib.import_module(f"starcask.{name}") for name in QUERY_PACKAGES]
+    modules = [
+        importlib.import_module(f"{package.__name__}.{module.name}")
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__)
+    ]
     found = {}
-    for module in pkgutil.walk_packages(starcask.__path__, "starcask."):
-        members = vars(importlib.import_module(module.name))
-        for name, member in members.items():
+    for module in modules:
+        for name, member in vars(module).items():
             if inspect.isfunction(member) and not name.startswith("_"):
                 if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
                     found[name] = member
