@@ -4,12 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.joins import lookup, salted_join
+from starcask.operators.joins import join_groups, lookup, salted_join
 from starcask.operators.rows import union_all, union_tagged
-from starcask.operators.skew import NO_SAMPLE, KeySample, is_among, partitions_for, sample_keys
+from starcask.operators.skew import NO_SAMPLE, KeySample, partitions_for, sample_keys
 
 # The two systems' labels as they are stored in the warehouse.
 CURRENT = "Sis nuevo"
@@ -26,6 +26,8 @@ LINE_COLUMNS = (
     "source_system",
 )
 
+IS_COMPLETE = "product_id IS NOT NULL AND quantity IS NOT NULL"
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -75,18 +77,18 @@ def merge_legacy_rows(legacy: DataFrame) -> DataFrame:
 
 def complete_only(lines: DataFrame) -> DataFrame:
     """The lines that have both a product and a quantity."""
-    return lines.where("product_id IS NOT NULL AND quantity IS NOT NULL")
+    return lines.where(IS_COMPLETE)
 
 
 class Routes(NamedTuple):
-    """Sale lines, divided by the way they travel. A route that no line can take is None.
+    """Sale lines, divided by the way they travel.
 
     Attributes:
         ordinary: Lines that are partitioned by invoice, into `Billing.partitions`.
-        heavy: The lines of invoices too large for one task, which stay spread out.
+        heavy: The lines of invoices too large for one task, if there are any. They stay spread out.
     """
 
-    ordinary: DataFrame | None
+    ordinary: DataFrame
     heavy: DataFrame | None
 
     def each(self, step: Step, heavy_step: Step | None = None) -> "Routes":
@@ -129,20 +131,18 @@ class Billing:
         partitions = partitions_for(self.headers.sparkSession, sample.rows)
         return replace(self, sample=sample, partitions=partitions)
 
-    def is_heavy(self) -> Column:
-        """Whether a ``billing_id`` may have too many rows for one task."""
-        if not self.sample.complete:
-            return F.lit(True)
-        return is_among("billing_id", set().union(*self.sample.heavy.values()))
+    def mark_heavy(self, rows: DataFrame) -> DataFrame:
+        """Add ``is_heavy``: whether the ``billing_id`` has too many rows for one task."""
+        if not self.sample.heavy:
+            return rows.withColumn("is_heavy", F.lit(False))
+        listed = union_all(self.sample.heavy.values())
+        numbers = listed.selectExpr("value AS billing_id", "true AS is_heavy").distinct()
+        return join_groups(rows, F.broadcast(numbers), ["billing_id"]).fillna({"is_heavy": False})
 
     def each(self, step: Step) -> "Billing":
         """Apply a step, which may use only ``billing_id``, to all three tables."""
         return replace(self.enrich(step), details=step(self.details))
 
-    def where(self, condition: Column) -> "Billing":
-        """The invoices whose ``billing_id`` meets a condition."""
-        return self.each(lambda rows: rows.where(condition))
-
     def enrich(self, step: Step) -> "Billing":
         """Add columns that follow from a sale's time, customer and seller. Lines inherit them."""
         return replace(self, headers=step(self.headers), legacy=step(self.legacy))
@@ -177,11 +177,11 @@ class Billing:
         whatever then groups by invoice. Such a partition cannot be split, so heavy invoices, which
         the lines without a number can be, are kept out of it.
         """
-        if not self.sample.complete:
-            return Routes(None, self.enrich(enrich).lines())
-        if not any(self.sample.heavy.values()):
+        if not self.sample.heavy:
             return Routes(self.enrich(enrich)._lines_by_invoice(), None)
-        ordinary, heavy = self.where(~self.is_heavy()), self.where(self.is_heavy())
+        marked = self.each(self.mark_heavy)
+        ordinary = marked.each(lambda rows: rows.where("NOT is_heavy").drop("is_heavy"))
+        heavy = marked.each(lambda rows: rows.where("is_heavy").drop("is_heavy"))
         return Routes(ordinary.enrich(enrich)._lines_by_invoice(), heavy.enrich(enrich).lines())
 
     def by_invoice(self, rows: DataFrame) -> DataFrame:

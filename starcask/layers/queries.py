@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.layers.products import price_ranges
-from starcask.layers.sales import AGE_COLUMNS
 from starcask.layers.staged import BILLING_TABLES, Staged
 from starcask.operators.joins import broadcast_if_small
 
@@ -63,5 +62,4 @@ def trace_invoice(
         customers_retail=staged["customers_retail"].join(buyers, "customer_id", "left_semi"),
         customers_wholesale=staged["customers_wholesale"].join(buyers, "customer_id", "left_semi"),
     )
-    lines = traced.discounted_lines(traced.with_ages)
-    return lines.select(*[name for name in lines.columns if name not in AGE_COLUMNS], *AGE_COLUMNS)
+    return traced.final_lines()

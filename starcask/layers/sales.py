@@ -1,6 +1,7 @@
 """The steps that add prices, ages, volumes, invoice totals and discounts to sale lines.
 
-Each step keeps the number of rows and only appends columns.
+Each step keeps the number of rows and only appends columns. Where master data is too large to
+broadcast, ``heavy`` names the products or periods whose lines are to be divided between tasks.
 """
 
 from collections.abc import Sequence
@@ -19,25 +20,29 @@ from starcask.functions.measures import (
     split_amount,
 )
 from starcask.layers.customers import AGE_BANDS
-from starcask.operators.joins import join_groups
+from starcask.operators.joins import join_groups, with_salt
 from starcask.operators.rules import best_rule_join
+from starcask.operators.skew import Heavy
 from starcask.operators.temporal import as_of_join
 
 AGE_COLUMNS = ("customer_age", "employee_age", "employee_tenure", "age_band")
 
 
-def with_prices(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+def with_prices(lines: DataFrame, ranges: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Price each line as of its sale, out of `price_ranges`. Undated sales take the last price."""
+    keys = ["product_id"]
     return (
-        as_of_join(lines, ranges, ["product_id"], "billed_at", undated_takes_latest=True)
+        as_of_join(lines, ranges, keys, "billed_at", undated_takes_latest=True, heavy=heavy)
         .withColumnsRenamed({"valid_from": "price_from", "price": "unit_price"})
         .withColumn("gross_amount", F.expr("quantity * unit_price"))
     )
 
 
-def with_liters(priced: DataFrame, catalog: DataFrame) -> DataFrame:
+def with_liters(priced: DataFrame, catalog: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Add each line's volume. A line that no product version covers has 0 liters."""
-    sized = priced.join(catalog.select("product_id", "capacity_liters"), "product_id", "left")
+    sizes = catalog.select("product_id", "capacity_liters")
+    lines, sizes, salt = with_salt(priced, sizes, "product_id", heavy, spread_by=["billed_at"])
+    sized = lines.join(sizes, ["product_id", *salt], "left")
     capacity = F.expr("IF(price_from IS NULL, NULL, capacity_liters)")
     return sized.select(*priced.columns, line_liters(F.col("quantity"), capacity).alias("liters"))
 
@@ -68,14 +73,11 @@ def with_totals_by_window(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
     return priced.withColumns(sums).select(*priced.columns, total)
 
 
-def with_totals_by_join(priced: DataFrame, keys: Sequence[str], few_invoices: bool) -> DataFrame:
-    """Add ``invoice_total`` in two passes, for invoices of any size.
-
-    Set ``few_invoices`` only for lines picked by a bounded list of numbers: it broadcasts.
-    """
+def with_totals_by_join(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``invoice_total`` in two passes, for heavy invoices, whose number is bounded."""
     total = exact_sum("gross_amount").cast("double").alias("invoice_total")
     totals = priced.groupBy(*keys).agg(total)
-    return join_groups(priced, F.broadcast(totals) if few_invoices else totals, keys)
+    return join_groups(priced, F.broadcast(totals), keys)
 
 
 def discount_rules(discounts: DataFrame) -> DataFrame:
@@ -89,7 +91,9 @@ def discount_rules(discounts: DataFrame) -> DataFrame:
     )
 
 
-def with_discounts(totalled: DataFrame, rules: DataFrame, **over_eligible: Column) -> DataFrame:
+def with_discounts(
+    totalled: DataFrame, rules: DataFrame, heavy: Heavy = None, **over_eligible: Column
+) -> DataFrame:
     """Apply the eligible rule with the highest threshold, which need not be the most generous.
 
     Ties go to the higher percentage, then the lower id. Keyword arguments name aggregates to add,
@@ -103,6 +107,7 @@ def with_discounts(totalled: DataFrame, rules: DataFrame, **over_eligible: Colum
         threshold="total_billing",
         prefer=["percentage", F.desc("discount_id")],
         over_eligible=over_eligible,
+        heavy=heavy,
     )
     rate = discount_rate("percentage")
     amounts = {"discount_rate": rate, "net_amount": net_amount(F.col("gross_amount"), rate)}

@@ -4,7 +4,7 @@ import threading
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.layers import customers, employees, products, sales
@@ -26,7 +26,8 @@ from starcask.operators.joins import (
     join_groups,
     lookup,
 )
-from starcask.operators.skew import Heavy, sample_keys
+from starcask.operators.rules import heavy_periods
+from starcask.operators.skew import Heavy, heavy_values
 from starcask.session import run_together
 from starcask.sources.folders import Folder, materialize
 from starcask.sources.schemas import SOURCE_SCHEMAS
@@ -56,8 +57,7 @@ class Staged:
     """The twelve staged tables, by name, and the cleaned layers over them.
 
     Building a layer takes a quick look at the data, to learn which tables are small enough to
-    broadcast and which keys are heavy. That decides the plan, never the result. With
-    ``inspect=False`` nothing is read and the plans suit any data, as a view needs.
+    broadcast and which keys are heavy. That decides the plan, never the result.
 
     ``origin`` says from which folder, and which version of it, `open` took the tables.
     """
@@ -67,16 +67,14 @@ class Staged:
         spark: SparkSession,
         read: Callable[[str], DataFrame],
         policy: Policy = STANDARD,
-        inspect: bool = True,
         origin: Mapping[str, object] | None = None,
     ):
         self.spark = spark
         self.policy = policy
         self.origin = origin or {}
         self._read = cache(read)
-        self._inspect = inspect
         self._is_small = cache(self._check_size)
-        self._heavy_parties = cache(self._sample_parties)
+        self._heavy = cache(self._sample_key)
         self._billing: Billing | None = None
         self._billing_lock = threading.Lock()
 
@@ -102,7 +100,7 @@ class Staged:
         def read(name: str) -> DataFrame:
             return tables[name] if name in tables else self[name]
 
-        return Staged(self.spark, read, self.policy, self._inspect)
+        return Staged(self.spark, read, self.policy)
 
     def narrowed(self, names: Sequence[str], keys: DataFrame) -> "Staged":
         """The same sources, with only the rows of some keys in the named tables; nulls are equal.
@@ -169,7 +167,7 @@ class Staged:
         """
         if all(map(self._is_small, PARTY_SOURCES[key])):
             return broadcast_lookup(sales_rows, party, key)
-        heavy = self._heavy_parties(key)
+        heavy = self._heavy(key)
         return lookup(sales_rows, party, key, heavy, spread_by=["billing_id", "billed_at"])
 
     def with_customer_ages(self, sales_rows: DataFrame) -> DataFrame:
@@ -186,6 +184,21 @@ class Staged:
         """Add the ages of both customer and seller."""
         return self.with_employee_ages(self.with_customer_ages(sales_rows))
 
+    def with_prices(self, lines: DataFrame, ranges: DataFrame | None = None) -> DataFrame:
+        """Price lines by the `price_ranges`, or by ``ranges`` that have further columns."""
+        versions = self.price_ranges if ranges is None else ranges
+        return sales.with_prices(lines, versions, self._heavy_if_shuffled("prices", "product_id"))
+
+    def with_liters(self, priced: DataFrame) -> DataFrame:
+        """Add each priced line's volume."""
+        heavy = self._heavy_if_shuffled("products", "product_id")
+        return sales.with_liters(priced, self.catalog, heavy)
+
+    def with_discounts(self, totalled: DataFrame, **over_eligible: Column) -> DataFrame:
+        """Apply the winning discount rule to lines that have their invoice's total."""
+        heavy = self._heavy_if_shuffled("discounts", "billed_at")
+        return sales.with_discounts(totalled, self.discount_rules, heavy, **over_eligible)
+
     # Sale lines
 
     @property
@@ -196,7 +209,7 @@ class Staged:
                 billing = Billing.of(*[self[name] for name in BILLING_TABLES])
                 if self.policy.fold_region_spellings:
                     billing = billing.enrich(fold_region)
-                self._billing = billing.inspected() if self._inspect else billing
+                self._billing = billing.inspected()
             return self._billing
 
     def unified_lines(self) -> DataFrame:
@@ -209,11 +222,11 @@ class Staged:
 
     def priced_lines(self) -> DataFrame:
         """The unified lines with the price in force at the sale and their gross amount."""
-        return sales.with_prices(self.unified_lines(), self.price_ranges)
+        return self.with_prices(self.unified_lines())
 
     def measured_lines(self) -> DataFrame:
         """The priced lines with their liters."""
-        return sales.with_liters(self.priced_lines(), self.catalog)
+        return self.with_liters(self.priced_lines())
 
     def aged_lines(self) -> DataFrame:
         """The unified lines with the ages of customer and seller."""
@@ -225,21 +238,20 @@ class Staged:
         Lines also take the columns that ``enrich`` adds to billing rows, and any further columns
         of price ``ranges`` given in place of `price_ranges`.
         """
-        versions = self.price_ranges if ranges is None else ranges
-        keys, few = self.policy.invoice_keys, self.billing.sample.complete
+        keys = self.policy.invoice_keys
 
         # Liters come last, so that the sort by invoice need not carry them.
         def measured(totalled: DataFrame) -> DataFrame:
             *others, total = totalled.columns
-            return sales.with_liters(totalled, self.catalog).select(*others, "liters", total)
+            return self.with_liters(totalled).select(*others, "liters", total)
 
         return (
             self.billing.routes(enrich)
-            .each(partial(sales.with_prices, ranges=versions))
+            .each(partial(self.with_prices, ranges=ranges))
             .each(self.billing.by_invoice, as_is)
             .each(
                 partial(sales.with_totals_by_window, keys=keys),
-                partial(sales.with_totals_by_join, keys=keys, few_invoices=few),
+                partial(sales.with_totals_by_join, keys=keys),
             )
             .each(measured)
         )
@@ -247,13 +259,17 @@ class Staged:
     def discounted_routes(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> Routes:
         """The `totalled_routes` with each line's discount and net amount."""
         self.prepare_sales()
-        discounted = partial(sales.with_discounts, rules=self.discount_rules)
-        return self.totalled_routes(enrich, ranges).each(discounted)
+        return self.totalled_routes(enrich, ranges).each(self.with_discounts)
 
     def discounted_lines(self, enrich: Step = as_is) -> DataFrame:
         """The final layer: both of the `discounted_routes`."""
         return self.discounted_routes(enrich).united()
 
+    def final_lines(self) -> DataFrame:
+        """The `discounted_lines`, followed by the ages of customer and seller."""
+        lines = self.discounted_lines(self.with_ages)
+        return lines.select(*lines.drop(*sales.AGE_COLUMNS).columns, *sales.AGE_COLUMNS)
+
     # Looking at the data
 
     def prepare_sales(self) -> None:
@@ -266,9 +282,12 @@ class Staged:
         return F.broadcast(derived) if self._is_small(source) else derived
 
     def _check_size(self, source: str) -> bool:
-        return self._inspect and is_small(self[source], BROADCAST_LIMITS[source])
+        return is_small(self[source], BROADCAST_LIMITS[source])
+
+    def _heavy_if_shuffled(self, source: str, key: str) -> Heavy:
+        return None if self._is_small(source) else self._heavy(key)
 
-    def _sample_parties(self, key: str) -> Heavy:
-        if not self._inspect:
-            return {}
-        return sample_keys({key: self.billing.header_values(key)}).heavy[key]
+    def _sample_key(self, key: str) -> Heavy:
+        current = self["billing_detail" if key == "product_id" else "billing"]
+        values = current.select(key).union(self["billing_legacy"].select(key))
+        return heavy_periods(values) if key == "billed_at" else heavy_values(values)

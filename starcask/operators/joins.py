@@ -1,6 +1,5 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -8,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.skew import Heavy, is_among, sample_keys
+from starcask.operators.skew import Heavy, sample_keys
 
 # The most rows to broadcast: of any table, and of one that holds only a few numbers and dates.
 BROADCAST_ROWS = 50_000
@@ -50,8 +49,8 @@ def salted_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    heavy_left: Heavy | None = None,
-    heavy_right: Heavy | None = None,
+    heavy_left: Heavy = None,
+    heavy_right: Heavy = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """An inner join in which the rows of each side's heavy keys are divided between tasks.
@@ -60,33 +59,47 @@ def salted_join(
     rows of the same keys are copied to meet them. A key that is heavy on both sides is divided on
     the heavier one.
     """
-    on_left, on_right = Counter(heavy_left), Counter(heavy_right)
-    del on_left[None], on_right[None]
-    heavy_left = {value: pieces for value, pieces in on_left.items() if pieces >= on_right[value]}
-    heavy_right = {value: pieces for value, pieces in on_right.items() if pieces > on_left[value]}
-    if not heavy_left and not heavy_right:
+    sides = [
+        heavy.selectExpr("value", f"struct(pieces, {on_left} AS divided) AS choice")
+        for on_left, heavy in ((True, heavy_left), (False, heavy_right))
+        if heavy is not None
+    ]
+    if not sides:
         return left.join(right, key)
-    left = _salted(left.where(F.isnotnull(key)), key, heavy_left, heavy_right, spread_by)
-    right = _salted(right.where(F.isnotnull(key)), key, heavy_right, heavy_left, spread_by)
+    heavier = reduce(DataFrame.union, sides).groupBy("value").agg(F.max("choice").alias("choice"))
+    for_left = heavier.select("value", "choice.*")
+    for_right = for_left.withColumn("divided", ~F.col("divided"))
+    left = _salted(left.where(F.isnotnull(key)), key, for_left, spread_by)
+    right = _salted(right.where(F.isnotnull(key)), key, for_right, spread_by)
     return left.join(right, [key, "_salt"]).drop("_salt")
 
 
+def with_salt(
+    rows: DataFrame, table: DataFrame, key: str, heavy: Heavy, spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare any join on a key: divide the ``rows`` of its heavy values, and copy the table's.
+
+    Gives both sides and the columns to add to the join's keys, which are none without heavy values.
+    """
+    if heavy is None:
+        return rows, table, []
+    divided, copied = (heavy.withColumn("divided", F.lit(side)) for side in (True, False))
+    return _salted(rows, key, divided, spread_by), _salted(table, key, copied, ()), ["_salt"]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
-    heavy: Heavy | None = None,
+    heavy: Heavy = None,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join rows to a table, usually of one row per key. Null or unlisted keys get nulls.
 
     Rows with one of the ``heavy`` keys are divided between tasks as in `salted_join`.
     """
-    table = table.where(F.isnotnull(key))
-    if not heavy:
-        return join_groups(rows, table, [key])
-    rows, table = _salted(rows, key, heavy, {}, spread_by), _salted(table, key, {}, heavy, ())
-    return join_groups(rows, table, [key, "_salt"]).drop("_salt")
+    rows, table, salt = with_salt(rows, table.where(F.isnotnull(key)), key, heavy, spread_by)
+    return join_groups(rows, table, [key, *salt]).drop(*salt)
 
 
 def broadcast_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -109,28 +122,21 @@ def balanced_lookup(
     heavy = sample_keys({key: rows.select(key) for key in large}).heavy if large else {}
     for key, table in tables.items():
         if key in large:
-            rows = lookup(rows, table, key, heavy[key], spread_by)
+            rows = lookup(rows, table, key, heavy.get(key), spread_by)
         else:
             rows = broadcast_lookup(rows, table, key)
     return rows
 
 
-def _salted(
-    df: DataFrame, key: str, spread: Heavy, copied: Heavy, spread_by: Sequence[str]
-) -> DataFrame:
-    """Add ``_salt``: any piece for the ``spread`` keys, every piece for the ``copied``, else 0."""
+def _salted(df: DataFrame, key: str, heavy: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``_salt``: any piece of a ``divided`` heavy key, every piece of another one, else 0."""
+    listed = heavy.selectExpr(f"value AS {key}", "pieces AS _pieces", "divided AS _divided")
     # Unlike a random number, this is the same in a retried task. It parts identical rows too.
     mix = F.hash(F.spark_partition_id(), *[name for name in spread_by if name in df.columns])
-    salt = F.lit(0)
-    if spread:
-        salt = F.when(is_among(key, spread), F.pmod(mix, _pieces(key, spread))).otherwise(salt)
-    if copied:
-        every = F.sequence(F.lit(0), _pieces(key, copied) - 1)
-        salt = F.explode(F.when(is_among(key, copied), every).otherwise(F.array(salt)))
-    return df.withColumn("_salt", salt)
-
-
-def _pieces(key: str, heavy: Heavy) -> Column:
-    """The number of pieces of a row's heavy key."""
-    place = F.array_position(F.lit(list(heavy)), F.col(key)).cast("int") - 1
-    return F.coalesce(F.get(F.lit(list(heavy.values())), place), F.lit(heavy.get(None, 1)))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    one, every = F.array(F.pmod(mix, pieces)), F.sequence(F.lit(0), pieces - 1)
+    return (
+        join_groups(df, F.broadcast(listed), [key])
+        .withColumn("_salt", F.explode(F.when(F.col("_divided"), one).otherwise(every)))
+        .drop("_pieces", "_divided")
+    )

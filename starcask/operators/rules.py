@@ -5,11 +5,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcask.operators.joins import with_salt
+from starcask.operators.skew import Heavy, heavy_values
 from starcask.operators.temporal import BUCKET, covers, spread_over_buckets, time_bucket
 
 BUCKET_DAYS = 30
 
 
+def heavy_periods(times: DataFrame) -> Heavy:
+    """For `best_rule_join`, the stretches of days that hold many of a column's times."""
+    return heavy_values(times.selectExpr(time_bucket(times.columns[0], BUCKET_DAYS)))
+
+
 def best_rule_join(
     rows: DataFrame,
     rules: DataFrame,
@@ -18,12 +25,14 @@ def best_rule_join(
     threshold: str,
     prefer: Sequence[Column | str] = (),
     over_eligible: Mapping[str, Column] | None = None,
+    heavy: Heavy = None,
 ) -> DataFrame:
     """Add to each row the columns of its eligible rule with the highest threshold, or nulls.
 
     A rule is eligible from ``valid_from`` up to ``valid_to`` for amounts of at least
     ``threshold``. Among equal thresholds the last in the order ``prefer`` wins. ``over_eligible``
-    names aggregates to compute over all of a row's eligible rules.
+    names aggregates to compute over all of a row's eligible rules. For rules too many to broadcast,
+    give the rows' `heavy_periods`, to have them divided between tasks.
 
     The winner is worked out on the rules alone, for every cell of time and amount in which it
     cannot change. A row lies in at most one cell, so rows are neither multiplied nor regrouped.
@@ -35,13 +44,16 @@ def best_rule_join(
         .withColumns({"_ceiling": F.lead(threshold).over(ladder), **summaries})
         .where(covers(threshold, "_ceiling", threshold))
     )
+    rows = rows.withColumn(BUCKET, F.expr(time_bucket(at, BUCKET_DAYS)))
+    rows, cells, salt = with_salt(rows, cells, BUCKET, heavy, spread_by=[at, amount])
+    aliases = {key: f"_cell{key}" for key in (BUCKET, *salt)}
     in_cell = [
-        f"{time_bucket(at, BUCKET_DAYS)} = {BUCKET}",
+        *[f"{key} = {alias}" for key, alias in aliases.items()],
         covers("_from", "_to", at),
         covers(threshold, "_ceiling", amount),
     ]
-    ruled = rows.join(cells, F.expr(" AND ".join(in_cell)), "left")
-    return ruled.drop(BUCKET, "_from", "_to", "_ceiling")
+    ruled = rows.join(cells.withColumnsRenamed(aliases), F.expr(" AND ".join(in_cell)), "left")
+    return ruled.drop(*aliases, *aliases.values(), "_from", "_to", "_ceiling")
 
 
 def _rules_in_force(rules: DataFrame) -> DataFrame:

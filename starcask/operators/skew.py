@@ -1,17 +1,20 @@
 """Learning from a sample how to partition rows: how many there are, and which keys are heavy."""
 
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcask.session import shuffle_width
+from starcask.sources.folders import materialize
 
+# A value is heavy from this many rows and this share of all rows on. The share is a fifth of the
+# smallest partition's, and no more than a million values can have it, so they can be broadcast.
 HEAVY_ROWS = 50_000
-MAX_HEAVY_VALUES = 1_000
+HEAVY_SHARE = 1e-6
 MIN_PARTITION_ROWS = 200_000
 MAX_PARTITION_ROWS = 2_000_000
 MAX_PARTITIONS = 200_000
@@ -21,29 +24,28 @@ _HITS_AT_THRESHOLD = 50
 # A heavy value is cut into pieces well below the threshold, so that they spread evenly.
 _HITS_PER_PIECE = 5
 
-# Heavy values, of which null can be one, each with the number of pieces to cut its rows into.
-Heavy = Mapping[object, int]
+# Each heavy ``value``, of which null can be one, with the number of ``pieces`` to cut its rows into.
+# None if there is none.
+Heavy = DataFrame | None
 
 
 class KeySample(NamedTuple):
     """What a sample tells of some key columns. Use it to choose a plan, never to decide a result.
 
     Attributes:
-        heavy: Per column, the values, null included, that are on about `HEAVY_ROWS` rows or more.
-        complete: Whether those are all such values, and not just the `MAX_HEAVY_VALUES` heaviest.
+        heavy: All `Heavy` values of each column that has any.
         rows: The estimated number of rows of all the columns together.
     """
 
-    heavy: Mapping[str, Heavy]
-    complete: bool
+    heavy: Mapping[str, DataFrame]
     rows: int
 
 
-NO_SAMPLE = KeySample(heavy={}, complete=False, rows=0)
+NO_SAMPLE = KeySample(heavy={}, rows=0)
 
 
 def sample_keys(keys: Mapping[str, DataFrame]) -> KeySample:
-    """Sample named frames of one column each, all in one job."""
+    """Sample named frames of one column each. Where no value is heavy, that takes one job."""
     fraction = min(1.0, _HITS_AT_THRESHOLD / HEAVY_ROWS)
     samples = [
         df.toDF("value").sample(fraction, seed=1).withColumn("name", F.lit(name))
@@ -53,17 +55,21 @@ def sample_keys(keys: Mapping[str, DataFrame]) -> KeySample:
         reduce(DataFrame.union, samples)
         .groupingSets([["name", "value"], []], "name", "value")
         .agg(F.count("*").alias("hits"))
-        .where(f"name IS NULL OR hits >= {HEAVY_ROWS * fraction}")
-        .orderBy(F.desc("hits"), "name")
-        .take(1 + MAX_HEAVY_VALUES)
     )
-    heavy, all_hits = {name: {} for name in keys}, 0
-    for name, value, hits in counts:
-        if name is None:
-            all_hits = hits
-        else:
-            heavy[name][value] = min(math.ceil(hits / _HITS_PER_PIECE), MAX_PARTITIONS)
-    return KeySample(heavy, len(counts) <= MAX_HEAVY_VALUES, round(all_hits / fraction))
+    all_hits, most_hits, *_ = [row.hits for row in counts.orderBy(F.desc("hits")).take(2)] + [0, 0]
+    threshold = max(HEAVY_ROWS * fraction, HEAVY_SHARE * all_hits)
+    heavy = {}
+    if most_hits >= threshold:
+        pieces = f"int(least(ceil(hits / {_HITS_PER_PIECE}), {MAX_PARTITIONS})) AS pieces"
+        stored = materialize(counts.where(f"name IS NOT NULL AND hits >= {threshold}"))
+        for (name,) in stored.select("name").distinct().collect():
+            heavy[name] = stored.where(F.col("name") == name).selectExpr("value", pieces)
+    return KeySample(heavy, round(all_hits / fraction))
+
+
+def heavy_values(keys: DataFrame) -> Heavy:
+    """The heavy values of a frame of one column."""
+    return sample_keys({"key": keys}).heavy.get("key")
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
@@ -74,11 +80,3 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     needed = min(math.ceil(rows / MAX_PARTITION_ROWS), MAX_PARTITIONS)
     worthwhile = max(rows // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
     return max(needed, min(shuffle_width(spark), worthwhile))
-
-
-def is_among(column: str, values: Collection) -> Column:
-    """Whether the column has one of the values, of which null can be one. Never null itself."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    if None in values:
-        return F.col(column).isNull() | listed
-    return F.col(column).isNotNull() & listed

@@ -11,6 +11,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcask.operators.joins import with_salt
+from starcask.operators.skew import Heavy
+
 BUCKET = "_bucket"
 
 # Times outside these days share the first or last bucket. They still join exactly, and an
@@ -82,12 +85,15 @@ def as_of_join(
     keys: Sequence[str],
     at: str,
     undated_takes_latest: bool = False,
+    heavy: Heavy = None,
 ) -> DataFrame:
     """Add the version, out of `validity_ranges`, that is in force at ``at``.
 
     No row is lost or multiplied. A row without a time gets no version, or else the current one.
+    Rows with one of the first key's ``heavy`` values are divided between tasks.
     """
+    rows, ranges, salt = with_salt(rows, ranges, keys[0], heavy, spread_by=[at])
     moment = f"CAST({at} AS timestamp_ntz)"
     if undated_takes_latest:
         moment = f"coalesce({moment}, {_END_OF_TIME})"
-    return interval_join(rows, ranges, keys, moment).drop("valid_to")
+    return interval_join(rows, ranges, [*keys, *salt], moment).drop("valid_to", *salt)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starcask.errors import BrokenWarehouse
 from starcask.functions.dates import UNKNOWN_DATE, date_literal
-from starcask.layers.billing import Routes, complete_only
+from starcask.functions.measures import sums
+from starcask.layers.billing import IS_COMPLETE, Routes, complete_only, merge_legacy_rows
 from starcask.layers.policy import Policy
 from starcask.layers.products import price_ranges
 from starcask.layers.sales import with_customer_age, with_employee_age
@@ -17,6 +18,7 @@ from starcask.layers.staged import Staged
 from starcask.operators.dimensions import UNKNOWN_KEY
 from starcask.operators.joins import broadcast_if_small
 from starcask.operators.ordering import hash_partition, number_counted_rows, number_rows
+from starcask.operators.rows import union_all
 from starcask.operators.skew import partitions_for
 from starcask.operators.temporal import as_of_join
 from starcask.sources.folders import materialize
@@ -25,30 +27,52 @@ YEAR_COLUMNS = ("customer_age", "employee_age", "employee_tenure")
 
 
 class LineCount(NamedTuple):
-    """What the sales fact must hold, counted from the unified lines.
+    """What the sales fact must hold, counted from the billing rows.
 
     Attributes:
         lines: The number of all lines.
         quantity: Their total quantity.
         per_partition: The number of lines in each partition of the ordinary invoices.
+        years: Years of dated sales, among them the first and the last.
     """
 
     lines: int
     quantity: int
     per_partition: list[int]
+    years: set[int]
 
 
 def count_lines(staged: Staged) -> LineCount:
-    """Count the lines once, both to number the fact's rows and to check them afterwards."""
-    billing, complete = staged.billing, staged.policy.drop_incomplete_lines
-    lines = staged.complete_lines() if complete else staged.unified_lines()
-    partition = F.when(~billing.is_heavy(), hash_partition("billing_id", billing.partitions))
-    tallies = lines.groupBy(partition).agg(F.count("*"), F.sum("quantity")).collect()
-    sizes = Counter({number: size for number, size, _ in tallies})
+    """Count the lines once, both to number the fact's rows and to check them afterwards.
+
+    An invoice has as many lines as its headers times its details, so the two are tallied and not
+    joined. The count thus owes nothing to the join that it checks.
+    """
+    billing = staged.billing
+    kept = IS_COMPLETE if staged.policy.drop_incomplete_lines else "true"
+    measures = f"int({kept}) AS lines", f"IF({kept}, quantity, 0) AS quantity"
+    year = f"year(nullif(date(billed_at), DATE '{UNKNOWN_DATE}'))"
+    years = f"{year} AS first", f"{year} AS last"
+    totals = *sums("lines", "quantity"), F.min("first").alias("first"), F.max("last").alias("last")
+    headers = billing.headers.selectExpr("billing_id", "1 AS headers", *years)
+    current = (
+        union_all([headers, billing.details.selectExpr("billing_id", *measures)])
+        .where("billing_id IS NOT NULL")
+        .groupBy("billing_id")
+        .agg(*totals, *sums("headers"))
+        .dropna(subset=["headers", "lines"])
+        .withColumns({name: F.col(name) * F.col("headers") for name in ("lines", "quantity")})
+    )
+    legacy = merge_legacy_rows(billing.legacy).selectExpr("billing_id", *measures, *years)
+    partition = F.when(~F.col("is_heavy"), hash_partition("billing_id", billing.partitions))
+    invoices = billing.mark_heavy(union_all([current, legacy]))
+    tallies = invoices.groupBy(partition.alias("number")).agg(*totals).collect()
+    sizes = Counter({tally.number: tally.lines for tally in tallies})
     return LineCount(
         lines=sizes.total(),
-        quantity=sum(quantity or 0 for _, _, quantity in tallies),
+        quantity=sum(tally.quantity or 0 for tally in tallies),
         per_partition=[sizes[number] for number in range(billing.partitions)],
+        years={year for tally in tallies for year in (tally.first, tally.last)} - {None},
     )
 
 
@@ -131,8 +155,7 @@ def sales_fact(
         price_ranges(_versions(dim_product)),
     )
     sizes = counted.per_partition
-    if ordinary is not None:
-        ordinary = number_counted_rows(ordinary, "sale_sk", "invoice_id", sizes, first_key)
+    ordinary = number_counted_rows(ordinary, "sale_sk", "invoice_id", sizes, first_key)
     if heavy is not None:
         heavy = number_rows(heavy, "sale_sk", first_key + sum(sizes))
     return Routes(ordinary, heavy).united().withColumn("sale_year", F.year("date_sk"))

@@ -1,17 +1,19 @@
 """The cleaning layers as named views, so that analysts can query any of them in SQL."""
 
-from collections.abc import Container, Iterable
+from collections.abc import Callable, Container, Mapping
 from functools import partial
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcask.layers.employees import screen_employees
-from starcask.layers.staged import BILLING_TABLES, Staged
+from starcask.layers.staged import Staged
 from starcask.layers.stock import screen_stock
 from starcask.operators.joins import lookup
 from starcask.operators.rows import strip_padding, union_all
 from starcask.plans.dimensions import age_band_dimension
+from starcask.plans.star import PRIMARY_KEYS, as_declared
 from starcask.session import run_together
 from starcask.sources.catalog import POINTER, declare_switchable_table, switch_table
 from starcask.sources.folders import scratch_folder
@@ -19,8 +21,17 @@ from starcask.sources.schemas import SOURCE_SCHEMAS
 from starcask.sources.store import Store
 
 STAGING_DATABASE = "starcask_staging"
+VIEWED_TABLES = tuple(name for name in SOURCE_SCHEMAS if name != "holidays")
 
-VIEWS = {
+Views = Mapping[str, Callable[[Staged], DataFrame]]
+
+
+def _members(rows: DataFrame, dimension: str) -> DataFrame:
+    return as_declared(rows, dimension).drop(PRIMARY_KEYS[dimension], "is_primary")
+
+
+# The steps from the sources to the discounted sale lines.
+LAYER_VIEWS = {
     "clean_customer_master": lambda staged: staged.customers,
     "unify_billing_lines": Staged.unified_lines,
     "complete_billing_lines": Staged.complete_lines,
@@ -28,26 +39,30 @@ VIEWS = {
     "age_billing_lines": Staged.aged_lines,
     "discount_billing_lines": Staged.discounted_lines,
 }
-FURTHER_VIEWS = {
+# What the warehouse's tables are loaded from, before it has any surrogate keys.
+WAREHOUSE_VIEWS = {
+    "geography_master": lambda staged: _members(strip_padding(staged["regions"]), "dim_geography"),
+    "employee_master": lambda staged: _members(
+        screen_employees(staged["employees"]).accepted, "dim_employee"
+    ),
+    "product_versions": lambda staged: _members(
+        lookup(staged["prices"], staged.catalog, "product_id"), "dim_product"
+    ),
+    "age_bands": lambda staged: age_band_dimension(staged.spark).withColumnRenamed(
+        "age_band_sk", "age_band"
+    ),
+    "stock_readings": lambda staged: screen_stock(staged["stock"]).accepted.withColumnRenamed(
+        "date_sk", "read_on"
+    ),
+    "final_sales": Staged.final_lines,
+}
+VIEWS = {
+    **LAYER_VIEWS,
+    **WAREHOUSE_VIEWS,
     "united_customers": lambda staged: staged.raw_customers,
-    "employee_master": lambda staged: screen_employees(staged["employees"]).accepted,
     "product_catalog": lambda staged: staged.catalog,
-    "product_versions": lambda staged: lookup(staged["prices"], staged.catalog, "product_id"),
     "price_ranges": lambda staged: staged.price_ranges,
-    "geography": lambda staged: strip_padding(staged["regions"]),
-    "age_bands": lambda staged: age_band_dimension(staged.spark),
-    "stock_readings": lambda staged: screen_stock(staged["stock"]).accepted,
-    "full_billing_lines": lambda staged: staged.discounted_lines(staged.with_ages),
 }
-VIEWED_TABLES = (
-    *BILLING_TABLES,
-    "prices",
-    "products",
-    "discounts",
-    "customers_retail",
-    "customers_wholesale",
-    "employees",
-)
 
 
 def show_tables(store: Store) -> None:
@@ -64,7 +79,7 @@ def show_layers(spark: SparkSession, staging_dir: str, only: Container[str] | No
     """
     staged = Staged.open(spark, staging_dir)
     sources = {name: itemgetter(name) for name in SOURCE_SCHEMAS}
-    for name, layer in (sources | VIEWS | FURTHER_VIEWS).items():
+    for name, layer in (sources | VIEWS).items():
         if only is None or name in only:
             layer(staged).createOrReplaceTempView(name)
 
@@ -76,26 +91,32 @@ def declare_staging_tables(staging: Store, database: str = STAGING_DATABASE) ->
 
 
 def show_staged_rows(
-    staging: Store, names: Iterable[str] = VIEWED_TABLES, database: str = STAGING_DATABASE
+    staging: Store, database: str = STAGING_DATABASE, views: Views = VIEWS
 ) -> None:
-    """After a load, point the catalog tables at the new rows. The views follow by themselves."""
-    for name in names:
-        switch_table(staging, database, name)
+    """After a load, point the catalog tables at the new rows, which all views then show.
 
+    The ``views`` are also planned anew, for the sizes and heavy keys of those rows.
+    """
+    for name in VIEWED_TABLES:
+        switch_table(staging, database, name)
+    define_views(staging.spark, database, views)
 
-def define_views(spark: SparkSession, database: str = STAGING_DATABASE) -> None:
-    """Create or replace the session's `VIEWS`. They hold no rows and run the jobs' own rules."""
 
-    def read(name: str) -> DataFrame:
-        return spark.table(f"{database}.{name}").drop(POINTER)
+def define_views(
+    spark: SparkSession, database: str = STAGING_DATABASE, views: Views = VIEWS
+) -> None:
+    """Create or replace views in the session. They hold no rows and have the jobs' own plans.
 
-    tables = Staged(spark, read, inspect=False)
-    for name, layer in VIEWS.items():
+    A plan is right for any rows, but what it broadcasts is chosen by the tables' present sizes. A
+    session should therefore call this again when another one has loaded staging.
+    """
+    tables = Staged(spark, lambda name: spark.table(f"{database}.{name}").drop(POINTER))
+    for name, layer in views.items():
         layer(tables).createOrReplaceTempView(name)
 
 
-def view_totals(spark: SparkSession) -> DataFrame:
-    """The rows and total quantity that each view shows now."""
+def publish_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the views of the cleaning layers, and give the rows and quantity that each shows."""
 
     def totals(view: str) -> DataFrame:
         quantity = "quantity" if "quantity" in spark.table(view).columns else "bigint(NULL)"
@@ -104,21 +125,47 @@ def view_totals(spark: SparkSession) -> DataFrame:
             f" sum({quantity}) AS total_quantity FROM {view}"
         )
 
-    return union_all(map(totals, VIEWS))
+    _set_up_workspace(Staged.open(spark, data_dir), "starcask_layers", LAYER_VIEWS)
+    return union_all(map(totals, LAYER_VIEWS))
 
 
-def publish_layer_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a SQL workspace with its own copy of staging, and count what each view shows.
+def publish_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the views that feed the warehouse, and give control totals for all their columns.
+
+    In a total, text counts as its length, a flag as 1 or 0 and a time as its days since 1970.
+    """
+
+    def figures(name: str, kind: str) -> Column:
+        days = F.unix_date(F.col(name).cast("date"))
+        number = {"string": F.length(name), "date": days, "timestamp_ntz": days}
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+            F.sum(number.get(kind, F.col(name)).cast("double")).alias("total"),
+        )
+
+    def totals(view: str) -> DataFrame:
+        rows = spark.table(view)
+        listed = rows.agg(F.array(*[figures(*column) for column in rows.dtypes]).alias("columns"))
+        return listed.select(F.lit(view).alias("view_name"), F.inline("columns"))
+
+    _set_up_workspace(Staged.open(spark, data_dir), "starcask_feeds", WAREHOUSE_VIEWS)
+    return union_all(map(totals, WAREHOUSE_VIEWS))
+
+
+def _set_up_workspace(source: Staged, database: str, views: Views) -> None:
+    """Give SQL users views over their own copy of staging.
 
-    The views are defined, and defined again, while the tables are still empty. The counts thus
-    prove that they can be replaced and that they follow later loads.
+    The views are defined, and defined again, while the tables are still empty, as a deployment that
+    is repeated before the first load would do.
     """
-    source, staging = Staged.open(spark, data_dir), Store(spark, scratch_folder(spark))
-    declare_staging_tables(staging)
-    define_views(spark)
-    define_views(spark)
+    spark = source.spark
+    staging = Store(spark, scratch_folder(spark))
+    declare_staging_tables(staging, database)
+    define_views(spark, database, views)
+    define_views(spark, database, views)
     loads = [partial(staging.replace, name, source[name]) for name in VIEWED_TABLES]
     with staging.transaction():
         run_together(spark, loads)
-    show_staged_rows(staging)
-    return view_totals(spark)
+    show_staged_rows(staging, database, views)

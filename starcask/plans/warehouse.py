@@ -4,7 +4,7 @@ import logging
 import threading
 from collections.abc import Mapping
 from dataclasses import asdict
-from functools import cached_property, partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ from starcask.quality.profiles import limit_violations, repeated_master_ids, req
 from starcask.session import run_together
 from starcask.sources.catalog import register_tables
 from starcask.sources.database import Database
+from starcask.sources.inline import inline_table
+from starcask.sources.schemas import INT, struct
 from starcask.sources.store import REJECTED, Store
 
 log = logging.getLogger(__name__)
@@ -47,11 +49,13 @@ class Loader:
         self._store = store
         self._stock_fact = facts.stock_fact_all_versions if all_stock_versions else facts.stock_fact
         self._locks = {name: threading.Lock() for name in (*TABLE_COLUMNS, *FINDINGS)}
+        self._count_lines, self._counting = cache(facts.count_lines), threading.Lock()
 
-    @cached_property
+    @property
     def line_count(self) -> facts.LineCount:
         """What the sales fact must hold."""
-        return facts.count_lines(self._staged)
+        with self._counting:
+            return self._count_lines(self._staged)
 
     def load(self, *names: str) -> list[DataFrame]:
         """Store tables side by side and read them back."""
@@ -96,7 +100,8 @@ class Loader:
             case "dim_age_band":
                 return dimensions.age_band_dimension(staged.spark)
             case "dim_calendar":
-                return dimensions.calendar_dimension(_fact_dates(staged), staged["holidays"])
+                dates = _fact_dates(staged, self.line_count)
+                return dimensions.calendar_dimension(dates, staged["holidays"])
             case "fact_sales":
                 return facts.sales_fact(staged, *self.load(*SALES_LOOKUPS), self.line_count)
             case "fact_stock":
@@ -110,10 +115,11 @@ def repeated_party_ids(staged: Staged) -> DataFrame:
     return repeated_master_ids(staged).where("master IN ('customer', 'employee')")
 
 
-def _fact_dates(staged: Staged) -> DataFrame:
-    """The dates that the facts will have, found without building their rows."""
-    counted = screen_stock(staged["stock"]).accepted.select("date_sk")
-    return counted.union(staged.billing.sales().selectExpr("date(billed_at)"))
+def _fact_dates(staged: Staged, counted: facts.LineCount) -> DataFrame:
+    """Dates in the first and the last year of the facts, found without building their rows."""
+    years = inline_table(staged.spark, zip(counted.years), struct(year=INT))
+    readings = screen_stock(staged["stock"]).accepted
+    return readings.select("date_sk").union(years.selectExpr("make_date(year, 12, 31)"))
 
 
 def build_star(staged: Staged, draft: Store, strict: bool = False) -> None:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starcask.functions.measures import discount_rate, exact, exact_sum
 from starcask.layers.billing import CURRENT, LEGACY
-from starcask.layers.sales import with_discounts, with_prices
 from starcask.layers.staged import Staged
 from starcask.operators.joins import broadcast_if_small, join_groups
 from starcask.sources.folders import materialize
@@ -17,13 +16,13 @@ def audit_shared_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     The numbers are found from the id columns alone, and only their rows are priced.
     """
     staged = Staged.open(spark, data_dir)
-    billing, rules = staged.billing, staged.discount_rules
+    billing = staged.billing
     in_both = billing.headers.select("billing_id").intersect(
         billing.legacy.select("billing_id").distinct()
     )
     numbers = broadcast_if_small(materialize(in_both))
     shared = billing.each(lambda rows: rows.join(numbers, "billing_id", "left_semi"))
-    lines = materialize(with_prices(shared.lines(), staged.price_ranges))
+    lines = materialize(staged.with_prices(shared.lines()))
 
     gross = exact(F.col("gross_amount"))
     is_current, is_legacy = F.col("source_system") == CURRENT, F.col("source_system") == LEGACY
@@ -35,11 +34,11 @@ def audit_shared_invoice_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(gross).cast("double").alias("invoice_total"),
     )
     totalled = join_groups(lines, invoices.where("current_lines > 0"), ["billing_id"], "inner")
-    together = with_discounts(totalled, rules).withColumnRenamed("net_amount", "net_together")
+    together = staged.with_discounts(totalled).withColumnRenamed("net_amount", "net_together")
     own_total = F.when(is_current, F.col("current_gross")).otherwise(F.col("legacy_gross"))
     apart = together.drop("discount_id", "discount_rate").withColumn("invoice_total", own_total)
     return (
-        with_discounts(apart, rules)
+        staged.with_discounts(apart)
         .groupBy(*invoices.drop("invoice_total").columns)
         .agg(
             exact_sum("net_together").cast("double").alias("net_together"),
@@ -55,7 +54,7 @@ def audit_discount_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def shortfalls(totalled: DataFrame) -> DataFrame:
         return (
-            with_discounts(totalled, staged.discount_rules, best_rate=best)
+            staged.with_discounts(totalled, best_rate=best)
             .where("best_rate > discount_rate")
             .groupBy("billing_id")
             .agg(
@@ -107,7 +106,7 @@ def audit_repeated_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     numbers = broadcast_if_small(repeated.select("billing_id"))
     affected = staged.billing.each(lambda rows: rows.join(numbers, "billing_id", "left_semi"))
     lines = affected.lines().where(F.col("source_system") == CURRENT)
-    billed = with_prices(lines, staged.price_ranges).groupBy("billing_id")
+    billed = staged.with_prices(lines).groupBy("billing_id")
     billed = billed.agg(
         F.count("*").alias("line_count"),
         exact_sum("gross_amount").cast("double").alias("gross_amount"),

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starcask.functions.dates import month_start
 from starcask.functions.measures import exact_sum
-from starcask.layers.sales import with_prices
 from starcask.layers.staged import Staged
 from starcask.operators.joins import join_groups
 from starcask.operators.rows import top_per_key
@@ -51,7 +50,7 @@ def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def invoices(lines: DataFrame) -> DataFrame:
         return (
-            with_prices(lines, staged.price_ranges)
+            staged.with_prices(lines)
             .groupBy("billing_id")
             .agg(
                 F.year(F.min("billed_at")).alias("sale_year"),

@@ -21,6 +21,11 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
     return inline_table(spark, rows, StructType.fromDDL(columns))
 
 
+def heavy_keys(spark: SparkSession, pieces: dict) -> DataFrame | None:
+    """Heavy values with their numbers of pieces, as a sample would give them."""
+    return frame(spark, "value bigint, pieces int", pieces.items()) if pieces else None
+
+
 def write_rows(file: Path, source: str, rows) -> None:
     """One Parquet file in a source's schema."""
     schema = to_arrow_schema(SOURCE_SCHEMAS[source])

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from starcask.cli import main, read_source_list
-from starcask.plans.views import FURTHER_VIEWS
+from starcask.plans.views import VIEWS
 from starcask.sources.store import Store
 from tests.comparison import rows_of
 from tests.tables import at, write_rows, write_tables
@@ -108,9 +108,9 @@ def test_a_query_takes_parameters(staging, capsys):
 
 
 def test_every_layer_can_be_queried_in_sql(spark, staging, tmp_path):
-    counts = [f"SELECT '{view}' AS view, count(*) AS n FROM {view}" for view in FURTHER_VIEWS]
+    counts = [f"SELECT '{view}' AS view, count(*) AS n FROM {view}" for view in VIEWS]
     main(["sql", " UNION ALL ".join(counts), staging, f"--output={tmp_path}/counts"])
-    expected = dict.fromkeys(FURTHER_VIEWS, 1) | {"age_bands": 6, "employee_master": 0}
+    expected = dict.fromkeys(VIEWS, 1) | {"age_bands": 6, "employee_master": 0}
     assert dict(rows_of(spark.read.parquet(f"{tmp_path}/counts"))) == expected
 
 

@@ -20,7 +20,7 @@ from starcask.operators.temporal import as_of_join, validity_ranges
 from starcask.sources.schemas import BIGINT, TEXT, struct
 from tests.brute_force import components, near_pairs
 from tests.comparison import in_order, rows_of
-from tests.tables import at, frame
+from tests.tables import at, frame, heavy_keys
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -146,6 +146,7 @@ def test_best_rule_is_the_eligible_one_with_the_highest_threshold(spark, chance,
 def test_salting_does_not_change_a_lookup(spark, chance, heavy):
     rows = [(n, chance.choice([1, 1, 2, 3, None])) for n in range(100)]
     table = frame(spark, "key int, label string", [(1, "a"), (2, "b"), (None, "never")])
+    heavy = heavy_keys(spark, heavy)
     found = lookup(frame(spark, "id int, key int", rows), table, "key", heavy, spread_by=["id"])
     assert rows_of(found) == [(n, key, {1: "a", 2: "b"}.get(key)) for n, key in rows]
 
@@ -163,6 +164,7 @@ def test_salting_does_not_change_a_join(spark, chance, heavy):
     left, right = ([(chance.choice([1, 2, 3, None]), n % 7) for n in range(40)] for _ in "ab")
     sides = frame(spark, "key int, a int", left), frame(spark, "key int, b int", right)
     expected = [(key, a, b) for key, a in left for other, b in right if key and key == other]
+    heavy = [heavy_keys(spark, side) for side in heavy]
     assert rows_of(salted_join(*sides, "key", *heavy, spread_by=["a", "b"])) == sorted(expected)
 
 

@@ -8,11 +8,12 @@ from starcask.layers import staged as staged_module
 from starcask.layers.staged import Staged
 from starcask.operators import ordering, skew
 from starcask.operators.joins import broadcast_if_small, lookup, salted_join
-from starcask.plans import facts, trial_loads
+from starcask.plans import facts, trial_loads, views
 from starcask.plans.warehouse import SALES_LOOKUPS, Loader
 from starcask.reports.periods import sales_calendar_rollup
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
+from tests.tables import at, heavy_keys, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -42,6 +43,58 @@ def test_billing_rows_are_shuffled_once_on_their_way_to_the_final_layer(spark, s
     assert plan.count("BroadcastHashJoin") == 3
 
 
+def test_the_views_have_the_plan_of_the_queries(spark, sample_dir, tmp_path):
+    source, staging = Staged.open(spark, sample_dir), Store(spark, str(tmp_path))
+    for name in views.VIEWED_TABLES:
+        staging.replace(name, source[name])
+    views.declare_staging_tables(staging, "planned")
+    views.show_staged_rows(staging, "planned", views.LAYER_VIEWS)
+    plan = final_plan(spark.sql("SELECT * FROM discount_billing_lines"))
+    assert plan.count("Exchange hashpartitioning(billing_id") == 3
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, 3)
+    assert plan.count("planned.billing_detail[") == 1
+
+
+def test_ordinary_invoices_keep_their_route_among_many_heavy_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 3)
+    headers = [(number, "N", 1, None, 1, 1) for number in range(3_000)]
+    details = [(number, 1, 1) for number in range(3_000) for _ in range(1 + 3 * (number % 2))]
+    legacy = [(1, -1, None, 1, 1, 1, 1, "N")]
+    folder = write_tables(tmp_path, billing=headers, billing_detail=details, billing_legacy=legacy)
+    staged = Staged.open(spark, folder)
+    ordinary, heavy = staged.discounted_routes()
+    assert (ordinary.count(), heavy.count()) == (1_501, 6_000)
+    assert staged.billing.sample.heavy["details"].count() == 1_500
+    plan = final_plan(ordinary)
+    assert (plan.count("REPARTITION_BY_NUM"), plan.count("SortMergeJoin")) == (3, 1)
+
+
+def test_one_product_and_day_are_spread_when_masters_are_shuffled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 50)
+    monkeypatch.setattr(staged_module, "is_small", lambda *_: False)
+    day = at("2020-01-01")
+    folder = write_tables(
+        tmp_path,
+        billing_legacy=[(n, n, day.replace(microsecond=n), 1, 1, 7, 1, "N") for n in range(4_000)],
+        prices=[(7, day, 2.0)],
+        products=[("07", "Cola", "2 liter")],
+        discounts=[(1, day, None, 1.0, 50)],
+    )
+    staged = Staged.open(spark, folder)
+    layers = staged.priced_lines(), staged.measured_lines(), staged.discounted_lines()
+    for lines, joined in zip(layers, ["gross_amount / 2", "liters / 2", "net_amount"]):
+        sums = lines.groupBy(F.spark_partition_id()).agg(F.expr(f"sum({joined})")).collect()
+        assert sum(row[1] for row in sums) == 4_000 and max(row[1] for row in sums) < 800
+
+
+def test_lines_are_counted_without_joining_headers_and_details(spark, odd_dir, monkeypatch):
+    lines = run_sql(odd_dir, STATEMENTS["unify_billing_lines"]).to_pylist()
+    monkeypatch.setattr("starcask.layers.billing.assemble_lines", None)
+    counted = facts.count_lines(Staged.open(spark, odd_dir))
+    assert counted[:2] == (len(lines), sum(line["quantity"] or 0 for line in lines))
+    assert (min(counted.years), max(counted.years)) == (1989, 2021)
+
+
 def test_a_traced_invoice_is_filtered_in_the_scans(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = queries.trace_invoice(spark, sample_dir, 5)._jdf.queryExecution().sparkPlan().toString()
@@ -60,8 +113,9 @@ def test_heavy_values_and_the_row_count_are_found_in_a_sample(skewed, monkeypatc
     keys = skewed.selectExpr("id", "key", "nullif(key, 7) AS gappy")
     sample = skew.sample_keys({name: keys.select(name) for name in keys.columns})
     pieces = pytest.approx(30, rel=0.3)
-    assert sample.heavy == {"id": {}, "key": {7: pieces}, "gappy": {None: pieces}}
-    assert sample.complete and sample.rows == pytest.approx(3 * 90_000, rel=0.2)
+    heavy = {name: dict(values.collect()) for name, values in sample.heavy.items()}
+    assert heavy == {"key": {7: pieces}, "gappy": {None: pieces}}
+    assert sample.rows == pytest.approx(3 * 90_000, rel=0.2)
 
 
 def test_the_partitions_of_invoices_follow_their_size(spark, sample_dir, settings, monkeypatch):
@@ -86,13 +140,15 @@ def test_numbering_the_sales_fact_costs_no_shuffle_and_no_copy(spark, sample_dir
 def test_salt_spreads_a_heavy_key(spark, skewed):
     table = spark.range(1000).selectExpr("id AS key", "id AS label")
     assert largest_share(lookup(skewed, table, "key")) > 0.33
-    assert largest_share(lookup(skewed, table, "key", {7: 1_024}, spread_by=["id"])) < 0.16
+    heavy = heavy_keys(spark, {7: 1_024})
+    assert largest_share(lookup(skewed, table, "key", heavy, spread_by=["id"])) < 0.16
 
 
 def test_salt_spreads_identical_rows_on_either_side_of_a_join(spark, skewed):
     copies, table = skewed.select("key"), spark.range(90_000).toDF("key")
-    assert largest_share(salted_join(copies, table, "key", heavy_left={7: 1_024})) < 0.25
-    assert largest_share(salted_join(table, copies, "key", heavy_right={7: 1_024})) < 0.25
+    heavy = heavy_keys(spark, {7: 1_024})
+    assert largest_share(salted_join(copies, table, "key", heavy_left=heavy)) < 0.25
+    assert largest_share(salted_join(table, copies, "key", heavy_right=heavy)) < 0.25
 
 
 def test_a_lookup_in_an_aggregate_can_be_split_at_run_time(skewed, settings):
@@ -112,10 +168,9 @@ def test_copies_are_numbered_by_several_tasks(skewed):
     assert max(size for _, size in sizes) < 0.2 * 90_000
 
 
-@pytest.fixture(params=[1_000, 2], ids=["listed", "too many to list"])
+@pytest.fixture(params=[8, 1], ids=["some heavy", "all heavy"])
 def heavy_keys_and_large_masters(request, monkeypatch):
-    monkeypatch.setattr(skew, "HEAVY_ROWS", 8)
-    monkeypatch.setattr(skew, "MAX_HEAVY_VALUES", request.param)
+    monkeypatch.setattr(skew, "HEAVY_ROWS", request.param)
     monkeypatch.setattr(staged_module, "is_small", lambda *_: False)
     monkeypatch.setattr("starcask.operators.joins.is_small", lambda *_: False)
 

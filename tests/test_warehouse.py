@@ -159,8 +159,8 @@ def test_strict_modes_refuse_dirty_sources(spark, odd_dir, example_dir, tmp_path
 
 def test_a_stopped_build_resumes_with_its_dimensions(spark, odd_dir, odd_warehouse, tmp_path):
     staged, folder = Staged.open(spark, odd_dir), str(tmp_path)
-    failing = F.expr("IF(quantity = 100, raise_error('stop'), quantity)")
-    details = staged["billing_detail"].withColumn("quantity", failing)
+    failing = F.expr("IF(quantity = 100, raise_error('stop'), product_id)")
+    details = staged["billing_detail"].withColumn("product_id", failing)
     broken = staged.replacing(billing_detail=details)
     with pytest.raises(PySparkException):
         build_star(broken, Store(spark, folder).draft(build_inputs(staged)))
@@ -199,10 +199,13 @@ def test_views_follow_each_load_of_staging(spark, example_dir, odd_dir, tmp_path
     for data_dir in (example_dir, odd_dir):
         for name in views.VIEWED_TABLES:
             staging.replace(name, Staged.open(spark, data_dir)[name])
-        views.show_staged_rows(staging, database="viewed")
-        for view in views.VIEWS:
+        # No view is planned anew here, so they follow by themselves.
+        views.show_staged_rows(staging, "viewed", views={})
+        for view in views.LAYER_VIEWS:
             shown = spark.sql(f"SELECT * FROM {view}")
             assert_same_table(shown, run_sql(data_dir, STATEMENTS[view]))
+        final = spark.sql("SELECT * FROM final_sales")
+        assert_same_table(final, run_sql(data_dir, STATEMENTS["full_sale_lines"]))
 
 
 def test_every_source_column_is_profiled(spark, odd_dir):
