@@ -13,7 +13,6 @@ from collections.abc import Iterable, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starcask.llm.documents import over_texts, with_fields
 from starcask.llm.license_texts import LICENSE_TEMPLATES
