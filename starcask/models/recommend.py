@@ -66,10 +66,11 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
 def _with_taste(customers: DataFrame) -> DataFrame:
     """Cluster customers by the products that they own, the rare ones counting most."""
-    if customers.isEmpty():
+    products = customers.select(F.explode("owned")).distinct().count()
+    if not products:
         return customers.withColumn("taste", F.lit(0))
     steps = [
-        CountVectorizer(inputCol="terms", outputCol="counts"),
+        CountVectorizer(vocabSize=products, inputCol="terms", outputCol="counts"),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=TASTES, seed=1, maxIter=15, tol=0.01, predictionCol="taste"),

@@ -58,14 +58,16 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """
     growing = baskets.withColumn("itemset", F.slice("items", 1, 0))
     levels = []
-    while not levels or not levels[-1].isEmpty():
+    while not levels or not growing.isEmpty():
         grown = growing.select("*", F.posexplode("items").alias("place", "item")).select(
             F.array_append("itemset", F.col("item")).alias("itemset"), "items", "place", "baskets"
         )
         counts = grown.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
-        growing = grown.join(broadcast_if_small(levels[-1]), "itemset", "left_semi").select(
-            "itemset", _later_items().alias("items"), "baskets"
+        growing = materialize(
+            grown.join(broadcast_if_small(levels[-1]), "itemset", "left_semi")
+            .select("itemset", _later_items().alias("items"), "baskets")
+            .where(F.size("items") > 0)
         )
     return union_all(levels)
 

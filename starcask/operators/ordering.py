@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starcask.operators.joins import join_groups
+from starcask.operators.joins import broadcast_if_small, join_groups
 from starcask.sources.folders import materialize
 from starcask.sources.inline import inline_table
 from starcask.sources.schemas import BIGINT, INT, struct
@@ -56,7 +56,8 @@ def number_counted_rows(
 def number_within(df: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1."""
     numbered = number_rows(df, name, order=[*keys, *order])
-    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    firsts = materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
+    firsts = broadcast_if_small(firsts)
     position = F.col(name) - F.col("_first") + 1
     return join_groups(numbered, firsts, keys).withColumn(name, position).drop("_first")
 
@@ -126,6 +127,23 @@ def fill_from_neighbours(
     )
 
 
+def with_preceding(
+    df: DataFrame, keys: Sequence[str], order: Order, value: str, count: int
+) -> DataFrame:
+    """Add ``preceding``: the non-null values of the ``count`` rows before each row in its group."""
+    numbered = number_rows(df, "_position", start=0, order=[*keys, *order])
+    # The last rows of a slice are lent to the next one.
+    own = F.expr(f"_position DIV {SMALL_SLICE}")
+    slices = F.sequence(own, F.expr(f"(_position + {count}) DIV {SMALL_SLICE}"))
+    before = Window.partitionBy("_slice", *keys).orderBy("_position").rowsBetween(-count, -1)
+    return (
+        numbered.withColumn("_slice", F.explode(slices))
+        .withColumn("preceding", F.collect_list(value).over(before))
+        .where(F.col("_slice") == own)
+        .drop("_position", "_slice")
+    )
+
+
 def _so_far(keys: Sequence[str], order: Column, through: int = Window.currentRow) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, through)
 

@@ -10,7 +10,7 @@ from starcask.functions.dates import UNKNOWN_DATE, date_literal, semester
 from starcask.layers.customers import AGE_BANDS, UNKNOWN, customer_precedence, places_by_zipcode
 from starcask.layers.employees import employee_precedence
 from starcask.operators.dimensions import FIRST_KEY, UNKNOWN_KEY, mark_primary, with_member
-from starcask.operators.joins import lookup
+from starcask.operators.joins import broadcast_if_small, lookup
 from starcask.operators.ordering import number_rows
 from starcask.operators.rows import nulls_last, strip_padding
 from starcask.sources.inline import inline_table
@@ -59,7 +59,7 @@ def number_customers(customers: DataFrame, first_key: int = FIRST_KEY) -> DataFr
 
 def customer_dimension(numbered: DataFrame, geography: DataFrame) -> DataFrame:
     """The rows of `number_customers`, linked to the place of their zip code if there is one."""
-    places = places_by_zipcode(geography).select("zipcode", "geography_sk")
+    places = places_by_zipcode(broadcast_if_small(geography)).select("zipcode", "geography_sk")
     members = lookup(mark_primary(numbered, "customer_id", "customer_sk"), places, "zipcode")
     return with_member(members.drop("zipcode"), UNKNOWN_CUSTOMER)
 

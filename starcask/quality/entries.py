@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcask.layers.billing import CURRENT, LEGACY, LINE_COLUMNS
 from starcask.layers.staged import Staged
 from starcask.operators.joins import broadcast_if_small, lookup
-from starcask.operators.ordering import fill_from_neighbours, number_rows
+from starcask.operators.ordering import fill_from_neighbours, with_preceding
 from starcask.operators.rows import first_per_key, union_all, union_tagged
 from starcask.sources.folders import materialize
 
@@ -37,19 +37,22 @@ def estimate_missing_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def audit_late_invoices(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Invoices dated more than some days before the dated invoice that was entered just earlier.
+def audit_late_invoices(
+    spark: SparkSession, data_dir: str, days: int = 30, neighbours: int = 25
+) -> DataFrame:
+    """Invoices dated more than some days before the time at which they must have been entered.
 
-    Numbers are given in order of entry, so these came late and changed periods already reported.
+    Numbers are given in order of entry, so ``expected_at`` is the median time of the dated invoices
+    just before, of which there must be three. A few late or forward-dated ones don't sway it.
     """
     dated = _invoice_times(Staged.open(spark, data_dir)).where("billed_at IS NOT NULL")
-    entered = number_rows(dated, "entry", order=["source_system", "billing_id"])
-    earlier = entered.selectExpr("source_system", "entry + 1 AS entry", "billed_at AS previous_at")
+    entered = with_preceding(dated, ["source_system"], ["billing_id"], "billed_at", neighbours)
     return (
-        entered.join(earlier, ["source_system", "entry"])
-        .withColumn("days_late", F.datediff("previous_at", "billed_at"))
+        entered.where("size(preceding) >= 3")
+        .withColumn("expected_at", F.expr("sort_array(preceding)[(size(preceding) - 1) DIV 2]"))
+        .withColumn("days_late", F.datediff("expected_at", "billed_at"))
         .where(F.col("days_late") > days)
-        .drop("entry")
+        .drop("preceding")
     )
 
 

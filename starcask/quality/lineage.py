@@ -10,7 +10,7 @@ from starcask.layers.customers import birth_dates, restored_zipcode
 from starcask.layers.employees import screen_employees
 from starcask.layers.staged import Staged
 from starcask.operators.dimensions import FIRST_KEY, UNKNOWN_KEY
-from starcask.operators.joins import lookup
+from starcask.operators.joins import broadcast_if_small, lookup
 from starcask.operators.profiling import reconcile_keys
 from starcask.operators.rows import union_all, union_tagged
 from starcask.plans.facts import keyed_sales
@@ -74,7 +74,7 @@ def audit_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         "discounted": staged.discounted_lines(),
     }
     stages = {name: lines.selectExpr("quantity", "1L AS copies") for name, lines in layers.items()}
-    versions = staged["prices"].groupBy("product_id").count()
+    versions = broadcast_if_small(staged["prices"].groupBy("product_id").count())
     stages["all_versions"] = lookup(layers["unified"], versions, "product_id").selectExpr(
         "quantity", "coalesce(count, 1) AS copies"
     )

@@ -72,6 +72,7 @@ def audit_unpriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product and cause, the sale lines that carry no revenue because they have no price."""
     staged = Staged.open(spark, data_dir)
     first_prices = staged["prices"].groupBy("product_id").agg(F.min("valid_from").alias("since"))
+    first_prices = broadcast_if_small(first_prices)
     cause = """CASE WHEN product_id IS NULL THEN 'no product'
                     WHEN price_from IS NOT NULL THEN 'empty price'
                     WHEN since IS NULL THEN 'never priced'

@@ -7,7 +7,7 @@ from starcask.functions.dates import month_start, months_apart
 from starcask.functions.measures import TOTAL_LITERS, exact_sum, sums
 from starcask.layers.customers import AGE_BANDS, UNKNOWN, places_by_zipcode, primary_customers
 from starcask.layers.staged import Staged
-from starcask.operators.joins import lookup
+from starcask.operators.joins import broadcast_if_small, lookup
 from starcask.operators.ordering import running_total
 from starcask.operators.rollups import rollup
 from starcask.operators.rows import strip_padding
@@ -23,7 +23,7 @@ def sales_territory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_customer = per_customer.agg(F.count("*").alias("line_count"), *sums("liters", "net_amount"))
     homes = lookup(
         primary_customers(staged.customers).select("customer_id", "customer_type", "zipcode"),
-        places_by_zipcode(strip_padding(staged["regions"])),
+        broadcast_if_small(places_by_zipcode(strip_padding(staged["regions"]))),
         "zipcode",
     )
     placed = (

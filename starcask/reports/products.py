@@ -89,7 +89,8 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counted are dated lines with a price and a positive quantity. For a product sold in both years,
     the volume effect values the change in units at the old mean price and the price effect is the
-    rest. Products sold in just one of the years make up the range effect.
+    rest. Products sold in just one of the years make up the range effect. A year is reported only
+    if both it and the year before have sales.
     """
     staged = Staged.open(spark, data_dir)
     lines = staged.priced_lines().where(
@@ -100,12 +101,14 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
         struct(sale_year AS year, quantity, gross_amount, 0L AS old_quantity, 0D AS old_gross),
         struct(sale_year + 1 AS year, 0L AS quantity, 0D AS gross_amount,
                quantity AS old_quantity, gross_amount AS old_gross)))"""
+    year = Window.partitionBy("sale_year")
+    most_units = [F.max(units).over(year) for units in ("quantity", "old_quantity")]
     compared = (
         _yearly_product_totals(lines, "quantity", "gross_amount")
         .selectExpr("product_id", both_roles)
         .groupBy(F.col("year").alias("sale_year"), "product_id")
         .agg(*sums("quantity", "gross_amount", "old_quantity", "old_gross"))
-        .withColumn("traded", F.max("quantity").over(Window.partitionBy("sale_year")) > 0)
+        .withColumn("traded", F.least(*most_units) > 0)
         .where("traded")
     )
     continued = F.expr("quantity > 0 AND old_quantity > 0")

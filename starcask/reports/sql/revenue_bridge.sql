@@ -16,5 +16,6 @@ SELECT coalesce(n.sale_year, o.sale_year + 1) AS sale_year,
        coalesce(sum(n.gross), 0) AS gross_amount
 FROM yearly n
 FULL JOIN yearly o ON o.product_id = n.product_id AND o.sale_year + 1 = n.sale_year
-WHERE coalesce(n.sale_year, o.sale_year + 1) IN (SELECT sale_year FROM yearly)
+WHERE coalesce(n.sale_year, o.sale_year + 1)
+    IN (SELECT sale_year FROM yearly INTERSECT SELECT sale_year + 1 FROM yearly)
 GROUP BY 1, 2

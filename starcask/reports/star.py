@@ -34,7 +34,8 @@ def summarize_sales(
     parties = {}
     if "dim_geography" in wanted:
         customers = attributes("dim_customer", "geography_sk")
-        parties["customer_sk"] = lookup(customers, attributes("dim_geography"), "geography_sk")
+        places = {"geography_sk": attributes("dim_geography")}
+        parties["customer_sk"] = balanced_lookup(customers, places, spread_by=["customer_sk"])
     for table in ("dim_customer", "dim_employee"):
         if table in wanted:
             parties[PRIMARY_KEYS[table]] = attributes(table)

@@ -1,5 +1,6 @@
 """The models' figures against brute force, and their quality on sales that they have not seen."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
@@ -164,3 +165,26 @@ def test_offers_are_bought_more_often_than_the_most_popular_products(spark, larg
     )
     bought = recommend.recommend_products(spark, large_dir).where("bought_later").count()
     assert bought > 1.15 * by_popularity
+
+
+@pytest.mark.parametrize(
+    ("model", "outcome"),
+    [(lapse.predict_customer_lapse, "lapsed"), (recommend.recommend_products, "bought_later")],
+)
+def test_the_held_out_year_changes_no_score_and_no_offer(spark, tmp_path, model, outcome):
+    last_day = at("2022-12-31")
+
+    def purchases(seed, count, days_back):
+        pick = random.Random(seed).choice
+        times = [last_day - timedelta(pick(days_back)) for _ in range(count)]
+        return [(time, pick(range(150)), 1, pick(range(30))) for time in times]
+
+    def result(seed):
+        held_out = [(last_day, 0, 1, 0), *purchases(seed, 100 * seed, range(365))]
+        sales = enumerate(purchases(0, 600, range(365, 1_400)) + held_out)
+        lines = [(number, number, *sale, 1, "N") for number, sale in sales]
+        return model(spark, write_tables(tmp_path / str(seed), billing_legacy=lines))
+
+    one, other = result(1), result(3)
+    assert one.where(outcome).count() != other.where(outcome).count()
+    assert_same_rows(rows_of(one.drop(outcome)), rows_of(other.drop(outcome)))
