@@ -18,13 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 import starcask
 from starcask.errors import LoadError
 from starcask.layers.policy import Policy
+from starcask.layers.staged import BILLING_TABLES, Staged
 from starcask.plans import staging, views, warehouse
+from starcask.plans.changes import capture_changes, change_log
+from starcask.plans.export import export_warehouse
+from starcask.plans.merges import merge_sales
 from starcask.plans.star import TABLE_COLUMNS
 from starcask.plans.updates import update_warehouse
 from starcask.quality.keys import audit_keys, require_sound_keys
 from starcask.session import build_session
 from starcask.sources.catalog import register_tables
 from starcask.sources.database import Database, Extract
+from starcask.sources.files import CheckedXml
 from starcask.sources.folders import materialize
 from starcask.sources.store import Delivery, Store
 from starcask.streaming.feeds import FEEDS, follow_inbox
@@ -51,11 +56,16 @@ def find_queries() -> dict[str, Callable]:
 
 
 def read_source_list(file: str) -> dict[str, staging.Location]:
-    """Read a JSON file that gives each source a path, or a database ``table`` or ``query``."""
+    """Read a JSON file that gives each source a path, or a database ``table`` or ``query``.
+
+    An XML source can also have a ``path`` and a ``schema_file`` to validate it against.
+    """
 
     def location(entry: str | dict) -> staging.Location:
         if isinstance(entry, str):
             return entry
+        if "schema_file" in entry:
+            return CheckedXml(entry["path"], entry["schema_file"])
         if "query" in entry:
             return Extract.of_query(_database(entry), entry["query"], entry.get("split_by"))
         return Extract(_database(entry), entry["table"], entry.get("split_by"))
@@ -118,6 +128,29 @@ def update(spark: SparkSession, options: Namespace) -> None:
     update_warehouse(spark, options.warehouse)
 
 
+def precompute(spark: SparkSession, options: Namespace) -> None:
+    """Store the sale lines in staging, for all reports to share until the next load."""
+    staging.store_sale_lines(spark, options.staging)
+
+
+def changes(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Store the rows in which staging differs from a previous load, and count them."""
+    stored = capture_changes(spark, options.previous, options.staging, options.store)
+    return change_log(stored).groupBy("table_name").count()
+
+
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Keep discounted sale lines in a store of their own, from deliveries of billing rows."""
+    masters, sources = Staged.open(spark, options.staging), read_source_list(options.sources)
+    if others := set(sources) - set(BILLING_TABLES):
+        raise LoadError(f"{', '.join(sorted(others))} cannot be merged into sale lines")
+    rows = {
+        name: staging.read_source(spark, name, sources.get(name, masters[name].limit(0)))
+        for name in BILLING_TABLES
+    }
+    merge_sales(Store(spark, options.store), Delivery(options.feed, options.number), rows, masters)
+
+
 def register(spark: SparkSession, options: Namespace) -> None:
     """Compact the warehouse's tables where needed and name them in the catalog."""
     register_tables(Store(spark, options.warehouse), options.database, TABLE_COLUMNS)
@@ -130,10 +163,10 @@ def audit(spark: SparkSession, options: Namespace) -> DataFrame:
     return report
 
 
-def export(spark: SparkSession, options: Namespace) -> None:
-    """Insert the warehouse's tables into a relational database."""
+def export(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Drop, recreate and fill the warehouse's tables in a relational database."""
     target = _database(_read_json(options.target))
-    warehouse.export_warehouse(Store(spark, options.warehouse), target)
+    return export_warehouse(Store(spark, options.warehouse), target)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -158,6 +191,13 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
     return spark.sql(options.statement)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite as one folder each table of a store that many small writes have added to."""
+    store = Store(spark, options.folder)
+    for name in list(store):
+        store.compact(name)
+
+
 def unused(spark: SparkSession, options: Namespace) -> None:
     """List the outdated folders of a store, for a retention job. Nothing is removed."""
     for folder in Store(spark, options.folder).unused_folders():
@@ -171,12 +211,13 @@ ARGUMENTS = {
     "table": {"choices": list(FEEDS), "help": "the table that the stream keeps"},
     "--sources": {"help": "JSON file of source locations"},
     "--staging": {"help": "folder of the staging tables"},
+    "--previous": {"help": "folder of an earlier load of staging"},
     "--warehouse": {"help": "folder of the warehouse"},
-    "--store": {"help": "folder of a stream's tables and checkpoint"},
+    "--store": {"help": "folder of the tables that the command keeps"},
     "--inbox": {"help": "folder in which each source has a folder of arriving Parquet files"},
     "--every": {"help": "time between batches, such as '1 minute'; else catch up and stop"},
     "--feed": {"default": "deliveries", "help": "whose numbering the delivery follows"},
-    "--number": {"type": int, "help": "the delivery's number, higher than its feed's last"},
+    "--number": {"type": int, "help": "the delivery's number, unique within its feed"},
     "--target": {"help": "JSON file with the url and properties of a database"},
     "--database": {"help": "catalog database in which to name the tables"},
     "--output": {"help": "a new folder for the result as Parquet; else it is shown"},
@@ -198,12 +239,16 @@ COMMANDS = {
     refresh: (["--sources", "--staging", "--warehouse"], ["--database", "--policy", "--strict"]),
     deliver: (["--sources", "--staging", "--number"], ["--feed", "--strict"]),
     update: (["--warehouse"], []),
+    precompute: (["--staging"], []),
+    changes: (["--previous", "--staging", "--store"], []),
+    merge: (["--sources", "--staging", "--store", "--number"], ["--feed"]),
     register: (["--warehouse", "--database"], []),
     audit: (["--warehouse"], []),
     export: (["--warehouse", "--target"], []),
     stream: (["table", "--inbox", "--store"], ["--staging", "--every"]),
     query: (["name", "--staging"], ["--set", "--output"]),
     sql: (["statement"], ["--staging", "--warehouse", "--store", "--output"]),
+    compact: (["folder"], []),
     unused: (["folder"], []),
 }
 

@@ -28,6 +28,12 @@ LINE_COLUMNS = (
 
 IS_COMPLETE = "product_id IS NOT NULL AND quantity IS NOT NULL"
 
+# Stored lines are divided by ranges of invoice numbers, so that recent ones lie together. The
+# ranges' own numbers wrap around, which bounds them whatever the invoice numbers are.
+INVOICE_RANGE = "_invoice_range"
+INVOICES_PER_RANGE = 1 << 20
+_RANGES = 1 << 16
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -54,6 +60,12 @@ def fold_region(rows: DataFrame) -> DataFrame:
     return rows.withColumn("region", F.upper(F.trim("region")))
 
 
+def with_invoice_range(rows: DataFrame) -> DataFrame:
+    """Add the `INVOICE_RANGE` of each ``billing_id``."""
+    number = f"int(pmod(billing_id DIV {INVOICES_PER_RANGE}, {_RANGES}))"
+    return rows.withColumn(INVOICE_RANGE, F.expr(number))
+
+
 def sample_invoices(**tables: DataFrame) -> KeySample:
     """Find, for each table, the invoice numbers that have too many of its rows for one task."""
     return sample_keys({name: rows.select("billing_id") for name, rows in tables.items()})

@@ -34,3 +34,10 @@ class Policy:
 
 
 STANDARD = Policy()
+# Mends the standard rules where they plainly misstate the sources.
+CORRECTED = Policy(
+    total_per_system=True,
+    keep_unknown_ages=True,
+    keep_unknown_births=True,
+    restore_zipcode_zeros=True,
+)

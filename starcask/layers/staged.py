@@ -1,7 +1,7 @@
 """The staged sources, and the layers that every job builds on."""
 
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,11 +29,13 @@ from starcask.operators.joins import (
 from starcask.operators.rules import heavy_periods
 from starcask.operators.skew import Heavy, heavy_values
 from starcask.session import run_together
-from starcask.sources.folders import Folder, materialize
+from starcask.sources.folders import Folder, listing_digest, materialize
 from starcask.sources.schemas import SOURCE_SCHEMAS
 from starcask.sources.store import Store
 
 BILLING_TABLES = ("billing", "billing_detail", "billing_legacy")
+# The table of discounted lines that staging can hold, and the note of the version that they fit.
+SALE_LINES = "sale_lines"
 
 # The most rows with which a source is broadcast. Joins by time list a price under up to 71 years
 # and cut n rules into up to n * (2n + 853) cells, so no broadcast passes four million narrow rows.
@@ -59,7 +61,8 @@ class Staged:
     Building a layer takes a quick look at the data, to learn which tables are small enough to
     broadcast and which keys are heavy. That decides the plan, never the result.
 
-    ``origin`` says from which folder, and which version of it, `open` took the tables.
+    ``origin`` gives what identifies the present content of the tables, if that is known. Given
+    the discounted ``stored_lines`` of these tables, the sales layers are scans of those.
     """
 
     def __init__(
@@ -67,11 +70,13 @@ class Staged:
         spark: SparkSession,
         read: Callable[[str], DataFrame],
         policy: Policy = STANDARD,
-        origin: Mapping[str, object] | None = None,
+        origin: Callable[[], dict] = dict,
+        stored_lines: DataFrame | None = None,
     ):
         self.spark = spark
         self.policy = policy
-        self.origin = origin or {}
+        self.origin = cache(origin)
+        self._stored_lines = stored_lines
         self._read = cache(read)
         self._is_small = cache(self._check_size)
         self._heavy = cache(self._sample_key)
@@ -81,15 +86,28 @@ class Staged:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> "Staged":
         """Open a staging store, or a folder that has a ``<table>.parquet`` for each source."""
-        store = Store(spark, data_dir)
+        return cls.of(Store(spark, data_dir), policy)
+
+    @classmethod
+    def of(cls, store: Store, policy: Policy = STANDARD) -> "Staged":
+        """The tables of an open store, with ``<table>.parquet`` in its folder for any it lacks."""
+        spark, data_dir = store.spark, store.root
 
         def read(name: str) -> DataFrame:
             if name in store:
                 return store.read(name)
             return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
-        origin = {"staging_dir": Folder(spark, data_dir).location, "staging_version": store.version}
-        return cls(spark, read, policy, origin=origin)
+        def origin() -> dict:
+            loose = [f"{name}.parquet" for name in SOURCE_SCHEMAS if name not in store]
+            return {
+                "staging_dir": Folder(spark, data_dir).location,
+                "staging_version": store.version,
+                "staging_files": listing_digest(spark, data_dir, loose),
+            }
+
+        fitting = policy == STANDARD and store.notes.get(SALE_LINES) == store.version
+        return cls(spark, read, policy, origin, store.read(SALE_LINES) if fitting else None)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
@@ -214,6 +232,8 @@ class Staged:
 
     def unified_lines(self) -> DataFrame:
         """One row per sale line of either system."""
+        if self._stored_lines is not None:
+            return self._stored_lines.select(*LINE_COLUMNS)
         return self.billing.lines()
 
     def complete_lines(self) -> DataFrame:
@@ -258,6 +278,8 @@ class Staged:
 
     def discounted_routes(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> Routes:
         """The `totalled_routes` with each line's discount and net amount."""
+        if self._stored_lines is not None and enrich is as_is and ranges is None:
+            return Routes(self._stored_lines, None)
         self.prepare_sales()
         return self.totalled_routes(enrich, ranges).each(self.with_discounts)
 

@@ -35,11 +35,16 @@ def next_key(stored: DataFrame, surrogate_key: str, first: int = FIRST_KEY) -> i
 
 
 def merge_members(
-    stored: DataFrame, extract: DataFrame, natural_key: str, surrogate_key: str
+    stored: DataFrame,
+    extract: DataFrame,
+    natural_key: str,
+    surrogate_key: str,
+    first_key: int | None = None,
 ) -> DataFrame:
     """Overwrite a dimension's attributes from an extract, each with one row per natural key.
 
-    Members keep their surrogate keys and are never dropped; new ones continue the numbering.
+    Members keep their surrogate keys and are never dropped; new ones continue the numbering, or
+    start at ``first_key`` if ``stored`` is only part of the dimension.
     ``action`` says what happened to each: 'inserted', 'updated', 'unchanged' or, if the extract
     lacks it, 'kept'.
     """
@@ -59,6 +64,6 @@ def merge_members(
     )
     is_new = F.col("action") == "inserted"
     arrivals = merged.where(is_new).drop(surrogate_key)
-    return merged.where(~is_new).unionByName(
-        number_rows(arrivals, surrogate_key, next_key(stored, surrogate_key), [natural_key])
-    )
+    first_key = first_key or next_key(stored, surrogate_key)
+    numbered = number_rows(arrivals, surrogate_key, first_key, [natural_key])
+    return merged.where(~is_new).unionByName(numbered)

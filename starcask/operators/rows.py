@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starcask.operators.joins import join_groups
 from starcask.sources.schemas import text_columns
 
 
@@ -71,16 +70,14 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def overlay(parts: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Unite parts, oldest first, keeping of each key only the rows of the last part that has it.
-
-    Without keys every row stays.
-    """
-    if len(parts) == 1 or not keys:
-        return union_all(parts)
-    rows = union_tagged(dict(enumerate(parts)), "_part")
-    newest = rows.where("_part > 0").groupBy(*keys).agg(F.max("_part").alias("_newest"))
-    outdated = F.col("_part") < F.col("_newest")
-    earlier = rows.where(F.col("_part") < len(parts) - 1)
-    kept = join_groups(earlier, newest, keys, "left_anti", outdated)
-    return kept.drop("_part").unionByName(parts[-1])
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row whose ``copies_before`` and ``copies_after`` differ. Nulls are equal."""
+    return (
+        union_tagged({False: before, True: after}, "_after")
+        .groupBy(*after.columns)
+        .agg(
+            F.count_if(~F.col("_after")).alias("copies_before"),
+            F.count_if("_after").alias("copies_after"),
+        )
+        .where("copies_before != copies_after")
+    )

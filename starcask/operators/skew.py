@@ -24,8 +24,8 @@ _HITS_AT_THRESHOLD = 50
 # A heavy value is cut into pieces well below the threshold, so that they spread evenly.
 _HITS_PER_PIECE = 5
 
-# Each heavy ``value``, of which null can be one, with the number of ``pieces`` to cut its rows into.
-# None if there is none.
+# Each heavy ``value``, of which null can be one, with the number of ``pieces`` to cut its rows
+# into. None if there is none.
 Heavy = DataFrame | None
 
 

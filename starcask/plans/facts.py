@@ -161,10 +161,14 @@ def sales_fact(
     return Routes(ordinary, heavy).united().withColumn("sale_year", F.year("date_sk"))
 
 
+def with_version(readings: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add the product version that was in force when a reading's day began."""
+    return as_of_join(readings, price_ranges(_versions(dim_product)), ["product_id"], "date_sk")
+
+
 def stock_fact(readings: DataFrame, dim_product: DataFrame, first_key: int = 1) -> DataFrame:
-    """One row per reading, keyed to the product version in force when its day began."""
-    ranges = price_ranges(_versions(dim_product))
-    keyed = as_of_join(readings, ranges, ["product_id"], "date_sk")
+    """One row per reading, keyed `with_version`."""
+    keyed = with_version(readings, dim_product)
     numbered = number_rows(keyed.select("product_sk", "date_sk", "quantity"), "stock_sk", first_key)
     return numbered.withColumn("stock_year", F.year("date_sk"))
 

@@ -1,72 +1,72 @@
-"""Which stored facts the rows of a delivery can change.
+"""Which stored sales the rows of a delivery change.
 
-``staged`` is all of staging, the delivery included, and ``arrived`` is the delivery alone. Naming
-too many facts only costs time, so the rules here err on that side where it keeps them cheap.
+``staged`` is all of staging, the delivery included. Each rule gives a column ``billing_id``, in
+which numbers can repeat.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcask.layers.products import describe_products
+from starcask.functions.measures import exact_sum
+from starcask.layers.billing import CURRENT, LEGACY
+from starcask.layers.products import price_ranges
 from starcask.layers.staged import BILLING_TABLES, Staged
-from starcask.layers.stock import screen_stock
 from starcask.operators.joins import broadcast_if_small, join_groups
-from starcask.operators.rows import union_all
+from starcask.operators.rows import union_all, union_tagged
 from starcask.operators.temporal import interval_join
 from starcask.sources.folders import materialize
 
-_BEGINNING_OF_TIME = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+
+def delivered_invoices(rows: Mapping[str, DataFrame]) -> DataFrame:
+    """The invoices with a new row in any billing table. One line changes total and discount."""
+    return union_all(rows[name].select("billing_id") for name in BILLING_TABLES)
+
+
+def invoices_with(staged: Staged, ids: DataFrame) -> DataFrame:
+    """The invoices that name one of these customers, sellers or products."""
+    (key,), ids = ids.columns, broadcast_if_small(ids)
+    naming = [staged[name] for name in BILLING_TABLES if key in staged[name].columns]
+    return union_all(rows.join(ids, key, "left_semi").select("billing_id") for rows in naming)
 
 
-def affected_invoices(staged: Staged, arrived: Staged) -> DataFrame:
-    """The ``billing_id`` of each invoice with a new row, party, product, price or discount rule.
+def new_price_ranges(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ranges of those prices that are in force in one history and were not in an earlier one.
 
-    Numbers can repeat.
+    A price that only repeats another, or loses to one of the same instant, is not among them.
     """
-    sales = union_all([staged["billing"], staged["billing_legacy"]])
-    parties = arrived.customer_ids, arrived.sellers.select("employee_id")
-    affected = [
-        *[arrived[name] for name in BILLING_TABLES],
-        *[sales.join(broadcast_if_small(ids), ids.columns, "left_semi") for ids in parties],
-        interval_join(sales, arrived.discount_rules, [], "billed_at", "left_semi"),
-        _revalued_lines(staged, arrived),
-    ]
-    return union_all(rows.select("billing_id") for rows in affected)
+    version = ["product_id", "valid_from", "price"]
+    old, new = (price_ranges(prices.select(*version)) for prices in (before, after))
+    return broadcast_if_small(materialize(join_groups(new, old, version, "left_anti")))
 
 
-def _revalued_lines(staged: Staged, arrived: Staged) -> DataFrame:
-    """All lines of a newly described product, and those that a new price may cover."""
-    described = describe_products(arrived["products"]).selectExpr(
-        "product_id", f"{_BEGINNING_OF_TIME} AS valid_from"
-    )
-    changes = materialize(
-        union_all([_new_prices(arrived), described])
-        .groupBy("product_id")
-        .agg(F.min("valid_from").alias("since"))
-    )
+def repriced_invoices(staged: Staged, ranges: DataFrame) -> DataFrame:
+    """The invoices with a line that one of the `new_price_ranges` prices."""
     # Prices mostly start today, so this leaves few headers to be joined.
-    recent = F.isnull("billed_at") | (F.col("billed_at") >= changes.agg(F.min("since")).scalar())
-    changes = broadcast_if_small(changes)
+    earliest = ranges.agg(F.min("valid_from")).scalar()
+    recent = F.isnull("billed_at") | (F.col("billed_at") >= earliest)
     candidates = staged.replacing(
         billing=staged["billing"].where(recent),
-        billing_legacy=staged["billing_legacy"].where(recent),
-        billing_detail=staged["billing_detail"].join(changes, "product_id", "left_semi"),
+        billing_legacy=staged["billing_legacy"].where(recent).join(ranges, "product_id", "semi"),
+        billing_detail=staged["billing_detail"].join(ranges, "product_id", "semi"),
     )
-    lines = candidates.unified_lines().join(changes, "product_id")
-    return lines.where("billed_at IS NULL OR billed_at >= since")
+    priced = candidates.with_prices(candidates.unified_lines(), ranges)
+    return priced.where("price_from IS NOT NULL").select("billing_id")
 
 
-def affected_readings(staged: Staged, arrived: Staged) -> DataFrame:
-    """All stock readings of each date that has a new one, or that a new price may cover."""
-    new_dates = screen_stock(arrived["stock"]).accepted.selectExpr("date_sk", "true AS has_new")
-    new_dates = broadcast_if_small(materialize(new_dates.distinct()))
-    repriced_from = _new_prices(arrived).selectExpr("date(min(valid_from))").scalar()
-    return (
-        join_groups(screen_stock(staged["stock"]).accepted, new_dates, ["date_sk"])
-        .where(F.col("has_new") | (F.col("date_sk") >= repriced_from))
-        .drop("has_new")
+def rediscounted_invoices(staged: Staged, rules: DataFrame, fact_sales: DataFrame) -> DataFrame:
+    """The invoices on which one of some new ``rules`` wins, judged by their stored totals."""
+    keys = staged.policy.invoice_keys
+    systems = {CURRENT: staged["billing"], LEGACY: staged["billing_legacy"]}
+    sales = union_tagged(systems, "source_system").select(*keys, "billed_at")
+    totals = (
+        fact_sales.withColumnRenamed("invoice_id", "billing_id")
+        .groupBy(*keys)
+        .agg(exact_sum("gross_amount").cast("double").alias("invoice_total"))
+        .where(F.col("invoice_total") >= rules.agg(F.min("total_billing")).scalar())
     )
-
-
-def _new_prices(arrived: Staged) -> DataFrame:
-    return arrived["prices"].select("product_id", "valid_from").dropna()
+    in_period = interval_join(sales, rules, [], "billed_at", "left_semi")
+    totalled = join_groups(in_period, totals, keys, "inner")
+    winners = staged.with_discounts(totalled.withColumn("gross_amount", F.col("invoice_total")))
+    return winners.join(rules, "discount_id", "left_semi").select("billing_id")

@@ -1,17 +1,17 @@
 """Incremental loads: folding new, late and corrected source rows into stored tables.
 
 Each merge takes effect in one step, so a stop leaves the earlier tables readable, and can be run
-again without harm. Merges into sale lines write only the lines that they restate.
+again without harm. Merges into sale lines rewrite only the ranges of invoices that they restate.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcask.functions.measures import exact, or_zero
-from starcask.layers.billing import LINE_COLUMNS
+from starcask.layers.billing import INVOICE_RANGE, LINE_COLUMNS, with_invoice_range
 from starcask.layers.customers import UNKNOWN, birth_dates, clean_customers
 from starcask.layers.products import price_ranges
 from starcask.layers.sales import with_customer_age, with_prices
@@ -19,9 +19,9 @@ from starcask.layers.staged import BILLING_TABLES, Staged
 from starcask.operators.dimensions import FIRST_KEY, merge_members
 from starcask.operators.joins import balanced_lookup, broadcast_if_small
 from starcask.operators.ordering import number_rows
-from starcask.operators.rows import union_all, union_tagged
+from starcask.operators.rows import union_tagged
+from starcask.plans.impact import delivered_invoices, new_price_ranges
 from starcask.session import run_together
-from starcask.sources.folders import materialize
 from starcask.sources.store import Delivery, Store
 
 CUSTOMERS = "dim_customer_current"
@@ -55,7 +55,7 @@ def store_priced_lines(store: Store, lines: DataFrame, prices: DataFrame) -> Non
     with store.transaction():
         store.replace(PRICE_HISTORY, price_ranges(prices))
         history = broadcast_if_small(store.read(PRICE_HISTORY))
-        store.replace(PRICED_LINES, with_prices(lines, history))
+        store.replace(PRICED_LINES, with_invoice_range(with_prices(lines, history)), INVOICE_RANGE)
 
 
 def merge_prices(store: Store, new_prices: DataFrame) -> DataFrame:
@@ -70,13 +70,10 @@ def merge_prices(store: Store, new_prices: DataFrame) -> DataFrame:
         all_prices = old_history.drop("valid_to").unionByName(new_prices)
         store.replace(PRICE_HISTORY, price_ranges(all_prices))
         history = store.read(PRICE_HISTORY)
-        changed = history.drop("valid_to").subtract(old_history.drop("valid_to"))
-        arrived = materialize(history.join(changed, version, "left_semi"))
-        repriced = with_prices(old_lines.select(*LINE_COLUMNS), broadcast_if_small(arrived))
+        arrived = new_price_ranges(old_history, history)
+        repriced = with_prices(old_lines.select(*LINE_COLUMNS), arrived).dropna(subset="price_from")
         # A price depends on nothing but product and time, so these identify the outdated lines.
-        store.upsert(
-            PRICED_LINES, repriced.where("price_from IS NOT NULL"), ["product_id", "billed_at"]
-        )
+        _restate(store, PRICED_LINES, repriced, ["product_id", "billed_at"])
 
     usage = (
         union_tagged({False: old_lines, True: store.read(PRICED_LINES)}, "merged")
@@ -116,9 +113,8 @@ def merge_sales(
         run_together(store.spark, appends)
         affected = masters.replacing(**{name: store.read(name) for name in BILLING_TABLES})
         if SALES in store:
-            numbers = union_all(rows[name].select("billing_id") for name in BILLING_TABLES)
-            affected = affected.narrowed(BILLING_TABLES, numbers)
-        store.upsert(SALES, affected.discounted_lines(), ["billing_id"])
+            affected = affected.narrowed(BILLING_TABLES, delivered_invoices(rows))
+        _restate(store, SALES, affected.discounted_lines(), ["billing_id"])
 
 
 def invoice_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -144,8 +140,8 @@ def store_customer_lines(
     billing = staged.billing.enrich(
         lambda rows: with_customer_age(staged.with_party(rows, listed, "customer_id"))
     )
-    lines = billing.lines().fillna({"customer_type": UNKNOWN})
-    store.replace(CUSTOMER_LINES, lines.withColumn("rekeyed", F.lit(False)))
+    lines = with_invoice_range(billing.lines().fillna({"customer_type": UNKNOWN}))
+    store.replace(CUSTOMER_LINES, lines.withColumn("rekeyed", F.lit(False)), INVOICE_RANGE)
 
 
 def rekey_customers(store: Store, customer_file: DataFrame, customer_type: str) -> None:
@@ -157,7 +153,11 @@ def rekey_customers(store: Store, customer_file: DataFrame, customer_type: str)
     listed = {"customer_id": _listed_customers(customer_file, customer_type)}
     found = balanced_lookup(unknown.select(*LINE_COLUMNS), listed, spread_by=["billing_id"])
     rekeyed = with_customer_age(found.where("customer_type IS NOT NULL"))
-    store.upsert(CUSTOMER_LINES, rekeyed.withColumn("rekeyed", F.lit(True)), ["customer_id"])
+    _restate(store, CUSTOMER_LINES, rekeyed.withColumn("rekeyed", F.lit(True)), ["customer_id"])
+
+
+def _restate(store: Store, name: str, lines: DataFrame, keys: Sequence[str]) -> None:
+    store.upsert(name, with_invoice_range(lines), keys, INVOICE_RANGE)
 
 
 def _listed_customers(customer_file: DataFrame, customer_type: str) -> DataFrame:

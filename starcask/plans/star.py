@@ -34,7 +34,7 @@ TABLE_COLUMNS = {
         stock_sk bigint, product_sk bigint, date_sk date, quantity int, stock_year int""",
 }
 
-PARTITION_COLUMNS = {"fact_sales": ["sale_year"], "fact_stock": ["stock_year"]}
+PARTITION_COLUMNS = {"fact_sales": "sale_year", "fact_stock": "stock_year"}
 
 PRIMARY_KEYS = {
     "dim_geography": "geography_sk",

@@ -7,6 +7,7 @@ way to look at a table before new sources or rules go live.
 from pyspark.sql import DataFrame, SparkSession
 
 from starcask.errors import BrokenWarehouse
+from starcask.layers.policy import CORRECTED
 from starcask.layers.staged import Staged
 from starcask.operators.joins import NARROW_BROADCAST_ROWS, balanced_lookup
 from starcask.plans.facts import require_all_lines
@@ -51,7 +52,23 @@ def load_dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales fact, with the natural ids read back through its keys."""
-    loader = _loader(Staged.open(spark, data_dir))
+    return _checked_sales(_loader(Staged.open(spark, data_dir)))
+
+
+def load_fact_sales_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact with totals per system, unknown ages null and zip code zeros restored.
+
+    The customer's ``zipcode`` and ``home_region`` are read back through the keys too.
+    """
+    loader = _loader(Staged.open(spark, data_dir, CORRECTED))
+    sales = _checked_sales(loader)
+    geography, customers = loader.load("dim_geography", "dim_customer")
+    places = geography.selectExpr("geography_sk", "zipcode", "region AS home_region")
+    homes = balanced_lookup(customers[["customer_sk", "geography_sk"]], {"geography_sk": places})
+    return balanced_lookup(sales, {"customer_sk": homes.drop("geography_sk")}, ["sale_sk"])
+
+
+def _checked_sales(loader: Loader) -> DataFrame:
     customers, employees, products = loader.prepare_sales(*SALES_LOOKUPS)
     (sales,) = loader.load("fact_sales")
     require_all_lines(sales, loader.line_count)

@@ -1,12 +1,12 @@
 """The incremental run: bringing a published warehouse up to date with deliveries to staging.
 
-A rebuild shuffles and rewrites every sale. An update only scans the history for the invoices and
-stock days that the deliveries affect, and writes those again. It ends with the rows that a rebuild
-would give, under other keys: untouched rows keep theirs, and restated ones continue the numbering.
+A rebuild shuffles and rewrites every sale. An update scans the history for the invoices and stock
+readings that the deliveries change, and rewrites only the years in which those lie. It ends with
+the rows that a rebuild would give. All stored rows keep their surrogate keys, except the lines of
+restated invoices, which have nothing to know them by and continue the numbering.
 """
 
 import logging
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +17,18 @@ from starcask.layers.employees import screen_employees
 from starcask.layers.policy import Policy
 from starcask.layers.staged import BILLING_TABLES, PARTY_SOURCES, Staged
 from starcask.layers.stock import screen_stock
-from starcask.operators.dimensions import UNKNOWN_KEY, next_key
-from starcask.operators.joins import join_groups, lookup
+from starcask.operators.dimensions import UNKNOWN_KEY, merge_members, next_key
+from starcask.operators.joins import broadcast_if_small, join_groups, lookup
+from starcask.operators.ordering import number_within
 from starcask.operators.rows import union_all
-from starcask.plans import dimensions, facts
-from starcask.plans.impact import affected_invoices, affected_readings
+from starcask.operators.temporal import interval_join
+from starcask.plans import dimensions, facts, impact
 from starcask.plans.staging import delivered_since
 from starcask.plans.star import PRIMARY_KEYS, as_declared
 from starcask.plans.warehouse import REPEATED_IDS, SALES_LOOKUPS, repeated_party_ids
 from starcask.quality.keys import audit_keys, require_sound_keys
 from starcask.session import run_together
+from starcask.sources.folders import materialize
 from starcask.sources.store import REJECTED, Store
 
 log = logging.getLogger(__name__)
@@ -50,86 +52,142 @@ def update_warehouse(spark: SparkSession, warehouse_dir: str) -> Store:
 
     staged = Staged(spark, staging.read, Policy(**warehouse.notes["policy"]))
     arrived = Staged(spark, partial(delivered_since, staging, known_version))
-
-    def apply(*steps: Callable) -> list:
-        return run_together(spark, [partial(step, warehouse, staged, arrived) for step in steps])
-
     with warehouse.transaction():
-        apply(_restate_customers, _restate_employees, _extend_products, _update_findings)
-        new_sales, new_stock = apply(_restate_sales, _restate_stock)
-        _extend_calendar(warehouse, staged["holidays"], new_sales, new_stock)
-        require_sound_keys(audit_keys(warehouse, fact_sales=new_sales, fact_stock=new_stock))
+        _Update(warehouse, staged, arrived).run()
         warehouse.note(staging_version=staging.version)
     return warehouse
 
 
-def _restate_customers(warehouse: Store, staged: Staged, arrived: Staged) -> None:
-    """Load anew all rows of the delivered ids, since their primary row may change."""
-    ids = arrived.customer_ids
-    if not ids.isEmpty():
-        numbered = dimensions.number_customers(
-            staged.narrowed(PARTY_SOURCES["customer_id"], ids).customers,
-            next_key(warehouse.read("dim_customer"), "customer_sk"),
-        )
-        rows = dimensions.customer_dimension(numbered, warehouse.read("dim_geography"))
-        _swap_members(warehouse, "dim_customer", ids, rows)
-
-
-def _restate_employees(warehouse: Store, staged: Staged, arrived: Staged) -> None:
-    """As `_restate_customers`."""
-    ids = arrived.sellers.select("employee_id")
-    if not ids.isEmpty():
-        rows = dimensions.employee_dimension(
-            screen_employees(staged["employees"]).accepted.join(ids, "employee_id", "left_semi"),
-            next_key(warehouse.read("dim_employee"), "employee_sk"),
-        )
-        _swap_members(warehouse, "dim_employee", ids, rows)
-
-
-def _swap_members(warehouse: Store, table: str, ids: DataFrame, rows: DataFrame) -> None:
-    """Put rows, the unknown member among them, in place of a dimension's rows of some ids."""
-    known = warehouse.read(table).where(F.col(PRIMARY_KEYS[table]) != UNKNOWN_KEY)
-    others = join_groups(known, ids.distinct(), ids.columns, "left_anti")
-    warehouse.replace(table, others.union(as_declared(rows, table)))
-
-
-def _extend_products(warehouse: Store, staged: Staged, arrived: Staged) -> None:
-    """Add a version for each new price, and describe the older ones by the present catalog."""
-    stored, prices = warehouse.read("dim_product"), arrived["prices"]
-    older = lookup(stored.select("product_sk", *prices.columns), staged.catalog, "product_id")
-    newer = dimensions.product_dimension(prices, staged.catalog, next_key(stored, "product_sk"))
-    warehouse.replace("dim_product", as_declared(older.unionByName(newer), "dim_product"))
-
-
-def _update_findings(warehouse: Store, staged: Staged, arrived: Staged) -> None:
-    warehouse.replace(REPEATED_IDS, repeated_party_ids(staged))
-    warehouse.append("dim_employee" + REJECTED, screen_employees(arrived["employees"]).rejected)
-    warehouse.append("fact_stock" + REJECTED, screen_stock(arrived["stock"]).rejected)
-
-
-def _restate_sales(warehouse: Store, staged: Staged, arrived: Staged) -> DataFrame:
-    """Replace the fact rows of the affected invoices, check them and give them as stored."""
-    affected = staged.narrowed(BILLING_TABLES, affected_invoices(staged, arrived))
-    counted = facts.count_lines(affected)
-    first_key = next_key(warehouse.read("fact_sales"), "sale_sk", first=1)
-    rows = facts.sales_fact(affected, *map(warehouse.read, SALES_LOOKUPS), counted, first_key)
-    warehouse.upsert("fact_sales", rows, ["invoice_id"])
-    stored = warehouse.read("fact_sales").where(F.col("sale_sk") >= first_key)
-    facts.require_all_lines(stored, counted, first_key)
-    log.info("restated %d sale lines", counted.lines)
-    return stored
-
-
-def _restate_stock(warehouse: Store, staged: Staged, arrived: Staged) -> DataFrame:
-    """Replace the fact rows of the affected days and give them as stored."""
-    readings = affected_readings(staged, arrived)
-    first_key = next_key(warehouse.read("fact_stock"), "stock_sk", first=1)
-    rows = facts.stock_fact(readings, warehouse.read("dim_product"), first_key)
-    warehouse.upsert("fact_stock", rows, ["date_sk"])
-    return warehouse.read("fact_stock").where(F.col("stock_sk") >= first_key)
-
-
-def _extend_calendar(warehouse: Store, holidays: DataFrame, *new_facts: DataFrame) -> None:
-    dated = warehouse.read("dim_calendar"), *new_facts
-    days = dimensions.calendar_dimension(union_all(df.select("date_sk") for df in dated), holidays)
-    warehouse.replace("dim_calendar", as_declared(days, "dim_calendar"))
+class _Update:
+    """The steps of one update. ``staged`` is all of staging and ``arrived`` the new rows alone."""
+
+    def __init__(self, warehouse: Store, staged: Staged, arrived: Staged):
+        self.warehouse, self.staged, self.arrived = warehouse, staged, arrived
+        self.old_versions = warehouse.read("dim_product")
+        self.new_ranges = impact.new_price_ranges(self.old_versions, staged["prices"])
+
+    def run(self) -> None:
+        """Update the dimensions, then the facts, and check the keys of all new rows."""
+        spark = self.warehouse.spark
+        steps = self.update_findings, self.merge_customers, self.merge_sellers, self.merge_products
+        _, *changed_ids = run_together(spark, steps)
+        steps = partial(self.restate_sales, changed_ids), self.restate_stock
+        new_sales, new_stock = run_together(spark, steps)
+        self.extend_calendar(new_sales, new_stock)
+        require_sound_keys(audit_keys(self.warehouse, fact_sales=new_sales, fact_stock=new_stock))
+
+    def update_findings(self) -> None:
+        """List the ids that now repeat, and add the new rows that cannot be typed."""
+        warehouse, arrived = self.warehouse, self.arrived
+        warehouse.replace(REPEATED_IDS, repeated_party_ids(self.staged))
+        warehouse.append("dim_employee" + REJECTED, screen_employees(arrived["employees"]).rejected)
+        warehouse.append("fact_stock" + REJECTED, screen_stock(arrived["stock"]).rejected)
+
+    def merge_customers(self) -> DataFrame:
+        """Merge the rows of the delivered customer ids, and give the ids with a new primary row."""
+        ids = self.arrived.customer_ids
+        if ids.isEmpty():
+            return ids
+        cleaned = self.staged.narrowed(PARTY_SOURCES["customer_id"], ids).customers
+        geography = self.warehouse.read("dim_geography")
+        rows = dimensions.customer_dimension(dimensions.number_customers(cleaned), geography)
+        return self._merge_parties("dim_customer", ids, rows)
+
+    def merge_sellers(self) -> DataFrame:
+        """As `merge_customers`."""
+        ids = self.arrived.sellers.select("employee_id")
+        if ids.isEmpty():
+            return ids
+        typed = screen_employees(self.staged["employees"]).accepted.join(ids, "employee_id", "semi")
+        return self._merge_parties("dim_employee", ids, dimensions.employee_dimension(typed))
+
+    def _merge_parties(self, table: str, ids: DataFrame, rebuilt: DataFrame) -> DataFrame:
+        """Ids repeat, so a member is known by its content and its place among equal rows."""
+        key, stored = PRIMARY_KEYS[table], self.warehouse.read(table)
+        content = stored.drop(key, "is_primary").columns
+
+        def identified(rows: DataFrame) -> DataFrame:
+            order = [F.desc("is_primary"), key]
+            placed = number_within(rows.where(F.col(key) != UNKNOWN_KEY), content, order, "place")
+            return placed.select(key, F.struct(*content, "place").alias("identity"), "is_primary")
+
+        sides = join_groups(stored, ids, ids.columns, "left_semi"), as_declared(rebuilt, table)
+        old, new = run_together(stored.sparkSession, [partial(identified, rows) for rows in sides])
+        merged = merge_members(old, new.drop(key), "identity", key, next_key(stored, key))
+        changed = merged.where("action != 'unchanged'").select(key, "identity.*", "is_primary")
+        self.warehouse.upsert(table, changed, [key])
+        return changed.where("is_primary").select(*ids.columns)
+
+    def merge_products(self) -> DataFrame:
+        """Add a version for each new price and describe all anew; give the ids of another size."""
+        stored, prices, catalog = self.old_versions, self.arrived["prices"], self.staged.catalog
+        older = lookup(stored.select("product_sk", *prices.columns), catalog, "product_id")
+        newer = dimensions.product_dimension(prices, catalog, next_key(stored, "product_sk"))
+        self.warehouse.replace("dim_product", as_declared(older.unionByName(newer), "dim_product"))
+        size = ["product_id", "capacity_liters"]
+        return older.select(*size).subtract(stored.select(*size)).select("product_id")
+
+    def restate_sales(self, changed_ids: list[DataFrame]) -> DataFrame:
+        """Replace the fact rows of the affected invoices, check them and give them as stored."""
+        staged, stored = self.staged, self.warehouse.read("fact_sales")
+        causes = [
+            *[(impact.invoices_with, ids) for ids in changed_ids],
+            (impact.repriced_invoices, self.new_ranges),
+            (partial(impact.rediscounted_invoices, fact_sales=stored), self.arrived.discount_rules),
+        ]
+        # Each rule scans the history, so only those with a cause are applied.
+        numbers = [rule(staged, cause) for rule, cause in causes if not cause.isEmpty()]
+        numbers = union_all([impact.delivered_invoices(self.arrived), *numbers])
+        affected = staged.narrowed(BILLING_TABLES, numbers)
+        counted = facts.count_lines(affected)
+        log.info("restating %d sale lines", counted.lines)
+        if not counted.lines:
+            return stored.limit(0)
+        first_key, lookups = next_key(stored, "sale_sk", 1), map(self.warehouse.read, SALES_LOOKUPS)
+        rows = facts.sales_fact(affected, *lookups, counted, first_key)
+        self.warehouse.upsert("fact_sales", rows, ["invoice_id"])
+        restated = self.warehouse.read("fact_sales").where(F.col("sale_sk") >= first_key)
+        facts.require_all_lines(restated, counted, first_key)
+        return restated
+
+    def restate_stock(self) -> DataFrame:
+        """Link stored readings to the new versions that cover them; add and give the new ones."""
+        stored, versions = self.warehouse.read("fact_stock"), self.warehouse.read("dim_product")
+        if not self.new_ranges.isEmpty():
+            self.warehouse.upsert("fact_stock", self._relinked(stored, versions), ["stock_sk"])
+        readings = screen_stock(self.arrived["stock"]).accepted
+        if readings.isEmpty():
+            return stored.limit(0)
+        added = facts.stock_fact(readings, versions, next_key(stored, "stock_sk", 1))
+        self.warehouse.append("fact_stock", added)
+        return added
+
+    def _relinked(self, stored: DataFrame, versions: DataFrame) -> DataFrame:
+        """The stored readings that a new price covers, with their own keys and its version's.
+
+        A reading without a version does not name its product, so the readings are found in staging
+        and paired off with equal stored rows.
+        """
+        equal = ["old_version", "date_sk", "quantity"]
+        old_version = "IF(valid_from IS NULL, NULL, struct(product_id, valid_from)) AS old_version"
+
+        def covered(source: Staged) -> DataFrame:
+            readings = screen_stock(source["stock"]).accepted
+            day = "CAST(date_sk AS timestamp_ntz)"
+            return interval_join(readings, self.new_ranges, ["product_id"], day, "left_semi")
+
+        known = covered(self.staged).exceptAll(covered(self.arrived))
+        was = facts.with_version(known, self.old_versions).selectExpr(*known.columns, old_version)
+        moves = materialize(facts.with_version(was, versions).select(*equal, "product_sk"))
+        named = broadcast_if_small(self.old_versions.selectExpr("product_sk", old_version))
+        rows = lookup(stored, named, "product_sk").drop("product_sk")
+        alike = join_groups(rows, broadcast_if_small(moves), equal, "left_semi")
+        sides = (alike, "stock_sk"), (moves, "product_sk")
+        placed = [number_within(side, equal, [order], "place") for side, order in sides]
+        return join_groups(*placed, [*equal, "place"], "inner")
+
+    def extend_calendar(self, *new_facts: DataFrame) -> None:
+        """Cover the years of the new facts, and flag the present holidays."""
+        dated = union_all([self.warehouse.read("dim_calendar"), *new_facts]).select("date_sk")
+        days = dimensions.calendar_dimension(dated, self.staged["holidays"])
+        self.warehouse.replace("dim_calendar", as_declared(days, "dim_calendar"))

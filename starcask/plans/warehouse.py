@@ -9,7 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcask.errors import DirtySource, LoadError
+from starcask.errors import DirtySource
 from starcask.layers.employees import screen_employees
 from starcask.layers.policy import STANDARD, Policy
 from starcask.layers.staged import Staged
@@ -23,7 +23,7 @@ from starcask.quality.keys import audit_keys, require_sound_keys
 from starcask.quality.profiles import limit_violations, repeated_master_ids, require_no_violations
 from starcask.session import run_together
 from starcask.sources.catalog import register_tables
-from starcask.sources.database import Database
+from starcask.sources.folders import scratch_folder
 from starcask.sources.inline import inline_table
 from starcask.sources.schemas import INT, struct
 from starcask.sources.store import REJECTED, Store
@@ -72,7 +72,7 @@ class Loader:
                 rows = self._rows(name)
                 if name in TABLE_COLUMNS:
                     rows = as_declared(rows, name)
-                self._store.replace(name, rows, PARTITION_COLUMNS.get(name, ()))
+                self._store.replace(name, rows, PARTITION_COLUMNS.get(name))
                 log.info("stored %s", name)
         return self._store.read(name)
 
@@ -129,8 +129,8 @@ def build_star(staged: Staged, draft: Store, strict: bool = False) -> None:
     they fail the build before any dimension is written.
     """
     loader = Loader(staged, draft)
-    if strict and (found := _findings(loader)):
-        raise DirtySource(f"the sources give rows in {found}")
+    if strict:
+        _require_no_findings(loader)
     loader.prepare_sales(*DIMENSIONS, *FINDINGS)
     if found := _findings(loader):
         log.warning("the sources need attention: see %s", found)
@@ -145,6 +145,11 @@ def _findings(loader: Loader) -> str:
     return ", ".join(name for name, rows in tables if not rows.isEmpty())
 
 
+def _require_no_findings(loader: Loader) -> None:
+    if found := _findings(loader):
+        raise DirtySource(f"the sources give rows in {found}")
+
+
 def build_warehouse(
     spark: SparkSession,
     staging_dir: str,
@@ -159,7 +164,7 @@ def build_warehouse(
 
     Readers keep the earlier warehouse until all checks have passed, so they never see facts and
     dimensions of different builds. With ``resume``, the tables that a stopped build had finished
-    are kept, unless staging has been loaded again or the policy has changed since. With ``strict``,
+    are kept, unless staging, any of its files or the policy has changed since. With ``strict``,
     a value that is too long or cannot be typed fails the build before anything is written.
     """
     staged, warehouse = Staged.open(spark, staging_dir, policy), Store(spark, warehouse_dir)
@@ -175,7 +180,7 @@ def build_warehouse(
 
 def build_inputs(staged: Staged) -> dict:
     """What a build is made from. Only a build of the same inputs can be resumed."""
-    return {**staged.origin, "policy": asdict(staged.policy)}
+    return {**staged.origin(), "policy": asdict(staged.policy)}
 
 
 def refresh(
@@ -188,25 +193,18 @@ def refresh(
     strict: bool = False,
     database: str | None = None,
 ) -> Store:
-    """The nightly run: land the sources, then rebuild the warehouse from what was stored."""
-    stage_sources(spark, sources, staging_dir, strict)
-    return build_warehouse(
-        spark, staging_dir, warehouse_dir, policy=policy, strict=strict, database=database
-    )
+    """The nightly run: land the sources, then rebuild the warehouse from what was stored.
 
+    With ``strict``, whatever would fail a strict build fails the run before staging is replaced.
+    """
 
-def export_warehouse(warehouse: Store, target: Database) -> None:
-    """Insert the star into a database whose tables are empty or missing, parents first.
+    def require_clean(landed: Store) -> None:
+        staged = Staged.of(landed, policy)
+        require_no_violations(limit_violations(staged))
+        _require_no_findings(Loader(staged, Store(spark, scratch_folder(spark))))
 
-    Fails at the first table that ends up with other than its own number of rows, as it does if it
-    was not empty or a retried task inserted twice.
-    """
-    for name in TABLE_COLUMNS:
-        rows = warehouse.read(name).drop(*PARTITION_COLUMNS.get(name, ()))
-        target.append(name, rows)
-        sent, held = rows.count(), target.row_count(warehouse.spark, name)
-        if held != sent:
-            raise LoadError(f"the exported {name} has {held} rows instead of {sent}")
+    stage_sources(spark, sources, staging_dir, strict, require_clean if strict else None)
+    return build_warehouse(spark, staging_dir, warehouse_dir, policy=policy, database=database)
 
 
 def table_summary(warehouse: Store) -> DataFrame:

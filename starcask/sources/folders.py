@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcask.errors import LoadError
 
@@ -61,6 +63,15 @@ class Folder:
         return self._to_path(self._path, name)
 
 
+def listing_digest(spark: SparkSession, folder: str, names: Iterable[str]) -> int:
+    """A number that changes with the name, size or time of any file under some folder entries."""
+    present = [f"{folder}/{name}" for name in names if Folder(spark, folder).holds(name)]
+    if not present:
+        return 0
+    files = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir``, which every executor can reach.
 

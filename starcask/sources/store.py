@@ -14,20 +14,21 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcask.errors import LoadError, WriteConflict
-from starcask.operators.rows import conform, overlay
+from starcask.operators.joins import broadcast_if_small, join_groups
+from starcask.operators.rows import conform
 from starcask.sources.folders import Folder
 from starcask.sources.inline import inline_table
 
 LOG = "_log"
 REJECTED = "_rejected"
-FOLD_EVERY = 16
 
 
 class Delivery(NamedTuple):
-    """Names a set of changes so that it is applied once. A feed's numbers must rise."""
+    """Names a set of changes so that it is applied once. A feed's numbers may come in any order."""
 
     feed: str
     number: int = 0
@@ -36,7 +37,9 @@ class Delivery(NamedTuple):
 class Store:
     """The tables under ``root`` as of the moment of opening, plus this object's own writes.
 
-    A store takes one writing application at a time; its threads may write different tables.
+    A table can be divided into folders by one column, which readers don't see if its name starts
+    with an underscore. A store takes one writing application at a time; its threads may write
+    different tables.
     """
 
     def __init__(self, spark: SparkSession, root: str, log: str = LOG):
@@ -70,54 +73,88 @@ class Store:
         self._record({}, values)
 
     def has_applied(self, delivery: Delivery) -> bool:
-        """Whether a transaction has already stored this delivery."""
-        return self._manifest["feeds"].get(delivery.feed, -1) >= delivery.number
+        """Whether a transaction has already stored this very delivery."""
+        runs = self._manifest["feeds"].get(delivery.feed, [])
+        return any(first <= delivery.number <= last for first, last in runs)
 
     def locations(self, name: str) -> list[str]:
-        """The Parquet folders of a table, oldest first."""
+        """The folders that directly hold a table's Parquet files."""
         return [f"{self.root}/{folder}" for folder in self._tables[name]["folders"]]
 
-    def partition_columns(self, name: str) -> list[str]:
-        """The columns by which a table's folders are divided."""
+    def partition_column(self, name: str) -> str | None:
+        """The column by which a table's folders are divided."""
         return self._tables[name]["partition_by"]
 
-    def read(self, name: str) -> DataFrame:
-        """The rows of a table. Later writes don't change the DataFrame."""
+    def read(self, name: str, partitions: Sequence | None = None) -> DataFrame:
+        """A plain scan of a table, or of some ``partitions``. Later writes don't change it."""
         if name not in self:
             raise LoadError(f"{self.root} holds no table {name}")
-        return self._read(self._tables[name])
+        rows, column = self._scan(name, self._tables[name]["folders"]), self.partition_column(name)
+        if partitions is not None:
+            rows = rows.where(F.col(column).isin(list(partitions)))
+        return rows.drop(column) if column and column.startswith("_") else rows
 
-    def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Make ``df`` the whole content of a table."""
-        folder = self._write(name, df, partition_by)
-        self._record({name: _entry(df.schema, [folder], partition_by)})
-
-    def replace_screened(self, name: str, df: DataFrame, rejected: Column) -> None:
-        """`replace` in one pass, with the rejected rows going to ``<name>_rejected``."""
-        folder = self._write(name, df.withColumn("rejected", rejected), ["rejected"])
-        written = Folder(self.spark, f"{self.root}/{folder}")
-        sides = {name: "rejected=false", name + REJECTED: "rejected=true"}
+        self._record({name: _entry(df.schema, self._write(name, df, partition_by), partition_by)})
+
+    def replace_screened(
+        self, name: str, df: DataFrame, rejected: Column, evidence: Sequence[str] = ()
+    ) -> None:
+        """`replace` in one pass, with the rejected rows going to ``<name>_rejected``.
+
+        Only those keep the ``evidence`` columns.
+        """
+        written = self._write(name, df.withColumn("rejected", rejected), "rejected")
+        sides = {name: ("=false", df.drop(*evidence)), name + REJECTED: ("=true", df)}
         self._record(
             {
-                table: _entry(df.schema, [f"{folder}/{side}"] if written.holds(side) else [])
-                for table, side in sides.items()
+                table: _entry(rows.schema, [folder for folder in written if folder.endswith(side)])
+                for table, (side, rows) in sides.items()
             }
         )
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows, matched to the table's columns by name. Columns they lack are null."""
-        self._add(name, df, keys=[])
-
-    def upsert(self, name: str, df: DataFrame, keys: Sequence[str]) -> None:
-        """Add rows in place of all stored rows that have their keys; nulls are equal.
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows, matched to the table's columns by name. Columns they lack are null.
 
-        Only the new rows are written. Readers leave out the outdated ones until `compact`.
+        A missing table is created, and divided by ``partition_by``.
         """
-        self._add(name, df, list(keys))
+        self.upsert(name, df, [], partition_by)
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one plain Parquet folder."""
-        self.replace(name, self.read(name), self.partition_columns(name))
+    def upsert(
+        self, name: str, df: DataFrame, keys: Sequence[str], partition_by: str | None = None
+    ) -> None:
+        """`append` rows in place of the stored ones that have their keys; nulls are equal.
+
+        The partitions that get new rows are rewritten, and the others are not even read. A key must
+        therefore have a new row in every partition in which it has an old one.
+        """
+        if name not in self:
+            self.replace(name, df, partition_by)
+            return
+        table = self._tables[name]
+        column, folders = table["partition_by"], table["folders"]
+        added = self._write(name, conform(df, StructType.fromJson(table["schema"])), column)
+        changed = set(map(_partition, added))
+        touched = [folder for folder in folders if keys and _partition(folder) in changed]
+        if touched:
+            new_keys = self._scan(name, added).select(*keys).distinct()
+            if not column and new_keys.isEmpty():
+                return
+            old = self._scan(name, touched)
+            kept = join_groups(old, broadcast_if_small(new_keys), keys, "left_anti")
+            folders = [folder for folder in folders if _partition(folder) not in changed]
+            folders += self._write(name, kept, column)
+        self._record({name: {**table, "folders": [*folders, *added]}})
+
+    def compact(self, name: str) -> str:
+        """Give the one Parquet folder that holds a whole table, rewriting it if there is none."""
+        folders, column = self._tables[name]["folders"], self.partition_column(name)
+        writes = set(map(_write_of, folders))
+        if len(writes) != 1:
+            self.replace(name, self._scan(name, folders), column)
+            writes = set(map(_write_of, self._tables[name]["folders"]))
+        return f"{self.root}/{writes.pop() if writes else _new_write(name)}"
 
     @contextmanager
     def transaction(self, delivery: Delivery | None = None) -> Iterator[None]:
@@ -127,7 +164,8 @@ class Store:
         try:
             yield
             if delivery:
-                self._manifest["feeds"][delivery.feed] = delivery.number
+                feeds = self._manifest["feeds"]
+                feeds[delivery.feed] = _with_number(feeds.get(delivery.feed, []), delivery.number)
             self._commit()
         except BaseException:
             self._manifest = before
@@ -141,7 +179,7 @@ class Store:
         Its progress is durable: with ``resume`` it holds the tables that an unpublished draft of
         the same ``inputs`` had completed. The inputs become its `notes`.
         """
-        draft = type(self)(self.spark, self.root, f"{LOG}/draft-{self.version + 1}")
+        draft = self._beside(f"draft-{self.version + 1}")
         if not resume or draft.notes != inputs:
             draft._manifest.update(tables={}, notes=dict(inputs))
             draft._commit()
@@ -151,61 +189,47 @@ class Store:
         """Take over all tables and notes of a draft at once."""
         self._record(draft._tables, draft.notes)
 
+    def lend(self, name: str, borrower: str) -> str:
+        """`compact` a table for a reader outside the store, such as a table in a catalog.
+
+        The folder counts as used until the same borrower is lent another.
+        """
+        location = self.compact(name)
+        self._beside("loans").note(**{borrower: location.removeprefix(f"{self.root}/")})
+        return location
+
     def unused_folders(self) -> list[str]:
-        """Folders that no published table uses. They can go once no job is running on the store."""
-        used = {
-            tuple(folder.split("/")[:2])
-            for table in self._tables.values()
-            for folder in table["folders"]
-        }
+        """Folders that no table, borrower or resumable draft needs. They can go between jobs."""
+        tables = *self._tables.values(), *self._beside(f"draft-{self.version + 1}")._tables.values()
+        used = {_write_of(folder) for table in tables for folder in table["folders"]}
+        used.update(self._beside("loans").notes.values())
         return [
             f"{self.root}/{name}/{folder}"
             for name in self._tables
             for folder in Folder(self.spark, f"{self.root}/{name}").names()
-            if (name, folder) not in used
+            if f"{name}/{folder}" not in used
         ]
 
-    def _read(self, table: dict) -> DataFrame:
-        locations = [f"{self.root}/{folder}" for folder in table["folders"]]
-        schema = StructType.fromJson(table["schema"])
-        reader = self.spark.read.schema(schema)
-        if not locations:
+    def _beside(self, log: str) -> "Store":
+        return type(self)(self.spark, self.root, f"{LOG}/{log}")
+
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        if not folders:
             return inline_table(self.spark, [], schema)
-        if not table["keys"] and not table["partition_by"]:
+        locations = [f"{self.root}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(schema)
+        if not self.partition_column(name):
             return reader.parquet(*locations)
-        parts = [reader.parquet(location).select(*schema.names) for location in locations]
-        return overlay(parts, table["keys"])
+        return reader.option("basePath", f"{self.root}/{name}").parquet(*locations)[schema.names]
 
-    def _add(self, name: str, df: DataFrame, keys: list[str]) -> None:
-        if name not in self:
-            self.replace(name, df)
-            return
-        if self._tables[name]["additions"] and self._tables[name]["keys"] != keys:
-            self.compact(name)
-        table = self._tables[name]
-        rows = conform(df, StructType.fromJson(table["schema"]))
-        folders = [*table["folders"], self._write(name, rows, table["partition_by"])]
-        table = {**table, "folders": folders, "keys": keys, "additions": table["additions"] + 1}
-        self._record({name: self._folded(name, table)})
-
-    def _folded(self, name: str, table: dict) -> dict:
-        """Merge every `FOLD_EVERY` additions into one folder, then as many of those, and so on.
-
-        A table thus has few folders, and its first and largest one is never rewritten for that.
-        """
-        newest, span = 1, FOLD_EVERY
-        while table["additions"] % span == 0:
-            newest, span = newest + FOLD_EVERY - 1, span * FOLD_EVERY
-        if newest == 1:
-            return table
-        rows = self._read({**table, "folders": table["folders"][-newest:]})
-        folder = self._write(name, rows, table["partition_by"])
-        return {**table, "folders": [*table["folders"][:-newest], folder]}
-
-    def _write(self, name: str, df: DataFrame, partition_by: Sequence[str]) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by))
-        return folder
+    def _write(self, name: str, df: DataFrame, partition_by: str | None) -> list[str]:
+        folder = _new_write(name)
+        df.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        if not partition_by:
+            return [folder]
+        names = Folder(self.spark, f"{self.root}/{folder}").names()
+        return [f"{folder}/{part}" for part in names if part.startswith(f"{partition_by}=")]
 
     def _record(self, tables: dict, notes: Mapping[str, object] | None = None) -> None:
         with self._lock:
@@ -220,11 +244,30 @@ class Store:
         self.version += 1
 
 
-def _entry(schema: StructType, folders: list[str], partition_by: Sequence[str] = ()) -> dict:
-    return {
-        "schema": schema.toNullable().jsonValue(),
-        "folders": folders,
-        "partition_by": list(partition_by),
-        "keys": [],
-        "additions": 0,
-    }
+def _entry(schema: StructType, folders: list[str], partition_by: str | None = None) -> dict:
+    layout = schema.toNullable().jsonValue()
+    return {"schema": layout, "folders": folders, "partition_by": partition_by}
+
+
+def _new_write(name: str) -> str:
+    """Named like a partition, so that Spark can read partitions of several writes in one scan."""
+    return f"{name}/write=w{uuid.uuid4().hex}"
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])
+
+
+def _partition(folder: str) -> str:
+    return folder.removeprefix(_write_of(folder))
+
+
+def _with_number(runs: list[list[int]], number: int) -> list[list[int]]:
+    """Add a number to runs of consecutive ones. A stream's batches thus stay a single run."""
+    merged = []
+    for first, last in sorted([*runs, [number, number]]):
+        if merged and first <= merged[-1][1] + 1:
+            merged[-1][1] = max(merged[-1][1], last)
+        else:
+            merged.append([first, last])
+    return merged

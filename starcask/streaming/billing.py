@@ -1,35 +1,42 @@
-"""Streams of billing rows. ``every`` is the trigger interval of `start_feed`."""
+"""Streams of billing rows. ``every`` is the trigger interval of `start_feed`.
 
+History is stored by ranges of invoice numbers. A batch reads and rewrites only the ranges that it
+has rows in, so its cost does not grow with the history, however late one of its rows is.
+"""
+
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starcask.functions.dates import week_start
 from starcask.functions.measures import exact_sum, sums
 from starcask.layers.billing import (
+    INVOICE_RANGE,
     LINE_COLUMNS,
     assemble_lines,
     merge_legacy_rows,
     sample_invoices,
     tidy_headers,
     tidy_legacy,
+    with_invoice_range,
 )
-from starcask.layers.sales import with_prices
 from starcask.layers.staged import Staged
-from starcask.operators.joins import lookup
+from starcask.operators.joins import NARROW_BROADCAST_ROWS, balanced_lookup, broadcast_if_small
 from starcask.operators.rows import union_tagged
 from starcask.session import run_together
 from starcask.sources.folders import materialize
 from starcask.sources.store import Store
-from starcask.streaming.runtime import start_feed
+from starcask.streaming.runtime import held, start_feed
 
 LEGACY_LINES = "legacy_lines"
 CURRENT_LINES = "current_lines"
 SEEN_HEADERS = "seen_headers"
 SEEN_DETAILS = "seen_details"
+STAGED_HEADERS = "staged_headers"
 DAILY_GROSS = "daily_gross"
 ORPHAN_COUNTS = "orphan_counts"
 
@@ -40,8 +47,8 @@ def merge_legacy_stream(
     """Keep one summed line per invoice and product, writing only the lines that a batch changes."""
     lines = merge_legacy_rows(tidy_legacy(legacy))
     grain = lines.drop("quantity", "source_rows").columns
-    upsert = partial(store.upsert, LEGACY_LINES, keys=grain)
-    return start_feed(lines, store, LEGACY_LINES, upsert, "update", every)
+    upsert = partial(store.upsert, LEGACY_LINES, keys=grain, partition_by=INVOICE_RANGE)
+    return start_feed(with_invoice_range(lines), store, LEGACY_LINES, upsert, "update", every)
 
 
 def assemble_invoices(
@@ -58,23 +65,24 @@ def assemble_invoices(
     def assemble(batch: DataFrame) -> None:
         new_headers = batch.where("is_header").select(*headers.columns)
         new_details = batch.where("NOT is_header").select(*details.columns)
+        earlier = new_headers.limit(0), new_details.limit(0)
         if SEEN_HEADERS in store:
-            in_range = _within_numbers_of(batch)
-            old_headers = store.read(SEEN_HEADERS).where(in_range)
-            old_details = store.read(SEEN_DETAILS).where(in_range)
-        else:
-            old_headers, old_details = new_headers.limit(0), new_details.limit(0)
-        all_headers = old_headers.union(new_headers)
-        sample = sample_invoices(headers=all_headers, details=old_details.union(new_details))
-        lines = assemble_lines(all_headers, new_details, sample).unionByName(
-            assemble_lines(new_headers, old_details, sample)
-        )
-        additions = {
-            CURRENT_LINES: lines.select(*columns),
-            SEEN_HEADERS: new_headers,
-            SEEN_DETAILS: new_details,
-        }
-        run_together(store.spark, [partial(store.append, *added) for added in additions.items()])
+            earlier = _same_invoices(store, batch, SEEN_HEADERS, SEEN_DETAILS)
+        with held(earlier[0]) as old_headers, held(earlier[1]) as old_details:
+            all_headers = old_headers.union(new_headers)
+            sample = sample_invoices(headers=all_headers, details=old_details.union(new_details))
+            lines = assemble_lines(all_headers, new_details, sample).unionByName(
+                assemble_lines(new_headers, old_details, sample)
+            )
+            additions = {
+                CURRENT_LINES: lines.select(*columns),
+                SEEN_HEADERS: new_headers,
+                SEEN_DETAILS: new_details,
+            }
+            run_together(store.spark, [partial(append, *added) for added in additions.items()])
+
+    def append(name: str, rows: DataFrame) -> None:
+        store.append(name, with_invoice_range(rows), INVOICE_RANGE)
 
     both = union_tagged({True: headers, False: details}, "is_header")
     numbered = both.where("billing_id IS NOT NULL")
@@ -84,14 +92,21 @@ def assemble_invoices(
 def track_daily_gross(
     details: DataFrame, masters: Staged, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep lines and exact gross revenue per day and sales region as invoice details arrive."""
-    headers, ranges = tidy_headers(masters["billing"]), masters.price_ranges
+    """Keep lines and exact gross revenue per day and sales region as invoice details arrive.
+
+    The staged headers are copied into the store by ranges, once for each load of staging.
+    """
+    origin = masters.origin() or {"run": uuid.uuid4().hex}
 
     def add(batch: DataFrame) -> None:
-        near = headers.where(_within_numbers_of(batch))
+        if store.notes.get(STAGED_HEADERS) != origin:
+            headers = with_invoice_range(tidy_headers(masters["billing"]))
+            store.replace(STAGED_HEADERS, headers.hint("rebalance", INVOICE_RANGE), INVOICE_RANGE)
+            store.note(**{STAGED_HEADERS: origin})
+        (near,) = _same_invoices(store, batch, STAGED_HEADERS)
         lines = assemble_lines(near, batch, sample_invoices(headers=near, details=batch))
         totals = (
-            with_prices(lines, ranges)
+            masters.with_prices(lines)
             .groupBy(F.expr("date(billed_at) AS sale_date"), "region")
             .agg(
                 F.count("*").alias("line_count"),
@@ -112,8 +127,9 @@ def monitor_orphans(
     sellers = materialize(masters.sellers.selectExpr("employee_id", "true AS seller"))
 
     def add(new_headers: DataFrame) -> None:
+        parties = {"employee_id": sellers, "customer_id": buyers}
         counts = (
-            lookup(lookup(new_headers, buyers, "customer_id"), sellers, "employee_id")
+            balanced_lookup(new_headers, parties, ["billing_id"], NARROW_BROADCAST_ROWS)
             .groupBy("branch_id", week_start("billed_at").alias("week_start"))
             .agg(
                 F.count("*").alias("headers"),
@@ -126,10 +142,13 @@ def monitor_orphans(
     return start_feed(billing.dropDuplicates(), store, ORPHAN_COUNTS, add, every=every)
 
 
-def _within_numbers_of(batch: DataFrame) -> Column:
-    """A filter on a batch's range of invoice numbers, by which scans can skip old row groups."""
-    low, high = batch.agg(F.min("billing_id"), F.max("billing_id")).first()
-    return F.col("billing_id").between(F.lit(low), F.lit(high))
+def _same_invoices(store: Store, batch: DataFrame, *names: str) -> list[DataFrame]:
+    """The rows of stored tables that have one of a batch's invoice numbers."""
+    numbers = batch.select("billing_id").dropna()
+    ranges = with_invoice_range(numbers).select(INVOICE_RANGE).distinct().collect()
+    wanted = broadcast_if_small(numbers.distinct(), NARROW_BROADCAST_ROWS)
+    near = [store.read(name, partitions=[number for (number,) in ranges]) for name in names]
+    return [rows.join(wanted, "billing_id", "left_semi") for rows in near]
 
 
 def _add_to_totals(store: Store, name: str, totals: DataFrame, keys: Sequence[str]) -> None:

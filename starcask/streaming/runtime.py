@@ -48,7 +48,7 @@ def start_feed(
             # The stream's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.transaction(delivery):
+        with store.transaction(delivery), held(batch):
             apply(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -62,6 +62,15 @@ def start_feed(
         )
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows only once within a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in `STATE_DEFAULTS` while a stream starts and takes its copy of the settings."""

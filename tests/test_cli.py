@@ -138,3 +138,20 @@ def test_database_sources_take_secrets_from_the_environment(tmp_path, monkeypatc
     extract = read_source_list(str(tmp_path / "sources.json"))["prices"]
     assert extract.database.properties == {"password": "made-up"}
     assert "made-up" not in repr(extract)
+
+
+def test_deliveries_are_merged_into_sale_lines(spark, staging, tmp_path):
+    folder = write_tables(tmp_path, **DUMPS)
+    for number, name in [(2, "billing_detail"), (1, "billing"), (2, "billing_detail")]:
+        listed = write_json(tmp_path / "delivery.json", {name: f"{folder}/{name}.parquet"})
+        main(["merge", f"--sources={listed}", staging, f"--store={folder}/s", f"--number={number}"])
+    lines = Store(spark, f"{folder}/s").read("discounted_lines")
+    assert rows_of(lines.select("billing_id", "gross_amount")) == [(1, 15), (2, 148.5)]
+
+
+def test_changes_since_a_previous_load_are_stored(spark, staging, tmp_path):
+    previous = write_tables(tmp_path, **DUMPS)
+    main(["changes", f"--previous={previous}", staging, f"--store={tmp_path}/changes"])
+    changes = Store(spark, f"{tmp_path}/changes")
+    assert rows_of(changes.read("billing")) == [(*DUMPS["billing"][1], 1, 0)]
+    assert rows_of(changes.read("products")) == [("01", "Cola", "2 liter", 0, 1)]

@@ -65,7 +65,7 @@ def deliveries(spark, tmp_path):
 
 def test_late_rows_restate_their_invoices(odd_dir, store, deliveries):
     states = []
-    for number in (0, 1, 1, 2, 0):
+    for number in (2, 1, 2, 0, 1):
         rows = deliveries[number]
         merges.merge_sales(store, Delivery("billing", number), rows, masters=rows)
         states.append(store.read(merges.SALES))

@@ -9,6 +9,7 @@ from starcask.layers.staged import Staged
 from starcask.operators import ordering, skew
 from starcask.operators.joins import broadcast_if_small, lookup, salted_join
 from starcask.plans import facts, trial_loads, views
+from starcask.plans.staging import store_sale_lines
 from starcask.plans.warehouse import SALES_LOOKUPS, Loader
 from starcask.reports.periods import sales_calendar_rollup
 from starcask.sources.store import Store
@@ -95,6 +96,18 @@ def test_lines_are_counted_without_joining_headers_and_details(spark, odd_dir, m
     assert (min(counted.years), max(counted.years)) == (1989, 2021)
 
 
+def test_reports_share_stored_lines_until_the_next_load(spark, sample_dir, tmp_path):
+    source, folder = Staged.open(spark, sample_dir), str(tmp_path)
+    for name in views.VIEWED_TABLES:
+        Store(spark, folder).replace(name, source[name])
+    store_sale_lines(spark, folder)
+    for query in (sales_calendar_rollup, queries.price_billing_lines):
+        assert_same_table(query(spark, folder), run_sql(sample_dir, STATEMENTS[query.__name__]))
+        assert "SortMergeJoin" not in final_plan(query(spark, folder))
+    Store(spark, folder).replace("prices", source["prices"].limit(0))
+    assert queries.discount_billing_lines(spark, folder).where("unit_price > 0").isEmpty()
+
+
 def test_a_traced_invoice_is_filtered_in_the_scans(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = queries.trace_invoice(spark, sample_dir, 5)._jdf.queryExecution().sparkPlan().toString()

@@ -6,11 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from starcask.errors import LoadError, WriteConflict
-from starcask.sources import store as store_module
 from starcask.sources.catalog import register_tables
 from starcask.sources.folders import materialize, scratch_folder
 from starcask.sources.store import Delivery, Store
-from tests.comparison import in_order, rows_of
+from tests.comparison import rows_of
 from tests.tables import frame
 
 
@@ -58,7 +57,7 @@ def test_a_transaction_is_all_or_nothing(reopen, pairs):
 
 
 def test_append_matches_columns_by_name_and_keeps_partitions(spark, reopen, pairs):
-    reopen().replace("t", pairs((1, "a")), partition_by=["key"])
+    reopen().replace("t", pairs((1, "a")), partition_by="key")
     reopen().append("t", frame(spark, "other int, key string", [(0, "2"), (0, "1")]))
     assert rows_of(reopen().read("t")) == [(1, None), (1, "a"), (2, None)]
 
@@ -69,24 +68,53 @@ def test_upsert_replaces_all_rows_of_a_key(reopen, pairs):
     reopen().upsert("t", pairs((1, "c"), (None, "c"), (3, "c")), ["key"])
     reopen().upsert("t", pairs((3, "d"), (3, "d")), ["key"])
     expected = [(None, "c"), (1, "c"), (2, "a"), (2, "b"), (3, "d"), (3, "d")]
-    assert len(reopen().locations("t")) == 3 and rows_of(reopen().read("t")) == expected
+    assert len(reopen().locations("t")) == 2 and rows_of(reopen().read("t")) == expected
     reopen().upsert("t", pairs(), ["key"])
     reopen().compact("t")
     assert len(reopen().locations("t")) == 1 and rows_of(reopen().read("t")) == expected
 
 
-def test_small_writes_are_folded_without_rewriting_the_first(reopen, pairs, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLD_EVERY", 2)
-    rows = [(number % 3 or None, str(number)) for number in range(7)]
-    sizes, firsts = [], set()
-    for row in rows:
-        reopen().append("all", pairs(row))
-        reopen().upsert("last", pairs(row), ["key"])
-        sizes.append(len(reopen().locations("last")))
-        firsts.add(reopen().locations("last")[0])
-    assert sizes == [1, 2, 2, 3, 2, 3, 3] and len(firsts) == 1
-    assert rows_of(reopen().read("all")) == in_order(rows)
-    assert rows_of(reopen().read("last")) == in_order(rows[-3:])
+def test_an_upsert_rewrites_only_its_partitions_and_leaves_a_plain_scan(spark, reopen):
+    def upsert(*rows):
+        lines = frame(spark, "key int, label string, _part int", rows)
+        reopen().upsert("t", lines, ["key"], partition_by="_part")
+
+    upsert((1, "a", 1), (2, "a", 2), (3, "a", 2), (4, "a", None))
+    untouched = [folder for folder in reopen().locations("t") if folder.endswith("_part=1")]
+    for label in "bcd":
+        upsert((2, label, 2), (4, label, None), (5, label, 3))
+    upsert()
+    stored = reopen().read("t")
+    assert rows_of(stored) == [(1, "a"), (2, "d"), (3, "a"), (4, "d"), (5, "d")]
+    assert len(reopen().locations("t")) == 5 and reopen().locations("t")[:1] == untouched
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert rows_of(reopen().read("t", partitions=[1, 3])) == [(1, "a"), (5, "d")]
+    reopen().compact("t")
+    assert rows_of(reopen().read("t")) == rows_of(stored)
+
+
+def test_deliveries_count_once_in_any_order(reopen):
+    for number in (20240201, 3, 1, 20240131, 2, 3):
+        with reopen().transaction(Delivery("feed", number)):
+            pass
+    numbers = 0, 1, 2, 3, 4, 20240131, 20240132, 20240201
+    applied = [number for number in numbers if reopen().has_applied(Delivery("feed", number))]
+    assert applied == [1, 2, 3, 20240131, 20240201]
+
+
+def test_folders_of_catalog_tables_and_stopped_builds_are_not_unused(spark, reopen, pairs):
+    reopen().replace("t", pairs((1, "registered")), partition_by="key")
+    register_tables(reopen(), "retained", ["t"])
+    registered = reopen().compact("t")
+    reopen().replace("t", pairs((2, "published")))
+    reopen().draft({"day": "monday"}).replace("t", pairs((3, "drafted")))
+    assert reopen().unused_folders() == []
+    assert rows_of(spark.table("retained.t").select("label")) == [("registered",)]
+
+    register_tables(reopen(), "retained", ["t"])
+    assert reopen().unused_folders() == [registered]
+    assert "t" in reopen().draft({"day": "monday"}, resume=True)
 
 
 def test_a_draft_is_resumed_only_for_the_same_inputs(reopen, pairs):

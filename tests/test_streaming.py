@@ -4,15 +4,19 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from starcask.layers.staged import Staged
+from starcask.operators import joins, skew
 from starcask.sources.store import REJECTED, Store
 from starcask.streaming import billing, stock
+from starcask.streaming.feeds import follow_inbox
 from starcask.streaming.runtime import arriving_rows
 from tests.comparison import assert_same_rows, in_order, rows_of, stated_rows
-from tests.tables import odd_tables, write_rows
+from tests.tables import odd_tables, write_rows, write_tables
 
 TABLES = odd_tables()
 
@@ -121,3 +125,57 @@ def test_resent_headers_count_once(feed, masters, odd_dir):
     assert rows_of(store.read(billing.ORPHAN_COUNTS)) == in_order(
         (*key, *counts.values()) for key, counts in weeks.items()
     )
+
+
+@pytest.mark.parametrize(
+    "table", [billing.CURRENT_LINES, billing.DAILY_GROSS, billing.LEGACY_LINES]
+)
+def test_a_very_late_row_touches_only_its_own_range(spark, tmp_path, monkeypatch, table):
+    monkeypatch.setattr("starcask.layers.billing.INVOICES_PER_RANGE", 10)
+    headers = [(number, "N", 1, None, 1, 1) for number in range(60)]
+    staging_dir = write_tables(tmp_path / "staging", billing=headers)
+    write_rows(tmp_path / "billing" / "all.parquet", "billing", headers)
+
+    def deliver(batch, numbers):
+        details = [(number, 1, 1) for number in numbers]
+        legacy = [(number, number, None, 1, 1, batch, 1, "N") for number in numbers]
+        write_rows(tmp_path / "billing_detail" / f"{batch}.parquet", "billing_detail", details)
+        write_rows(tmp_path / "billing_legacy" / f"{batch}.parquet", "billing_legacy", legacy)
+        store = Store(spark, str(tmp_path / "store"))
+        follow_inbox(table, str(tmp_path), store, staging_dir).awaitTermination()
+        return store
+
+    history = Path(deliver(1, range(60)).root).glob("**/_invoice_range=[1-4]/*.parquet")
+    between = {file: file.read_bytes() for file in history}
+    # Deliberately corrupted for one batch, which would fail if it read any of them.
+    for file in between:
+        file.write_bytes(b"unreadable")
+    store = deliver(2, [0, 59])
+    for file, content in between.items():
+        file.write_bytes(content)
+    lines = "sum(line_count)" if table == billing.DAILY_GROSS else "count(*)"
+    assert len(between) >= 4 and rows_of(store.read(table).selectExpr(lines)) == [(62,)]
+
+
+def test_a_heavy_customer_is_spread_without_broadcasts(
+    spark, masters, tmp_path, settings, monkeypatch
+):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "is_small", lambda *_: False)
+    monkeypatch.setattr(skew, "HEAVY_ROWS", 50)
+    per_task = []
+
+    def watched_lookup(*arguments):
+        found = joins.balanced_lookup(*arguments)
+        heavy = found.groupBy(F.spark_partition_id()).agg(F.expr("count_if(customer_id = 1000)"))
+        per_task.extend(count for _, count in heavy.collect())
+        return found
+
+    monkeypatch.setattr(billing, "balanced_lookup", watched_lookup)
+    headers = [(n, "N", 1, None, 5_000 + n if n % 3 else 1_000, n) for n in range(3_000)]
+    write_rows(tmp_path / "in" / "1.parquet", "billing", headers)
+    store = Store(spark, str(tmp_path / "store"))
+    arriving = arriving_rows(spark, "billing", str(tmp_path / "in"))
+    billing.monitor_orphans(arriving, masters, store).awaitTermination()
+    assert sum(per_task) == 1_000 and max(per_task) < 250
+    assert store.read(billing.ORPHAN_COUNTS).first().unknown_customers == 3_000

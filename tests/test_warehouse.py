@@ -4,13 +4,16 @@ from dataclasses import fields
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starcask.errors import BrokenWarehouse, DirtySource, LoadError
+from starcask.errors import BrokenWarehouse, DirtySource
 from starcask.layers.policy import Policy
 from starcask.layers.staged import Staged
 from starcask.plans import dimensions, trial_loads, views
+from starcask.plans.changes import apply_changes, capture_changes, change_log
+from starcask.plans.export import compare_export, export_warehouse
 from starcask.plans.facts import count_lines, require_all_lines
 from starcask.plans.star import TABLE_COLUMNS
 from starcask.plans.warehouse import (
@@ -18,14 +21,15 @@ from starcask.plans.warehouse import (
     build_inputs,
     build_star,
     build_warehouse,
-    export_warehouse,
+    refresh,
     table_summary,
 )
 from starcask.quality.profiles import check_load_limits, profile_source_columns
 from starcask.sources.database import Extract
+from starcask.sources.schemas import SOURCE_SCHEMAS
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_rows, assert_same_table, rows_of, run_sql
-from tests.tables import at, odd_tables, write_tables
+from tests.tables import at, odd_tables, write_rows, write_tables
 
 JULY = at("2002-07-01")
 EXAMPLE = {
@@ -102,11 +106,56 @@ def test_each_policy_changes_its_own_rule(spark, tmp_path):
 
 def test_the_star_survives_a_trip_through_a_database(spark, odd_warehouse, database):
     export_warehouse(odd_warehouse, database)
+    report = export_warehouse(odd_warehouse, database)
+    assert rows_of(report.selectExpr("sum(foreign_keys)", "sum(differing_rows)")) == [(8, 0)]
     for name in TABLE_COLUMNS:
         stored = odd_warehouse.read(name).drop("sale_year", "stock_year")
         assert rows_of(Extract(database, name).read(spark, stored.schema)) == rows_of(stored)
-    with pytest.raises(LoadError, match="exported dim_geography"):
-        export_warehouse(odd_warehouse, database)
+
+    for keys, violation in [("1L, 10L", "duplicate key"), ("0L, 9L", "foreign key")]:
+        with pytest.raises(Py4JJavaError, match=violation):
+            database.append("fact_stock", spark.sql(f"VALUES ({keys}) t(stock_sk, product_sk)"))
+    database.append("dim_age_band", spark.sql("SELECT 7 AS age_band_sk"))
+    differing = compare_export(odd_warehouse, database).where("differing_rows > 0")
+    assert rows_of(differing) == [("dim_age_band", 7, 0, 1, 66, None, None, None)]
+
+
+def test_each_correction_of_an_example_worked_by_hand(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        **{name: EXAMPLE[name] for name in ("products", "prices", "discounts")},
+        regions=[("East", "Upper", "Lima", "04032")],
+        customers_retail=[
+            (1, "A, B", "never", "", "", 99999),
+            (1, "A, B", "06/15/1899", "", "", 4032),
+            (2, "C, D", None, "", "", 77),
+        ],
+        billing=[(1, "N", 1, JULY, 1, 1)],
+        billing_detail=[(1, 1, 50)],
+        billing_legacy=[(1, 1, JULY, 2, 1, 1, 10, "S")],
+    )
+    shown = "customer_id", "net_amount", "customer_age", "age_band_sk", "employee_tenure"
+    standard = trial_loads.load_fact_sales(spark, folder).select(*shown)
+    assert rows_of(standard) == [(1, 90.0, 102, 6, 0), (2, 18.0, 102, 6, 0)]
+    corrected = trial_loads.load_fact_sales_corrected(spark, folder)
+    assert rows_of(corrected.select(*shown, "zipcode", "home_region", "region")) == [
+        (1, 90.0, 103, 6, None, "04032", "East", "N"),  # the unreadable date ranks last
+        (2, 20.0, None, None, None, None, None, "S"),  # too small for a discount by itself
+    ]
+
+
+def test_captured_changes_lead_from_one_load_to_the_next(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    earlier = {name: rows[3:] + rows[-2:] for name, rows in tables.items()}
+    earlier["products"] = [("x ", "Beer", "500"), *tables["products"][:3], *tables["products"][4:]]
+    earlier["stock"] = tables["stock"][::-1]
+    previous_dir = write_tables(tmp_path / "previous", **earlier)
+    changes = capture_changes(spark, previous_dir, odd_dir, f"{tmp_path}/changes")
+    logged = change_log(changes).where("table_name IN ('products', 'stock')")
+    assert rows_of(logged) == [("products", "02", 1, 2), ("products", "x ", 1, 0)]
+    previous, current = Staged.open(spark, previous_dir), Staged.open(spark, odd_dir)
+    for name in SOURCE_SCHEMAS:
+        assert rows_of(apply_changes(previous[name], changes.read(name))) == rows_of(current[name])
 
 
 @pytest.mark.parametrize(
@@ -175,6 +224,34 @@ def test_a_stopped_build_resumes_with_its_dimensions(spark, odd_dir, odd_warehou
         assert rows_of(got) == rows_of(wanted)
 
 
+def test_changed_input_files_void_a_draft(spark, tmp_path):
+    staging_dir, folder = write_tables(tmp_path / "in", **EXAMPLE), f"{tmp_path}/star"
+
+    def resumed_draft():
+        inputs = build_inputs(Staged.open(spark, staging_dir))
+        return Store(spark, folder).draft(inputs, resume=True)
+
+    resumed_draft().replace("dim_product", spark.range(1))
+    assert "dim_product" in resumed_draft()
+    write_rows(tmp_path / "in" / "prices.parquet", "prices", [(1, at("2002-01-01"), 9.0)])
+    assert "dim_product" not in resumed_draft()
+
+
+@pytest.mark.parametrize(
+    ("dirt", "finding"),
+    [
+        ({"stock": [("01", "07/01/2002", "many")]}, "stock.quantity"),
+        ({"customers_wholesale": EXAMPLE["customers_retail"]}, "repeated_ids"),
+    ],
+)
+def test_a_failed_strict_refresh_leaves_staging_as_it_was(spark, tmp_path, dirt, finding):
+    tables = Staged.open(spark, write_tables(tmp_path / "in", **EXAMPLE, **dirt))
+    sources = {name: tables[name] for name in SOURCE_SCHEMAS}
+    with pytest.raises(DirtySource, match=finding):
+        refresh(spark, sources, f"{tmp_path}/staging", f"{tmp_path}/star", strict=True)
+    assert Store(spark, f"{tmp_path}/staging").version == 0
+
+
 def test_a_build_with_dangling_keys_is_not_published(spark, example_dir, tmp_path, monkeypatch):
     bands = dimensions.age_band_dimension(spark).where("age_band_sk != 3")
     monkeypatch.setattr(dimensions, "age_band_dimension", lambda _: bands)
