@@ -6,7 +6,9 @@ upper nodes and prune nothing, so Spark first deals the documents into blocks, l
 1. Documents with the same set of shingles are represented by the first of them.
 2. A set goes no further if more of its shingles occur nowhere else than a link allows.
 3. The others join the blocks of their rarest shingles. Similar sets always share such a block.
-4. A large block is cut into tiles, and each pair of tiles gets a tree of its own.
+4. In a large block, the sets close to its first holder form a cluster. They are linked through that
+   set or, by the triangle inequality, with each other, and are not compared among themselves.
+5. A large block is cut into tiles, and each pair of tiles still in question gets a tree of its own.
 
 Trees return a spanning forest and a count per set, so the pairs of a group never become rows.
 Shingles are compared by 64-bit hashes.
@@ -20,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcask.llm.documents import join_decisions, one_row_per_id, over_texts
@@ -34,7 +36,7 @@ from starcask.llm.words import (
     record,
 )
 from starcask.operators.graph import connected_components
-from starcask.operators.joins import join_groups
+from starcask.operators.joins import NARROW_BROADCAST_ROWS, broadcast_if_small, join_groups
 from starcask.sources.folders import materialize
 
 # What a tile is meant to hold at most: shingles, and sets times shingles, which bounds its bitmaps.
@@ -77,12 +79,17 @@ class Likeness:
         return record(n_shingles=np.diff(offsets), fingerprint=pa.array(prints, pa.binary()))
 
 
-def similarity_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, likeness: Likeness = Likeness(), count_links: bool = True
+) -> DataFrame:
     """Link all similar documents and follow the links.
 
     A null text, or one without words, links with nothing. Rows without an id take no part, and of
     rows that share an id only that with the least text does.
 
+    Args:
+        count_links: Whether to give ``n_links``. Without it, clusters can be twice as wide.
+
     Returns:
         Per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead
         to, or its own) and ``n_links``, the number of documents that it links with directly.
@@ -100,13 +107,16 @@ def similarity_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         .withColumn("shingles", over_texts(likeness.shingles, "array<long>"))
         .drop("text")
     )
+    members = materialize(_block_members(sets, likeness.percent))
+    closeness = (100 + likeness.percent) / 2 if count_links else likeness.percent
+    clusters = materialize(_clusters(sets, members, closeness))
     forest = materialize(
-        _tile_pairs(sets, materialize(_blocks(sets, likeness.percent)))
+        _tile_pairs(sets, members.join(clusters.drop("copies"), "doc_id", "left"))
         .groupBy("block", "low_tile", "high_tile")
         .applyInArrow(
-            lambda members: _link_sets(members, likeness.percent),
-            "doc_id long, root long, links long",
+            lambda tiles: _link_sets(tiles, likeness.percent), "doc_id long, root long, links long"
         )
+        .union(_cluster_links(clusters))
     )
     links = forest.groupBy("doc_id").agg(F.sum("links").alias("links"))
     classes = (
@@ -122,13 +132,14 @@ def similarity_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"),
+        *[F.coalesce("links", F.lit(0)).alias("n_links")] if count_links else [],
     )
 
 
 def drop_near_copies(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep one row, that of the smallest id, of each of the `similarity_groups`."""
-    later = similarity_groups(docs, likeness).where("doc_id != component_id").select("doc_id")
+    groups = similarity_groups(docs, likeness, count_links=False)
+    later = groups.where("doc_id != component_id").select("doc_id")
     return join_decisions(one_row_per_id(docs), later, "anti")
 
 
@@ -155,8 +166,8 @@ def _contenders(docs: DataFrame, originals: DataFrame, likeness: Likeness) -> Da
     )
 
 
-def _blocks(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``blocks`` in which each set meets all its partners.
+def _block_members(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each ``block`` in which a set must meet partners, with its ``earlier`` ones.
 
     The rarest shingle that two similar sets share has ``percent`` of each set at or above it in
     frequency. Only such shingles count, which leaves out boilerplate. A shingle's block is named
@@ -177,39 +188,84 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
         .where(f"100 * reach >= {percent} * n_shingles")
         .groupBy("doc_id", "n_shingles")
         .agg(F.collect_set("block").alias("blocks"))
+        .withColumn("block", F.explode("blocks"))
+        .withColumn("earlier", F.filter("blocks", lambda other: other < F.col("block")))
+        .drop("blocks")
     )
 
 
-def _tile_pairs(sets: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each set once for every tree that it belongs in, with its ``earlier`` blocks."""
-    members = blocks.withColumn("block", F.explode("blocks"))
-    shingles = F.sum("n_shingles").cast("double")
-    needed = F.greatest(shingles / TILE_SHINGLES, F.sqrt(F.count("*") * shingles / TILE_BITS))
-    tiled = (
-        members.groupBy("block")
-        .agg(F.ceil(needed).alias("tiles"), F.count("*").alias("members"))
-        .where("members > 1")
+def _tiles_for(chosen: Column) -> Column:
+    """The aggregate that tells how many tiles the chosen sets of a block need."""
+    shingles = F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0)).cast("double")
+    bits = F.count_if(chosen) * shingles
+    return F.ceil(F.greatest(shingles / TILE_SHINGLES, F.sqrt(bits / TILE_BITS)))
+
+
+def _clusters(sets: DataFrame, members: DataFrame, closeness: float) -> DataFrame:
+    """The sets that share so many percent with the first holder of their largest block.
+
+    That holder's id names their ``cluster``. Blocks that fit one tile are not worth the test.
+    """
+    sizes = members.groupBy("block").agg(_tiles_for(F.lit(True)).alias("tiles"))
+    large = broadcast_if_small(materialize(sizes.where("tiles > 1")), NARROW_BROADCAST_ROWS)
+    largest = F.max_by("block", F.struct("tiles", -F.col("block"))).alias("cluster")
+    tested = join_decisions(sets, members.join(large, "block").groupBy("doc_id").agg(largest))
+    centres = sets.selectExpr("doc_id AS cluster", "shingles AS centre")
+    centres = centres.join(large, F.col("cluster") == F.col("block"), "semi")
+    common = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    return (
+        join_groups(tested, centres, ["cluster"], "inner")
+        .where((100 + closeness) * common >= closeness * (F.col("n_shingles") + F.size("centre")))
+        .select("doc_id", "copies", "cluster")
     )
-    placed = join_groups(members, tiled, ["block"], "inner").select(
+
+
+def _cluster_links(clusters: DataFrame) -> DataFrame:
+    totals = clusters.groupBy("cluster").agg(F.sum("copies").alias("documents"))
+    counted = join_groups(clusters, totals, ["cluster"])
+    return counted.selectExpr("doc_id", "cluster AS root", "documents - copies AS links")
+
+
+def _tile_pairs(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each set once for every tree that it belongs in.
+
+    A block's main cluster has tiles of its own, with negative numbers, which meet only the others.
+    """
+    main = F.mode("cluster", deterministic=True).alias("main")
+    mains = members.groupBy("block").agg(main, F.count("*").alias("sets")).where("sets > 1")
+    members = materialize(
+        join_groups(members, mains, ["block"], "inner")
+        .withColumn("inside", F.expr("(cluster = main) IS TRUE"))
+        .select(*members.columns, "inside")
+    )
+    inside, draw = F.col("inside"), F.xxhash64("doc_id")
+    tiles = members.groupBy("block").agg(
+        _tiles_for(inside).alias("inner"), _tiles_for(~inside).alias("outer")
+    )
+    inner, outer = F.col("inner"), F.col("outer")
+    placed = join_groups(members, tiles.where(outer > 0), ["block"], "inner").select(
         "doc_id",
         "block",
-        "tiles",
-        F.pmod(F.xxhash64("doc_id"), F.col("tiles")).alias("tile"),
-        F.filter("blocks", lambda other: other < F.col("block")).alias("earlier"),
+        "earlier",
+        "cluster",
+        F.when(inside, F.pmod(draw, inner) - inner).otherwise(F.pmod(draw, outer)).alias("tile"),
+        F.when(inside, 0).otherwise(-inner).alias("first_partner"),
+        (outer - 1).alias("last_partner"),
     )
     return (
         sets.join(placed, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumn("low_tile", F.least("tile", "partner"))
         .withColumn("high_tile", F.greatest("tile", "partner"))
-        .drop("tiles", "partner")
+        .withColumn("cluster", F.array_compact(F.array("cluster")))
+        .drop("partner", "first_partner", "last_partner")
     )
 
 
 def _link_sets(members: pa.Table, percent: int) -> pa.Table:
     """For each linked set of a tile pair, its component's ``root`` there and its ``links``.
 
-    A pair counts once: in the first block that both sets are in, and in one of its tile pairs.
+    A pair counts once: in its cluster, or else in one tile pair of the first block that has both.
     """
     # Similar sets mostly have the same least hash, so this order gives them common ancestors.
     members = members.take(pc.sort_indices(pc.list_element(members["shingles"], 0)))
@@ -218,8 +274,11 @@ def _link_sets(members: pa.Table, percent: int) -> pa.Table:
         for name in ("doc_id", "n_shingles", "copies", "tile", "low_tile", "high_tile")
     )
     sides = ((tile != low) + 2 * (tile != high)).astype(np.uint64)
-    marks = np.column_stack([shared_bitmaps(members["earlier"].combine_chunks()), sides])
-    leaves = Nodes(shared_bitmaps(members["shingles"].combine_chunks()), sizes, sizes, marks)
+    tokens, *marks = (
+        shared_bitmaps(members[name].combine_chunks())
+        for name in ("shingles", "earlier", "cluster")
+    )
+    leaves = Nodes(tokens, sizes, sizes, np.column_stack([*marks, sides]))
     roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for left, right in similar_pairs(leaves, percent):
         np.add.at(links, left, copies[right])

@@ -105,6 +105,27 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, monkeypatch, likeness,
     assert rows_of(found) == plain_groups(texts, likeness)
 
 
+@pytest.mark.parametrize(("count_links", "own_words"), [(True, 2), (False, 9)])
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(
+    spark, monkeypatch, count_links, own_words
+):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 1_000)
+    chance, dealt, tile_pairs = random.Random(5), [], jaccard._tile_pairs
+    page = babble(chance, 100)
+    texts = [f"{page} {babble(chance, words)}" for words in [own_words] * 300 + [14, 20, 23, 40]]
+    texts += texts[-6:]
+
+    def counting(*arguments):
+        rows = tile_pairs(*arguments)
+        dealt.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard, "_tile_pairs", counting)
+    found = similarity_groups(documents(spark, texts), count_links=count_links)
+    assert rows_of(found) == [row[: len(found.columns)] for row in plain_groups(texts, Likeness())]
+    assert sum(dealt) < 2 * len(texts)
+
+
 def test_the_threshold_is_met_exactly_and_long_texts_count_whole(spark, monkeypatch):
     monkeypatch.setattr("starcask.operators.joins.is_small", lambda *_: False)
 
