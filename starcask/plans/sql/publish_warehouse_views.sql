@@ -21,7 +21,8 @@ WITH cells AS (
                        (6, 67, 120, 'Adultos mayores')) bands(age_band, age_from, age_to, label))
     UNPIVOT INCLUDE NULLS (number FOR column_name IN (*))
     UNION ALL SELECT 'stock_readings', *
-    FROM (SELECT product_id, date_sk - DATE '1970-01-01' AS read_on, quantity FROM accepted_readings)
+    FROM (SELECT product_id, date_sk - DATE '1970-01-01' AS read_on, quantity
+          FROM accepted_readings)
     UNPIVOT INCLUDE NULLS (number FOR column_name IN (*))
     UNION ALL SELECT 'final_sales', *
     FROM (SELECT COLUMNS(* EXCLUDE (billed_at, price_from, region, source_system))::DOUBLE,

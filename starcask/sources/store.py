@@ -135,26 +135,29 @@ class Store:
         table = self._tables[name]
         column, folders = table["partition_by"], table["folders"]
         added = self._write(name, conform(df, StructType.fromJson(table["schema"])), column)
-        changed = set(map(_partition, added))
-        touched = [folder for folder in folders if keys and _partition(folder) in changed]
-        if touched:
-            new_keys = self._scan(name, added).select(*keys).distinct()
+        # A table without partitions is a single one.
+        partition = {folder: column and folder.rpartition("/")[2] for folder in (*folders, *added)}
+        changed = {partition[folder] for folder in added if keys}
+        if touched := [folder for folder in folders if partition[folder] in changed]:
+            new_keys = self._scan(name, added).select(*keys)
             if not column and new_keys.isEmpty():
                 return
-            old = self._scan(name, touched)
-            kept = join_groups(old, broadcast_if_small(new_keys), keys, "left_anti")
-            folders = [folder for folder in folders if _partition(folder) not in changed]
+            outdated = broadcast_if_small(new_keys.distinct())
+            kept = join_groups(self._scan(name, touched), outdated, keys, "left_anti")
+            folders = [folder for folder in folders if partition[folder] not in changed]
             folders += self._write(name, kept, column)
         self._record({name: {**table, "folders": [*folders, *added]}})
 
     def compact(self, name: str) -> str:
         """Give the one Parquet folder that holds a whole table, rewriting it if there is none."""
-        folders, column = self._tables[name]["folders"], self.partition_column(name)
-        writes = set(map(_write_of, folders))
-        if len(writes) != 1:
-            self.replace(name, self._scan(name, folders), column)
-            writes = set(map(_write_of, self._tables[name]["folders"]))
-        return f"{self.root}/{writes.pop() if writes else _new_write(name)}"
+        column = self.partition_column(name)
+
+        def wholes() -> set[str]:
+            return {_write_of(part) if column else part for part in self._tables[name]["folders"]}
+
+        if len(wholes()) != 1:
+            self.replace(name, self._scan(name, self._tables[name]["folders"]), column)
+        return f"{self.root}/{min(wholes(), default=_new_write(name))}"
 
     @contextmanager
     def transaction(self, delivery: Delivery | None = None) -> Iterator[None]:
@@ -202,7 +205,7 @@ class Store:
         """Folders that no table, borrower or resumable draft needs. They can go between jobs."""
         tables = *self._tables.values(), *self._beside(f"draft-{self.version + 1}")._tables.values()
         used = {_write_of(folder) for table in tables for folder in table["folders"]}
-        used.update(self._beside("loans").notes.values())
+        used.update(map(_write_of, self._beside("loans").notes.values()))
         return [
             f"{self.root}/{name}/{folder}"
             for name in self._tables
@@ -258,10 +261,6 @@ def _write_of(folder: str) -> str:
     return "/".join(folder.split("/")[:2])
 
 
-def _partition(folder: str) -> str:
-    return folder.removeprefix(_write_of(folder))
-
-
 def _with_number(runs: list[list[int]], number: int) -> list[list[int]]:
     """Add a number to runs of consecutive ones. A stream's batches thus stay a single run."""
     merged = []

@@ -117,6 +117,15 @@ def test_folders_of_catalog_tables_and_stopped_builds_are_not_unused(spark, reop
     assert "t" in reopen().draft({"day": "monday"}, resume=True)
 
 
+def test_a_catalog_table_shows_no_rejected_rows(spark, reopen, pairs):
+    rows = pairs((1, "kept"), (2, "rejected"))
+    reopen().replace_screened("t", rows, rows.key == 2)
+    register_tables(reopen(), "screened", ["t"])
+    reopen().upsert("t", pairs((1, "changed")), ["key"])
+    assert rows_of(spark.table("screened.t")) == [(1, "kept")]
+    assert rows_of(reopen().read("t")) == [(1, "changed")]
+
+
 def test_a_draft_is_resumed_only_for_the_same_inputs(reopen, pairs):
     monday, tuesday = {"day": "monday"}, {"day": "tuesday"}
     reopen().draft(monday).replace("t", pairs((1, "a")))
