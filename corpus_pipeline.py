@@ -2,9 +2,11 @@
 
 A stage takes a session, the documents that the stage before it kept, and the corpus folder, which
 also holds ``labels`` and ``benchmark``. All but the last return the columns that they were given.
-An empty table passes through every stage.
+An empty table passes through every stage. To run it: ``python corpus_pipeline.py FOLDER OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from starcask.llm.lines import drop_repeated_lines
 from starcask.llm.mixing import mix_sources, rotating_weights
 from starcask.llm.quality import fit_quality_model, score_quality
 from starcask.llm.queries import MIN_QUALITY
+from starcask.session import build_session
 from starcask.sources.folders import materialize
 
 
@@ -74,3 +77,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into a training mix.")
+    parser.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)

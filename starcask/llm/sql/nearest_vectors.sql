@@ -5,6 +5,7 @@ scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
            coalesce(list_sum([w[1] * w[2] FOR w IN list_zip(q.weights, c.weights)]), 0) AS score
     FROM quantized q JOIN quantized c ON q.vec_id != c.vec_id WHERE q.vec_id % 100 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
        vec_id, score::BIGINT AS score
 FROM scored QUALIFY rank <= 10
