@@ -3,8 +3,8 @@
 All languages share the pieces of a public tokenizer and differ only in their probabilities, which
 are learned by expectation maximization as in Kudo, "Subword Regularization" (2018). A text's
 likelihood sums over every segmentation. Pieces do not cross words, so that sum is a product over
-words, and the forward algorithm runs once per different word. Words are runs of letters and
-non-ASCII characters, in lower case.
+words, and the forward algorithm runs once per different start of a word. Words are runs of letters
+and non-ASCII characters, in lower case.
 """
 
 import base64
@@ -31,8 +31,8 @@ _NOT_LETTERS = bytes_matching(rb"[^A-Za-z\x80-\xff]")
 _SMOOTHING = 0.1
 # The more text is taken at once, the more of its words are repeats.
 _TEXT_BYTES = 1 << 22
-# The nodes times languages of one lattice.
-_LATTICE_CELLS = 1 << 18
+# The most bytes of words in one lattice, and the most bytes times languages.
+_LATTICE_BYTES, _LATTICE_CELLS = 1 << 20, 1 << 22
 
 
 class LanguageModel(NamedTuple):
@@ -47,7 +47,7 @@ class LanguageModel(NamedTuple):
         """The log probability of each text, by row, in each language."""
         words = _words(texts)
         distinct, codes = words.distinct()
-        runs = chunk_slices(distinct, _LATTICE_CELLS // len(self.languages))
+        runs = chunk_slices(distinct, min(_LATTICE_BYTES, _LATTICE_CELLS // len(self.languages)))
         per_word = np.concatenate(
             [Lattice(distinct[run], self.vocabulary).log_likelihoods(self.pieces) for run in runs]
         )
@@ -101,6 +101,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 3)
         .mapInArrow(_count_words, "language long, word binary, count long")
         .groupBy("language", "word")
         .agg(F.sum("count").alias("count"))
+        .sortWithinPartitions("language", "word")
     )
     for _ in range(passes):
         model = model._replace(pieces=_reestimate(counts, model))
@@ -121,31 +122,32 @@ def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), _NOT_LETTERS, fold_case=False)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        for language in pc.unique(batch["language"]):
-            texts = batch["text"].filter(pc.equal(batch["language"], language))
-            for run in chunk_slices(texts, _TEXT_BYTES):
-                words, counts = pc.value_counts(_words(texts[run]).values).flatten()
-                columns = [pa.repeat(language, len(words)), words.cast(pa.binary()), counts]
-                yield pa.record_batch(columns, names=["language", "word", "count"])
+        for language in pc.unique(batch["language"]).to_pylist():
+            yield language, batch.filter(pc.equal(batch["language"], language))
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for language, rows in _by_language(batches):
+        for run in chunk_slices(rows["text"], _TEXT_BYTES):
+            words, counts = pc.value_counts(_words(rows["text"][run]).values).flatten()
+            columns = [pa.repeat(language, len(words)), words.cast(pa.binary()), counts]
+            yield pa.record_batch(columns, names=["language", "word", "count"])
 
 
 def _reestimate(counts: DataFrame, model: LanguageModel) -> np.ndarray:
     """Piece probabilities from how often the current ones expect each piece to be used."""
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(model.pieces.size)
-        for batch in batches:
-            for run in chunk_slices(batch["word"], _LATTICE_CELLS):
-                lattice = Lattice(batch["word"][run], model.vocabulary)
-                language, count = (
-                    batch[name][run].to_numpy()[lattice.owners] for name in ("language", "count")
-                )
-                cells = lattice.pieces * len(model.languages) + language
-                np.add.at(uses, cells, count * lattice.usage(model.pieces.take(cells)))
+        uses = np.zeros(model.pieces.shape)
+        for language, rows in _by_language(batches):
+            for run in chunk_slices(rows["word"], _LATTICE_BYTES):
+                lattice = Lattice(rows["word"][run], model.vocabulary)
+                times = rows["count"][run].to_numpy()
+                uses[:, language] += lattice.expected_uses(model.pieces[:, language], times)
         used = np.flatnonzero(uses)
-        yield pa.record_batch({"cell": used, "uses": uses[used]})
+        yield pa.record_batch({"cell": used, "uses": uses.take(used)})
 
     expected = counts.mapInArrow(expect, "cell long, uses double").groupBy("cell").sum("uses")
     cells, uses = (column.to_numpy() for column in expected.toArrow().columns)

@@ -1,6 +1,7 @@
 """All ways to spell words with the pieces of a fixed vocabulary, and sums over those ways."""
 
 from collections.abc import Iterable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,86 +9,100 @@ import pyarrow.compute as pc
 
 from starcask.llm.words import offsets_of
 
+# An edge of a trie is keyed by its node, shifted past a label that is a byte or this non-byte.
+_NO_BYTE, _LABEL_BITS = 256, 9
+
 
 class Vocabulary:
-    """Pieces of bytes in a trie. Every single byte is added, so that any word can be spelled."""
+    """Pieces of bytes, in a trie that reads them backwards.
+
+    Every single byte is added, so that any word can be spelled.
+    """
 
     def __init__(self, pieces: Iterable[bytes]):
         self.pieces = sorted({*pieces, *(bytes([byte]) for byte in range(256))} - {b""})
-        numbers = {piece: number for number, piece in enumerate(self.pieces)}
-        prefixes = {piece[:end] for piece in self.pieces for end in range(len(piece) + 1)}
-        # In this order the keys of the edges ascend, and edge n leads to node n + 1.
-        ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        nodes = {prefix: node for node, prefix in enumerate(ordered)}
-        self._keys = np.array([nodes[prefix[:-1]] << 9 | prefix[-1] for prefix in ordered[1:]])
-        self._ending = np.array([numbers.get(prefix, -1) for prefix in ordered], np.int32)
+        numbers = {piece[::-1]: number for number, piece in enumerate(self.pieces)}
+        paths = {piece[:end] for piece in numbers for end in range(len(piece) + 1)}
+        # In this order the keys of the edges ascend, and edge n leads to state n + 1.
+        ordered = sorted(paths, key=lambda path: (len(path), path))
+        states = {path: state for state, path in enumerate(ordered)}
+        self._keys = np.array([states[path[:-1]] << _LABEL_BITS | path[-1] for path in ordered[1:]])
+        self._complete = np.array([numbers.get(path, -1) for path in ordered], np.int32)
 
     def __len__(self) -> int:
         return len(self.pieces)
 
-    def occurrences(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The start, end and number of every piece in bytes, among which 256 is a barrier."""
-        starts = np.flatnonzero(data < 256)
-        nodes, found = data[starts].astype(np.int64) + 1, []
-        while not found or len(starts):
-            ends, pieces = starts + len(found) + 1, self._ending[nodes]
-            whole = pieces >= 0
+    def occurrences(self, parents: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """The first node, last node and number of every piece along the paths of a byte tree."""
+        ends = np.flatnonzero(labels != _NO_BYTE)
+        starts, states, found = parents[ends], labels[ends] + 1, []
+        while len(ends):
+            pieces = self._complete[states]
+            whole = np.flatnonzero(pieces >= 0)
             found.append((starts[whole], ends[whole], pieces[whole]))
-            # Many places want the same edge, so each different one is looked up once.
-            wanted = pa.array(nodes << 9 | data[ends]).dictionary_encode()
-            keys = wanted.dictionary.to_numpy()
+            # Many nodes want the same edge, so each different one is looked up once.
+            keys, wanted = _distinct(states << _LABEL_BITS | labels[starts])
             edges = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
-            nodes = np.where(self._keys[edges] == keys, edges + 1, 0)[wanted.indices.to_numpy()]
-            starts, nodes = starts[nodes > 0], nodes[nodes > 0]
-        return tuple(np.concatenate(part) for part in zip(*found))
+            states = np.where(self._keys[edges] == keys, edges + 1, 0)[wanted]
+            going = np.flatnonzero(states)
+            starts, ends, states = parents[starts[going]], ends[going], states[going]
+        return [np.concatenate(part) for part in zip(*found)]
 
 
 class Lattice:
-    """Words, each after a space, with a node between any two bytes and an edge for each piece.
+    """Words, each after a space, with a node for every prefix and an edge for every piece.
 
-    Attributes:
-        pieces: The piece of each edge.
-        owners: The word of each edge.
+    Words share the nodes of their common prefixes. Nodes are numbered by length, and the edges into
+    those of one length form a layer, which is computed at once.
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
-        sizes = pc.binary_length(words).to_numpy() + 2
-        offsets = offsets_of(sizes)
-        self._firsts, self._lasts = offsets[:-1], offsets[1:] - 1
-        spaced = b"  ".join([b"", *words.to_numpy(zero_copy_only=False), b""])[1:-1]
-        data = np.frombuffer(spaced, np.uint8).astype(np.int16)
-        data[self._lasts] = 256
-        self._nodes = len(data)
-        self._starts, self._ends, self.pieces = vocabulary.occurrences(data)
-        self.owners = np.repeat(np.arange(len(words)), sizes)[self._starts]
+        offsets = offsets_of(pc.binary_length(words).to_numpy())
+        data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+        keys, bounds = [[_NO_BYTE, ord(" ")]], [1, 2]
+        self._words = np.ones(len(words), np.int64)
+        unfinished, places = np.arange(len(words)), offsets[:-1]
+        while (going := places < offsets[unfinished + 1]).any():
+            unfinished, places = unfinished[going], places[going] + 1
+            level, reached = _distinct(self._words[unfinished] << _LABEL_BITS | data[places - 1])
+            self._words[unfinished] = bounds[-1] + reached
+            keys.append(level)
+            bounds.append(bounds[-1] + len(level))
+        edges = vocabulary.occurrences(*np.divmod(np.concatenate(keys), 1 << _LABEL_BITS))
+        order = np.argsort(edges[1], kind="stable")
+        self._starts, self._ends, self._pieces = (part[order] for part in edges)
+        self._first_edges = offsets_of(np.bincount(self._ends))
+        self._layers = [
+            (slice(first, stop), slice(self._first_edges[first], self._first_edges[stop]))
+            for first, stop in pairwise(bounds)
+        ]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """For each word and each column of piece probabilities, the sum over all its spellings."""
-        return self._forward(log_probabilities, self.pieces)[self._lasts]
-
-    def usage(self, edge_weights: np.ndarray) -> np.ndarray:
-        """For each edge, given their log probabilities, the chance that its word is spelled so."""
-        column, edges = edge_weights[:, None], np.arange(len(edge_weights))
-        before = self._forward(column, edges)[:, 0]
-        to_go = self._lasts[self.owners] - self._starts
-        after = self._sweep(self._ends, self._starts, to_go, column, edges)[:, 0]
-        through = before[self._starts] + edge_weights + after[self._ends]
-        return np.exp(through - before[self._lasts][self.owners])
+        return self._forward(log_probabilities)[self._words]
 
-    def _forward(self, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        depths = self._ends - self._firsts[self.owners]
-        return self._sweep(self._starts, self._ends, depths, weights, rows)
+    def expected_uses(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """How often each piece is expected to be used, if the words occur so many times.
 
-    def _sweep(self, sources, targets, depths, weights, rows) -> np.ndarray:
-        """The log of the summed weight of all paths to each node, for all words at once.
-
-        An edge weighs ``weights[row]``, and its depth is that of its target within the word.
+        Each word's count flows back from its node, divided among the edges by their posteriors.
         """
-        order = np.argsort(depths * self._nodes + targets)
-        sums = np.zeros((self._nodes, weights.shape[1]))
-        for edges in filter(len, np.split(order, np.cumsum(np.bincount(depths)))):
-            reached = targets[edges]
-            firsts = np.flatnonzero(np.append(True, reached[1:] != reached[:-1]))
-            paths = sums.take(sources[edges], axis=0) + weights.take(rows[edges], axis=0)
-            sums[reached[firsts]] = np.logaddexp.reduceat(paths, firsts)
+        sums = self._forward(log_probabilities[:, None])[:, 0]
+        flows = np.exp(sums[self._starts] + log_probabilities[self._pieces] - sums[self._ends])
+        passing = np.bincount(self._words, counts, len(sums))
+        for _, edges in reversed(self._layers):
+            flows[edges] *= passing[self._ends[edges]]
+            np.add.at(passing, self._starts[edges], flows[edges])
+        return np.bincount(self._pieces, flows, len(log_probabilities))
+
+    def _forward(self, weights: np.ndarray) -> np.ndarray:
+        """The log of the summed probability of all paths to each node."""
+        sums = np.zeros((len(self._first_edges) - 1, weights.shape[1]))
+        for nodes, edges in self._layers:
+            paths = sums.take(self._starts[edges], 0) + weights.take(self._pieces[edges], 0)
+            sums[nodes] = np.logaddexp.reduceat(paths, self._first_edges[nodes] - edges.start)
         return sums
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    encoded = pa.array(keys).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()

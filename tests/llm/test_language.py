@@ -32,15 +32,14 @@ def test_the_lattice_sums_over_all_segmentations():
     weights = -np.random.default_rng(1).uniform(1, 4, (len(VOCABULARY), 2))
     lattice = Lattice(pa.array(words), VOCABULARY)
     totals, uses = [], np.zeros(len(VOCABULARY))
-    for word in words:
+    for times, word in enumerate(words, 1):
         ways = spellings(b" " + word)
         chances = np.exp([weights[way].sum(axis=0) for way in ways])
         totals.append(chances.sum(axis=0))
         for way, chance in zip(ways, chances[:, 0] / totals[-1][0]):
-            np.add.at(uses, way, chance)
+            np.add.at(uses, way, times * chance)
     assert np.allclose(lattice.log_likelihoods(weights), np.log(totals))
-    usage = lattice.usage(weights[lattice.pieces, 0])
-    assert np.allclose(np.bincount(lattice.pieces, usage, len(VOCABULARY)), uses)
+    assert np.allclose(lattice.expected_uses(weights[:, 0], np.arange(1, 5)), uses)
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, data_root, tmp_path):
