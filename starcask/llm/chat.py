@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starcask.operators.joins import NARROW_BROADCAST_ROWS, broadcast_if_small, join_groups
+from starcask.operators.ordering import number_within
+from starcask.sources.folders import materialize
+
 MAX_TURNS = 64
 
 _BATCH_ROWS = 256
@@ -72,9 +76,10 @@ def format_conversations(
     Turns are ordered by number, null last, then by role and text. Repeated rows are repeated turns.
     A null role or text is empty, and rows without a ``conv_id`` form one conversation.
 
-    A conversation usually gives one example. A long one gives one per ``max_turns`` turns, rendered
-    by different tasks. Another also begins wherever the template rewrites history; it is flagged as
-    ``rewritten``, and holds the earlier turns only as context. Every turn has exactly one span.
+    A conversation of up to ``max_turns`` turns gives one example, however they are numbered. A
+    longer one gives one per so many turns, rendered by different tasks. Another also begins where
+    the template rewrites history; it is flagged as ``rewritten``, and holds the earlier turns only
+    as context. Every turn has exactly one span.
 
     Returns:
         ``conv_id``; ``section`` and ``part``, which order its examples; the ``formatted`` text;
@@ -90,18 +95,17 @@ def format_conversations(
             found = (example for run in runs for example in locate_turns(run, template, loss_roles))
             yield from ((*place, part, *example) for part, example in enumerate(found))
 
-    last = F.lit(2**63 - 1)
+    turns = turns.select(
+        F.col("conv_id").cast("long"),
+        "turn",
+        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+    )
     ordered = (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.coalesce(F.expr(f"turn DIV {max_turns}"), last).alias("section"),
-            *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
-            "turn",
-        )
+        _with_sections(turns, max_turns)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
     )
-    return stream_rows(ordered.drop("turn"), examples, _EXAMPLES)
+    return stream_rows(ordered.select("conv_id", "section", "role", "text"), examples, _EXAMPLES)
 
 
 def locate_turns(
@@ -141,6 +145,23 @@ def stream_rows(
     return df.mapInArrow(run, schema)
 
 
+def _with_sections(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add ``section``, which counts from 0 and rises after so many different turn numbers.
+
+    Only the numbers of long conversations are ranked for this, and no text is read.
+    """
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
+    if long.isEmpty():
+        return turns.withColumn("section", F.lit(0))
+    keys, long = ["conv_id", "turn"], broadcast_if_small(long, NARROW_BROADCAST_ROWS)
+    numbers = join_groups(turns.select(*keys), long, ["conv_id"], "semi").distinct()
+    ranked = number_within(numbers, ["conv_id"], [F.asc_nulls_last("turn")], "rank")
+    later = ranked.selectExpr(*keys, f"(rank - 1) DIV {max_turns} AS section").where("section > 0")
+    sections = broadcast_if_small(materialize(later), NARROW_BROADCAST_ROWS)
+    return join_groups(turns, sections, keys).fillna(0, "section")
+
+
 def _text_span(
     earlier: Sequence[Turn], role: str, output: str, template: Template
 ) -> tuple[int, int]:

@@ -71,6 +71,22 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
     assert chat_digests(turns.limit(0)).collect() == []
 
 
+def test_examples_are_cut_by_counting_turns_and_not_by_their_numbers(spark):
+    numbers = {1: [-70, 5, 10**12, None], 2: [3, 4, 5, 6], None: [*range(0, 900, 100), None]}
+    rows = [(conv_id, turn, "user", str(turn)) for conv_id in numbers for turn in numbers[conv_id]]
+    examples = format_conversations(frame(spark, TURNS, rows).repartition(3), max_turns=4)
+    assert {
+        (row.conv_id, row.section): " ".join(turn.text for turn in read_marked_turns(row.formatted))
+        for row in examples.collect()
+    } == {
+        (1, 0): "-70 5 1000000000000 None",
+        (2, 0): "3 4 5 6",
+        (None, 0): "0 100 200 300",
+        (None, 1): "400 500 600 700",
+        (None, 2): "800 None",
+    }
+
+
 def test_a_huge_conversation_is_rendered_in_pieces_and_loses_nothing(spark):
     said = [("assistant" if n % 2 else "user", f"{n:04}") for n in range(1_000)]
     tied = sorted(said)
