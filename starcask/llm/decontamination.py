@@ -8,7 +8,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +16,10 @@ from pyspark.sql import functions as F
 
 from starcask.llm.documents import over_texts, replace_spans, spare_name, with_fields
 from starcask.llm.suffix_automaton import SuffixAutomaton
+from starcask.llm.window_filter import WindowFilter
 from starcask.llm.words import NOT_ALPHANUMERIC, SPAN_FIELDS, Words, places_in, record
 from starcask.operators.ordering import running_total
+from starcask.operators.rows import union_all
 from starcask.sources.folders import materialize
 
 # The bytes of items in one automaton, which takes about 80 times as much memory.
@@ -54,7 +55,8 @@ def find_overlaps(
 
     Each row is judged by its own text, and a null text has no words. Items without words match
     nothing. Rows of one item id count as one item; items without an id hit words but go unlisted.
-    More than ``max_index_bytes`` of items are taken in parts, with a pass over the texts for each.
+    More than ``max_index_bytes`` of items are taken in parts. However many those are, they cost one
+    more pass over the corpus, which picks out the texts that the further automata have to see.
 
     Returns:
         The documents with ``n_words``; ``spans``, the stretches of hit words, in words and code
@@ -185,12 +187,13 @@ def _with_further_parts(
     Hits are filed under a digest of the text, so that neither ids nor copies matter.
     """
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    suspects = materialize(_suspect_texts(docs, parts, limits))
 
     def hits_of(part: DataFrame) -> DataFrame:
         hits = F.filter(F.array(_findings(part, limits)), lambda row: row["longest_match"] > 0)
-        return materialize(docs.select(digest.alias("digest"), F.inline(hits)).distinct())
+        return materialize(suspects.select(digest.alias("digest"), F.inline(hits)))
 
-    merged = reduce(DataFrame.union, map(hits_of, parts)).groupBy("digest").agg(
+    merged = union_all(map(hits_of, parts)).groupBy("digest").agg(
         F.max("longest_match").alias("longest_match"),
         *(F.flatten(F.collect_list(listed)).alias(listed) for listed in ("item_ids", "spans")),
     )
@@ -205,8 +208,16 @@ def _with_further_parts(
         "item_ids": F.array_distinct(together("item_ids")),
         "spans": F.aggregate(together("spans"), F.array().cast(_SPANS), _with_span),
     }
-    joined = found.join(merged.select(F.struct("*").alias(name)), digest == more["digest"], "left")
-    return joined.withColumns(changes).drop(name)
+    hits = materialize(merged).select(F.struct("*").alias(name))
+    return found.join(hits, digest == more["digest"], "left").withColumns(changes).drop(name)
+
+
+def _suspect_texts(docs: DataFrame, parts: list[DataFrame], limits: Limits) -> DataFrame:
+    """The different texts that may hold a window of an item, among them all that do."""
+    windows = WindowFilter(union_all(parts).agg(F.sum("bytes")).first()[0] or 0)
+    for part in parts:
+        windows.add(part.select("text").toArrow()["text"].combine_chunks(), limits.window)
+    return docs.select("text").where(over_texts(windows.may_hold, "boolean")).distinct()
 
 
 def _with_span(spans: Column, span: Column) -> Column:
