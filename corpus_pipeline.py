@@ -32,9 +32,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated line only in its first document. Every row stays, even if emptied."""
+    """Leave each repeated line only in its first document. Every row stays, even if emptied.
+
+    A text that loses lines gets its new length in ``n_chars``, if there is such a column.
+    """
     cleaned = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
-    return cleaned.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        shortened = F.col("n_dropped") > 0
+        row = row.withField("n_chars", F.when(shortened, length).otherwise(F.col("row.n_chars")))
+    return cleaned.select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

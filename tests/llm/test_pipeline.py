@@ -51,6 +51,14 @@ def test_each_stage_removes_its_own_case(spark, planted):
     assert set(mixed.select("doc_id", "text").collect()) < set(docs["doc_id", "text"].collect())
 
 
+def test_a_shortened_text_gets_its_new_length(spark):
+    rows = [(1, "the same footer", 15), (2, "é😀\nthe same footer", 18), (3, None, None)]
+    docs = frame(spark, "doc_id long, text string, n_chars long", rows)
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, docs, "")
+    assert rows_of(cleaned) == [rows[0], (2, "é😀", 2), rows[2]]
+    assert cleaned.dtypes == docs.dtypes
+
+
 @pytest.mark.parametrize(
     "rows", [[], [(None, None, None), (1, "", None), (2, "w1 w2", None), (2, "w1 w2", None)]]
 )
