@@ -32,7 +32,8 @@ class Recipe:
         preference: From 0 to 1, null being 0; higher makes a document likelier in the sample. By
             default shorter ones are preferred, which spreads the sampled words over more of them.
         tolerance: The share of its target by which a source's sample of fixed size may miss it.
-            Beyond that, as in a source of few documents, the cut moves along the ranking.
+            Beyond that, as in a source of few documents, the cut moves along the ranking. If it
+            falls inside a long document, the neighbours in rank make up the difference.
         seed: Selects the random numbers, which depend on nothing else but the ``doc_id``.
     """
 
@@ -75,11 +76,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     )
     quotas = broadcast_if_small(_quotas(sized, weights, recipe))
     ranked = _ranked(_with_pareto_odds(join_groups(sized, quotas, ["source"]), recipe.seed))
-    excess = F.col("words_so_far") - F.col("size") / 2 - F.col("fraction") * F.col("source_size")
     leeway = recipe.tolerance * F.col("target")
-    sampled = F.when(F.abs(excess) > leeway, excess < 0).otherwise(F.expr("rank <= sample_size"))
-    copies = F.when(F.col("size") > 0, F.col("certain") + sampled.cast("int")).otherwise(0)
-    return ranked.withColumn("copies", copies).selectExpr(
+    copies = F.when(F.col("size") > 0, F.col("certain") + _sampled(leeway).cast("int")).otherwise(0)
+    return _around_straddlers(ranked, leeway).withColumn("copies", copies).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
     )
 
@@ -176,3 +175,33 @@ def _ranked(docs: DataFrame) -> DataFrame:
             "words_so_far": F.col("words_before") + F.sum("size").over(within),
         }
     )
+
+
+def _overshoot() -> Column:
+    """The words by which a sample that ended with this document would be too large."""
+    return F.col("words_so_far") - F.col("fraction") * F.col("source_size")
+
+
+def _sampled(leeway: Column) -> Column:
+    """Whether a document is in the sample: by rank if its middle is near the cut, else by words."""
+    excess = _overshoot() - F.col("size") / 2
+    return F.when(F.abs(excess) > leeway, excess < 0).otherwise(F.expr("rank <= sample_size"))
+
+
+def _around_straddlers(ranked: DataFrame, leeway: Column) -> DataFrame:
+    """Correct ``words_so_far`` for a document that exceeds the leeway on both sides of the cut.
+
+    A source has at most one. If it is sampled, its words count against the documents before it, and
+    if not, they no longer count against those after it.
+    """
+    ranked = materialize(ranked.drop("odds", "band", "preference"))
+    size = F.col("size")
+    straddlers = ranked.where((_overshoot() > leeway) & (size - _overshoot() > leeway)).select(
+        "source",
+        F.col("rank").alias("pivot"),
+        F.when(_sampled(leeway), size).otherwise(-size).alias("shift"),
+    )
+    affected = F.expr("IF(shift > 0, rank < pivot, rank > pivot)")
+    corrected = F.col("words_so_far") + F.when(affected, F.col("shift")).otherwise(0)
+    joined = join_groups(ranked, broadcast_if_small(straddlers), ["source"])
+    return joined.withColumn("words_so_far", corrected)

@@ -66,6 +66,14 @@ def test_sources_come_near_their_targets_and_reruns_agree(spark, data_root, sett
     assert rows_of(source_mix(spark, data_dir)) == first
 
 
+def test_short_documents_make_up_for_a_long_one_across_the_cut(spark):
+    docs = sized(spark, *[(f"s{number}", [1_000] + [10] * 200) for number in range(12)])
+    plan = plan_mix(docs, rotating_weights(docs, [1]), Recipe(share=0.5))
+    for _, taken in plan.groupBy("source").sum("taken").collect():
+        assert abs(taken - 1_500) <= 0.01 * 1_500 + 10 / 2
+    assert set(by_id(plan.where("size = 1000"), "copies")) == {0, 1}
+
+
 def test_odd_rows_and_weights(spark):
     long_text = "w " * 300_000
     rows = [(1, "a", long_text), (1, "a", long_text), (2, "a", None), (3, "a", " \n"), (4, "b", "")]
