@@ -59,18 +59,21 @@ _CASES = (
 )
 _COMMON_WORDS = "the of and to in is was for on at by with from that it a my".split()
 _WORD_FORMS = ("&", "&&", "&&", "&&&", "~", "~", "~", "~~", "~~~", "~~~~~")
+_RUN_WORDS = 80
 
 
 def starter_examples(spark: SparkSession, rows: int = 1_800, seed: int = 0) -> DataFrame:
     """Short made-up lines of ``text``, each with the ``spans`` of personal data in it.
 
-    A third are plain prose, headings and shouting, so that capitals alone come to mean nothing.
+    A third are plain prose, headings and shouting, so that capitals alone come to mean nothing. A
+    few further lines are long runs of capitalized words, so that no span gains by running on.
     """
     chance = random.Random(seed)
     styles = chance.choices([str, str, str.title, str.upper], k=rows // 3)
     examples = [(style(" ".join(_prose(chance, 14))), []) for style in styles]
     cases = islice(cycle(_CASES), rows - len(examples))
     examples += [_example(chance, *case) for case in cases]
+    examples += [(_filled(chance, f"^{'&' * size} " * _RUN_WORDS), []) for size in range(12)]
     return inline_table(spark, examples, StructType.fromDDL(EXAMPLE_COLUMNS))
 
 

@@ -95,6 +95,7 @@ def test_the_tagger_adds_what_patterns_miss_and_leaves_prose_alone(spark, tagger
         "call (415) 555-0134 now\nSSN 078-05-1120": "call <PHONE> now\nSSN <NATIONAL_ID>",
         f'token = "{"9f3a61c0" * 5}" is set': 'token = "<SECRET>" is set',
         "The United States Senate met in 2019, see page 120 of version 2.1.": None,
+        **{f"A{'b' * size} " * 400: None for size in range(8)},
     }
     masked = mask_personal_data(with_clashes(documents(spark, cases), "spans"), tagger)
     assert by_id(masked, "text") == [after or before for before, after in cases.items()]
