@@ -250,6 +250,7 @@ class Staged:
 
     def aged_lines(self) -> DataFrame:
         """The unified lines with the ages of customer and seller."""
+        run_together(self.spark, [self.prepare_parties, lambda: self.billing])
         return self.billing.enrich(self.with_ages).lines().select(*LINE_COLUMNS, *sales.AGE_COLUMNS)
 
     def totalled_routes(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> Routes:
@@ -299,6 +300,11 @@ class Staged:
         layers = "billing", "catalog", "price_ranges", "discount_rules"
         run_together(self.spark, [partial(getattr, self, layer) for layer in layers])
 
+    def prepare_parties(self) -> None:
+        """Check the sizes of the customer and seller masters side by side, for `with_party`."""
+        sources = [name for names in PARTY_SOURCES.values() for name in names]
+        run_together(self.spark, [partial(self._is_small, name) for name in sources])
+
     def _for_joining(self, derived: DataFrame, source: str) -> DataFrame:
         """Mark rows for broadcast if their source is within `BROADCAST_LIMITS`."""
         return F.broadcast(derived) if self._is_small(source) else derived

@@ -1,13 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcask.operators.skew import Heavy, sample_keys
+from starcask.session import run_together
 
 # The most rows to broadcast: of any table, and of one that holds only a few numbers and dates.
 BROADCAST_ROWS = 50_000
@@ -118,7 +119,8 @@ def balanced_lookup(
 
     Meant for stored rows, whose key columns cost little to sample.
     """
-    large = [key for key, table in tables.items() if not is_small(table, broadcast_rows)]
+    checks = [partial(is_small, table, broadcast_rows) for table in tables.values()]
+    large = [key for key, fits in zip(tables, run_together(rows.sparkSession, checks)) if not fits]
     heavy = sample_keys({key: rows.select(key) for key in large}).heavy if large else {}
     for key, table in tables.items():
         if key in large:

@@ -4,6 +4,8 @@ They run the nightly build's own code but leave the published warehouse alone, w
 way to look at a table before new sources or rules go live.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starcask.errors import BrokenWarehouse
@@ -12,6 +14,7 @@ from starcask.layers.staged import Staged
 from starcask.operators.joins import NARROW_BROADCAST_ROWS, balanced_lookup
 from starcask.plans.facts import require_all_lines
 from starcask.plans.warehouse import SALES_LOOKUPS, Loader, build_warehouse, table_summary
+from starcask.session import run_together
 from starcask.sources.folders import scratch_folder
 from starcask.sources.store import Store
 
@@ -71,8 +74,9 @@ def load_fact_sales_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 def _checked_sales(loader: Loader) -> DataFrame:
     customers, employees, products = loader.prepare_sales(*SALES_LOOKUPS)
     (sales,) = loader.load("fact_sales")
-    require_all_lines(sales, loader.line_count)
-    return with_natural_ids(sales, customers, employees, products)
+    read_back = partial(with_natural_ids, sales, customers, employees, products)
+    check = partial(require_all_lines, sales, loader.line_count)
+    return run_together(sales.sparkSession, [read_back, check])[0]
 
 
 def with_natural_ids(

@@ -63,8 +63,8 @@ class Loader:
 
     def prepare_sales(self, *names: str) -> list[DataFrame]:
         """`load` dimensions, and meanwhile do for the sales fact what needs none of them."""
-        jobs = partial(self.load, *names), self._staged.prepare_sales, lambda: self.line_count
-        return run_together(self._store.spark, jobs)[0]
+        others = self._staged.prepare_sales, self._staged.prepare_parties, lambda: self.line_count
+        return run_together(self._store.spark, [partial(self.load, *names), *others])[0]
 
     def _stored(self, name: str) -> DataFrame:
         with self._locks[name]:
