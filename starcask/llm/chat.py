@@ -108,6 +108,13 @@ def format_conversations(
     return stream_rows(ordered.select("conv_id", "section", "role", "text"), examples, _EXAMPLES)
 
 
+def long_conversations(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+    """Each ``conv_id`` with more turns than fit one example, marked for broadcast if few."""
+    sizes = turns.groupBy("conv_id").count()
+    long = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
+    return broadcast_if_small(long, NARROW_BROADCAST_ROWS)
+
+
 def locate_turns(
     turns: Sequence[Turn], template: Template, loss_roles: Collection[str]
 ) -> Iterator[tuple[str, bool, list[tuple]]]:
@@ -150,11 +157,9 @@ def _with_sections(turns: DataFrame, max_turns: int) -> DataFrame:
 
     Only the numbers of long conversations are ranked for this, and no text is read.
     """
-    sizes = turns.groupBy("conv_id").count()
-    long = materialize(sizes.where(F.col("count") > max_turns).select("conv_id"))
+    keys, long = ["conv_id", "turn"], long_conversations(turns, max_turns)
     if long.isEmpty():
         return turns.withColumn("section", F.lit(0))
-    keys, long = ["conv_id", "turn"], broadcast_if_small(long, NARROW_BROADCAST_ROWS)
     numbers = join_groups(turns.select(*keys), long, ["conv_id"], "semi").distinct()
     ranked = number_within(numbers, ["conv_id"], [F.asc_nulls_last("turn")], "rank")
     later = ranked.selectExpr(*keys, f"(rank - 1) DIV {max_turns} AS section").where("section > 0")

@@ -12,7 +12,13 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcask.llm.chat import format_conversations, read_marked_turns, stream_rows, unescape
+from starcask.llm.chat import (
+    format_conversations,
+    long_conversations,
+    read_marked_turns,
+    stream_rows,
+    unescape,
+)
 from starcask.llm.decontamination import find_overlaps
 from starcask.llm.documents import read_table
 from starcask.llm.jaccard import Likeness, similarity_groups
@@ -26,6 +32,7 @@ from starcask.llm.pii_examples import starter_examples
 from starcask.llm.pii_rules import RULE_KINDS
 from starcask.llm.quality import fit_quality_model, score_quality
 from starcask.llm.search import quantize, top_matches
+from starcask.operators.joins import join_groups
 
 MIN_QUALITY = 0.3
 # Phrases that name a license outright.
@@ -69,7 +76,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations and read their turns and the text under the loss back from the output.
 
-    A conversation's examples stream through its digests in order and are never held together.
+    A conversation's examples stream through its digests in order and are never held together. Only
+    long conversations have several, so only theirs are shuffled again.
     """
 
     def digests(examples: Iterator[tuple]) -> Iterator[tuple]:
@@ -88,12 +96,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
             yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), all_chars
 
     masked = F.filter("spans", lambda span: span.in_loss).alias("masked")
-    examples = (
-        format_conversations(turns)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "part")
-        .select("conv_id", "formatted", masked)
+    turns, long = turns.select("conv_id", "turn", "role", "text"), long_conversations(turns)
+    whole, divided = (
+        format_conversations(join_groups(turns, long, ["conv_id"], how)) for how in ("anti", "semi")
     )
+    reunited = divided.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    examples = whole.union(reunited).select("conv_id", "formatted", masked)
     columns = """conv_id long, n_turns long, turns_sha256 string,
                  loss_chars long, loss_sha256 string, formatted_chars long"""
     return stream_rows(examples, digests, columns)
