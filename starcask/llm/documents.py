@@ -59,22 +59,24 @@ def spare_name() -> str:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without a ``doc_id``; of rows that share one, keep that with the least text.
 
-    Where the ids are unique, which a pass over that column tells, no text is shuffled.
+    A pass over the ids finds those that repeat, and only their rows are compared. Unless they are
+    too many to broadcast, no other text is shuffled.
     """
     docs = docs.where(F.isnotnull("doc_id"))
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    repeated = docs.groupBy("doc_id").count().where("count > 1").drop("count")
+    if repeated.isEmpty():
         return docs
-    order = F.struct(F.isnull("text"), "text", F.to_json(F.struct("*")))
-    rows = docs.select("doc_id", F.struct("*").alias("row"), order.alias("order"))
-    return rows.groupBy("doc_id").agg(F.min_by("row", "order").alias("row")).select("row.*")
+    repeated = _for_joining(repeated)
+    single, rivals = (_join_by_id(docs, repeated, how) for how in ("anti", "semi"))
+    order = F.struct(F.isnull("text"), "text", F.sha2(F.to_json(F.struct("*")), 256))
+    rows = rivals.select("doc_id", F.struct("*").alias("row"), order.alias("order"))
+    winners = materialize(rows.groupBy("doc_id").agg(F.min_by("row", "order").alias("row")))
+    return single.union(winners.select("row.*"))
 
 
 def join_decisions(docs: DataFrame, decisions: DataFrame, how: str = "inner") -> DataFrame:
     """Join a few numbers per ``doc_id``, by broadcast if a count shows that they are few enough."""
-    stored = broadcast_if_small(materialize(decisions), NARROW_BROADCAST_ROWS)
-    name = spare_name()
-    matching = F.col("doc_id") == F.col(name)
-    return docs.join(stored.withColumnRenamed("doc_id", name), matching, how).drop(name)
+    return _join_by_id(docs, _for_joining(decisions), how)
 
 
 def replace_spans(spans: Column, filler: Callable[[Column], Column]) -> Column:
@@ -102,3 +104,14 @@ def replace_spans(spans: Column, filler: Callable[[Column], Column]) -> Column:
     touched = F.when(F.size(spans) > 0, F.col("text"))
     edited = F.arrow_udf(splice, "string")(touched, F.sort_array(F.transform(spans, as_edit)))
     return F.coalesce(edited, "text")
+
+
+def _for_joining(decisions: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(decisions), NARROW_BROADCAST_ROWS)
+
+
+def _join_by_id(docs: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Unlike a join on the column's name, this keeps the documents' columns in their order."""
+    name = spare_name()
+    matching = F.col("doc_id") == F.col(name)
+    return docs.join(decisions.withColumnRenamed("doc_id", name), matching, how).drop(name)
