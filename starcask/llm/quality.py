@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcask.llm.documents import over_texts
+from starcask.llm.documents import one_row_per_id, over_texts
 from starcask.llm.words import (
     WHITE_SPACE,
     Words,
@@ -62,8 +62,9 @@ def fit_quality_model(
     """Learn to tell documents with ``label`` 1 from those with 0. The margins are log odds.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored. An id that has
-    both labels counts as 0, and each repeated document row is an example. Without examples of both
-    classes, every text gets the smoothed share of label 1, which is a half for no examples.
+    both labels counts as 0, and rows that share an id give one example, that of the least text.
+    Without examples of both classes, every text gets the smoothed share of label 1, which is a half
+    for no examples.
 
     Args:
         cost: The penalty on hinge loss.
@@ -141,20 +142,17 @@ def _sample(
         .orderBy("draw")
         .limit(max_rows)
     )
-    examples = materialize(
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .select("draw", "good", over_texts(_indicators, "array<int>").alias("features"))
-    )
-    tallies = examples.groupBy("draw").agg(F.count("*"), F.sum(F.size("features"))).collect()
-    draws, rows, sizes = np.array(sorted(tallies), np.int64).reshape(-1, 3).T
-    within = draws[(rows.cumsum() <= max_rows) & (sizes.cumsum() <= max_indicators)]
+    texts = docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
+    features = over_texts(_indicators, "array<int>").alias("features")
+    examples = materialize(one_row_per_id(texts).select("draw", "good", features))
+    tallies = examples.select("draw", F.size("features")).collect()
+    draws, sizes = np.array(sorted(tallies), np.int64).reshape(-1, 2).T
+    within = draws[sizes.cumsum() <= max_indicators]
     if not len(within):
         return [], np.zeros(0, bool)
-    taken = examples.where(F.col("draw") <= int(within[-1]))
-    table = taken.withColumn("tie", F.xxhash64("features")).toArrow()
+    table = examples.where(F.col("draw") <= int(within[-1])).toArrow()
     vectors = [vector for chunk in table["features"].chunks for vector in _vectors(chunk)]
-    order = np.lexsort([table["tie"].to_numpy(), table["draw"].to_numpy()])
+    order = np.argsort(table["draw"].to_numpy())
     return [vectors[row] for row in order], table["good"].to_numpy()[order]
 
 

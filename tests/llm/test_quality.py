@@ -101,3 +101,13 @@ def test_the_sample_keeps_to_its_bounds(examples):
     assert len(quality._sample(*examples, "quality", 20, 10**6)[0]) == 20
     vectors, _ = quality._sample(*examples, "quality", 20, 1_000)
     assert 800 < sum(len(features) for features, _ in vectors) <= 1_000
+
+
+def test_an_id_on_many_rows_does_not_crowd_out_the_sample(examples):
+    docs, labels = examples
+    first = docs.orderBy(F.xxhash64("doc_id")).limit(1)
+    copies = first.withColumn("copy", F.expr("explode(sequence(1, 45))")).drop("copy")
+    plain, crowded = (
+        quality.fit_quality_model(rows, labels, max_rows=30) for rows in (docs, docs.union(copies))
+    )
+    assert plain.weights.any() and np.array_equal(plain.weights, crowded.weights)
