@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcask.llm.documents import join_decisions, one_row_per_id, spare_name
-from starcask.operators.joins import broadcast_if_small, join_groups
+from starcask.llm.documents import one_row_per_id
+from starcask.operators.joins import balanced_lookup, broadcast_if_small, join_groups
 from starcask.operators.ordering import number_rows
 from starcask.sources.folders import materialize
 
@@ -31,6 +31,7 @@ class Recipe:
         max_copies: How often a document may be used, and so the most that its source can give.
         preference: From 0 to 1, null being 0; higher makes a document likelier in the sample. By
             default shorter ones are preferred, which spreads the sampled words over more of them.
+            It must depend on the row alone.
         tolerance: The share of its target by which a source's sample of fixed size may miss it.
             Beyond that, as in a source of few documents, the cut moves along the ranking. If it
             falls inside a long document, the neighbours in rank make up the difference.
@@ -64,31 +65,69 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
         Per document ``doc_id``, its ``size`` in words, the ``source_size`` and ``target`` of its
         source, the words ``taken`` from it, its ``copies`` and its ``source``.
     """
+    drawn = _drawn(one_row_per_id(docs), weights, recipe)
+    return drawn.withColumn("copies", _copies(F.col("sampled"))).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
+    )
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """Carry out `plan_mix`: each document's row once per use, numbered from 1 in ``copy``.
+
+    The plan is reduced to one cut per source, against which each document holds its own odds. Texts
+    are therefore not shuffled, however many they are, unless the sources are too many to broadcast.
+    """
+    docs = one_row_per_id(docs)
+    # In a struct, the null source is a key like any other.
+    key = F.struct("source")
+    cuts = materialize(_cuts(_drawn(docs, weights, recipe))).withColumn("source", key)
+    rows = _measured(docs, recipe, F.struct("*").alias("row")).withColumn("source", key)
+    rows = _with_pareto_odds(balanced_lookup(rows, {"source": cuts}, ["doc_id"]), recipe.seed)
+    uses = F.explode(F.expr("IF(copies > 0, sequence(1, copies), NULL)")).alias("copy")
+    return (
+        rows.withColumn("copies", _copies(_within_cut()))
+        .select("row", uses)
+        .select(F.col("row").withField("copy", F.col("copy")).alias("row"))
+        .select("row.*")
+    )
+
+
+def _measured(docs: DataFrame, recipe: Recipe, *carried: Column) -> DataFrame:
+    """Each document's ``doc_id``, ``source``, ``size`` and ``preference``."""
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     given = F.lit(None) if recipe.preference is None else F.coalesce(recipe.preference, F.lit(0))
     preference = F.coalesce("preference", _ORDINARY_WORDS / (_ORDINARY_WORDS + F.col("size")))
     # Decimals add up to the same total in any order, so reruns agree.
     bounded = F.greatest(F.least(preference, F.lit(1)), F.lit(0)).cast("decimal(5,4)")
-    sized = materialize(
-        one_row_per_id(docs)
-        .select("doc_id", "source", size.alias("size"), given.alias("preference"))
-        .withColumn("preference", bounded)
-    )
+    sized = docs.select("doc_id", "source", size.alias("size"), given.alias("preference"), *carried)
+    return sized.withColumn("preference", bounded)
+
+
+def _drawn(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each document's size, its source's quota, its rank there and whether it is ``sampled``."""
+    sized = materialize(_measured(docs, recipe))
     quotas = broadcast_if_small(_quotas(sized, weights, recipe))
     ranked = _ranked(_with_pareto_odds(join_groups(sized, quotas, ["source"]), recipe.seed))
     leeway = recipe.tolerance * F.col("target")
-    copies = F.when(F.col("size") > 0, F.col("certain") + _sampled(leeway).cast("int")).otherwise(0)
-    return _around_straddlers(ranked, leeway).withColumn("copies", copies).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
-    )
+    return _around_straddlers(ranked, leeway).withColumn("sampled", _sampled(leeway))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """Carry out `plan_mix`: each document's row once per use, numbered from 1 in ``copy``."""
-    name = spare_name()
-    used = plan_mix(docs, weights, recipe).where("copies > 0")
-    mixed = join_decisions(one_row_per_id(docs), used.select("doc_id", F.col("copies").alias(name)))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), name))).drop(name)
+def _copies(sampled: Column) -> Column:
+    return F.when(F.col("size") > 0, F.col("certain") + sampled.cast("int")).otherwise(0)
+
+
+def _cuts(drawn: DataFrame) -> DataFrame:
+    """A source's sample is its ranking through a ``last`` place, but for one ``straddler``."""
+    straddles = F.expr("rank <=> pivot")
+    last = F.max(F.when(F.col("sampled") & ~straddles, F.struct("odds", "doc_id")))
+    straddler = F.max(F.when(straddles, F.struct("doc_id", "sampled")))
+    sources = drawn.where("size > 0").groupBy("source", "certain", "fraction", "usual")
+    return sources.agg(last.alias("last"), straddler.alias("straddler"))
+
+
+def _within_cut() -> Column:
+    excepted = F.when(F.col("doc_id") == F.col("straddler.doc_id"), F.col("straddler.sampled"))
+    return F.coalesce(excepted, F.struct("odds", "doc_id") <= F.col("last"), F.lit(False))
 
 
 def _quotas(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
@@ -194,7 +233,7 @@ def _around_straddlers(ranked: DataFrame, leeway: Column) -> DataFrame:
     A source has at most one. If it is sampled, its words count against the documents before it, and
     if not, they no longer count against those after it.
     """
-    ranked = materialize(ranked.drop("odds", "band", "preference"))
+    ranked = materialize(ranked.drop("band", "preference"))
     size = F.col("size")
     straddlers = ranked.where((_overshoot() > leeway) & (size - _overshoot() > leeway)).select(
         "source",

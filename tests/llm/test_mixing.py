@@ -74,6 +74,23 @@ def test_short_documents_make_up_for_a_long_one_across_the_cut(spark):
     assert set(by_id(plan.where("size = 1000"), "copies")) == {0, 1}
 
 
+@pytest.mark.parametrize("few_sources", [True, False])
+def test_the_cuts_of_the_sources_carry_out_the_plan(spark, settings, monkeypatch, few_sources):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    most = 20 if few_sources else 0
+    monkeypatch.setattr("starcask.operators.joins.is_small", lambda df, _: df.count() <= most)
+    monkeypatch.setattr("starcask.operators.skew.HEAVY_ROWS", 500)
+    chance = random.Random(2)
+    uneven = [(f"s{number}", [1_000, *chance.choices(range(20), k=100)]) for number in range(12)]
+    docs = sized(spark, *uneven, (None, chance.choices(range(9), k=2_000)), ("silent", [0]))
+    weights, recipe = rotating_weights(docs), Recipe(share=0.8)
+    mixed = mix_sources(docs, weights, recipe)
+    assert ("Exchange hashpartitioning" in plan_of(mixed)) != few_sources
+    assert ("_salt" in plan_of(mixed)) != few_sources
+    planned = plan_mix(docs, weights, recipe).where("copies > 0").select("doc_id", "copies")
+    assert rows_of(mixed.groupBy("doc_id").count()) == rows_of(planned)
+
+
 def test_odd_rows_and_weights(spark):
     long_text = "w " * 300_000
     rows = [(1, "a", long_text), (1, "a", long_text), (2, "a", None), (3, "a", " \n"), (4, "b", "")]
