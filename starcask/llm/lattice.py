@@ -11,6 +11,8 @@ from starcask.llm.words import offsets_of
 
 # An edge of a trie is keyed by its node, shifted past a label that is a byte or this non-byte.
 _NO_BYTE, _LABEL_BITS = 256, 9
+# Few words agree in more leading bytes than this.
+_SHARED_BYTES = 32
 
 
 class Vocabulary:
@@ -57,18 +59,8 @@ class Lattice:
     """
 
     def __init__(self, words: pa.Array, vocabulary: Vocabulary):
-        offsets = offsets_of(pc.binary_length(words).to_numpy())
-        data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
-        keys, bounds = [[_NO_BYTE, ord(" ")]], [1, 2]
-        self._words = np.ones(len(words), np.int64)
-        unfinished, places = np.arange(len(words)), offsets[:-1]
-        while (going := places < offsets[unfinished + 1]).any():
-            unfinished, places = unfinished[going], places[going] + 1
-            level, reached = _distinct(self._words[unfinished] << _LABEL_BITS | data[places - 1])
-            self._words[unfinished] = bounds[-1] + reached
-            keys.append(level)
-            bounds.append(bounds[-1] + len(level))
-        edges = vocabulary.occurrences(*np.divmod(np.concatenate(keys), 1 << _LABEL_BITS))
+        keys, bounds, self._words = _prefix_tree(words)
+        edges = vocabulary.occurrences(*np.divmod(keys, 1 << _LABEL_BITS))
         order = np.argsort(edges[1], kind="stable")
         self._starts, self._ends, self._pieces = (part[order] for part in edges)
         self._first_edges = offsets_of(np.bincount(self._ends))
@@ -96,6 +88,8 @@ class Lattice:
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         """The log of the summed probability of all paths to each node."""
+        # Taking from a strided array would copy all of it for every layer.
+        weights = np.ascontiguousarray(weights)
         sums = np.zeros((len(self._first_edges) - 1, weights.shape[1]))
         for nodes, edges in self._layers:
             paths = sums.take(self._starts[edges], 0) + weights.take(self._pieces[edges], 0)
@@ -103,6 +97,38 @@ class Lattice:
         return sums
 
 
+def _prefix_tree(words: pa.Array) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """The key of the edge into each node, where the layers begin, and the node of each word.
+
+    Beyond `_SHARED_BYTES` a word has a chain of its own, and all chains are laid out in one step.
+    """
+    lengths = pc.binary_length(words).to_numpy()
+    offsets = offsets_of(lengths)
+    data = np.frombuffer(b"".join(words.to_numpy(zero_copy_only=False)), np.uint8)
+    keys, bounds = [[_NO_BYTE, ord(" ")]], [1, 2]
+    leaves, unfinished = np.ones(len(words), np.int64), np.flatnonzero(lengths)
+    for depth in range(min(lengths.max(initial=0), _SHARED_BYTES)):
+        labels = data[offsets[unfinished] + depth]
+        level, reached = _distinct(leaves[unfinished] << _LABEL_BITS | labels)
+        leaves[unfinished] = bounds[-1] + reached
+        keys.append(level)
+        bounds.append(bounds[-1] + len(level))
+        unfinished = unfinished[lengths[unfinished] > depth + 1]
+
+    rests = lengths[unfinished] - _SHARED_BYTES
+    chains = offsets_of(rests)
+    steps = np.arange(chains[-1]) - np.repeat(chains[:-1], rests)
+    labels = data[np.repeat(offsets[unfinished] + _SHARED_BYTES, rests) + steps]
+    by_layer = np.argsort(steps, kind="stable")
+    nodes = bounds[-1] + np.argsort(by_layer)
+    parents = np.roll(nodes, 1)
+    parents[chains[:-1]] = leaves[unfinished]
+    leaves[unfinished] = nodes[chains[1:] - 1]
+    keys.append((parents << _LABEL_BITS | labels)[by_layer])
+    bounds += (bounds[-1] + np.bincount(steps).cumsum()).tolist()
+    return np.concatenate(keys), bounds, leaves
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     encoded = pa.array(keys).dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()

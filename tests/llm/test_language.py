@@ -27,7 +27,9 @@ def spellings(word: bytes) -> list[list[int]]:
     ]
 
 
-def test_the_lattice_sums_over_all_segmentations():
+@pytest.mark.parametrize("shared_bytes", [0, 1, 3, 32])
+def test_the_lattice_sums_over_all_segmentations(monkeypatch, shared_bytes):
+    monkeypatch.setattr("starcask.llm.lattice._SHARED_BYTES", shared_bytes)
     words = [b"ababa", b"a", "baéab".encode(), b"xy"]
     weights = -np.random.default_rng(1).uniform(1, 4, (len(VOCABULARY), 2))
     lattice = Lattice(pa.array(words), VOCABULARY)
