@@ -34,15 +34,13 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame
         that lose nothing are left out.
     """
     lines = _with_witnesses(materialize(_hashed_lines(docs, min_length)))
-    beaten = F.coalesce(F.col("doc_id") > F.col("witness"), F.lit(False))
+    beaten = _after_witness()
     dropped = lines.where(beaten).unionByName(_after_first_holder(lines.where(~beaten)))
     bit = F.expr(f"shiftleft(1L, position % {_BLOCK_LINES})")
     block = F.expr(f"int(position DIV {_BLOCK_LINES})").alias("block")
     entry = F.struct("block", F.bitwise_not("lost"))
     return (
-        dropped.select("doc_id", "text_hash", "position")
-        .repartition("doc_id", "text_hash")
-        .groupBy("doc_id", "text_hash", block)
+        dropped.groupBy("doc_id", "text_hash", block)
         .agg(F.bit_or(bit).alias("lost"))
         .groupBy("doc_id", "text_hash")
         .agg(
@@ -115,6 +113,11 @@ def _with_witnesses(lines: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(materialize(witnesses.drop("hits"))), list(_HASH), "left")
 
 
+def _after_witness() -> Column:
+    """Whether a line's document comes after its witness, as one without an id always does."""
+    return F.isnotnull("witness") & (F.isnull("doc_id") | (F.col("doc_id") > F.col("witness")))
+
+
 def _after_first_holder(lines: DataFrame) -> DataFrame:
     """Stream through ranges of hashes, in which each key's first occurrence leads its lines."""
     order = F.asc_nulls_last("doc_id"), F.asc("position")

@@ -1,6 +1,7 @@
 """Line deduplication, by hand and against its statement."""
 
 import random
+from itertools import pairwise
 
 from starcask.llm import lines
 from starcask.llm.queries import repeated_lines
@@ -56,6 +57,21 @@ def test_few_lines_of_a_frequent_key_reach_the_sort(spark):
     assert rows_of(lines.drop_repeated_lines(docs).where("text != ''").select("doc_id")) == [(0,)]
 
 
+def test_lines_without_an_id_do_not_swell_the_sort(spark):
+    docs = spark.range(0, 30_000, 1, 4).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "'the same footer' AS text"
+    )
+    witnessed = lines._with_witnesses(lines._hashed_lines(docs, 10))
+    assert witnessed.where(~lines._after_witness()).count() < 500
+    assert rows_of(lines.drop_repeated_lines(docs).where("text != ''").select("doc_id")) == [(1,)]
+
+
+def test_dropped_lines_become_bits_before_they_are_shuffled(spark):
+    steps = plan_of(lines.keep_bitmaps(documents(spark, ["the same footer"] * 2))).splitlines()
+    inputs = [below for step, below in pairwise(steps) if "hashpartitioning(doc_id" in step]
+    assert inputs and all("partial_" in step for step in inputs)
+
+
 def test_the_query_gives_its_stated_result(spark, sample_dir, tmp_path):
     assert_as_stated(spark, repeated_lines, sample_dir)
     chance = random.Random(1)
