@@ -135,5 +135,5 @@ def test_invoice_totals_are_exact_however_large_or_fine_the_amounts(spark):
     lines = frame(spark, "billing_id int, gross_amount double", rows)
     lines = lines.union(spark.range(100_003).selectExpr("NULL", "99999.999999D"))
     by_window = with_totals_by_window(lines, ["billing_id"]).distinct()
-    by_join = with_totals_by_join(lines, ["billing_id"], few_invoices=True).distinct()
+    by_join = with_totals_by_join(lines, ["billing_id"]).distinct()
     assert rows_of(by_window) == rows_of(by_join)
