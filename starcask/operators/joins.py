@@ -7,6 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcask.operators.packed import packed_lookup
 from starcask.operators.skew import Heavy, sample_keys
 from starcask.session import run_together
 
@@ -115,16 +116,20 @@ def balanced_lookup(
     spread_by: Sequence[str] = (),
     broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Look up each key in its table: by broadcast if that is small, else with heavy keys salted.
+    """Look up each key in its table: by plain or packed broadcast, else with heavy keys salted.
 
     Meant for stored rows, whose key columns cost little to sample.
     """
     checks = [partial(is_small, table, broadcast_rows) for table in tables.values()]
     large = [key for key, fits in zip(tables, run_together(rows.sparkSession, checks)) if not fits]
-    heavy = sample_keys({key: rows.select(key) for key in large}).heavy if large else {}
+    packed = {key: packed_lookup(tables[key], key) for key in large}
+    shuffled = [key for key in large if packed[key] is None]
+    heavy = sample_keys({key: rows.select(key) for key in shuffled}).heavy if shuffled else {}
     for key, table in tables.items():
-        if key in large:
+        if key in shuffled:
             rows = lookup(rows, table, key, heavy.get(key), spread_by)
+        elif key in packed:
+            rows = packed[key](rows)
         else:
             rows = broadcast_lookup(rows, table, key)
     return rows

@@ -64,27 +64,33 @@ def load_fact_sales_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     The customer's ``zipcode`` and ``home_region`` are read back through the keys too.
     """
     loader = _loader(Staged.open(spark, data_dir, CORRECTED))
-    sales = _checked_sales(loader)
-    geography, customers = loader.load("dim_geography", "dim_customer")
+    sales = _checked_sales(loader, "geography_sk")
+    (geography,) = loader.load("dim_geography")
     places = geography.selectExpr("geography_sk", "zipcode", "region AS home_region")
-    homes = balanced_lookup(customers[["customer_sk", "geography_sk"]], {"geography_sk": places})
-    return balanced_lookup(sales, {"customer_sk": homes.drop("geography_sk")}, ["sale_sk"])
+    return balanced_lookup(sales, {"geography_sk": places}, ["sale_sk"]).drop("geography_sk")
 
 
-def _checked_sales(loader: Loader) -> DataFrame:
+def _checked_sales(loader: Loader, *of_customer: str) -> DataFrame:
     customers, employees, products = loader.prepare_sales(*SALES_LOOKUPS)
     (sales,) = loader.load("fact_sales")
-    read_back = partial(with_natural_ids, sales, customers, employees, products)
+    read_back = partial(with_natural_ids, sales, customers, employees, products, *of_customer)
     check = partial(require_all_lines, sales, loader.line_count)
     return run_together(sales.sparkSession, [read_back, check])[0]
 
 
 def with_natural_ids(
-    sales: DataFrame, customers: DataFrame, employees: DataFrame, products: DataFrame
+    sales: DataFrame,
+    customers: DataFrame,
+    employees: DataFrame,
+    products: DataFrame,
+    *of_customer: str,
 ) -> DataFrame:
-    """Stored sales with the source ids that their keys lead to in the three stored dimensions."""
+    """Stored sales with the source ids that their keys lead to in the three stored dimensions.
+
+    The same lookup adds any further columns ``of_customer``.
+    """
     natural_ids = {
-        "customer_sk": customers.select("customer_sk", "customer_id"),
+        "customer_sk": customers.select("customer_sk", "customer_id", *of_customer),
         "employee_sk": employees.select("employee_sk", "employee_id"),
         "product_sk": _versions(products).drop("price"),
     }
