@@ -20,10 +20,9 @@ from starcask.layers.billing import (
 from starcask.layers.policy import STANDARD, Policy
 from starcask.operators.joins import (
     NARROW_BROADCAST_ROWS,
-    broadcast_if_small,
     broadcast_lookup,
     is_small,
-    join_groups,
+    key_filter,
     lookup,
 )
 from starcask.operators.rules import heavy_periods
@@ -125,8 +124,8 @@ class Staged:
 
         Those rows are copied out, so that the whole tables are scanned only once.
         """
-        wanted = broadcast_if_small(materialize(keys.distinct()))
-        picked = [join_groups(self[name], wanted, keys.columns, "left_semi") for name in names]
+        wanted = key_filter(materialize(keys.distinct()), keep=True)
+        picked = [wanted(self[name]) for name in names]
         copies = run_together(self.spark, [partial(materialize, rows) for rows in picked])
         return self.replacing(**dict(zip(names, copies)))
 

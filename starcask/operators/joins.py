@@ -1,13 +1,13 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.packed import packed_lookup
+from starcask.operators.packed import packed_filter, packed_lookup
 from starcask.operators.skew import Heavy, sample_keys
 from starcask.session import run_together
 
@@ -47,6 +47,17 @@ def join_groups(
     return joined.drop(*aliases.values())
 
 
+def key_filter(keys: DataFrame, keep: bool) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps, or else drops, the rows with one of some keys; nulls are equal.
+
+    The rows are shuffled only if the keys fit neither a packed nor a plain broadcast.
+    """
+    if packed := packed_filter(keys, keep):
+        return packed
+    listed, how = broadcast_if_small(keys.distinct()), "left_semi" if keep else "left_anti"
+    return partial(join_groups, groups=listed, keys=keys.columns, how=how)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starcask.errors import LoadError, WriteConflict
-from starcask.operators.joins import broadcast_if_small, join_groups
+from starcask.operators.joins import key_filter
 from starcask.operators.rows import conform
 from starcask.sources.folders import Folder
 from starcask.sources.inline import inline_table
@@ -142,8 +142,7 @@ class Store:
             new_keys = self._scan(name, added).select(*keys)
             if not column and new_keys.isEmpty():
                 return
-            outdated = broadcast_if_small(new_keys.distinct())
-            kept = join_groups(self._scan(name, touched), outdated, keys, "left_anti")
+            kept = key_filter(new_keys, keep=False)(self._scan(name, touched))
             folders = [folder for folder in folders if partition[folder] not in changed]
             folders += self._write(name, kept, column)
         self._record({name: {**table, "folders": [*folders, *added]}})

@@ -5,6 +5,7 @@ import pytest
 from starcask.layers import staged as staged_module
 from starcask.operators import joins, packed
 from starcask.plans import trial_loads
+from starcask.sources.store import Store
 from tests.comparison import rows_of
 from tests.tables import frame
 
@@ -27,6 +28,19 @@ def many_customers(monkeypatch):
     monkeypatch.setattr(staged_module, "is_small", is_small)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plan of the last write to each stored table."""
+    plans, write = {}, Store._write
+
+    def noting(store, name, df, partition_by):
+        plans[name] = plan_of(df)
+        return write(store, name, df, partition_by)
+
+    monkeypatch.setattr(Store, "_write", noting)
+    return plans
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -51,3 +65,21 @@ def test_scattered_or_repeated_keys_are_not_packed(spark, monkeypatch):
 @pytest.mark.usefixtures("many_customers")
 def test_stored_sales_meet_their_customers_and_places_without_a_shuffle(spark, odd_dir):
     assert "SortMergeJoin" not in plan_of(trial_loads.load_fact_sales_corrected(spark, odd_dir))
+
+
+@pytest.mark.parametrize("room", [packed.PACKED_BYTES, 0])
+@pytest.mark.parametrize("listed", [EDGE_KEYS[::2], EDGE_KEYS[1::2], []])
+def test_a_key_filter_parts_rows_exactly(spark, monkeypatch, listed, room):
+    monkeypatch.setattr(packed, "PACKED_BYTES", room)
+    rows, keys = (frame(spark, "key bigint", list(zip(some * 2))) for some in (EDGE_KEYS, listed))
+    for keep in (True, False):
+        expected = [row for row in rows_of(rows) if (row[0] in listed) == keep]
+        assert rows_of(joins.key_filter(keys, keep)(rows)) == expected
+
+
+def test_an_upsert_of_many_keys_does_not_shuffle_the_stored_rows(spark, tmp_path, written):
+    store = Store(spark, str(tmp_path))
+    store.replace("t", spark.range(180_000).selectExpr("id", "false AS new"))
+    store.upsert("t", spark.range(0, 180_000, 3).selectExpr("id", "true AS new"), ["id"])
+    assert "SortMergeJoin" not in written["t"]
+    assert rows_of(store.read("t").groupBy("new").count()) == [(False, 120_000), (True, 60_000)]
