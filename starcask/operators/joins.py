@@ -78,7 +78,11 @@ def salted_join(
         if heavy is not None
     ]
     if not sides:
-        return left.join(right, key)
+        # Spark widens two shuffles that feed a join directly. The renaming stands between, so sides
+        # that the caller has partitioned alike stay as they are.
+        left = left.select(key, *left.drop(key).columns)
+        right = right.withColumnRenamed(key, "_key")
+        return left.join(right, F.col(key) == F.col("_key")).drop("_key")
     heavier = reduce(DataFrame.union, sides).groupBy("value").agg(F.max("choice").alias("choice"))
     for_left = heavier.select("value", "choice.*")
     for_right = for_left.withColumn("divided", ~F.col("divided"))

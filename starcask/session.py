@@ -1,11 +1,16 @@
 """Spark sessions set up for the warehouse jobs, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column expression doubles the time to build a plan.
@@ -17,9 +22,12 @@ SQL_DEFAULTS = {
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables have few partition values, so a task can keep a file open for each and skip the sort.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    OPEN_WRITERS: "16",
 }
 
+_default_users = Counter()
+_default_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Get a session. Whatever the cluster or ``settings`` configure wins over `SQL_DEFAULTS`."""
@@ -33,6 +41,25 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return spark
 
 
+@contextmanager
+def sql_default(spark: SparkSession, key: str) -> Iterator[None]:
+    """Lend one of the `SQL_DEFAULTS` to a session without the setting, until all threads leave."""
+    use = spark, key
+    with _default_lock:
+        if lent := use in _default_users or spark.conf.get(key, None) is None:
+            spark.conf.set(key, SQL_DEFAULTS[key])
+            _default_users[use] += 1
+    try:
+        yield
+    finally:
+        if lent:
+            with _default_lock:
+                _default_users[use] -= 1
+                if not _default_users[use]:
+                    del _default_users[use]
+                    spark.conf.unset(key)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The configured number of shuffle partitions, or one per core where none is configured."""
     keys = "adaptive.coalescePartitions.initialPartitionNum", "shuffle.partitions"

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from starcask.errors import LoadError, WriteConflict
 from starcask.operators.joins import key_filter
 from starcask.operators.rows import conform
+from starcask.session import OPEN_WRITERS, sql_default
 from starcask.sources.folders import Folder
 from starcask.sources.inline import inline_table
 
@@ -227,7 +228,8 @@ class Store:
 
     def _write(self, name: str, df: DataFrame, partition_by: str | None) -> list[str]:
         folder = _new_write(name)
-        df.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        with sql_default(df.sparkSession, OPEN_WRITERS):
+            df.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         if not partition_by:
             return [folder]
         names = Folder(self.spark, f"{self.root}/{folder}").names()

@@ -1,10 +1,13 @@
 """Large tables are moved as seldom as possible, and no task's share of them grows unbounded."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starcask.layers import staged as staged_module
+from starcask.layers.staged import Staged
 from starcask.operators import joins, packed
 from starcask.plans import trial_loads
+from starcask.session import OPEN_WRITERS
 from starcask.sources.store import Store
 from tests.comparison import rows_of
 from tests.tables import frame
@@ -83,3 +86,25 @@ def test_an_upsert_of_many_keys_does_not_shuffle_the_stored_rows(spark, tmp_path
     store.upsert("t", spark.range(0, 180_000, 3).selectExpr("id", "true AS new"), ["id"])
     assert "SortMergeJoin" not in written["t"]
     assert rows_of(store.read("t").groupBy("new").count()) == [(False, 120_000), (True, 60_000)]
+
+
+def test_lines_are_not_shuffled_again_in_a_session_with_more_partitions(spark, odd_dir, settings):
+    settings({"spark.sql.shuffle.partitions": "5000"})
+    plan = plan_of(Staged.open(spark, odd_dir).discounted_lines())
+    assert plan.count("Exchange hashpartitioning(billing_id") == 3
+
+
+def test_any_session_writes_partitions_without_a_sort(spark, tmp_path, settings, monkeypatch):
+    seen, parquet, store = [], DataFrameWriter.parquet, Store(spark, str(tmp_path))
+
+    def noting(*args, **options):
+        seen.append(spark.conf.get(OPEN_WRITERS))
+        parquet(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    rows = spark.range(9).selectExpr("id", "id % 3 AS part")
+    settings({OPEN_WRITERS: "2"})
+    store.replace("t", rows, "part")
+    spark.conf.unset(OPEN_WRITERS)
+    store.replace("t", rows, "part")
+    assert seen == ["2", "16"] and spark.conf.get(OPEN_WRITERS, None) is None
