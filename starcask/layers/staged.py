@@ -25,6 +25,7 @@ from starcask.operators.joins import (
     key_filter,
     lookup,
 )
+from starcask.operators.packed import packed_lookup
 from starcask.operators.rules import heavy_periods
 from starcask.operators.skew import Heavy, heavy_values
 from starcask.session import run_together
@@ -187,6 +188,21 @@ class Staged:
         heavy = self._heavy(key)
         return lookup(sales_rows, party, key, heavy, spread_by=["billing_id", "billed_at"])
 
+    def party_steps(self, party: DataFrame, key: str, then: Step) -> tuple[Step, Step]:
+        """`with_party` and a further step, as one step for billing rows and one for their lines.
+
+        Only one of the two does anything. A master that can be broadcast, if need be packed, meets
+        the lines, so that no shuffle carries its columns. A larger one meets the billing rows,
+        which are fewer and narrower.
+        """
+        if all(map(self._is_small, PARTY_SOURCES[key])):
+            in_place = partial(self.with_party, party=party, key=key)
+        else:
+            in_place = packed_lookup(party, key)
+        if in_place:
+            return as_is, lambda lines: then(in_place(lines))
+        return lambda rows: then(self.with_party(rows, party, key)), as_is
+
     def with_customer_ages(self, sales_rows: DataFrame) -> DataFrame:
         """Add the customer's age and age band at the time of sale."""
         births = customers.birth_dates(self.customers)

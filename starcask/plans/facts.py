@@ -100,12 +100,10 @@ def keyed_sales(
     """
     buyers = customers.select("customer_id", "customer_sk", "birth_date")
     sellers = employees.select("employee_id", "employee_sk", "birth_date", "hire_date")
-
-    def with_parties(rows: DataFrame) -> DataFrame:
-        rows = with_customer_age(staged.with_party(rows, buyers, "customer_id"))
-        return with_employee_age(staged.with_party(rows, sellers, "employee_id"))
-
-    lines = staged.discounted_routes(with_parties, versions)
+    early_buyer, late_buyer = staged.party_steps(buyers, "customer_id", with_customer_age)
+    early_seller, late_seller = staged.party_steps(sellers, "employee_id", with_employee_age)
+    lines = staged.discounted_routes(lambda rows: early_seller(early_buyer(rows)), versions)
+    lines = lines.each(late_buyer).each(late_seller)
     return lines.each(partial(_fact_columns, policy=staged.policy))
 
 

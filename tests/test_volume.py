@@ -9,7 +9,7 @@ from starcask.operators import joins, packed
 from starcask.plans import trial_loads
 from starcask.session import OPEN_WRITERS
 from starcask.sources.store import Store
-from tests.comparison import rows_of
+from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
 from tests.tables import frame
 
 EDGE_KEYS = [None, -(2**63), -65, -64, -1, 0, 1, 31, 32, 62, 63, 64, 2**40, 2**63 - 1]
@@ -108,3 +108,15 @@ def test_any_session_writes_partitions_without_a_sort(spark, tmp_path, settings,
     spark.conf.unset(OPEN_WRITERS)
     store.replace("t", rows, "part")
     assert seen == ["2", "16"] and spark.conf.get(OPEN_WRITERS, None) is None
+
+
+@pytest.mark.usefixtures("many_customers")
+@pytest.mark.parametrize(("room", "shuffled_joins"), [(packed.PACKED_BYTES, 1), (0, 3)])
+def test_sales_are_shuffled_by_customer_only_if_the_master_cannot_be_packed(
+    spark, odd_dir, monkeypatch, written, room, shuffled_joins
+):
+    monkeypatch.setattr(packed, "PACKED_BYTES", room)
+    fact = trial_loads.load_fact_sales(spark, odd_dir)
+    expected = run_sql(odd_dir, STATEMENTS["sales_fact_rows"])
+    assert_same_table(fact.select(*expected.column_names), expected)
+    assert written["fact_sales"].count("SortMergeJoin") == shuffled_joins
