@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 
 from starcask.errors import LoadError
 
+# Writer options for large tables. Version 2 stores numbers that are in no dictionary as their
+# differences, which suits surrogate keys and invoice numbers.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#billing_id": "false",
+    "parquet.enable.dictionary#invoice_id": "false",
+}
+
 
 class Folder:
     """The few file operations that DataFrame readers and writers don't offer."""

@@ -21,7 +21,7 @@ from starcask.errors import LoadError, WriteConflict
 from starcask.operators.joins import key_filter
 from starcask.operators.rows import conform
 from starcask.session import OPEN_WRITERS, sql_default
-from starcask.sources.folders import Folder
+from starcask.sources.folders import COMPACT_PARQUET, Folder
 from starcask.sources.inline import inline_table
 
 LOG = "_log"
@@ -227,9 +227,9 @@ class Store:
         return reader.option("basePath", f"{self.root}/{name}").parquet(*locations)[schema.names]
 
     def _write(self, name: str, df: DataFrame, partition_by: str | None) -> list[str]:
-        folder = _new_write(name)
+        folder, writer = _new_write(name), df.write.options(**COMPACT_PARQUET)
         with sql_default(df.sparkSession, OPEN_WRITERS):
-            df.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+            writer.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
         if not partition_by:
             return [folder]
         names = Folder(self.spark, f"{self.root}/{folder}").names()

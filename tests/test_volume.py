@@ -120,3 +120,11 @@ def test_sales_are_shuffled_by_customer_only_if_the_master_cannot_be_packed(
     expected = run_sql(odd_dir, STATEMENTS["sales_fact_rows"])
     assert_same_table(fact.select(*expected.column_names), expected)
     assert written["fact_sales"].count("SortMergeJoin") == shuffled_joins
+
+
+def test_keys_and_invoice_numbers_take_little_room_in_a_store(spark, tmp_path):
+    rows = spark.range(0, 100_000, 1, 1).selectExpr("id AS sale_sk", "id DIV 4 AS invoice_id")
+    store = Store(spark, str(tmp_path))
+    store.replace("t", rows)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
+    assert_same_table(store.read("t"), rows.toArrow())
