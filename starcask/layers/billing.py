@@ -189,17 +189,31 @@ class Billing:
         whatever then groups by invoice. Such a partition cannot be split, so heavy invoices, which
         the lines without a number can be, are kept out of it.
         """
-        if not self.sample.heavy:
-            return Routes(self.enrich(enrich)._lines_by_invoice(), None)
-        marked = self.each(self.mark_heavy)
-        ordinary = marked.each(lambda rows: rows.where("NOT is_heavy").drop("is_heavy"))
-        heavy = marked.each(lambda rows: rows.where("is_heavy").drop("is_heavy"))
-        return Routes(ordinary.enrich(enrich)._lines_by_invoice(), heavy.enrich(enrich).lines())
+        ordinary, heavy = self._divided()
+        heavy_lines = heavy and heavy.enrich(enrich).lines()
+        return Routes(ordinary.enrich(enrich)._lines_by_invoice(), heavy_lines)
+
+    def legacy_lines(self) -> DataFrame:
+        """The result of `merge_legacy_rows`, with ordinary invoices merged in their `partitions`.
+
+        The rows of an invoice then travel together, and what they share is compressed away.
+        """
+        ordinary, heavy = self._divided()
+        rows = Routes(self.by_invoice(ordinary.legacy), heavy and heavy.legacy)
+        return rows.per_invoice(merge_legacy_rows)
 
     def by_invoice(self, rows: DataFrame) -> DataFrame:
         """Put rows into the `partitions` of their invoices. Rows that are there don't move."""
         return rows.repartition(self.partitions, "billing_id")
 
+    def _divided(self) -> tuple["Billing", "Billing | None"]:
+        """The rows of the ordinary invoices, and of the heavy ones if there are any."""
+        if not self.sample.heavy:
+            return self, None
+        marked = self.each(self.mark_heavy)
+        ordinary = marked.each(lambda rows: rows.where("NOT is_heavy").drop("is_heavy"))
+        return ordinary, marked.each(lambda rows: rows.where("is_heavy").drop("is_heavy"))
+
     def _lines_by_invoice(self) -> DataFrame:
         placed = self.each(self.by_invoice)
         return Billing(placed.headers.hint("merge"), placed.details, placed.legacy).lines()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starcask.errors import BrokenWarehouse
 from starcask.functions.dates import UNKNOWN_DATE, date_literal
 from starcask.functions.measures import sums
-from starcask.layers.billing import IS_COMPLETE, Routes, complete_only, merge_legacy_rows
+from starcask.layers.billing import IS_COMPLETE, Routes, complete_only
 from starcask.layers.policy import Policy
 from starcask.layers.products import price_ranges
 from starcask.layers.sales import with_customer_age, with_employee_age
@@ -63,7 +63,7 @@ def count_lines(staged: Staged) -> LineCount:
         .dropna(subset=["headers", "lines"])
         .withColumns({name: F.col(name) * F.col("headers") for name in ("lines", "quantity")})
     )
-    legacy = merge_legacy_rows(billing.legacy).selectExpr("billing_id", *measures, *years)
+    legacy = billing.legacy_lines().selectExpr("billing_id", *measures, *years)
     partition = F.when(~F.col("is_heavy"), hash_partition("billing_id", billing.partitions))
     invoices = billing.mark_heavy(union_all([current, legacy]))
     tallies = invoices.groupBy(partition.alias("number")).agg(*totals).collect()

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starcask.layers import staged as staged_module
+from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
-from starcask.operators import joins, packed
+from starcask.operators import joins, packed, skew
 from starcask.plans import trial_loads
 from starcask.session import OPEN_WRITERS
 from starcask.sources.store import Store
@@ -128,3 +129,11 @@ def test_keys_and_invoice_numbers_take_little_room_in_a_store(spark, tmp_path):
     store.replace("t", rows)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
     assert_same_table(store.read("t"), rows.toArrow())
+
+
+@pytest.mark.parametrize("heavy_rows", [skew.HEAVY_ROWS, 3])
+def test_legacy_rows_are_merged_beside_their_invoice(spark, odd_dir, monkeypatch, heavy_rows):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", heavy_rows)
+    billing = Staged.open(spark, odd_dir).billing
+    assert "REPARTITION_BY_NUM" in plan_of(billing.legacy_lines())
+    assert rows_of(billing.legacy_lines()) == rows_of(merge_legacy_rows(billing.legacy))
