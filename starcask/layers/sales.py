@@ -1,6 +1,6 @@
 """The steps that add prices, ages, volumes, invoice totals and discounts to sale lines.
 
-Each step keeps the number of rows and only appends columns. Where master data is too large to
+Each such step keeps the number of rows and only appends columns. Where master data is too large to
 broadcast, ``heavy`` names the products or periods whose lines are to be divided between tasks.
 """
 
@@ -38,6 +38,13 @@ def with_prices(lines: DataFrame, ranges: DataFrame, heavy: Heavy = None) -> Dat
     )
 
 
+def outside_ranges(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The lines for which `with_prices` finds no price in some `price_ranges`."""
+    periods = ranges.select("product_id", "valid_from", "valid_to")
+    dated = as_of_join(lines, periods, ["product_id"], "billed_at", undated_takes_latest=True)
+    return dated.where("valid_from IS NULL").drop("valid_from")
+
+
 def with_liters(priced: DataFrame, catalog: DataFrame, heavy: Heavy = None) -> DataFrame:
     """Add each line's volume. A line that no product version covers has 0 liters."""
     sizes = catalog.select("product_id", "capacity_liters")

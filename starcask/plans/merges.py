@@ -14,7 +14,7 @@ from starcask.functions.measures import exact, or_zero
 from starcask.layers.billing import INVOICE_RANGE, LINE_COLUMNS, with_invoice_range
 from starcask.layers.customers import UNKNOWN, birth_dates, clean_customers
 from starcask.layers.products import price_ranges
-from starcask.layers.sales import with_customer_age, with_prices
+from starcask.layers.sales import outside_ranges, with_customer_age, with_prices
 from starcask.layers.staged import BILLING_TABLES, Staged
 from starcask.operators.dimensions import FIRST_KEY, merge_members
 from starcask.operators.joins import balanced_lookup, broadcast_if_small
@@ -72,8 +72,12 @@ def merge_prices(store: Store, new_prices: DataFrame) -> DataFrame:
         history = store.read(PRICE_HISTORY)
         arrived = new_price_ranges(old_history, history)
         repriced = with_prices(old_lines.select(*LINE_COLUMNS), arrived).dropna(subset="price_from")
-        # A price depends on nothing but product and time, so these identify the outdated lines.
-        _restate(store, PRICED_LINES, repriced, ["product_id", "billed_at"])
+        # The new ranges tell which lines are outdated, so stored and new lines need not be joined.
+        store.restate(
+            PRICED_LINES,
+            with_invoice_range(repriced),
+            lambda stored, _: outside_ranges(stored, arrived),
+        )
 
     usage = (
         union_tagged({False: old_lines, True: store.read(PRICED_LINES)}, "merged")

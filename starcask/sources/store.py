@@ -9,7 +9,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -130,6 +130,24 @@ class Store:
         The partitions that get new rows are rewritten, and the others are not even read. A key must
         therefore have a new row in every partition in which it has an old one.
         """
+
+        def unmatched(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return key_filter(new.select(*keys), keep=False)(stored)
+
+        self.restate(name, df, unmatched if keys else None, partition_by)
+
+    def restate(
+        self,
+        name: str,
+        df: DataFrame,
+        remaining: Callable[[DataFrame, DataFrame], DataFrame] | None,
+        partition_by: str | None = None,
+    ) -> None:
+        """`upsert` by any rule.
+
+        ``remaining`` gets the stored rows of the partitions with new ones, and the new ones, and
+        gives the stored rows that stay. Without it, all do.
+        """
         if name not in self:
             self.replace(name, df, partition_by)
             return
@@ -138,12 +156,12 @@ class Store:
         added = self._write(name, conform(df, StructType.fromJson(table["schema"])), column)
         # A table without partitions is a single one.
         partition = {folder: column and folder.rpartition("/")[2] for folder in (*folders, *added)}
-        changed = {partition[folder] for folder in added if keys}
+        changed = {partition[folder] for folder in added if remaining}
         if touched := [folder for folder in folders if partition[folder] in changed]:
-            new_keys = self._scan(name, added).select(*keys)
-            if not column and new_keys.isEmpty():
+            new = self._scan(name, added)
+            if not column and new.isEmpty():
                 return
-            kept = key_filter(new_keys, keep=False)(self._scan(name, touched))
+            kept = remaining(self._scan(name, touched), new)
             folders = [folder for folder in folders if partition[folder] not in changed]
             folders += self._write(name, kept, column)
         self._record({name: {**table, "folders": [*folders, *added]}})

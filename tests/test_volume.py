@@ -7,7 +7,7 @@ from starcask.layers import staged as staged_module
 from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
 from starcask.operators import joins, packed, skew
-from starcask.plans import trial_loads
+from starcask.plans import merges, trial_loads
 from starcask.session import OPEN_WRITERS
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
@@ -137,3 +137,13 @@ def test_legacy_rows_are_merged_beside_their_invoice(spark, odd_dir, monkeypatch
     billing = Staged.open(spark, odd_dir).billing
     assert "REPARTITION_BY_NUM" in plan_of(billing.legacy_lines())
     assert rows_of(billing.legacy_lines()) == rows_of(merge_legacy_rows(billing.legacy))
+
+
+@pytest.mark.usefixtures("many_customers")
+def test_new_prices_do_not_shuffle_the_stored_lines(spark, odd_dir, tmp_path, written):
+    staged, store = Staged.open(spark, odd_dir), Store(spark, str(tmp_path))
+    merges.store_priced_lines(store, staged.unified_lines(), staged["prices"].where("price < 2.5"))
+    merges.merge_prices(store, staged["prices"])
+    assert "Exchange hashpartitioning" not in written[merges.PRICED_LINES]
+    expected = run_sql(odd_dir, STATEMENTS["price_billing_lines"])
+    assert_same_table(store.read(merges.PRICED_LINES), expected)
