@@ -198,9 +198,12 @@ class Billing:
 
         The rows of an invoice then travel together, and what they share is compressed away.
         """
+        return self.routes_of(lambda billing: billing.legacy).per_invoice(merge_legacy_rows)
+
+    def routes_of(self, pick: Callable[["Billing"], DataFrame]) -> Routes:
+        """Any rows picked out of the three tables, ready for work per invoice."""
         ordinary, heavy = self._divided()
-        rows = Routes(self.by_invoice(ordinary.legacy), heavy and heavy.legacy)
-        return rows.per_invoice(merge_legacy_rows)
+        return Routes(self.by_invoice(pick(ordinary)), heavy and pick(heavy))
 
     def by_invoice(self, rows: DataFrame) -> DataFrame:
         """Put rows into the `partitions` of their invoices. Rows that are there don't move."""

@@ -249,7 +249,7 @@ class Staged:
         """One row per sale line of either system."""
         if self._stored_lines is not None:
             return self._stored_lines.select(*LINE_COLUMNS)
-        return self.billing.lines()
+        return self.billing.routes().united()
 
     def complete_lines(self) -> DataFrame:
         """The unified lines that have both a product and a quantity."""

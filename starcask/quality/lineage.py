@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcask.functions.dates import UNKNOWN_DATE, date_literal
 from starcask.functions.measures import or_zero
-from starcask.layers.billing import LINE_COLUMNS, merge_legacy_rows
+from starcask.layers.billing import LINE_COLUMNS, Billing
 from starcask.layers.customers import birth_dates, restored_zipcode
 from starcask.layers.employees import screen_employees
 from starcask.layers.staged import Staged
@@ -23,11 +23,15 @@ def reconcile_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staged = Staged.open(spark, data_dir)
     billing = staged.billing
-    per_invoice = (
-        union_tagged({True: billing.headers, False: billing.details}, "is_header")
-        .groupBy("billing_id")
-        .agg(F.expr("count_if(is_header) AS headers"), F.expr("count_if(NOT is_header) AS details"))
-    )
+
+    def current_rows(rows: Billing) -> DataFrame:
+        return union_tagged({True: rows.headers, False: rows.details}, "is_header")
+
+    def counted(rows: DataFrame) -> DataFrame:
+        counts = "count_if(is_header) AS headers", "count_if(NOT is_header) AS details"
+        return rows.groupBy("billing_id").agg(*map(F.expr, counts))
+
+    per_invoice = billing.routes_of(current_rows).per_invoice(counted)
     parts = [
         per_invoice.selectExpr(
             "details AS detail_rows",
@@ -38,7 +42,7 @@ def reconcile_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         staged["billing_legacy"].selectExpr(
             "1 AS legacy_rows", "int(product_id IS NULL) AS legacy_without_product"
         ),
-        merge_legacy_rows(billing.legacy).selectExpr("source_rows - 1 AS legacy_merged_away"),
+        billing.legacy_lines().selectExpr("source_rows - 1 AS legacy_merged_away"),
         staged.unified_lines().selectExpr("1 AS unified_lines"),
     ]
     tallies = union_all(parts)

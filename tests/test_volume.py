@@ -8,6 +8,7 @@ from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
 from starcask.operators import joins, packed, skew
 from starcask.plans import merges, trial_loads
+from starcask.quality import lineage
 from starcask.session import OPEN_WRITERS
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
@@ -147,3 +148,9 @@ def test_new_prices_do_not_shuffle_the_stored_lines(spark, odd_dir, tmp_path, wr
     assert "Exchange hashpartitioning" not in written[merges.PRICED_LINES]
     expected = run_sql(odd_dir, STATEMENTS["price_billing_lines"])
     assert_same_table(store.read(merges.PRICED_LINES), expected)
+
+
+def test_source_rows_are_reconciled_in_partitions_that_follow_their_number(spark, odd_dir):
+    plan = plan_of(lineage.reconcile_source_rows(spark, odd_dir))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
