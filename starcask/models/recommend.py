@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from starcask.functions.measures import or_zero
 from starcask.layers.staged import Staged
 from starcask.models.history import last_date
-from starcask.operators.joins import join_groups
+from starcask.operators.joins import broadcast_if_small, join_groups
 from starcask.operators.rows import top_per_key
+from starcask.operators.skew import partitions_for
 from starcask.sources.folders import materialize
 
 HOLDOUT_DAYS = 365
@@ -57,9 +58,13 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     owned = purchases.groupBy("customer_id").agg(F.collect_list("product_id").alias("owned"))
     customers = materialize(_with_taste(materialize(owned)))
     # Even if a customer owns the whole top of the ranking, this is far enough down.
-    ranks = F.sequence(F.lit(1), F.size("owned") + count)
-    wanted = customers.withColumn("rank", F.explode(ranks))
-    candidates = join_groups(wanted, _rankings(customers), ["taste", "rank"], "inner")
+    depth = F.size("owned") + count
+    # Customers take little room on disk, so they are dealt out by the candidates that they become.
+    partitions = partitions_for(customers.sparkSession, customers.agg(F.sum(depth)).first()[0] or 0)
+    placed = customers.repartition(partitions, "customer_id")
+    wanted = placed.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
+    rankings = broadcast_if_small(_rankings(customers))
+    candidates = join_groups(wanted, rankings, ["taste", "rank"], "inner")
     new = candidates.where(~F.array_contains("owned", F.col("product_id"))).drop("owned", "taste")
     return top_per_key(new, ["customer_id"], ["rank"], count, "position").drop("rank")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from starcask.layers import staged as staged_module
 from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
+from starcask.models.recommend import recommend
 from starcask.operators import joins, packed, skew
 from starcask.plans import merges, trial_loads
 from starcask.quality import lineage
@@ -154,3 +155,10 @@ def test_source_rows_are_reconciled_in_partitions_that_follow_their_number(spark
     plan = plan_of(lineage.reconcile_source_rows(spark, odd_dir))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
+def test_offers_are_ranked_in_partitions_that_follow_the_candidates(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_PARTITION_ROWS", 10)
+    purchases = spark.range(120).selectExpr("id DIV 3 AS customer_id", "id % 11 AS product_id")
+    offers = recommend(purchases, 2)
+    assert (offers.rdd.getNumPartitions(), offers.count()) == (20, 80)
