@@ -141,10 +141,9 @@ def store_customer_lines(
 ) -> None:
     """Store the staged lines with what one customer file tells. Unknown ones keep their id."""
     listed = _listed_customers(customer_file, customer_type)
-    billing = staged.billing.enrich(
-        lambda rows: with_customer_age(staged.with_party(rows, listed, "customer_id"))
-    )
-    lines = with_invoice_range(billing.lines().fillna({"customer_type": UNKNOWN}))
+    early, late = staged.party_steps(listed, "customer_id", with_customer_age)
+    aged = staged.billing.routes(early).each(late).united()
+    lines = with_invoice_range(aged.fillna({"customer_type": UNKNOWN}))
     store.replace(CUSTOMER_LINES, lines.withColumn("rekeyed", F.lit(False)), INVOICE_RANGE)
 
 

@@ -162,3 +162,13 @@ def test_offers_are_ranked_in_partitions_that_follow_the_candidates(spark, monke
     purchases = spark.range(120).selectExpr("id DIV 3 AS customer_id", "id % 11 AS product_id")
     offers = recommend(purchases, 2)
     assert (offers.rdd.getNumPartitions(), offers.count()) == (20, 80)
+
+
+@pytest.mark.usefixtures("many_customers")
+def test_large_customer_files_do_not_shuffle_the_lines(spark, odd_dir, tmp_path, written):
+    staged, store = Staged.open(spark, odd_dir), Store(spark, str(tmp_path))
+    merges.store_customer_lines(store, staged, staged["customers_retail"], "Retail")
+    assert written[merges.CUSTOMER_LINES].count("SortMergeJoin") == 1
+    merges.rekey_customers(store, staged["customers_wholesale"], "Wholesale")
+    assert "SortMergeJoin" not in written[merges.CUSTOMER_LINES]
+    assert store.read(merges.CUSTOMER_LINES).count() == staged.unified_lines().count()
