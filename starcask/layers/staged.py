@@ -266,7 +266,8 @@ class Staged:
     def aged_lines(self) -> DataFrame:
         """The unified lines with the ages of customer and seller."""
         run_together(self.spark, [self.prepare_parties, lambda: self.billing])
-        return self.billing.enrich(self.with_ages).lines().select(*LINE_COLUMNS, *sales.AGE_COLUMNS)
+        lines = self.billing.routes(self.with_ages).united()
+        return lines.select(*LINE_COLUMNS, *sales.AGE_COLUMNS)
 
     def totalled_routes(self, enrich: Step = as_is, ranges: DataFrame | None = None) -> Routes:
         """Priced lines with liters and their invoice's total.

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starcask.layers import queries
 from starcask.layers import staged as staged_module
 from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
 from starcask.models.recommend import recommend
 from starcask.operators import joins, packed, skew
 from starcask.plans import merges, trial_loads
-from starcask.quality import lineage
+from starcask.quality import entries, lineage
 from starcask.session import OPEN_WRITERS
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
@@ -172,3 +173,10 @@ def test_large_customer_files_do_not_shuffle_the_lines(spark, odd_dir, tmp_path,
     merges.rekey_customers(store, staged["customers_wholesale"], "Wholesale")
     assert "SortMergeJoin" not in written[merges.CUSTOMER_LINES]
     assert store.read(merges.CUSTOMER_LINES).count() == staged.unified_lines().count()
+
+
+@pytest.mark.parametrize("query", [entries.conform_sales_regions, queries.age_billing_lines])
+def test_lines_are_unified_in_partitions_that_follow_their_number(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir))
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(billing_id" in line]
+    assert len(shuffles) == 3 and all("REPARTITION_BY_NUM" in line for line in shuffles)
