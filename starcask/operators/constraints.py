@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcask.functions.measures import or_zero
+from starcask.operators.packed import bit_of, run_of
 from starcask.operators.rows import union_all
 from starcask.sources.inline import inline_table
 from starcask.sources.schemas import INT, TEXT, struct
@@ -46,11 +47,7 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
     def entry(key: Key) -> Column:
         family, slot = places[key]
         value = _as_number(tables[key.table], key.column).alias("value")
-        placed = F.struct(F.lit(family).alias("family"), F.lit(slot).alias("slot"), value)
-        # A fact's own keys are as many as its rows. Unless some repeat, they need not be shuffled.
-        if len(families[family]) == 1 and _all_different(tables[key.table].select(value)):
-            return F.when(F.isnull(key.column), placed)
-        return placed
+        return F.struct(F.lit(family).alias("family"), F.lit(slot).alias("slot"), value)
 
     values = union_all(
         tables[table].select(F.inline(F.array(*[entry(k) for k in keys if k.table == table])))
@@ -62,7 +59,8 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> Data
         *[f"IF(value IS NOT NULL AND rows_0 = 0, rows_{slot}, 0)" for slot in slots[1:]],
     ]
     found = (
-        values.groupBy("family", "value")
+        _doubtful(values)
+        .groupBy("family", "value")
         .agg(*[F.count_if(F.col("slot") == slot).alias(f"rows_{slot}") for slot in slots])
         .groupBy("family")
         .agg(F.array(*[F.sum(F.expr(rows)) for rows in violations]).alias("by_slot"))
@@ -82,7 +80,26 @@ def _as_number(table: DataFrame, column: str) -> Column:
     return (F.unix_date(column) if is_date else F.col(column)).cast("bigint")
 
 
-def _all_different(numbers: DataFrame) -> bool:
-    """Whether no ``value`` repeats. Each run of 64 numbers is shuffled as one bit mask."""
-    repeats = "count(value) > bit_count(bit_or(shiftleft(1L, int(value & 63)))) AS repeats"
-    return numbers.groupBy(F.shiftright("value", 6)).agg(F.expr(repeats)).where("repeats").isEmpty()
+def _doubtful(values: DataFrame) -> DataFrame:
+    """Those ``values`` that have to be counted one by one: none of a family without a violation.
+
+    To find these families, each run of 64 numbers is shuffled as two bit masks.
+    """
+    is_primary = F.col("slot") == 0
+    faults = (
+        values.groupBy("family", run_of("value").alias("run"))
+        .agg(
+            F.count_if(is_primary).alias("members"),
+            or_zero(F.bit_or(F.when(is_primary, bit_of("value")))).alias("listed"),
+            or_zero(F.bit_or(bit_of("value"))).alias("used"),
+        )
+        .where("members > bit_count(listed) OR used != listed")
+        .selectExpr("family", "run IS NULL AS by_nulls")
+        .distinct()
+        .collect()
+    )
+    by_nulls, by_values = (
+        F.col("family").isin([fault.family for fault in faults if fault.by_nulls == nulls])
+        for nulls in (True, False)
+    )
+    return values.where(by_values | (by_nulls & F.isnull("value")))

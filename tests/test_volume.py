@@ -9,6 +9,7 @@ from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
 from starcask.models.recommend import recommend
 from starcask.operators import joins, packed, skew
+from starcask.operators.constraints import Key, key_violations
 from starcask.plans import merges, trial_loads
 from starcask.quality import entries, lineage
 from starcask.session import OPEN_WRITERS
@@ -180,3 +181,12 @@ def test_lines_are_unified_in_partitions_that_follow_their_number(spark, odd_dir
     plan = plan_of(query(spark, odd_dir))
     shuffles = [line for line in plan.splitlines() if "hashpartitioning(billing_id" in line]
     assert len(shuffles) == 3 and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
+def test_only_violated_keys_are_counted_value_by_value(spark):
+    keys = [Key("parent", "id"), Key("child", "id", "parent")]
+    sound = key_violations({"parent": spark.range(200), "child": spark.range(0, 200, 3)}, keys)
+    assert "Aggregate" not in plan_of(sound)
+    assert [row[3] for row in rows_of(sound)] == [0, 0]
+    broken = key_violations({"parent": spark.range(200), "child": spark.range(-1, 202)}, keys)
+    assert [row[3] for row in rows_of(broken)] == [3, 0]
