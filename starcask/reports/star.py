@@ -33,13 +33,14 @@ def summarize_sales(
     sales = warehouse.read("fact_sales").select("*", *wanted.pop("fact_sales", []))
     parties = {}
     if "dim_geography" in wanted:
-        customers = attributes("dim_customer", "geography_sk")
-        places = {"geography_sk": attributes("dim_geography")}
-        parties["customer_sk"] = balanced_lookup(customers, places, spread_by=["customer_sk"])
+        parties["customer_sk"] = attributes("dim_customer", "geography_sk")
     for table in ("dim_customer", "dim_employee"):
         if table in wanted:
             parties[PRIMARY_KEYS[table]] = attributes(table)
     sales = balanced_lookup(sales, parties, spread_by=["sale_sk"])
+    if "dim_geography" in wanted:
+        places = {"geography_sk": attributes("dim_geography")}
+        sales = balanced_lookup(sales, places, spread_by=["sale_sk"])
     for table in list(wanted):
         sales = lookup(sales, broadcast_if_small(attributes(table)), PRIMARY_KEYS[table])
     groups = [F.col(f"by_{name}").alias(name) for name in by]

@@ -12,6 +12,7 @@ from starcask.operators import joins, packed, skew
 from starcask.operators.constraints import Key, key_violations
 from starcask.plans import merges, trial_loads
 from starcask.quality import entries, lineage
+from starcask.reports.star import summarize_sales
 from starcask.session import OPEN_WRITERS
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
@@ -190,3 +191,15 @@ def test_only_violated_keys_are_counted_value_by_value(spark):
     assert [row[3] for row in rows_of(sound)] == [0, 0]
     broken = key_violations({"parent": spark.range(200), "child": spark.range(-1, 202)}, keys)
     assert [row[3] for row in rows_of(broken)] == [3, 0]
+
+
+@pytest.mark.usefixtures("many_customers")
+def test_a_summary_by_place_broadcasts_no_text_per_customer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(packed, "PACKED_BYTES", 10_000)
+    store, ids = Store(spark, str(tmp_path)), spark.range(1_000)
+    store.replace("fact_sales", ids.selectExpr("id AS sale_sk", "id AS customer_sk"))
+    store.replace("dim_customer", ids.selectExpr("id AS customer_sk", "id % 2 AS geography_sk"))
+    store.replace("dim_geography", frame(spark, "geography_sk bigint, region string", [(1, "N")]))
+    summary = summarize_sales(store, {"home": "dim_geography.region"}, measures=[])
+    assert "SortMergeJoin" not in plan_of(summary)
+    assert rows_of(summary) == [(None, 500), ("N", 500)]
