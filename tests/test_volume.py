@@ -11,9 +11,11 @@ from starcask.models.recommend import recommend
 from starcask.operators import joins, packed, skew
 from starcask.operators.constraints import Key, key_violations
 from starcask.plans import merges, trial_loads
+from starcask.plans.warehouse import refresh
 from starcask.quality import entries, lineage
 from starcask.reports.star import summarize_sales
 from starcask.session import OPEN_WRITERS
+from starcask.sources.schemas import SOURCE_SCHEMAS
 from starcask.sources.store import Store
 from tests.comparison import STATEMENTS, assert_same_table, rows_of, run_sql
 from tests.tables import frame
@@ -203,3 +205,14 @@ def test_a_summary_by_place_broadcasts_no_text_per_customer(spark, tmp_path, mon
     summary = summarize_sales(store, {"home": "dim_geography.region"}, measures=[])
     assert "SortMergeJoin" not in plan_of(summary)
     assert rows_of(summary) == [(None, 500), ("N", 500)]
+
+
+@pytest.mark.usefixtures("many_customers")
+def test_the_nightly_run_shuffles_sales_once_and_stores_compactly(
+    spark, odd_dir, tmp_path, written
+):
+    tables = Staged.open(spark, odd_dir)
+    sources = {name: tables[name] for name in SOURCE_SCHEMAS}
+    refresh(spark, sources, f"{tmp_path}/staging", f"{tmp_path}/star")
+    assert written["fact_sales"].count("SortMergeJoin") == 1
+    assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
