@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starcask.operators.joins import broadcast_if_small, join_groups
-from starcask.sources.folders import materialize
+from starcask.operators.skew import partitions_for, sample_keys
+from starcask.sources.folders import COMPACT_PARQUET, materialize
 from starcask.sources.inline import inline_table
 from starcask.sources.schemas import BIGINT, INT, struct
 
@@ -127,6 +128,39 @@ def fill_from_neighbours(
     )
 
 
+def carry_forward(
+    df: DataFrame, keys: Sequence[str], period: Column, order: Order, value: str, name: str
+) -> DataFrame:
+    """Add the ``previous`` value of `fill_from_neighbours`, shuffling most rows only once.
+
+    ``period`` must rise with the order, nulls first. Each period of a group is opened with the last
+    value before it and then filled on its own. Only those too large for one task are sliced.
+    """
+    cell = [*keys, "_period"]
+    rows = materialize(df, **COMPACT_PARQUET).withColumn("_period", period)
+    sample = sample_keys({"cell": rows.select(F.xxhash64(*cell))})
+    openings = rows.select(*cell).distinct().withColumn("_opens", F.lit(True))
+    order = [F.desc_nulls_last("_opens"), *order]
+    known = rows.where(F.isnotnull(value)).unionByName(openings, allowMissingColumns=True)
+    opened = fill_from_neighbours(known, keys, ["_period", *order], value, previous=name)
+    seeds = opened.where("_opens").select(*cell, "_opens", F.col(name).alias(value))
+    rows = rows.unionByName(seeds, allowMissingColumns=True)
+
+    def in_one_pass(some: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        placed = some.repartition(partitions_for(df.sparkSession, sample.rows), *cell)
+        return placed.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
+
+    if sample.heavy:
+        heavy = F.broadcast(sample.heavy["cell"].selectExpr("value AS _heavy"))
+        is_heavy = F.xxhash64(*cell) == F.col("_heavy")
+        sliced = fill_from_neighbours(rows.join(heavy, is_heavy, "semi"), cell, order, value, name)
+        filled = in_one_pass(rows.join(heavy, is_heavy, "anti")).unionByName(sliced)
+    else:
+        filled = in_one_pass(rows)
+    return filled.where("_opens IS NULL").drop("_period", "_opens")
+
+
 def with_preceding(
     df: DataFrame, keys: Sequence[str], order: Order, value: str, count: int
 ) -> DataFrame:

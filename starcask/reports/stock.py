@@ -9,7 +9,7 @@ from starcask.layers.billing import LINE_COLUMNS
 from starcask.layers.staged import Staged
 from starcask.layers.stock import closing_readings, month_end_stock, timed_readings
 from starcask.operators.joins import broadcast_if_small
-from starcask.operators.ordering import fill_from_neighbours
+from starcask.operators.ordering import carry_forward
 from starcask.operators.rows import union_all
 from starcask.operators.temporal import as_of_join, interval_join
 from starcask.sources.folders import materialize
@@ -169,7 +169,8 @@ def stock_at_time_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     timeline = union_all([staged.unified_lines(), readings])
     order = [F.asc_nulls_first("billed_at"), F.isnull("reading")]
-    filled = fill_from_neighbours(timeline, ["product_id"], order, "reading", previous="known")
+    week = F.expr("unix_date(date(billed_at)) DIV 7")
+    filled = carry_forward(timeline, ["product_id"], week, order, "reading", "known")
     return filled.where("reading IS NULL").selectExpr(
         *LINE_COLUMNS,
         "known.read_at AS stock_read_at",

@@ -96,12 +96,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, shared).add_temporary_folder()
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Compute rows once and read them back from scratch space.
 
     The copy outlives any executor, cuts the lineage and tells the optimizer its true size.
+    ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(location)
+    df.write.options(**options).parquet(location)
     return spark.read.schema(df.schema).parquet(location)

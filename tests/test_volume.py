@@ -1,14 +1,15 @@
 """Large tables are moved as seldom as possible, and no task's share of them grows unbounded."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Window
+from pyspark.sql import functions as F
 
 from starcask.layers import queries
 from starcask.layers import staged as staged_module
 from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
 from starcask.models.recommend import recommend
-from starcask.operators import joins, packed, skew
+from starcask.operators import joins, ordering, packed, skew
 from starcask.operators.constraints import Key, key_violations
 from starcask.plans import merges, trial_loads
 from starcask.plans.warehouse import refresh
@@ -216,3 +217,22 @@ def test_the_nightly_run_shuffles_sales_once_and_stores_compactly(
     refresh(spark, sources, f"{tmp_path}/staging", f"{tmp_path}/star")
     assert written["fact_sales"].count("SortMergeJoin") == 1
     assert {file.suffixes[-2] for file in tmp_path.rglob("*.parquet")} == {".zstd"}
+
+
+@pytest.mark.parametrize("heavy_rows", [skew.HEAVY_ROWS, 20])
+def test_values_are_carried_across_periods_without_slicing_all_rows(spark, monkeypatch, heavy_rows):
+    monkeypatch.setattr(skew, "HEAVY_ROWS", heavy_rows)
+    sizes, sliced = [], ordering._sliced
+
+    def noting(df, order):
+        sizes.append(df.count())
+        return sliced(df, order)
+
+    monkeypatch.setattr(ordering, "_sliced", noting)
+    rows = spark.range(1_000).selectExpr(
+        "nullif(id, 1) AS time", "nullif(least(id % 5, 2), 0) AS key", "IF(id % 97 = 9, id, NULL) v"
+    )
+    carried = ordering.carry_forward(rows, ["key"], F.expr("time DIV 50"), ["time"], "v", "known")
+    known = F.last("v", ignorenulls=True).over(Window.partitionBy("key").orderBy("time"))
+    assert rows_of(carried) == rows_of(rows.withColumn("known", known))
+    assert max(sizes) < 700
