@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcask.operators.joins import lookup
+from starcask.operators.joins import NARROW_BROADCAST_ROWS, broadcast_if_small, lookup
 from starcask.operators.ordering import number_rows
 from starcask.sources.folders import materialize
 from starcask.sources.inline import inline_table
@@ -22,9 +22,16 @@ def with_member(dimension: DataFrame, values: Mapping[str, object]) -> DataFrame
 
 
 def mark_primary(dimension: DataFrame, natural_key: str, surrogate_key: str) -> DataFrame:
-    """Add ``is_primary``, true on the lowest-numbered row of each non-null natural key."""
-    firsts = dimension.groupBy(natural_key).agg(F.min(surrogate_key).alias("_first"))
-    is_primary = F.col(surrogate_key).eqNullSafe(F.col("_first"))
+    """Add ``is_primary``, true on the lowest-numbered row of each non-null natural key.
+
+    Only keys that repeat are looked up, so the rows stay in place unless those are very many.
+    """
+    spans = dimension.groupBy(natural_key).agg(
+        F.min(surrogate_key).alias("_first"), F.count("*").alias("_rows")
+    )
+    firsts = broadcast_if_small(spans.where("_rows > 1").drop("_rows"), NARROW_BROADCAST_ROWS)
+    is_first = F.col(surrogate_key).eqNullSafe(F.coalesce("_first", surrogate_key))
+    is_primary = F.isnotnull(natural_key) & is_first
     marked = lookup(dimension, firsts, natural_key).withColumn("is_primary", is_primary)
     return marked.drop("_first")
 

@@ -188,7 +188,7 @@ def _sliced(df: DataFrame, order: Order) -> DataFrame:
         # Rows that tie are divided by where they come from, so that copies can't swell one slice.
         df = df.withColumn("_origin", F.spark_partition_id())
         df = df.orderBy(*order, "_origin").drop("_origin")
-    return materialize(df.withColumns(_places()))
+    return materialize(df.withColumns(_places()), **COMPACT_PARQUET)
 
 
 def _places() -> dict[str, Column]:

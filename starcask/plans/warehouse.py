@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from starcask.errors import DirtySource
 from starcask.layers.employees import screen_employees
 from starcask.layers.policy import STANDARD, Policy
-from starcask.layers.staged import Staged
+from starcask.layers.staged import PARTY_SOURCES, Staged
 from starcask.layers.stock import screen_stock
+from starcask.operators.constraints import repeated_keys
 from starcask.operators.dimensions import UNKNOWN_KEY
+from starcask.operators.joins import key_filter
 from starcask.operators.rows import union_tagged
 from starcask.plans import dimensions, facts
 from starcask.plans.staging import Location, stage_sources
@@ -111,8 +113,14 @@ class Loader:
 
 
 def repeated_party_ids(staged: Staged) -> DataFrame:
-    """The customer and employee ids for which facts have to choose among several rows."""
-    return repeated_master_ids(staged).where("master IN ('customer', 'employee')")
+    """The customer and employee ids for which facts have to choose among several rows.
+
+    Whole customer rows are compared only where their id occurs more than once.
+    """
+    recurring = repeated_keys(staged.customer_ids, ["customer_id"]).drop("row_count")
+    wanted = key_filter(recurring, keep=True)
+    rows = {name: wanted(staged[name]) for name in PARTY_SOURCES["customer_id"]}
+    return repeated_master_ids(staged.replacing(**rows)).where("master IN ('customer', 'employee')")
 
 
 def _fact_dates(staged: Staged, counted: facts.LineCount) -> DataFrame:

@@ -1,18 +1,22 @@
 """Large tables are moved as seldom as possible, and no task's share of them grows unbounded."""
 
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+
 import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
-from starcask.layers import queries
+from starcask.layers import customers, queries
 from starcask.layers import staged as staged_module
 from starcask.layers.billing import merge_legacy_rows
 from starcask.layers.staged import Staged
 from starcask.models.recommend import recommend
 from starcask.operators import joins, ordering, packed, skew
 from starcask.operators.constraints import Key, key_violations
+from starcask.operators.dimensions import mark_primary
 from starcask.plans import merges, trial_loads
-from starcask.plans.warehouse import refresh
+from starcask.plans.warehouse import refresh, repeated_party_ids
 from starcask.quality import entries, lineage
 from starcask.reports.star import summarize_sales
 from starcask.session import OPEN_WRITERS
@@ -236,3 +240,37 @@ def test_values_are_carried_across_periods_without_slicing_all_rows(spark, monke
     known = F.last("v", ignorenulls=True).over(Window.partitionBy("key").orderBy("time"))
     assert rows_of(carried) == rows_of(rows.withColumn("known", known))
     assert max(sizes) < 700
+
+
+@pytest.mark.parametrize("few_repeats", [True, False])
+def test_members_are_shuffled_to_mark_them_only_if_many_ids_repeat(spark, monkeypatch, few_repeats):
+    monkeypatch.setattr(joins, "is_small", lambda df, _: few_repeats and df.count() <= 2)
+    ids = [7, 7, None, 8, None, 7, 9]
+    marked = mark_primary(frame(spark, "sk bigint, id bigint", list(enumerate(ids))), "id", "sk")
+    assert ("SortMergeJoin" not in plan_of(marked)) == few_repeats
+    assert rows_of(marked) == [(sk, key, sk in (0, 3, 6)) for sk, key in enumerate(ids)]
+
+
+def test_only_customers_whose_id_recurs_are_compared_whole(spark, empty_dir, monkeypatch):
+    compared, unite = [], customers.unite_customers
+
+    def noting(retail, wholesale):
+        compared.append(retail.count() + wholesale.count())
+        return unite(retail, wholesale)
+
+    monkeypatch.setattr(customers, "unite_customers", noting)
+    layout = "customer_id bigint, full_name string"
+    recurring = [(1, "a"), (1, "a "), (2, "a"), (2, "b"), (3, "a"), (None, "a"), (None, "b")]
+    staged = Staged.open(spark, empty_dir).replacing(
+        customers_retail=frame(spark, layout, recurring + [(n, "a") for n in range(4, 100)]),
+        customers_wholesale=frame(spark, layout, [(3, "a"), (100, "a")]),
+    )
+    assert set(rows_of(repeated_party_ids(staged))) == {("customer", n, 2) for n in (2, 3, None)}
+    assert compared == [8]
+
+
+def test_rows_wait_for_their_numbers_in_compact_files(spark):
+    numbered = ordering.number_rows(spark.range(0, 100_000, 1, 2), "number")
+    files = [Path(unquote(urlparse(file).path)) for file in numbered.inputFiles()]
+    assert 0 < sum(file.stat().st_size for file in files) < 50_000
+    assert numbered.where("number = id + 1").count() == 100_000
